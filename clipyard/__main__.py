@@ -24,6 +24,7 @@ _OPTIONS = {
     "bool": dict(action="store_true"),
     "Sequence[str]": dict(nargs="*"),
     "Mapping[str, Mapping]": dict(type=json.loads, metavar="JSON"),
+    "Mapping[str, Sequence[int]] | None": dict(type=json.loads, metavar="JSON"),
 }
 
 
@@ -43,6 +44,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def needs_only_data(job: Callable[..., DataFrame]) -> bool:
+    """Whether every parameter after the session and the data folder has a default."""
+    return all(parameter.default is not parameter.empty for parameter in _parameters(job)[2:])
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="clipyard", description="Run one job and show the start of its result.")
@@ -54,11 +60,14 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of the site's raw tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.annotation in _OPTIONS:
+        for parameter in _parameters(job)[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            elif parameter.annotation in _OPTIONS:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation])
+                command.add_argument(
+                    flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation]
+                )
     return parser
 
 
@@ -73,5 +82,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=40)
 
 
+def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())
+
+
 if __name__ == "__main__":
     main()

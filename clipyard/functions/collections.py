@@ -34,11 +34,6 @@ def shared_items(items: Column, wanted: Sequence[str]) -> Column:
     return F.array_intersect(F.lit(list(wanted)).cast("array<string>"), or_empty(items))
 
 
-def contains_all(items: Column, wanted: Sequence[str]) -> Column:
-    """Whether the list holds every one of `wanted`."""
-    return F.size(shared_items(items, wanted)) == len(set(wanted))
-
-
 def in_braces(text: Column) -> Column:
     """Whether the text starts with '{' and ends with '}'."""
     return text.startswith("{") & text.endswith("}")

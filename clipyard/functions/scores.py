@@ -23,6 +23,11 @@ def popularity(views: Column, counter: Column, total: Column) -> Column:
     return F.when((views > 0) & (counter > 0), F.log10(views) * F.try_divide(total, counter)).otherwise(0.0)
 
 
+def in_millionths(score: str) -> Column:
+    """A score as it is ranked: at six decimals, so that floating-point noise doesn't decide ties."""
+    return F.rint(F.col(score) * 1e6)
+
+
 def best_first(score: str = "score") -> Column:
-    """Descending order of a score at six decimals, so that floating-point noise doesn't decide ties."""
-    return F.round(score, 6).desc()
+    """Descending order of a score at six decimals."""
+    return in_millionths(score).desc()

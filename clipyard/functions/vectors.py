@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,24 +82,5 @@ def euclidean_distance(left: Column, right: Column) -> Column:
     return norm(F.zip_with(left, right, lambda a, b: a.cast("double") - b))
 
 
-def similarities(vector: Column, query: Sequence[float]) -> dict[str, Column]:
-    """Cosine, dot product and Euclidean distance between a column of vectors and one given vector."""
-    fixed = F.from_json(F.lit(json.dumps(list(query))), "array<double>")
-    product = dot_product(vector, fixed)
-    return {
-        "cosine": F.try_divide(product, norm(vector) * math.hypot(*query)),
-        "dot_product": product,
-        "euclidean": euclidean_distance(vector, fixed),
-    }
-
-
-def scaled_to_unit(vector: Column, length: Column) -> Column:
-    """The vector divided by its `length`, as floats. A zero vector stays zero.
-
-    Pass the length as a column of its own: an expression would be evaluated again for every value.
-    """
-    return F.when(length == 0, vector).when(length > 0, F.transform(vector, lambda x: (x / length).cast("float")))
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -46,7 +46,9 @@ VIDEO_COLLECTION = Collection(
 OTHER_COLLECTIONS = (
     Collection("users", layouts.USERS, ("userid",)),
     Collection("comments", layouts.COMMENTS, ("commentid",)),
-    Collection("tags", layouts.TAGS, ("tag",), nested=(Nested("usage", layouts.TAG_COUNTS),), vector_column="tag_vector"),
+    Collection(
+        "tags", layouts.TAGS, ("tag",), nested=(Nested("usage", layouts.TAG_COUNTS),), vector_column="tag_vector"
+    ),
     Collection("video_ratings", layouts.RATINGS_BY_USER, ("userid", "videoid")),
 )
 

@@ -46,14 +46,19 @@ def violations(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], keep
     return _pointers(tables, keys, keep).join(_targets(tables, keys), _TARGET, "left_anti").drop("parent")
 
 
-def violation_summary(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], examples: int = 5) -> DataFrame:
-    """One row per key: `null_rows`, `orphan_rows`, the smallest orphans as `examples`, and `passed`.
+def broken_values(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
+    """Each distinct `value` without a parent, by `table_name` and `column_name`, with its number of `rows`.
 
-    Rows are counted per value before the join, so a value on a third of all rows costs one row there.
+    Rows are counted before the join, so a value on a third of all rows costs one row there.
     """
-    rule = ["table_name", "column_name"]
     counted = _pointers(tables, keys).groupBy("table_name", *_TARGET).agg(F.count("*").alias("rows"))
-    broken = materialize(counted.join(_targets(tables, keys), _TARGET, "left_anti"))
+    return counted.join(_targets(tables, keys), _TARGET, "left_anti").drop("parent")
+
+
+def violation_summary(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], examples: int = 5) -> DataFrame:
+    """One row per key: `null_rows`, `orphan_rows`, the smallest orphans as `examples`, and `passed`."""
+    rule = ["table_name", "column_name"]
+    broken = materialize(broken_values(tables, keys))
     value = F.col("value")
     smallest = top_per_group(broken.where(value.isNotNull()), rule, [value], examples)
     every_rule = listed(broken.sparkSession, [dict(table_name=key.table, column_name=key.column) for key in keys])

@@ -8,11 +8,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.vectors import dot_product, norm
+from clipyard.functions.vectors import dot_product
 from clipyard.operators.ranking import number_rows
 from clipyard.operators.ratings import STARS
-from clipyard.operators.vectors.index import nearest_items
-from clipyard.operators.vectors.scoring import Ranking
+from clipyard.operators.vectors.product_search import highest_products
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 
@@ -77,21 +76,14 @@ class RatingModel:
     def best_partners(self, key: str, rated: DataFrame, limit: int) -> DataFrame:
         """For each 'userid' the videos, or for each 'videoid' the users, with the highest predictions.
 
-        Pairs in `rated` are left out. A partner's part of a prediction is the dot product of (bias, factors)
-        with (1, own factors). One more value brings all partners to the same length, after which the highest
-        dot product is the highest cosine, and the vector index finds it without trying every pair.
+        Pairs in `rated` are left out. A partner's part of a prediction is the dot product of its bias and
+        factors with 1 and one's own factors, so the best partners are found without trying every pair.
         """
         (other,) = set(self.sides) - {key}
         factors = F.col("factors").cast("array<double>")
-        asking = F.concat(F.array(F.lit(1.0)), factors, F.array(F.lit(0.0)))
-        queries = self.sides[key].select(F.col(key).alias("id"), asking.alias("vector"))
-
-        offered = F.concat(F.array("bias"), factors)
-        longest = self.sides[other].agg(F.max(norm(offered))).first()[0] or 1.0
-        padding = F.sqrt(F.greatest(longest**2 - norm(offered) ** 2, F.lit(0.0)))
-        items = self.sides[other].select(F.col(other).alias("id"), F.array_append(offered, padding).alias("vector"))
-
-        hits = nearest_items(queries, items, Ranking(limit), rated.select(key, other).toDF("query_id", "item_id"))
+        queries = self.sides[key].select(key, F.array_prepend(factors, 1.0)).toDF("id", "vector")
+        items = self.sides[other].select(other, F.array_prepend(factors, F.col("bias"))).toDF("id", "vector")
+        hits = highest_products(queries, items, limit, rated.select(key, other).toDF("query_id", "item_id"))
         return self.predict(hits.select("query_id", "item_id").toDF(key, other))
 
 

@@ -100,7 +100,9 @@ def preferences(users: DataFrame, current: DataFrame, videos: DataFrame, summary
 
 def with_weight_maps(weighted: DataFrame) -> DataFrame:
     """The result of `preferences` with maps in place of the two lists, as the table is stored."""
-    return weighted.withColumns({name: F.map_from_entries(name) for name in ("tag_preferences", "category_preferences")})
+    return weighted.withColumns(
+        {name: F.map_from_entries(name) for name in ("tag_preferences", "category_preferences")}
+    )
 
 
 def weight_list(weights: Column) -> Column:

@@ -72,8 +72,8 @@ class PromptedModel:
 class ExtractiveModel:
     """A model that needs no service: it names a video's most telling terms and quotes its densest passages.
 
-    A term tells much if the video uses it often, above all in the title, and few other videos do. The whole
-    transcript is read, however long.
+    A term tells much if the video uses it often, above all in the title, and few other videos do. Rarity counts
+    for more than frequency, because speech is full of fillers. The whole transcript is read, however long.
     """
 
     rarity: DataFrame
@@ -86,7 +86,7 @@ class ExtractiveModel:
     def fit(cls, videos: DataFrame) -> ExtractiveModel:
         """Learn how rare each term is among the transcripts."""
         terms = videos.select(F.explode(F.array_distinct(accented_terms(F.col("text")))).alias("term"))
-        rarity = F.log((videos.count() + 1) / F.count("*")).alias("rarity")
+        rarity = F.log((videos.count() + 1) / (F.count("*") + 0.5)).alias("rarity")
         return cls(materialize(terms.groupBy("term").agg(rarity)))
 
     def describe(self, videos: DataFrame) -> DataFrame:
@@ -112,7 +112,9 @@ class ExtractiveModel:
         )
         emphasis = F.when(F.array_contains("titled", F.col("term")), 2).otherwise(1)
         counted = spoken.groupBy("video_id", "term").agg(F.sum(emphasis).alias("uses")).join(self.rarity, "term")
-        best = top_per_group(counted, ["video_id"], [(F.col("uses") * F.col("rarity")).desc(), "term"], self.topics)
+        best = top_per_group(
+            counted, ["video_id"], [(F.log1p("uses") * F.col("rarity") ** 2).desc(), "term"], self.topics
+        )
         ranked = F.sort_array(F.collect_list(F.struct("position", "term")))
         return best.groupBy("video_id").agg(ranked["term"].alias("topics"))
 

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.text import accented_terms
+from clipyard.functions.text import accented_terms, or_default
 
 # A term seen in few comments counts as if it had also been seen in this many neutral ones.
 _NEUTRAL_SIGHTINGS = 5
@@ -65,4 +65,4 @@ class SentimentModel:
 
 def _with_terms(comments: DataFrame) -> DataFrame:
     """Capitals come first so that spellings with the same capitals, like 'ß' and 'ss', give the same term."""
-    return comments.withColumn("_terms", accented_terms(F.upper(F.coalesce("comment", F.lit("")))))
+    return comments.withColumn("_terms", accented_terms(or_default(F.upper("comment"))))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from clipyard.functions.collections import tag_set
 from clipyard.functions.scores import best_first
 from clipyard.functions.text import accented_terms, search_terms
+from clipyard.functions.vectors import norm
 from clipyard.operators.ranking import top_per_group
+from clipyard.operators.vectors.sparse_search import rescaled, sparse_vectors
 from clipyard.sources.folders import materialize
 
 
@@ -27,23 +29,50 @@ def inverted_index(videos: DataFrame) -> DataFrame:
     return postings.join(postings.groupBy("term").agg(F.count_distinct("videoid").alias("video_count")), "term")
 
 
-def term_weights(postings: DataFrame, video_total: int) -> DataFrame:
-    """The TF-IDF `weight` of each term in each video, from rows of `term`, `videoid` and `term_count`."""
-    counts = materialize(postings.groupBy("term", "videoid").agg(F.sum("term_count").alias("term_count")))
-    rarity = counts.groupBy("term").agg(F.log((video_total + 1) / (F.count("*") + 1)).alias("rarity"))
-    return counts.join(rarity, "term").select("term", "videoid", (F.col("term_count") * F.col("rarity")).alias("weight"))
+def whole_text() -> Column:
+    """A video's name, description and tags as one text."""
+    return F.concat_ws(" ", "name", "description", _tag_text())
+
+
+def postings_of(rows: DataFrame, id_column: str, text: Column) -> DataFrame:
+    """One row per occurrence of a `term` in a text, with the text's `id` and a `term_count` of 1."""
+    terms = F.explode(search_terms(text)).alias("term")
+    return rows.select(terms, F.col(id_column).alias("id"), F.lit(1).alias("term_count"))
+
+
+def term_counts(postings: DataFrame) -> DataFrame:
+    """One stored row per `term` and `id`, with its whole `term_count`."""
+    return materialize(postings.groupBy("term", "id").agg(F.sum("term_count").alias("term_count")))
+
+
+def term_rarity(counts: DataFrame, total: int) -> DataFrame:
+    """Each term's `rarity` among `total` texts: its inverse document frequency."""
+    return counts.groupBy("term").agg(F.log((total + 1) / (F.count("*") + 1)).alias("rarity"))
+
+
+def term_weights(counts: DataFrame, rarity: DataFrame) -> DataFrame:
+    """The TF-IDF `weight` of each known `term` in the text of each `id`."""
+    return counts.join(rarity, "term").select("term", "id", (F.col("term_count") * F.col("rarity")).alias("weight"))
+
+
+def term_vectors(counts: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Each text's weights as a stored sparse vector of length 1, so that a dot product is a cosine."""
+    weights = term_weights(counts, rarity).where(F.col("weight") > 0).withColumnRenamed("term", "feature")
+    return materialize(rescaled(sparse_vectors(weights), norm(F.col("vector.weight"))))
 
 
 def search(postings: DataFrame, video_total: int, queries: DataFrame, limit: int) -> DataFrame:
     """The most relevant videos for each `query_text`: those whose weights for its terms add up highest.
 
-    `postings` may be the stored index. Only the postings of the queries' terms are shuffled.
+    Only the postings of the queries' terms are shuffled.
     """
     terms = F.explode(F.array_distinct(search_terms(F.col("query_text")))).alias("term")
     wanted = materialize(queries.select("query_text").distinct().select("query_text", terms))
-    weights = term_weights(postings.join(wanted, "term", "left_semi"), video_total)
-    scored = weights.join(wanted, "term").groupBy("query_text", "videoid").agg(F.sum("weight").alias("score"))
-    return top_per_group(scored, ["query_text"], [best_first(), "videoid"], limit)
+    counts = term_counts(postings.join(wanted, "term", "left_semi"))
+    matches = term_weights(counts, term_rarity(counts, video_total)).join(wanted, "term")
+    scored = matches.groupBy("query_text", F.col("id").alias("videoid")).agg(F.sum("weight").alias("score"))
+    best = top_per_group(scored, ["query_text"], [best_first(), "videoid"], limit)
+    return best.select("query_text", "position", "videoid", "score")
 
 
 def suggestion_counts(videos: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Cutting the work of comparing two sets of rows into tiles of bounded size."""
+"""Cutting the work of matching two sets of rows into tiles of bounded size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.session import task_count
@@ -11,31 +11,31 @@ from clipyard.sources.folders import materialize
 TILE = ["cell", "tile_row", "tile_column"]
 
 
-def into_tiles(left: DataFrame, right: DataFrame, height: int, width: int) -> tuple[DataFrame, DataFrame]:
-    """Give the rows of two frames, each with `cell` and `id`, their tiles.
+class Tiling:
+    """Tiles for two frames that each have `cell` and `id`.
 
     A left and a right row of the same cell meet in exactly one tile, and a tile has about `height` left and
     `width` right rows at most. So a hot cell becomes many tasks instead of one large one. Rows of a cell
     that the other side lacks have nothing to meet and get no tile.
     """
-    sides = left.select("cell", F.lit(True).alias("is_left")).union(right.select("cell", F.lit(False)))
-    grid = sides.groupBy("cell").agg(
-        F.ceil(F.count_if("is_left") / height).alias("_rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / width).alias("_columns"),
-    )
-    grid = materialize(grid.where((F.col("_rows") > 0) & (F.col("_columns") > 0)))
-
-    def placed(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
-        return rows.join(grid, "cell").select(
-            *rows.columns,
-            F.pmod(F.xxhash64("id"), F.col(own_count)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other),
+
+    def __init__(self, left: DataFrame, right: DataFrame, height: int, width: int) -> None:
+        sides = left.select("cell", F.lit(True).alias("is_left")).union(right.select("cell", F.lit(False)))
+        grid = sides.groupBy("cell").agg(
+            F.ceil(F.count_if("is_left") / height).alias("_rows"),
+            F.ceil(F.count_if(~F.col("is_left")) / width).alias("_columns"),
         )
+        self._grid = materialize(grid.where((F.col("_rows") > 0) & (F.col("_columns") > 0)))
+        self.left = self._placed(left, _one_of("_rows", "id"), _each_of("_columns"))
+        self.right = self._placed(right, _each_of("_rows"), _one_of("_columns", "id"))
+
+    def place_pairs(self, pairs: DataFrame, left_id: str, right_id: str) -> DataFrame:
+        """Give rows that name a `cell`, a left id and a right id the tile in which those two meet."""
+        return self._placed(pairs, _one_of("_rows", left_id), _one_of("_columns", right_id))
 
-    return (
-        placed(left, "tile_row", "_rows", "tile_column", "_columns"),
-        placed(right, "tile_column", "_columns", "tile_row", "_rows"),
-    )
+    def _placed(self, rows: DataFrame, tile_row: Column, tile_column: Column) -> DataFrame:
+        tile = [tile_row.alias("tile_row"), tile_column.alias("tile_column")]
+        return rows.join(self._grid, "cell").select(*rows.columns, *tile)
 
 
 def shared_cell_counts(left: DataFrame, right: DataFrame, tile_side: int = 256) -> DataFrame:
@@ -43,7 +43,15 @@ def shared_cell_counts(left: DataFrame, right: DataFrame, tile_side: int = 256)
 
     The matches of a tile are counted in the task that finds them; only the counts are shuffled.
     """
-    tasks = task_count(left.sparkSession)
-    ours, theirs = (side.repartition(tasks, *TILE) for side in into_tiles(left, right, tile_side, tile_side))
-    matches = ours.join(theirs.withColumnRenamed("id", "other_id"), TILE)
+    tiling, tasks = Tiling(left, right, tile_side, tile_side), task_count(left.sparkSession)
+    others = tiling.right.withColumnRenamed("id", "other_id")
+    matches = tiling.left.repartition(tasks, *TILE).join(others.repartition(tasks, *TILE), TILE)
     return matches.groupBy("id", "other_id").agg(F.count("*").alias("shared"))
+
+
+def _one_of(count: str, id_column: str) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.col(count))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

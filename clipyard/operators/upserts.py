@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.numbers import counter_sum
-from clipyard.operators.ranking import first_per_key
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -81,11 +80,6 @@ def fill_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns({**filled, "defaulted": missing})
 
 
-def split_shared(rows: DataFrame, key: str, shared: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Separate the columns that are equal in all rows of a key. A join on the key puts them back."""
-    return first_per_key(rows.select(key, *shared), [key], shared), rows.drop(*shared)
-
-
 def differences(base: DataFrame, view: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys on which two copies of a table disagree, with `problem` and `changed_columns`.
 

@@ -10,12 +10,13 @@ import pyarrow.compute as pc
 
 # Scores computed at a time. Eight megabytes of them keep a task's memory small and its cache warm.
 _SCORES_AT_ONCE = 1 << 20
+_BLOCK_BYTES = 16 << 20
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as rows of doubles."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width_if_empty: int = 0) -> np.ndarray:
+    """A column of equally long vectors as rows of doubles."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return values.astype(np.float64).reshape(len(vectors), -1)
+    return values.astype(np.float64).reshape(len(vectors), -1 if len(vectors) else width_if_empty)
 
 
 def to_unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -35,7 +36,26 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, np.ascontiguousarray(matrix).ravel())
 
 
+def with_nulls_of(column: pa.Array, results: pa.Array) -> pa.Array:
+    """The results for a column's non-null values, with the nulls back in their places."""
+    missing = column.is_null().to_numpy(zero_copy_only=False)
+    return results.take(pa.array(np.cumsum(~missing) - 1, mask=missing))
+
+
 def row_chunks(rows: int, scores_per_row: int) -> Iterator[slice]:
     """Slices of the rows that each give a bounded number of scores."""
     step = max(16, _SCORES_AT_ONCE // max(scores_per_row, 1))
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
+
+
+def in_large_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches joined into non-empty tables of bounded size, so that short vectors come in fewer blocks."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -87,7 +87,7 @@ def _seeds(directed: DataFrame, count: int, dimension: int) -> np.ndarray:
     chosen = directed.select("direction").distinct().orderBy("direction").limit(count)
     seeds = first_per_key(directed.join(F.broadcast(chosen), "direction", "left_semi"), ["direction"], ["id"])
     table = seeds.select("direction", "vector").toArrow().sort_by("direction")
-    return to_unit_rows(table["vector"]) if len(table) else np.zeros((0, dimension))
+    return unit_rows(to_matrix(table["vector"], dimension))
 
 
 def _regroup(directed: DataFrame, routers: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:

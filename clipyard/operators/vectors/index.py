@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import top_per_group
+from clipyard.operators.upserts import without_keys
+from clipyard.operators.vectors.audit import audit_sample, finish_exactly
 from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_rows, to_vectors
 from clipyard.operators.vectors.cells import train_cells, with_direction
 from clipyard.operators.vectors.scoring import Ranking
-from clipyard.operators.vectors.search import TILE_ITEMS, audit_sample, exact_search, search_cells
+from clipyard.operators.vectors.search import exact_search, fits_one_tile, search_cells, search_one_cell
 from clipyard.session import task_count
 from clipyard.sources.folders import ScratchFolder, materialize
 from clipyard.sources.tables import Outputs
@@ -74,21 +77,15 @@ class VectorIndex:
             return exact_search(queries, items, ranking, excluded)
         probes = self._probes_needed(queries, ranking, excluded, recall)
         _log.info("probing %d of %d cells", probes, len(self.routers))
-        routed = materialize(queries.select("id", "vector", self._nearest_cells(probes)("vector").alias("cells")))
+        routed = materialize(self._routed(queries, probes))
         searched, demanding = self._without_surplus_copies(ranking, excluded)
-        found = materialize(search_cells(routed.withColumn("cell", F.explode("cells")), searched, ranking, excluded))
-
-        served = found.where(F.col("position") == ranking.limit).selectExpr("query_id AS id")
-        if demanding is not None:
-            served = served.join(demanding, "id", "left_anti")
-        unserved = routed.select("id", "vector").join(served, "id", "left_anti")
-        if unserved.isEmpty():
-            return found
-        complete = found.join(served.toDF("query_id"), "query_id", "left_semi")
-        return complete.unionByName(exact_search(unserved, items, ranking, excluded))
+        probing = routed.withColumn("cell", F.explode("cells"))
+        found = search_cells(probing, searched, ranking, excluded, one_cell_per_item=True)
+        trusted = materialize(found if demanding is None else without_keys(found, demanding))
+        return finish_exactly(trusted, routed, items, ranking, excluded)
 
     def _probes_needed(self, queries: DataFrame, ranking: Ranking, excluded: DataFrame | None, recall: float) -> int:
-        sample = materialize(audit_sample(queries.select("id", "vector")))
+        sample = audit_sample(queries)
         truth = exact_search(sample, self.members.select("id", "vector"), ranking, excluded)
         homes = self.members.select(F.col("id").alias("item_id"), "cell")
         # At most `limit` rows for each query of the sample.
@@ -104,19 +101,24 @@ class VectorIndex:
             needed.extend((nearness >= nearness[homes_of_answers[askers == asker], None]).sum(axis=1))
         return int(np.quantile(needed, recall, method="higher"))
 
-    def _nearest_cells(self, probes: int):
-        shared = self.members.sparkSession.sparkContext.broadcast(to_matrix(self.routers))
+    def _routed(self, queries: DataFrame, probes: int) -> DataFrame:
+        """The queries with their nearest `cells`, as unit vectors of floats, which halves what is shuffled."""
+        shared = queries.sparkSession.sparkContext.broadcast(to_matrix(self.routers))
 
-        @F.arrow_udf("array<int>")
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            units, routers = to_unit_rows(vectors), shared.value
-            chunks = row_chunks(len(units), len(routers))
-            nearest = [np.argpartition(-(units[chunk] @ routers.T), probes - 1)[:, :probes] for chunk in chunks]
-            return to_vectors(np.vstack(nearest).astype(np.int32))
+        def route(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            routers = shared.value
+            for block in filter(len, blocks):
+                units = to_unit_rows(block["vector"])
+                chunks = row_chunks(len(units), len(routers))
+                nearest = [np.argpartition(-(units[chunk] @ routers.T), probes - 1)[:, :probes] for chunk in chunks]
+                cells = to_vectors(np.vstack(nearest).astype(np.int32))
+                yield pa.record_batch({"id": block["id"], "vector": to_vectors(np.float32(units)), "cells": cells})
 
-        return nearest_cells
+        return queries.select("id", "vector").mapInArrow(route, "id string, vector array<float>, cells array<int>")
 
-    def _without_surplus_copies(self, ranking: Ranking, excluded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    def _without_surplus_copies(
+        self, ranking: Ranking, excluded: DataFrame | None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """The members worth scoring, and the ids of queries for which they aren't enough.
 
         Copies of one vector tie, and ties go to the smallest ids, so only the first few copies can be returned.
@@ -134,7 +136,7 @@ class VectorIndex:
             return searched, None
         used_up = excluded.join(firsts.selectExpr("id AS item_id", "direction"), "item_id")
         demanding = used_up.groupBy("query_id", "direction").count().where(F.col("count") > _SPARE_COPIES)
-        return searched, demanding.selectExpr("query_id AS id")
+        return searched, demanding.select("query_id")
 
 
 def nearest_items(
@@ -144,8 +146,8 @@ def nearest_items(
 
     The index is kept in `folder` for later searches, if one is given.
     """
-    if items.limit(TILE_ITEMS + 1).count() <= TILE_ITEMS:
-        return exact_search(queries, items, ranking, excluded, broadcast_queries=0)
+    if fits_one_tile(items):
+        return search_one_cell(queries, items, ranking, excluded)
     index = VectorIndex.of(items, folder or ScratchFolder(items.sparkSession).path)
     return index.search(queries, ranking, excluded)
 

@@ -1,0 +1,55 @@
+"""Highest dot products among short dense vectors, such as the factors of a rating model."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clipyard.operators.vectors.audit import finish_exactly, recall, widen_until
+from clipyard.operators.vectors.scoring import Ranking, dense_dot
+from clipyard.operators.vectors.search import TILE_QUERIES, exact_search, fits_one_tile, search_cells, search_one_cell
+from clipyard.sources.folders import materialize
+
+_MOST_SIGNS = 10
+
+
+def highest_products(queries: DataFrame, items: DataFrame, limit: int, excluded: DataFrame | None = None) -> DataFrame:
+    """Each query's items with the highest dot product: exact while the items fit one tile, else by shortlists."""
+    if fits_one_tile(items):
+        return search_one_cell(queries, items, Ranking(limit, dense_dot), excluded)
+    return search_by_shortlists(queries, items, limit, excluded)
+
+
+def search_by_shortlists(
+    queries: DataFrame,
+    items: DataFrame,
+    limit: int,
+    excluded: DataFrame | None = None,
+    target: float = 0.9,
+    depth: int = 512,
+) -> DataFrame:
+    """Each query's items with the highest dot product, to a recall of `target`. Every score is the true one.
+
+    A few long items win for most queries, so it pays to group the queries rather than the items. Queries whose
+    values have the same signs form a group, and are scored against the `depth` best items for the group's mean.
+    The shortlists grow until the target is met, and a query that exhausts its own is answered exactly.
+    """
+    ranking = Ranking(limit, dense_dot)
+    count, dimension = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not count:
+        return exact_search(queries, items, ranking, excluded)
+    signs = min(int(math.log2(max(count / TILE_QUERIES, 1))) + 1, _MOST_SIGNS)
+    pattern = F.transform(F.slice("vector", 1, signs), lambda value: F.when(value < 0, "-").otherwise("+"))
+    grouped = queries.withColumn("cell", F.array_join(pattern, ""))
+    mean = F.array(*[F.round(F.avg(F.col("vector")[position]), 9) for position in range(dimension)])
+    means = grouped.groupBy(F.col("cell").alias("id")).agg(mean.alias("vector"))
+
+    def search(effort: int) -> DataFrame:
+        best = exact_search(means, items, Ranking(depth * effort**2, dense_dot))
+        shortlists = materialize(best.selectExpr("query_id AS cell", "item_id AS id")).join(items, "id")
+        return search_cells(grouped, shortlists, ranking, excluded)
+
+    found = widen_until(recall, target, search, queries, items, ranking, excluded)
+    return finish_exactly(found, queries, items, ranking, excluded)

@@ -1,4 +1,4 @@
-"""Reducing vectors to fewer values by principal components."""
+"""Reducing vectors: to fewer values by principal components, or to unit length."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.operators.vectors.blocks import to_matrix, to_vectors
+from clipyard.operators.vectors.blocks import to_matrix, to_vectors, unit_rows, with_nulls_of
 from clipyard.operators.vectors.sums import add_partial_sums
 from clipyard.sources.tables import Table
 
@@ -52,7 +52,9 @@ class Reduction:
         moments = to_matrix(add_partial_sums(partials).toArrow().sort_by("id")["vector"])
         count = moments[-1, -1]
         offset = moments[-1, :-1] / count
-        return cls(origin + offset, *_principal_axes(moments[:-1, :-1] / count - np.outer(offset, offset), size), int(count))
+        return cls(
+            origin + offset, *_principal_axes(moments[:-1, :-1] / count - np.outer(offset, offset), size), int(count)
+        )
 
     @classmethod
     def stored_or_fitted(cls, table: Table, vectors: DataFrame, dimension: int, size: int) -> Reduction:
@@ -68,7 +70,9 @@ class Reduction:
             if stored.fitted_on:
                 return stored
         fitted = cls.fit(vectors, dimension, size)
-        row = {name: [value.tolist() if isinstance(value, np.ndarray) else value] for name, value in vars(fitted).items()}
+        row = {
+            name: [value.tolist() if isinstance(value, np.ndarray) else value] for name, value in vars(fitted).items()
+        }
         table.replace(table.spark.createDataFrame(pa.table(row)))
         return fitted
 
@@ -78,16 +82,28 @@ class Reduction:
 
         @F.arrow_udf("array<double>")
         def projected(vectors: pa.Array) -> pa.Array:
-            missing = vectors.is_null().to_numpy(zero_copy_only=False)
-            if missing.all():
-                return pa.nulls(len(vectors), pa.list_(pa.float64()))
             # Unlike a matrix product, einsum treats all rows alike, so equal vectors stay exactly equal.
-            reduced = np.einsum("ij,kj->ik", to_matrix(vectors.drop_null()) - mean, axes)
-            return to_vectors(reduced).take(pa.array(np.cumsum(~missing) - 1, mask=missing))
+            matrix = to_matrix(vectors.drop_null(), len(mean))
+            return with_nulls_of(vectors, to_vectors(np.einsum("ij,kj->ik", matrix - mean, axes)))
 
         return projected(vector)
 
 
+def length_and_direction(vector: Column) -> Column:
+    """A valid vector's `norm` and its `unit_vector`; a zero vector stays zero, and null stays null.
+
+    Lambdas over an array are interpreted value by value, which takes several times as long as Arrow does.
+    """
+
+    @F.arrow_udf("norm double, unit_vector array<float>")
+    def split(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors.drop_null())
+        parts = [np.linalg.norm(matrix, axis=1), to_vectors(unit_rows(matrix).astype(np.float32))]
+        return with_nulls_of(vectors, pa.StructArray.from_arrays(parts, ["norm", "unit_vector"]))
+
+    return split(vector)
+
+
 def _principal_axes(covariance: np.ndarray, size: int) -> tuple[np.ndarray, float]:
     """Unit axes with their largest value positive, so that a refit keeps its signs; zero without variance."""
     variances, directions = np.linalg.eigh(covariance)
@@ -95,4 +111,6 @@ def _principal_axes(covariance: np.ndarray, size: int) -> tuple[np.ndarray, floa
     axes = directions.T[::-1][:size]
     signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], axis=1))
     total = variances.sum()
-    return axes * signs * (variances[:size, None] > 0), min(float(variances[:size].sum() / total), 1.0) if total else 1.0
+    return axes * signs * (variances[:size, None] > 0), min(
+        float(variances[:size].sum() / total), 1.0
+    ) if total else 1.0

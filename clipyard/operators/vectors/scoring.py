@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clipyard.operators.vectors.blocks import row_chunks, to_unit_rows
+from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_rows
 
 # Takes the items' vectors and returns a function from queries' vectors to a matrix of queries by items.
 Measure = Callable[[pa.ChunkedArray], Callable[[pa.ChunkedArray], np.ndarray]]
 
-HITS = "query_id string, item_id string, score double"
+HITS = "query_id string, hits array<struct<item_id: string, score: double>>"
+_HIT = pa.struct({"item_id": pa.string(), "score": pa.float64()})
+_NO_HITS = pa.schema({"query_id": pa.string(), "hits": pa.list_(_HIT)}).empty_table()
 
 
 def dense_cosine(items: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
@@ -23,6 +25,12 @@ def dense_cosine(items: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarr
     return lambda queries: to_unit_rows(queries) @ directions
 
 
+def dense_dot(items: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
+    """Dot product of vectors that are lists of numbers, in double precision."""
+    columns = to_matrix(items).T
+    return lambda queries: to_matrix(queries) @ columns
+
+
 def sparse_dot(items: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
     """Dot product of vectors that are lists of `feature` and `weight`.
 
@@ -71,7 +79,9 @@ class Ranking:
     skip_self: bool = False
 
     def best_in_block(self, queries: pa.Table, items: pa.Table, excluded: pa.Table | None) -> pa.Table:
-        """Each query's best items within the block, leaving out the `excluded` pairs of ids."""
+        """One row per query with its best items within the block, leaving out the `excluded` pairs of ids."""
+        if not len(queries) or not len(items):
+            return _NO_HITS
         items = items.sort_by("id")
         score, width = self.measure(items["vector"]), len(items)
         barred_rows, barred_columns = self._barred(queries["id"], items["id"], excluded)
@@ -88,9 +98,11 @@ class Ranking:
             rows, columns = np.nonzero(allowed & (rank >= np.partition(rank, cut, axis=1)[:, cut, None]))
             found.append((rows + chunk.start, columns, scores[rows, columns]))
         rows, columns, scores = map(np.concatenate, zip(*found))
-        return pa.table({"query_id": queries["id"].take(rows), "item_id": items["id"].take(columns), "score": scores})
+        hits = pa.StructArray.from_arrays([items["id"].take(columns).combine_chunks(), scores], ["item_id", "score"])
+        starts = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
+        return pa.table({"query_id": queries["id"], "hits": pa.ListArray.from_arrays(starts, hits)})
 
-    def _barred(self, query_ids, item_ids, excluded: pa.Table | None) -> np.ndarray:
+    def _barred(self, query_ids: pa.ChunkedArray, item_ids: pa.ChunkedArray, excluded: pa.Table | None) -> np.ndarray:
         pairs = [(query_ids, query_ids)] if self.skip_self else []
         if excluded is not None:
             pairs.append((excluded["query_id"], excluded["item_id"]))

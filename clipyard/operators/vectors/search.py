@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipyard.functions.scores import best_first
+from clipyard.functions.scores import best_first, in_millionths
 from clipyard.functions.vectors import has_direction
 from clipyard.operators.ranking import top_per_group
-from clipyard.operators.tiling import TILE, into_tiles
-from clipyard.operators.upserts import union_all
+from clipyard.operators.tiling import TILE, Tiling
+from clipyard.operators.upserts import union_all, with_keys
+from clipyard.operators.vectors.blocks import in_large_blocks, to_matrix, to_vectors
 from clipyard.operators.vectors.scoring import HITS, Ranking
 from clipyard.session import task_count
 
@@ -24,8 +26,7 @@ BROADCAST_PAIRS = 200_000
 TILE_QUERIES = 1024
 TILE_ITEMS = 8192
 
-# Queries whose exact answers tell an approximate search how hard it has to look.
-AUDITED_QUERIES = 512
+METRICS = ("cosine", "dot_product", "euclidean")
 
 _QUERY, _ITEM, _EXCLUDED = range(3)
 
@@ -36,6 +37,22 @@ def searchable(rows: DataFrame, id_column: str, vector_column: str, dimension: i
     return vectors.where(has_direction(F.col("vector"), dimension))
 
 
+def nearest_to_vector(items: DataFrame, query: Sequence[float], limit: int) -> DataFrame:
+    """The items nearest to one vector by each `metric`: highest cosine and dot product, lowest distance."""
+    wanted = np.array(query, dtype=np.float64)
+
+    @F.arrow_udf("array<double>")
+    def measured(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        products = matrix @ wanted
+        cosines = products / (np.linalg.norm(matrix, axis=1) * np.linalg.norm(wanted))
+        return to_vectors(np.column_stack([cosines, products, np.linalg.norm(matrix - wanted, axis=1)]))
+
+    scores = F.explode(F.map_from_arrays(F.lit(list(METRICS)), measured("vector"))).alias("metric", "score")
+    nearest_first = in_millionths("score") * F.when(F.col("metric") == "euclidean", 1).otherwise(-1)
+    return top_per_group(items.select("id", scores), ["metric"], [nearest_first, "id"], limit)
+
+
 def exact_search(
     queries: DataFrame,
     items: DataFrame,
@@ -51,21 +68,24 @@ def exact_search(
     batch = _collect_if_small(queries.select("id", "vector"), broadcast_queries)
     barred = None
     if batch is not None and excluded is not None:
-        asked = excluded.join(queries.selectExpr("id AS query_id"), "query_id", "left_semi")
-        barred = _collect_if_small(asked, BROADCAST_PAIRS)
+        barred = _collect_if_small(with_keys(excluded, queries.selectExpr("id AS query_id")), BROADCAST_PAIRS)
     if batch is None or (excluded is not None and barred is None):
-        one_cell = F.lit(0).alias("cell")
-        return search_cells(queries.select("*", one_cell), items.select("*", one_cell), ranking, excluded)
+        return search_one_cell(queries, items, ranking, excluded)
 
     shared = queries.sparkSession.sparkContext.broadcast((batch, barred))
 
-    def scan(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking, pairs = shared.value
-        for block in blocks:
-            if len(asking) and len(block):
-                yield from ranking.best_in_block(asking, pa.table(block), pairs).to_batches()
+        for block in in_large_blocks(batches):
+            yield from ranking.best_in_block(asking, block, pairs).to_batches()
 
-    return _ranked(items.select("id", "vector").mapInArrow(scan, HITS), ranking)
+    return _ranked(_contenders(items.select("id", "vector").mapInArrow(scan, HITS), ranking), ranking)
+
+
+def search_one_cell(queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None) -> DataFrame:
+    """Exact search in tiles. The work grows with the queries times the items, so one side should be small."""
+    probes, members = queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0))
+    return search_cells(probes, members, ranking, excluded)
 
 
 def search_cells(
@@ -73,40 +93,50 @@ def search_cells(
     members: DataFrame,
     ranking: Ranking,
     excluded: DataFrame | None = None,
+    one_cell_per_item: bool = False,
     tile: tuple[int, int] = (TILE_QUERIES, TILE_ITEMS),
 ) -> DataFrame:
     """Each query's best items among the members of the cells it probes; both frames have a `cell` column.
 
     An excluded pair travels only to the tiles in which its query and item meet, so a user who has rated
-    millions of videos never becomes one row or one task.
+    millions of videos never becomes one row or one task. Those tiles are looked up from the side that is in
+    fewer cells: the query's, unless there is `one_cell_per_item`.
     """
-    vector_columns = ("cell", "id", "vector")
-    asking, offered = into_tiles(probes.select(*vector_columns), members.select(*vector_columns), *tile)
-    parts = [asking.withColumn("role", F.lit(_QUERY)), offered.withColumn("role", F.lit(_ITEM))]
-    if excluded is not None:
-        placed = excluded.join(offered.select(*TILE, F.col("id").alias("item_id")), "item_id")
-        met = placed.withColumnRenamed("query_id", "id").join(asking, [*TILE, "id"], "left_semi")
-        parts.append(met.withColumn("role", F.lit(_EXCLUDED)))
+    tiling = Tiling(probes.select("cell", "id", "vector"), members.select("cell", "id", "vector"), *tile)
+    parts = [tiling.left.withColumn("role", F.lit(_QUERY)), tiling.right.withColumn("role", F.lit(_ITEM))]
     has_exclusions = excluded is not None
+    if has_exclusions:
+        sides = {"query_id": probes, "item_id": members}
+        cells = {name: rows.select("cell", F.col("id").alias(name)) for name, rows in sides.items()}
+        first, second = reversed(cells) if one_cell_per_item else cells
+        meeting = with_keys(excluded.join(cells[first], first), cells[second])
+        parts.append(tiling.place_pairs(meeting, "query_id", "item_id").withColumn("role", F.lit(_EXCLUDED)))
 
     def score_tile(rows: pa.Table) -> pa.Table:
         queries, items, pairs = (rows.filter(pc.equal(rows["role"], role)) for role in (_QUERY, _ITEM, _EXCLUDED))
-        barred = pairs.rename_columns({"id": "query_id"}) if has_exclusions else None
-        return ranking.best_in_block(queries, items, barred)
+        return ranking.best_in_block(queries, items, pairs if has_exclusions else None)
 
     tiles = union_all(parts).repartition(task_count(probes.sparkSession), *TILE).groupBy(*TILE)
-    hits = tiles.applyInArrow(score_tile, HITS).repartition("query_id")
+    hits = _contenders(tiles.applyInArrow(score_tile, HITS), ranking)
     return _ranked(hits.groupBy("query_id", "item_id").agg(F.max("score").alias("score")), ranking)
 
 
+def fits_one_tile(items: DataFrame) -> bool:
+    """Whether the items are so few that scoring them all costs a query no more than one probe of an index."""
+    return items.limit(TILE_ITEMS + 1).count() <= TILE_ITEMS
+
+
 def with_ranked_scores(hits: DataFrame) -> DataFrame:
     """The hits with scores at the six decimals they were ranked by, so that scores never rise down a list."""
-    return hits.withColumn("score", F.round("score", 6))
+    return hits.withColumn("score", in_millionths("score") / 1e6)
 
 
-def audit_sample(queries: DataFrame, size: int = AUDITED_QUERIES) -> DataFrame:
-    """A repeatable random choice of queries, on which an approximate search is measured."""
-    return queries.orderBy(F.hash("id"), "id").limit(size)
+def _contenders(block_hits: DataFrame, ranking: Ranking) -> DataFrame:
+    """The hits that can still make a query's list, unpacked: a full list from one block sets a floor for all."""
+    worst = F.when(F.size("hits") == ranking.limit, F.array_min("hits.score"))
+    floored = block_hits.withColumn("floor", F.max(worst).over(Window.partitionBy("query_id")))
+    hits = floored.select("query_id", "floor", F.inline("hits"))
+    return hits.where(F.col("floor").isNull() | (in_millionths("score") >= in_millionths("floor")))
 
 
 def _ranked(hits: DataFrame, ranking: Ranking) -> DataFrame:

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.reuse import computed_once
 from clipyard.operators.ranking import top_per_group
+from clipyard.operators.vectors.audit import score_share, widen_until
 from clipyard.operators.vectors.scoring import Ranking, sparse_dot
-from clipyard.operators.vectors.search import audit_sample, exact_search, search_cells
-from clipyard.session import run_together
+from clipyard.operators.vectors.search import search_cells
 from clipyard.sources.folders import materialize
 
-_log = logging.getLogger(__name__)
-
 
 def sparse_vectors(entries: DataFrame, **aggregates: Column) -> DataFrame:
     """Gather rows of `id`, `feature` and positive `weight` into one `vector` per id, heaviest feature first.
@@ -54,25 +50,12 @@ def search_by_champions(
     feature with the query. With a target of 1, all queries are answered exactly.
     """
     ranking = Ranking(limit, sparse_dot, above=0.0, skip_self=skip_self)
-    if target >= 1:
-        return exact_search(queries, items, ranking, excluded)
-    sample = materialize(audit_sample(queries))
-
-    def best_possible() -> float:
-        return _total_score(exact_search(sample, items, ranking, excluded))
 
-    def attempt() -> DataFrame:
-        cells = F.explode(F.slice("vector", 1, probes)["feature"]).alias("cell")
-        return materialize(search_cells(queries.select("*", cells), _champions(items, depth), ranking, excluded))
+    def search(effort: int) -> DataFrame:
+        cells = F.explode(F.slice("vector", 1, probes * effort)["feature"]).alias("cell")
+        return search_cells(queries.select("*", cells), _champions(items, depth * effort), ranking, excluded)
 
-    possible, found = run_together(queries.sparkSession, best_possible, attempt)
-    while True:
-        reached = _total_score(found.join(sample.selectExpr("id AS query_id"), "query_id", "left_semi"))
-        _log.info("%d probes of depth %d reach a score of %.3f out of %.3f", probes, depth, reached, possible)
-        if reached >= target * possible - 1e-6:
-            return found
-        probes, depth = probes * 2, depth * 2
-        found = attempt()
+    return widen_until(score_share, target, search, queries, items, ranking, excluded)
 
 
 def _champions(items: DataFrame, depth: int) -> DataFrame:
@@ -80,7 +63,3 @@ def _champions(items: DataFrame, depth: int) -> DataFrame:
     postings = items.select("*", F.inline("vector")).select(F.col("feature").alias("cell"), "id", merit)
     chosen = materialize(top_per_group(postings, ["cell"], [F.desc(merit), "id"], depth).select("cell", "id"))
     return chosen.join(items.select("id", "vector"), "id")
-
-
-def _total_score(hits: DataFrame) -> float:
-    return hits.agg(F.sum("score")).first()[0] or 0.0

@@ -36,7 +36,9 @@ def latest_videos(spark: SparkSession, data_dir: str, limit: int = catalog.FRONT
     return top_rows(videos, newest_first(), limit).select("videoid", "position", *columns)
 
 
-def latest_videos_per_day(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 5) -> DataFrame:
+def latest_videos_per_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 5
+) -> DataFrame:
     """Write all dated videos to `videos_by_day`, newest first within a day, and return each day's newest."""
     columns = ("videoid", *_CARD, "userid")
     videos = dated_videos(read_table(spark, data_dir, "videos")).select("day", *columns)
@@ -68,7 +70,9 @@ def recent_videos(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """List the videos added in the last days before `as_of`, or after it, with their age in calendar days."""
     now, added = instant(as_of), F.col("added_date")
     age = F.datediff(utc_day(now), utc_day(added)).alias("days_since_added")
-    return read_table(spark, data_dir, "videos").where(added > add_seconds(now, -days * DAY)).select("videoid", "name", added, age)
+    return read_table(spark, data_dir, "videos").where(added > add_seconds(now, -days * DAY)).select(
+        "videoid", "name", added, age
+    )
 
 
 def apply_video_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,7 +87,11 @@ def apply_video_changes(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def expire_videos(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = DEFAULT_AS_OF, soon_seconds: int = WEEK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: str = DEFAULT_AS_OF,
+    soon_seconds: int = WEEK,
 ) -> DataFrame:
     """Write the videos that their time-to-live policy keeps alive to `live_videos`; flag those about to go."""
     expiry = catalog.policy_expiry(F.col("added_date"), F.col("ttl_policy"))

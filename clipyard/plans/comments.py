@@ -44,7 +44,9 @@ def negative_comments(spark: SparkSession, data_dir: str, hostile_below: float =
         (F.col("sentiment_score") >= 0) & (F.col("sentiment_score") < hostile_below)))
     flagged = read_table(spark, data_dir, "content_moderation").selectExpr("contentid AS commentid").distinct()
     videos = read_table(spark, data_dir, "videos").selectExpr("videoid", "name AS video_name", "userid AS uploaderid")
-    return without_keys(hostile, flagged).join(videos, "videoid", "left").select(*hostile.columns, "video_name", "uploaderid")
+    return without_keys(hostile, flagged).join(videos, "videoid", "left").select(
+        *hostile.columns, "video_name", "uploaderid"
+    )
 
 
 def delete_comment_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +74,9 @@ def backfill_sentiment(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     raw = read_table(spark, data_dir, "video_comments")
     comments = materialize(distinct_comments(raw).withColumns({"sample_role": role, "given_score": given_score()}))
-    model = SentimentModel.fit(comments.where(F.col("sample_role") == "train").selectExpr("comment", "given_score AS score"))
+    model = SentimentModel.fit(
+        comments.where(F.col("sample_role") == "train").selectExpr("comment", "given_score AS score")
+    )
     scored = materialize(model.predict(comments))
 
     score = F.col("given_score")

@@ -79,7 +79,10 @@ def _store(
 ) -> list[DataFrame]:
     """Replace the collections, and count the loaded documents and failed lines in `document_report`."""
     lines = union_all(
-        [check_lines(records, each).select(F.lit(each.name).alias("collection_name"), "_id", "reason") for each in collections]
+        [
+            check_lines(records, each).select(F.lit(each.name).alias("collection_name"), "_id", "reason")
+            for each in collections
+        ]
     )
     counts = lines.groupBy("collection_name").agg(
         F.count_distinct(F.when(F.col("reason").isNull(), F.col("_id"))).alias("loaded"),

@@ -31,7 +31,9 @@ def engagement_rollup(spark: SparkSession, data_dir: str, output_dir: str | None
     The longer periods are summed from the exact hourly counters, not from the stored vectors of floats.
     """
     hourly = materialize(engagement.hourly_engagement(read_table(spark, data_dir, "user_activity")))
-    Outputs(spark, output_dir).publish("video_engagement", engagement.pack_metrics(hourly).orderBy("videoid", "day", "hour"))
+    Outputs(spark, output_dir).publish(
+        "video_engagement", engagement.pack_metrics(hourly).orderBy("videoid", "day", "hour")
+    )
     return engagement.with_rates(engagement.roll_up(hourly, engagement.GRAINS)).drop("complete_views")
 
 

@@ -34,7 +34,9 @@ def build_graph(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         whole = rows.where(F.col("reason").isNull()).drop("reason")
         return outputs.publish(f"{label}_edges", whole).withColumn("label", F.lit(label))
 
-    dropped = union_all([rows.agg(F.lit(label).alias("label"), F.count("reason").alias("dropped")) for label, rows in edges.items()])
+    dropped = union_all(
+        [rows.agg(F.lit(label).alias("label"), F.count("reason").alias("dropped")) for label, rows in edges.items()]
+    )
     *parts, _ = run_together(
         spark,
         *[partial(store_vertices, *table) for table in graph.vertex_tables(users, videos).items()],
@@ -59,7 +61,9 @@ def graph_hop_distances(spark: SparkSession, data_dir: str, videoid: str | None
     users = read_table(spark, data_dir, "user_profiles").select("userid")
     videos = read_table(spark, data_dir, "videos")
     likes = valid_ratings(read_table(spark, data_dir, "user_ratings")).where(F.col("rating") >= LIKED)
-    fans = with_keys(likes.select("videoid", "userid").distinct(), videos.select("videoid")).withColumn("likes", F.lit(1))
+    fans = with_keys(
+        likes.select("videoid", "userid").distinct(), videos.select("videoid")
+    ).withColumn("likes", F.lit(1))
     people = with_keys(union_all([fans, videos.select("videoid", "userid")]), users)
     links = materialize(
         union_all(

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.collections import braces_to_brackets, in_braces, weight_statistics
 from clipyard.functions.text import or_default
+from clipyard.functions.vectors import DELIVERED_DIMENSION
 from clipyard.operators.integrity import listed
 from clipyard.operators.loading import stored_rows, type_problem
 from clipyard.operators.upserts import add_up, insert_if_absent, union_all, upsert_columns, without_keys, written
 from clipyard.session import run_together
 from clipyard.sources import delivery, layouts
-from clipyard.sources.delivery import accepted, cell_value, checked_rows, is_whole, quarantined, read_records
+from clipyard.sources.delivery import accepted, checked_rows, is_whole, quarantined, read_records
 from clipyard.sources.folders import materialize
 from clipyard.sources.formats import TEXT_LINES
 from clipyard.sources.layouts import Layout
@@ -29,7 +30,12 @@ SET_COLUMNS = {"videos": "tags", "tags": "related_tags"}
 
 
 def load_csv_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None, max_errors: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str | None = None,
+    max_errors: int = 100,
+    dimension: int = DELIVERED_DIMENSION,
 ) -> DataFrame:
     """Load all twelve published tables, or the one named, parents before the tables that refer to them.
 
@@ -41,7 +47,7 @@ def load_csv_tables(
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(layouts.PUBLISHED)}")
     outputs = Outputs(spark, output_dir)
     levels = {
-        level: [layout for layout in tables if table in (None, layout.name)]
+        level: [layout.with_dimension(dimension) for layout in tables if table in (None, layout.name)]
         for level, tables in layouts.LOAD_LEVELS.items()
     }
     expected = [dict(table_name=layout.name, load_level=level) for level in levels for layout in levels[level]]
@@ -68,9 +74,13 @@ def load_csv_tables(
     return report
 
 
-def load_videos_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_videos_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DELIVERED_DIMENSION
+) -> DataFrame:
     """Load `videos` with typed sets and vectors. Columns that an older export lacks are null."""
-    checked = checked_rows(read_records(spark, data_dir), layouts.VIDEOS, strict=["location_type"])
+    checked = checked_rows(
+        read_records(spark, data_dir), layouts.VIDEOS.with_dimension(dimension), strict=["location_type"]
+    )
     videos = stored_rows(accepted(checked), layouts.VIDEOS)
     return Outputs(spark, output_dir).publish("videos", videos, quarantine=quarantined(checked))
 
@@ -99,7 +109,9 @@ def load_counters_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     records = read_records(spark, data_dir)
     checked = {layout.name: checked_rows(records, layout, strict=layout.counters) for layout in COUNTER_TABLES}
     entry = ["file_name", "line_id", F.xxhash64("header_line", "line").alias("line_hash")]
-    increments = union_all([accepted(checked[layout.name]).select(*entry, *layout.columns) for layout in COUNTER_TABLES])
+    increments = union_all(
+        [accepted(checked[layout.name]).select(*entry, *layout.columns) for layout in COUNTER_TABLES]
+    )
 
     ledger = outputs.table("counter_increments", partition_by=["file_name"])
     if ledger.exists():
@@ -117,9 +129,11 @@ def load_counters_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_all(run_together(spark, *[partial(totals, layout) for layout in COUNTER_TABLES]))
 
 
-def load_preferences_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_preferences_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DELIVERED_DIMENSION
+) -> DataFrame:
     """Load `user_preferences` with typed maps, and return the keys and weight statistics of each map."""
-    checked = checked_rows(read_records(spark, data_dir), layouts.PREFERENCES)
+    checked = checked_rows(read_records(spark, data_dir), layouts.PREFERENCES.with_dimension(dimension))
     preferences = stored_rows(accepted(checked), layouts.PREFERENCES)
     stored = Outputs(spark, output_dir).publish("user_preferences", preferences, quarantine=quarantined(checked))
     maps = stored.unpivot("userid", ["tag_preferences", "category_preferences"], "map_name", "weights")
@@ -142,7 +156,9 @@ def convert_set_literals(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = Outputs(spark, output_dir)
     set_column = F.map_from_arrays(F.lit(list(SET_COLUMNS)), F.lit(list(SET_COLUMNS.values())))[F.col("file_name")]
     original = or_default(delivery.raw_cell(set_column))
-    cells = F.zip_with("header", "cells", lambda name, text: F.when(name == set_column, braces_to_brackets(text)).otherwise(text))
+    cells = F.zip_with(
+        "header", "cells", lambda name, text: F.when(name == set_column, braces_to_brackets(text)).otherwise(text)
+    )
     records = read_records(spark, data_dir, *SET_COLUMNS).withColumns(
         {"cells": cells, "set_text": braces_to_brackets(original), "changed": in_braces(original)}
     )

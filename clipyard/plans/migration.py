@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clipyard.operators.catalog import newest_first
 from clipyard.operators.comments import distinct_comments
-from clipyard.operators.ranking import first_per_key
-from clipyard.operators.upserts import differences, upsert_columns, written
 from clipyard.operators.loading import stored_rows
+from clipyard.operators.ranking import first_per_key
+from clipyard.operators.tags import tag_counts
+from clipyard.operators.upserts import add_up, differences, union_all, upsert_columns, written
 from clipyard.sources import layouts
 from clipyard.sources.delivery import accepted, cell, checked_rows, quarantined, read_records
 from clipyard.sources.site import read_table
@@ -49,3 +50,16 @@ def reconcile_comment_views(spark: SparkSession, data_dir: str) -> DataFrame:
         return first_per_key(lines, ["commentid"], [F.desc("line_id")]).drop("line_id")
 
     return differences(current("comments"), current("comments_by_user"), ["commentid"])
+
+
+def reconcile_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each tag's videos in a delivery anew, and list the increments that put its counters right.
+
+    A counter can only be added to, so the `correction` is what has to be added.
+    """
+    records = read_records(spark, data_dir)
+    videos = stored_rows(accepted(checked_rows(records, layouts.VIDEOS)), layouts.VIDEOS)
+    increments = accepted(checked_rows(records, layouts.TAG_COUNTS)).selectExpr("tag", "count AS counter")
+    compared = add_up(union_all([increments, tag_counts(videos)]), ["tag"], ["counter", "video_count"])
+    wrong = compared.where(~F.col("counter").eqNullSafe(F.col("video_count")))
+    return wrong.withColumn("correction", F.try_subtract("video_count", "counter"))

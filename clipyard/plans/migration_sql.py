@@ -1,6 +1,6 @@
 """The results of the migrations, stated in DuckDB SQL."""
 
-from clipyard.plans.shared_sql import RECORDS, date, time, uuid
+from clipyard.plans.shared_sql import RECORDS, date, integer, string_set, time, uuid
 
 MIGRATE_LATEST_VIDEOS = f"""
     WITH {RECORDS},
@@ -51,3 +51,20 @@ RECONCILE_COMMENT_VIEWS = f"""
                AS changed_columns
     FROM compared WHERE ours IS DISTINCT FROM theirs
 """
+
+RECONCILE_TAG_COUNTS = f"""
+    WITH {RECORDS},
+    delivered AS (
+        SELECT {uuid("cell['videoid']")} AS videoid, {string_set("cell['tags']")} AS tags
+        FROM records WHERE file_name = 'videos' AND videoid IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY videoid ORDER BY line_id DESC) = 1
+    ),
+    recounted AS (SELECT tag, count(*) AS n FROM (SELECT unnest(tags) AS tag FROM delivered) GROUP BY tag),
+    counters AS (
+        SELECT cell['tag'] AS tag, sum({integer("cell['count']")})::BIGINT AS n
+        FROM records WHERE file_name = 'tag_counts' GROUP BY 1
+    )
+    SELECT tag, coalesce(counters.n, 0) AS counter, coalesce(recounted.n, 0) AS video_count,
+           video_count - counter AS correction
+    FROM counters FULL JOIN recounted USING (tag) WHERE tag <> '' AND correction <> 0
+"""

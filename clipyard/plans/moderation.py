@@ -9,8 +9,10 @@ from clipyard.functions.identifiers import name_uuid
 from clipyard.functions.times import DEFAULT_AS_OF, instant
 from clipyard.operators import moderation
 from clipyard.operators.masking import STANDARD_POLICY, Policy, apply_policy
+from clipyard.operators.ranking import number_rows
 from clipyard.operators.upserts import fill_defaults, with_keys
 from clipyard.sources.site import read_table
+from clipyard.sources.tables import Outputs
 
 
 def fill_moderation_defaults(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -42,5 +44,24 @@ def moderation_queue(spark: SparkSession, data_dir: str, policy: Policy = STANDA
 
     flags = apply_policy(moderation.open_flags(history), "content_moderation", policy)
     return flags.join(content, key, "left").select(
-        "contentid", "flagid", "content_type", "flagged_at", F.col("flagged_reason").alias("masked_reason"), "content_text", "authorid"
+        "contentid",
+        "flagid",
+        "content_type",
+        "flagged_at",
+        F.col("flagged_reason").alias("masked_reason"),
+        "content_text",
+        "authorid",
     )
+
+
+def moderation_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Write `moderation_audit`: everything that was done about each item, numbered from the newest step.
+
+    It answers who decided what and when, for appeals. Repeated writes count once, and reasons are masked.
+    """
+    history = read_table(spark, data_dir, "content_moderation").distinct()
+    details = ("review_date", "status", "content_type", "flagid", "reviewer", "flagged_reason")
+    trail = number_rows(apply_policy(history, "content_moderation", policy), ["contentid"], [*map(F.desc, details)])
+    return Outputs(spark, output_dir).publish("moderation_audit", trail.select("contentid", "position", *details))

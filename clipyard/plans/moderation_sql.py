@@ -38,3 +38,11 @@ MODERATION_QUEUE = f"""
     LEFT JOIN videos v ON v.videoid = CASE WHEN content_type = 'video' THEN contentid END
     LEFT JOIN comments c ON c.commentid = CASE WHEN content_type = 'comment' THEN contentid END
 """
+
+MODERATION_AUDIT = """
+    SELECT contentid,
+           row_number() OVER (PARTITION BY contentid ORDER BY review_date DESC, status DESC, content_type DESC,
+                              flagid DESC, reviewer DESC, length(m.flagged_reason) DESC) AS position,
+           review_date, status, content_type, flagid, reviewer, repeat('*', length(flagged_reason)) AS flagged_reason
+    FROM (SELECT DISTINCT * FROM content_moderation) m
+"""

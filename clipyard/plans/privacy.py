@@ -1,12 +1,17 @@
-"""Publishing personal data under a masking policy."""
+"""Personal data: publishing it under a masking policy, and looking it up by account."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.operators.masking import STANDARD_POLICY, SUPPORT_POLICY, UNMASKED, apply_policy, mask_for
+from clipyard.operators.comments import distinct_comments, with_comment_time
 from clipyard.operators.loading import stored_rows
+from clipyard.operators.masking import STANDARD_POLICY, SUPPORT_POLICY, UNMASKED, apply_policy, mask_for
+from clipyard.operators.ratings import current_ratings
+from clipyard.operators.upserts import union_all, with_keys
 from clipyard.sources import layouts
 from clipyard.sources.delivery import accepted, checked_rows, quarantined, read_records
 from clipyard.sources.site import read_table
@@ -40,3 +45,32 @@ def masked_payment_info(spark: SparkSession, data_dir: str, output_dir: str | No
     checked = checked_rows(read_records(spark, data_dir), layouts.PAYMENT_INFO)
     masked = stored_rows(apply_policy(accepted(checked), "payment_info"), layouts.PAYMENT_INFO)
     return Outputs(spark, output_dir).publish("payment_info", masked, quarantine=quarantined(checked))
+
+
+def account_contributions(
+    spark: SparkSession, data_dir: str, status: str = "suspended", emails: Sequence[str] = ()
+) -> DataFrame:
+    """Look up every upload, comment and current rating of the accounts with a status, or with the given emails.
+
+    Moderators use it to see what suspended accounts left behind, and support to answer a request for one's data.
+    """
+    wanted = F.col("email").isin(*emails) if emails else F.col("account_status") == status
+    accounts = read_table(spark, data_dir, "user_profiles").where(wanted).select("userid")
+
+    def theirs(table: str) -> DataFrame:
+        return with_keys(read_table(spark, data_dir, table), accounts)
+
+    comments = with_comment_time(distinct_comments(theirs("video_comments")))
+    return union_all(
+        [
+            theirs("videos").selectExpr(
+                "userid", "'upload' AS kind", "videoid", "added_date AS made_at", "name AS content"
+            ),
+            comments.selectExpr(
+                "userid", "'comment' AS kind", "videoid", "commented_at AS made_at", "comment AS content", "commentid"
+            ),
+            current_ratings(theirs("user_ratings")).selectExpr(
+                "userid", "'rating' AS kind", "videoid", "rating_date AS made_at", "rating"
+            ),
+        ]
+    )

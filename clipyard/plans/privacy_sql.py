@@ -1,6 +1,6 @@
 """The results of the masking jobs, stated in DuckDB SQL."""
 
-from clipyard.plans.shared_sql import RECORDS, date, uuid
+from clipyard.plans.shared_sql import COMMENTS, CURRENT_RATINGS, RECORDS, date, uuid
 
 MASKED_ACCOUNTS = r"""
     SELECT u.userid, firstname, lastname,
@@ -19,3 +19,15 @@ MASKED_PAYMENT_INFO = f"""
     FROM records WHERE file_name = 'payment_info' AND userid IS NOT NULL AND payment_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY userid, payment_id ORDER BY line_id DESC) = 1
 """
+
+ACCOUNT_CONTRIBUTIONS = f"""
+    WITH {COMMENTS}, {CURRENT_RATINGS},
+    everything AS (
+        SELECT userid, 'upload' AS kind, videoid, added_date AS made_at, name AS content FROM videos
+        UNION ALL BY NAME
+        SELECT userid, 'comment' AS kind, videoid, commented_at AS made_at, comment AS content, commentid FROM comments
+        UNION ALL BY NAME
+        SELECT userid, 'rating' AS kind, videoid, rating_date AS made_at, rating FROM current_ratings
+    )
+    SELECT * FROM everything WHERE userid IN (SELECT userid FROM user_profiles WHERE account_status = 'suspended')
+"""

@@ -11,7 +11,7 @@ from clipyard.functions.times import DEFAULT_AS_OF, instant
 from clipyard.functions.vectors import DIMENSION, is_valid
 from clipyard.operators import catalog, engagement, ratings, tags
 from clipyard.operators.comments import distinct_comments
-from clipyard.operators.integrity import PUBLISHED_KEYS, ForeignKey, mark_orphans, row_counts, violations
+from clipyard.operators.integrity import PUBLISHED_KEYS, ForeignKey, broken_values, mark_orphans, row_counts
 from clipyard.operators.ranking import top_rows
 from clipyard.operators.upserts import union_all, with_keys
 from clipyard.session import run_together
@@ -44,15 +44,21 @@ def build_dataset(
     dependent = {
         "user_credentials": mark_orphans(raw("user_credentials"), email=users, userid=users),
         "comments": mark_orphans(distinct_comments(raw("video_comments")), videoid=videos, userid=users),
-        "video_ratings_by_user": mark_orphans(ratings.current_ratings(raw("user_ratings")), videoid=videos, userid=users),
+        "video_ratings_by_user": mark_orphans(
+            ratings.current_ratings(raw("user_ratings")), videoid=videos, userid=users
+        ),
     }
     played = with_keys(engagement.playback_totals(raw("user_activity")), videos.select("videoid"))
     playback, *stored = run_together(spark, *[partial(materialize, rows) for rows in (played, *dependent.values())])
     checked.update(zip(dependent, stored))
 
-    tables = {"users": users, "video_playback_stats": playback, **{name: _sound(rows) for name, rows in checked.items()}}
+    tables = {
+        "users": users,
+        "video_playback_stats": playback,
+        **{name: _sound(rows) for name, rows in checked.items()},
+    }
     tables.update(_derived_tables(tables, as_of))
-    broken = violations(tables, PUBLISHED_KEYS + _DERIVED_KEYS).take(5)
+    broken = broken_values(tables, PUBLISHED_KEYS + _DERIVED_KEYS).orderBy(F.desc("rows")).take(5)
     if broken:
         raise ValueError(f"nothing was published, because foreign keys are broken, such as {broken}")
 

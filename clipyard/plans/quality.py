@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from clipyard.operators.upserts import union_all
 from clipyard.session import run_together
 from clipyard.sources.delivery import cell, is_whole, read_records
 from clipyard.sources.folders import materialize
-from clipyard.sources.site import read_table
+from clipyard.sources.site import SCHEMAS, read_table
 from clipyard.sources.tables import Outputs
 
 SITE_KEYS = (
@@ -56,7 +58,9 @@ def validate_csv_foreign_keys(
     )
 
     firsts = top_per_group(broken, ["file_name"], ["line_id", "column_name"], examples).groupBy("file_name")
-    shown = firsts.agg(F.sort_array(F.collect_list(F.struct("line_id", "column_name", "missing_value"))).alias("examples"))
+    shown = firsts.agg(
+        F.sort_array(F.collect_list(F.struct("line_id", "column_name", "missing_value"))).alias("examples")
+    )
     by_file = broken.groupBy("file_name").agg(F.count("*").alias("violations")).join(shown, "file_name")
     absent = F.array_except(F.lit(parents), F.collect_set("file_name")).alias("absent_files")
     verdict = lines.agg(absent).withColumn("violations", broken.agg(F.count("*")).scalar())
@@ -83,7 +87,22 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     users = read_table(spark, data_dir, "user_profiles").agg(F.count("*").alias("user_count"))
     tags = tag_counts(videos).agg(F.count("*").alias("tag_count"))
     names = ["user_count", "video_count", "comment_count", "tag_count", *uploads.columns[1:], *discussions.columns[1:]]
-    return union_all([users, tags, uploads, discussions]).agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in names])
+    return union_all([users, tags, uploads, discussions]).agg(
+        *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in names]
+    )
+
+
+def row_count_report(
+    spark: SparkSession, data_dir: str, expected: Mapping[str, Sequence[int]] | None = None
+) -> DataFrame:
+    """Count the rows of every raw table and check each count against its expected least and most.
+
+    A table without an expectation passes if it isn't empty. Run this after a load or a restore.
+    """
+    counts = integrity.row_counts({name: read_table(spark, data_dir, name) for name in {**SCHEMAS, **(expected or {})}})
+    rows = F.col("row_count")
+    checks = [F.when(F.col("table_name") == name, rows.between(*bounds)) for name, bounds in (expected or {}).items()]
+    return counts.withColumn("as_expected", F.coalesce(*checks, rows > 0))
 
 
 def _spread(rows: DataFrame, owner: str, total: str, per_owner: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clipyard.functions.scores import best_first, popularity, raw_average_rating
 from clipyard.operators import ratings
 from clipyard.operators.engagement import view_counts
-from clipyard.operators.ranking import top_share
 from clipyard.operators.loading import delivered_counters
+from clipyard.operators.ranking import top_share
 from clipyard.sources import layouts
 from clipyard.sources.delivery import read_records
 from clipyard.sources.site import read_table
@@ -33,7 +33,9 @@ def user_preferences(spark: SparkSession, data_dir: str, output_dir: str | None
     users, videos = read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "videos")
     weighted = ratings.preferences(users, _current_ratings(spark, data_dir), videos)
     stored = Outputs(spark, output_dir).publish("user_preferences", ratings.with_weight_maps(weighted))
-    return stored.withColumns({name: ratings.weight_list(F.col(name)) for name in ("tag_preferences", "category_preferences")})
+    return stored.withColumns(
+        {name: ratings.weight_list(F.col(name)) for name in ("tag_preferences", "category_preferences")}
+    )
 
 
 def popularity_leaderboard(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
@@ -52,7 +54,9 @@ def popularity_leaderboard(spark: SparkSession, data_dir: str, share: float = 0.
 
 def popular_and_good(spark: SparkSession, data_dir: str, min_views: int = 1000, min_rating: float = 4.0) -> DataFrame:
     """Find the videos whose delivered counters show more than `min_views` and an average above `min_rating`."""
-    popular = delivered_counters(read_records(spark, data_dir), layouts.PLAYBACK_COUNTERS).where(F.col("views") > min_views)
+    popular = delivered_counters(read_records(spark, data_dir), layouts.PLAYBACK_COUNTERS).where(
+        F.col("views") > min_views
+    )
     average = raw_average_rating(F.col("rating_counter"), F.col("rating_total"))
     good = delivered_counters(read_records(spark, data_dir), layouts.RATING_COUNTERS).where(average > min_rating)
     found = popular.join(good, "videoid").join(read_table(spark, data_dir, "videos"), "videoid")

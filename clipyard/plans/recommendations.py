@@ -12,18 +12,20 @@ from clipyard.operators.catalog import newest_first
 from clipyard.operators.co_rating import co_rated
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.rating_model import RatingModel
+from clipyard.operators.ratings import current_ratings
 from clipyard.operators.upserts import with_keys
 from clipyard.operators.vectors.index import nearest_items
 from clipyard.operators.vectors.scoring import Ranking
 from clipyard.operators.vectors.search import searchable, with_ranked_scores
-from clipyard.operators.ratings import current_ratings
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10) -> DataFrame:
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10
+) -> DataFrame:
     """Write `video_recommendations`: the videos each user is predicted to rate highest, newest first."""
     cards = _video_cards(spark, data_dir)
     predictions = _best_predictions(_known_ratings(spark, data_dir), "userid", limit)

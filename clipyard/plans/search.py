@@ -9,12 +9,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions.vectors import norm
 from clipyard.operators import text_index
+from clipyard.operators.listings import first_listings
 from clipyard.operators.tags import completions
-from clipyard.operators.vectors.sparse_search import rescaled, search_by_champions, sparse_vectors
-from clipyard.sources.folders import materialize
-from clipyard.sources.site import read_table
+from clipyard.operators.vectors.embedding import Encoder, HashingEncoder, has_text
+from clipyard.operators.vectors.scoring import Ranking
+from clipyard.operators.vectors.search import exact_search
+from clipyard.operators.vectors.sparse_search import search_by_champions
+from clipyard.session import run_together
+from clipyard.sources.site import read_for_parsing, read_table
 from clipyard.sources.tables import Outputs
 
 STANDING_SEARCHES = ("distributed database tutorial", "database performance optimization")
@@ -22,7 +25,7 @@ STANDING_SEARCHES = ("distributed database tutorial", "database performance opti
 
 def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild `search_index`, which ignores case and accents. It is sorted by term, so a lookup reads little."""
-    index = text_index.inverted_index(read_table(spark, data_dir, "videos"))
+    index = text_index.inverted_index(read_for_parsing(spark, data_dir, "videos"))
     return Outputs(spark, output_dir).publish("search_index", index.orderBy("term", "videoid", "field_name"))
 
 
@@ -37,24 +40,43 @@ def search_videos(
 
     With `index_dir`, the output folder of `build_search_index`, the stored index is read instead of the texts.
     """
-    videos = read_table(spark, data_dir, "videos")
     if index_dir:
-        postings = Outputs(spark, index_dir).table("search_index").read()
+        postings = Outputs(spark, index_dir).table("search_index").read().withColumnRenamed("videoid", "id")
     else:
-        postings = text_index.occurrences(videos).withColumn("term_count", F.lit(1))
-    typed = spark.tvf.explode(F.lit(list(searches)).cast("array<string>"))
-    queries = read_table(spark, data_dir, "tag_vectors").select("tag").union(typed).toDF("query_text")
-    return text_index.search(postings, videos.count(), queries, limit).select("query_text", "position", "videoid", "score")
+        postings = _video_postings(spark, data_dir)
+    return text_index.search(postings, _video_total(spark, data_dir), _queries(spark, data_dir, searches), limit)
+
+
+def search_videos_by_meaning(
+    spark: SparkSession,
+    data_dir: str,
+    searches: Sequence[str] = STANDING_SEARCHES,
+    limit: int = 10,
+    encoder: Encoder = HashingEncoder(),
+) -> DataFrame:
+    """Return the videos whose description is nearest to each search once both are embedded by one encoder.
+
+    With a language model as the encoder, this finds videos that share no word with the search.
+    """
+
+    def embedded(texts: DataFrame) -> DataFrame:
+        return encoder.encode(texts.toDF("id", "text").where(has_text()))
+
+    videos = embedded(read_for_parsing(spark, data_dir, "videos").select("videoid", "description"))
+    queries = embedded(_queries(spark, data_dir, searches).distinct().select("query_text", "query_text"))
+    return exact_search(queries, videos, Ranking(limit, above=0.0)).toDF("query_text", "position", "videoid", "score")
 
 
 def suggest_terms(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_share: float = 0.1, limit: int = 5
 ) -> DataFrame:
     """Write the search box's `suggestions`: per prefix the most frequent terms that many videos have."""
-    videos = read_table(spark, data_dir, "videos")
-    threshold = math.ceil(videos.count() * Fraction(str(min_share)))
+    videos = read_for_parsing(spark, data_dir, "videos")
+    threshold = math.ceil(_video_total(spark, data_dir) * Fraction(str(min_share)))
     common = text_index.suggestion_counts(videos).where(F.col("video_count") >= threshold)
-    return Outputs(spark, output_dir).publish("suggestions", completions(common, "term", limit).orderBy("prefix", "position"))
+    return Outputs(spark, output_dir).publish(
+        "suggestions", completions(common, "term", limit).orderBy("prefix", "position")
+    )
 
 
 def more_like_this(spark: SparkSession, data_dir: str, limit: int = 5, target: float = 0.95) -> DataFrame:
@@ -62,9 +84,38 @@ def more_like_this(spark: SparkSession, data_dir: str, limit: int = 5, target: f
 
     The search is approximate: it widens until it reaches `target` of the best possible scores.
     """
-    videos = read_table(spark, data_dir, "videos")
-    postings = text_index.occurrences(videos).withColumn("term_count", F.lit(1))
-    weights = text_index.term_weights(postings, videos.count()).where(F.col("weight") > 0)
-    vectors = sparse_vectors(weights.withColumnsRenamed({"videoid": "id", "term": "feature"}))
-    units = materialize(rescaled(vectors, norm(F.col("vector.weight"))))
-    return search_by_champions(units, units, limit, skip_self=True, target=target).toDF("videoid", "position", "similar_videoid", "score")
+    counts = text_index.term_counts(_video_postings(spark, data_dir))
+    videos = text_index.term_vectors(counts, text_index.term_rarity(counts, _video_total(spark, data_dir)))
+    hits = search_by_champions(videos, videos, limit, skip_self=True, target=target)
+    return hits.toDF("videoid", "position", "similar_videoid", "score")
+
+
+def match_listings_to_catalog(spark: SparkSession, data_dir: str, limit: int = 3, target: float = 0.95) -> DataFrame:
+    """For every outside video, find the catalogue's most similar ones, to see what importing it would add.
+
+    Title and description are weighted by the catalogue's terms and compared as in `more_like_this`.
+    """
+    counts = text_index.term_counts(_video_postings(spark, data_dir))
+    rarity = text_index.term_rarity(counts, _video_total(spark, data_dir))
+    outside = first_listings(read_table(spark, data_dir, "source_listings"))
+    postings = text_index.postings_of(outside, "video_id", F.concat_ws(" ", "title", "description"))
+    listed, videos = run_together(
+        spark,
+        lambda: text_index.term_vectors(text_index.term_counts(postings), rarity),
+        lambda: text_index.term_vectors(counts, rarity),
+    )
+    return search_by_champions(listed, videos, limit, target=target).toDF("video_id", "position", "videoid", "score")
+
+
+def _video_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_index.postings_of(read_for_parsing(spark, data_dir, "videos"), "videoid", text_index.whole_text())
+
+
+def _video_total(spark: SparkSession, data_dir: str) -> int:
+    return read_table(spark, data_dir, "videos").count()
+
+
+def _queries(spark: SparkSession, data_dir: str, searches: Sequence[str]) -> DataFrame:
+    """The given searches and every curated tag, as `query_text`."""
+    typed = spark.tvf.explode(F.lit(list(searches)).cast("array<string>"))
+    return read_table(spark, data_dir, "tag_vectors").select("tag").union(typed).toDF("query_text")

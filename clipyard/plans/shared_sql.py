@@ -38,7 +38,8 @@ def string_set(text: str) -> str:
 
 def json_text(document: str, path: str) -> str:
     """The string at a path of a JSON document, or null for any other value."""
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END"
+    place = f"{document}, '$.{path}'"
+    return f"CASE WHEN json_type({place}) = 'VARCHAR' THEN json_extract_string({place}) END"
 
 
 def json_true(document: str, path: str) -> str:

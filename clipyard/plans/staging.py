@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.collections import as_set, or_empty
@@ -19,7 +19,7 @@ from clipyard.operators.upserts import without_keys
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 from clipyard.sources.formats import JSON_LINES
-from clipyard.sources.site import read_table
+from clipyard.sources.site import read_for_parsing, read_table
 from clipyard.sources.staged import (
     ENHANCED,
     STAGING,
@@ -56,7 +56,7 @@ def stage_videos_resume(
     into the same folder skips what is there. Returns the videos staged in that folder.
     """
     outputs = Outputs(spark, output_dir)
-    files = read_table(spark, data_dir, "staged_files")
+    files = read_for_parsing(spark, data_dir, "staged_files")
     channel = read_table(spark, data_dir, "source_listings").where(listings.from_channel())
     described = listings.with_metadata(listings.first_listings(channel))
     wanted = described.where(mentions(term, F.col("title"), F.col("description")))
@@ -87,7 +87,7 @@ def staging_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes one JSON line per video to `manifest`, and the total and the skipped files to `manifest_summary`.
     """
     outputs = Outputs(spark, output_dir)
-    parsed = parse_documents(read_table(spark, data_dir, "staged_files"), STAGING, _MANIFEST_FIELDS)
+    parsed = parse_documents(read_for_parsing(spark, data_dir, "staged_files"), STAGING, _MANIFEST_FIELDS)
     checked = materialize(parsed.withColumn("reason", problem("video_id")))
     usable = F.col("reason").isNull()
     total = F.count_distinct(F.when(usable, F.col("video_id"))).alias("total_videos")
@@ -104,7 +104,7 @@ def transcript_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("transcript.available", "transcript.is_generated", "transcript.error_type")
     generated = F.col("transcript.is_generated").eqNullSafe(True)
     lacking = F.col("readable") & ~has_transcript()
-    return parse_documents(read_table(spark, data_dir, "staged_files"), STAGING, fields).agg(
+    return parse_documents(read_for_parsing(spark, data_dir, "staged_files"), STAGING, fields).agg(
         F.count_if(~F.col("readable")).alias("unreadable"),
         F.count_if("readable").alias("total"),
         F.count_if(has_transcript()).alias("with_transcript"),
@@ -117,7 +117,7 @@ def transcript_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the staged transcripts into timed segments, so that a passage can be found and played."""
-    videos = _staged_videos(read_table(spark, data_dir, "staged_files"), "video_id", "transcript.segments")
+    videos = _staged_videos(read_for_parsing(spark, data_dir, "staged_files"), "video_id", "transcript.segments")
     return videos.select("video_id", F.posexplode("transcript.segments").alias("index", "segment")).select(
         "video_id",
         (F.col("index") + 1).alias("segment_no"),
@@ -136,7 +136,7 @@ def enhancement_worklist(
     `enhance_descriptions` has finished in the same output folder count as done.
     """
     outputs = Outputs(spark, output_dir)
-    files = read_table(spark, data_dir, "staged_files")
+    files = read_for_parsing(spark, data_dir, "staged_files")
     videos = _staged_videos(files, "video_id", "title", "transcript.available", "transcript.text")
     done = _finished(files, ENHANCED, outputs).distinct().withColumn("done", F.lit(True))
     text = F.col("transcript.text")
@@ -174,7 +174,7 @@ def enhance_descriptions(
     enhanced in the output folder. The default model is extractive; `PromptedModel` plugs in a generative one.
     """
     outputs = Outputs(spark, output_dir)
-    files = read_table(spark, data_dir, "staged_files")
+    files = read_for_parsing(spark, data_dir, "staged_files")
     spoken = has_transcript() & (F.col("transcript.text") != "")
     videos = materialize(_staged_videos(files).where(spoken).drop("file_path", "readable", "enhanced_description"))
     model = model or ExtractiveModel.fit(videos.select("transcript.text"))
@@ -211,7 +211,7 @@ def build_video_catalog(spark: SparkSession, data_dir: str, output_dir: str | No
     fields = ("video_id", "title", "published_at", "description", "enhanced_description", "url", "thumbnail", "tags")
     best_description = F.coalesce(non_empty(F.col("enhanced_description")), "description")
     checked = materialize(
-        parse_documents(read_table(spark, data_dir, "staged_files"), ENHANCED, fields)
+        parse_documents(read_for_parsing(spark, data_dir, "staged_files"), ENHANCED, fields)
         .withColumn("description", best_description)
         .withColumn("reason", problem("video_id", "title", "published_at", "description"))
         .drop("enhanced_description")
@@ -246,9 +246,16 @@ def mark_imported_listings(spark: SparkSession, data_dir: str, output_dir: str |
         .fillna({"used": False})
     )
     queue = number_rows(marked, ["sourceid", "used"], [F.desc("published_at"), "video_id"]).select(
-        "sourceid", "video_id", "name", "published_at", "used", F.when(~F.col("used"), F.col("position")).alias("queue_position")
+        "sourceid",
+        "video_id",
+        "name",
+        "published_at",
+        "used",
+        F.when(~F.col("used"), F.col("position")).alias("queue_position"),
+    )
+    return Outputs(spark, output_dir).publish(
+        "import_queue", queue.orderBy("sourceid", F.desc("published_at"), "video_id")
     )
-    return Outputs(spark, output_dir).publish("import_queue", queue.orderBy("sourceid", F.desc("published_at"), "video_id"))
 
 
 def _staged_videos(files: DataFrame, *fields: str) -> DataFrame:
@@ -275,6 +282,9 @@ def _write_manifest(outputs: Outputs, entries: DataFrame, name: str = "manifest"
     return outputs.table(name, JSON_LINES).replace(firsts.withColumn("file_name", F.concat("video_id", F.lit(".json"))))
 
 
-def _skipped_counts() -> list:
+def _skipped_counts() -> list[Column]:
     reason = F.col("reason")
-    return [F.count_if(reason == UNREADABLE).alias("unreadable_files"), F.count_if(reason != UNREADABLE).alias("invalid_files")]
+    return [
+        F.count_if(reason == UNREADABLE).alias("unreadable_files"),
+        F.count_if(reason != UNREADABLE).alias("invalid_files"),
+    ]

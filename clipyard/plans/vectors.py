@@ -12,16 +12,15 @@ from clipyard.functions import vectors
 from clipyard.functions.reuse import computed_once
 from clipyard.functions.vectors import DELIVERED_DIMENSION, DIMENSION
 from clipyard.operators.engagement import view_counts
-from clipyard.operators.ranking import top_per_group
+from clipyard.operators.loading import delivered_counters
 from clipyard.operators.ratings import valid_ratings
 from clipyard.operators.tags import video_tags
 from clipyard.operators.upserts import union_all, with_keys
 from clipyard.operators.vectors.embedding import Encoder, HashingEncoder, embed_texts
 from clipyard.operators.vectors.index import VectorIndex, store_by_cell
-from clipyard.operators.vectors.reduction import Reduction
+from clipyard.operators.vectors.reduction import Reduction, length_and_direction
 from clipyard.operators.vectors.scoring import Ranking
-from clipyard.operators.vectors.search import exact_search, searchable, with_ranked_scores
-from clipyard.operators.loading import delivered_counters
+from clipyard.operators.vectors.search import exact_search, nearest_to_vector, searchable, with_ranked_scores
 from clipyard.session import run_together
 from clipyard.sources import layouts
 from clipyard.sources.delivery import cell, is_whole, read_records
@@ -47,14 +46,10 @@ def validate_vectors(
         .select("videoid", vector, computed_once(verdict=vectors.vector_verdict(vector, dimension)))
         .withColumns({"accepted": verdict.isin("valid", "missing"), "vector_size": F.array_size(vector)})
     )
-    scaled = (
-        judged.where("accepted")
-        .select("*", computed_once(norm=vectors.norm(vector)))
-        .withColumn("unit_vector", vectors.scaled_to_unit(vector, F.col("norm")))
-    )
+    scaled = judged.where("accepted").withColumn("scaled", length_and_direction(vector)).select("*", "scaled.*")
     stored = run_together(
         spark,
-        lambda: outputs.publish("accepted_vectors", scaled.drop("content_features")),
+        lambda: outputs.publish("accepted_vectors", scaled.drop("content_features", "scaled")),
         lambda: outputs.publish("quarantine", judged.where(~F.col("accepted"))),
     )
     return union_all(stored).drop("content_features")
@@ -69,28 +64,29 @@ def parse_csv_vectors(spark: SparkSession, data_dir: str, dimension: int = DELIV
     vector = F.col("vector")
     unreadable = F.col("text").isNotNull() & vector.isNull()
     verdict = F.when(unreadable, "malformed").otherwise(vectors.vector_verdict(vector, dimension))
-    return parsed.select("line_id", "file_name", verdict.alias("verdict"), F.when(verdict == "valid", vector).alias("parsed_vector"))
+    return parsed.select(
+        "line_id", "file_name", verdict.alias("verdict"), F.when(verdict == "valid", vector).alias("parsed_vector")
+    )
 
 
 def similar_to_video(
     spark: SparkSession, data_dir: str, videoid: str | None = None, limit: int = 5, dimension: int = DIMENSION
 ) -> DataFrame:
     """Find the videos nearest to one, by default the most viewed, by cosine, dot product and distance."""
-    videos = _video_vectors(spark, data_dir, dimension).withColumnRenamed("id", "videoid")
+    videos = _video_vectors(spark, data_dir, dimension)
     if videoid is None:
-        viewed = videos.select("videoid").join(view_counts(read_table(spark, data_dir, "user_activity")), "videoid", "left")
-        videoid = next((row.videoid for row in viewed.orderBy(F.desc("views"), "videoid").take(1)), None)
-    query = videos.where(F.col("videoid") == videoid).first()
-    others = videos.where(F.col("videoid") != videoid) if query else videos.limit(0)
-
-    scores = vectors.similarities(F.col("vector"), query.vector if query else [0.0])
-    metrics = F.explode(F.map_from_arrays(F.lit(list(scores)), F.array(*scores.values()))).alias("metric", "score")
-    nearest_first = F.round("score", 6) * F.when(F.col("metric") == "euclidean", 1).otherwise(-1)
-    best = top_per_group(others.select("videoid", metrics), ["metric"], [nearest_first, "videoid"], limit)
+        views = view_counts(read_table(spark, data_dir, "user_activity")).toDF("id", "views")
+        most_viewed = videos.select("id").join(views, "id", "left").orderBy(F.desc("views"), "id").first()
+        videoid = most_viewed and most_viewed.id
+    query = videos.where(F.col("id") == videoid).first()
+    others = videos.where(F.col("id") != videoid) if query else videos.limit(0)
+    best = nearest_to_vector(others, query.vector if query else [], limit).withColumnRenamed("id", "videoid")
     return best.select("metric", "position", F.lit(videoid).cast("string").alias("query_videoid"), "videoid", "score")
 
 
-def nearest_videos_per_tag(spark: SparkSession, data_dir: str, limit: int = 10, dimension: int = DIMENSION) -> DataFrame:
+def nearest_videos_per_tag(
+    spark: SparkSession, data_dir: str, limit: int = 10, dimension: int = DIMENSION
+) -> DataFrame:
     """Find exactly the videos nearest to each curated tag by cosine, whether or not they carry the tag."""
     tags, videos = _tag_vectors(spark, data_dir, dimension), _video_vectors(spark, data_dir, dimension)
     return exact_search(tags, videos, Ranking(limit)).toDF("tag", "position", "videoid", "score")
@@ -116,7 +112,9 @@ def similar_tags(
 ) -> DataFrame:
     """Find for each curated tag the others that mean nearly the same: their cosine is above a threshold."""
     tags = _tag_vectors(spark, data_dir, dimension)
-    return exact_search(tags, tags, Ranking(limit, above=above, skip_self=True)).toDF("tag", "position", "similar_tag", "score")
+    return exact_search(tags, tags, Ranking(limit, above=above, skip_self=True)).toDF(
+        "tag", "position", "similar_tag", "score"
+    )
 
 
 def similar_videos_ann(
@@ -182,14 +180,18 @@ def load_with_embeddings(
     tables = {
         "videos": videos.withColumns({"row_key": F.col("videoid"), "text": F.col("description")}),
         "user_preferences": _rated_tags(spark, data_dir, videos).withColumn("row_key", F.col("userid")),
-        "tags": video_tags(videos).select("tag").distinct().withColumns({"row_key": F.col("tag"), "text": F.col("tag")}),
+        "tags": video_tags(videos).select("tag").distinct().withColumns(
+            {"row_key": F.col("tag"), "text": F.col("tag")}
+        ),
     }
     encodings = [partial(materialize, embed_texts(rows, encoder)) for rows in tables.values()]
     encoded = dict(zip(tables, run_together(spark, *encodings)))
 
     def reduction_to(size: int) -> Reduction:
         rows = union_all([encoded[name].select("vector").dropna() for name in tables if EMBEDDING_SIZES[name] == size])
-        return Reduction.stored_or_fitted(outputs.table(f"reduction-{encoder.name}-{size}"), rows, encoder.dimension, size)
+        return Reduction.stored_or_fitted(
+            outputs.table(f"reduction-{encoder.name}-{size}"), rows, encoder.dimension, size
+        )
 
     sizes = sorted(set(EMBEDDING_SIZES.values()))
     reductions = dict(zip(sizes, run_together(spark, *[partial(reduction_to, size) for size in sizes])))
@@ -206,7 +208,9 @@ def load_with_embeddings(
 def _rated_tags(spark: SparkSession, data_dir: str, videos: DataFrame) -> DataFrame:
     """Every user with the distinct tags of all videos they ever rated, as one `text`."""
     rated = valid_ratings(read_table(spark, data_dir, "user_ratings")).select("userid", "videoid").distinct()
-    tags = video_tags(rated.join(videos.select("videoid", "tags"), "videoid"), "userid").select("userid", "tag").distinct()
+    tags = video_tags(
+        rated.join(videos.select("videoid", "tags"), "videoid"), "userid"
+    ).select("userid", "tag").distinct()
     texts = tags.groupBy("userid").agg(F.array_join(F.sort_array(F.collect_list("tag")), " ").alias("text"))
     return read_table(spark, data_dir, "user_profiles").select("userid").join(texts, "userid", "left")
 

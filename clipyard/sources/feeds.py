@@ -56,7 +56,9 @@ class Feed:
             yield stream.parquet(self._inbox.path)
 
         def waiting() -> DataFrame:
-            return self._rows if released is None else self._rows.where(F.col(column) > F.timestamp_micros(F.lit(released)))
+            return self._rows if released is None else self._rows.where(
+                F.col(column) > F.timestamp_micros(F.lit(released))
+            )
 
         shares = [(batch + 1) / batches for batch in range(batches)]
         ends = waiting().agg(F.percentile_approx(time, shares), F.max(time)).first()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +14,25 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._location = self._new_path(self.path)
         self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._location)
+
+    def uri(self) -> str:
+        """The path with its scheme, as other file system clients need it."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if it doesn't exist."""
-        if not self._files.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return _names(self._files.listStatus(self._location)) if self.exists() else []
+
+    def names_like(self, pattern: str) -> list[str]:
+        """Sorted names of the entries that match a glob."""
+        return _names(self._files.globStatus(self._new_path(self._location, pattern)) or [])
 
     def size(self) -> int:
         """Bytes in all files at or below the path."""
@@ -88,3 +98,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{ScratchFolder(spark).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _names(entries: Iterable) -> list[str]:
+    return sorted(entry.getPath().getName() for entry in entries)

@@ -25,6 +25,9 @@ JSON_LINES = FileFormat("json", {**_JSON_TIMES, "ignoreNullFields": "false"})
 # One object per line with nulls left out, as document stores want them.
 JSON_DOCUMENTS = FileFormat("json", {**_JSON_TIMES, "ignoreNullFields": "true"})
 
+# RFC 4180 with a header: a quote is doubled, and a quoted cell may span lines.
+STANDARD_CSV = FileFormat("csv", {"header": "true", "escape": '"', "multiLine": "true"})
+
 # What bulk loaders take: UTF-8, a header, every cell quoted, backslash as escape.
 BULK_CSV = FileFormat(
     "csv",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +63,11 @@ class Layout:
         """The columns whose lines add up instead of replacing each other."""
         return [name for name, cell_type in self.columns.items() if cell_type is COUNTER]
 
+    def with_dimension(self, dimension: int) -> Layout:
+        """The same layout for an installation whose vectors have that many values."""
+        resized = {name: vector_cell(dimension) for name, cell_type in self.columns.items() if cell_type is VECTOR}
+        return replace(self, columns={**self.columns, **resized})
+
     def rendered(self, rows: DataFrame) -> DataFrame:
         """The layout's columns of `rows`, ready for the CSV writer. Columns that `rows` lack are empty."""
         present = set(rows.columns)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipyard.sources.folders import Folder
+
+_ABOUT_ONE_ROW_GROUP = range(2 << 20, 256 << 20)
+
 SCHEMAS = {
     "user_profiles": """
         userid string, created_date timestamp, email string, firstname string, lastname string,
@@ -46,3 +50,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table whose rows cost far more to parse than to move.
+
+    Spark can't split a row group, so a table of about one would keep a single core busy. Such a table is dealt
+    out first, after any filters. Larger tables come in many splits anyway, and smaller ones aren't worth it.
+    """
+    rows = read_table(spark, data_dir, name)
+    if Folder(spark, table_path(data_dir, name)).size() in _ABOUT_ONE_ROW_GROUP:
+        return rows.repartition(min(spark.sparkContext.defaultParallelism, 64), rows.columns[0])
+    return rows

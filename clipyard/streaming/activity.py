@@ -24,7 +24,9 @@ def stream_playback_counters(
     return counters.read()
 
 
-def stream_login_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_login_failures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Count failed sign-ins per address in `login_attempts`, to show which accounts are under attack.
 
     Failures are counted per user first, so only the users that a batch touched are joined to the addresses.
@@ -45,7 +47,9 @@ def stream_login_failures(spark: SparkSession, data_dir: str, output_dir: str |
     return attempts.read()
 
 
-def stream_daily_views(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_daily_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Log each view once in `view_log`, by day, and keep `daily_views`; a late view corrects its own day."""
     job = StreamJob(spark, "daily_views", data_dir, "user_activity", output_dir)
     log = job.outputs.table("view_log", partition_by=["day"])
@@ -65,7 +69,11 @@ def stream_daily_views(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_hourly_engagement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, tolerance_seconds: int = 2 * HOUR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    tolerance_seconds: int = 2 * HOUR,
 ) -> DataFrame:
     """Write each video's finished hours once to `finished_hours`, and return them with the `open_hours`.
 
@@ -102,9 +110,17 @@ def stream_hourly_engagement(
     still_open = job.outputs.publish("open_hours", by_hour.agg(*engagement.engagement_counters()))
     start = F.col("period_start")
     return engagement.with_rates(closed.unionByName(still_open)).select(
-        "videoid", utc_day(start).alias("day"), utc_hour(start).alias("hour"), "views", "watch_time", "likes", "completion_rate"
+        "videoid",
+        utc_day(start).alias("day"),
+        utc_hour(start).alias("hour"),
+        "views",
+        "watch_time",
+        "likes",
+        "completion_rate",
     )
 
 
 def _views_per_day(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("day", "videoid").agg(F.sum("views").alias("views"), F.max("last_viewed_at").alias("last_viewed_at"))
+    return counted.groupBy("day", "videoid").agg(
+        F.sum("views").alias("views"), F.max("last_viewed_at").alias("last_viewed_at")
+    )

@@ -19,7 +19,9 @@ from clipyard.sources.staged import STAGING, has_transcript, parse_documents, pr
 from clipyard.streaming.runner import StreamJob, newest_per
 
 
-def stream_rating_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_rating_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep `current_ratings` and each video's `rating_totals` right as users rate and change their minds.
 
     A batch moves the totals by the difference between its pairs' ratings after and before it. The totals are
@@ -31,7 +33,9 @@ def stream_rating_totals(spark: SparkSession, data_dir: str, output_dir: str | N
     totals = job.outputs.table("rating_totals", merge=summed)
 
     def signed(ratings: DataFrame, sign: int) -> DataFrame:
-        return ratings.select("videoid", F.lit(sign).alias("rating_counter"), (F.col("rating") * sign).alias("rating_total"))
+        return ratings.select(
+            "videoid", F.lit(sign).alias("rating_counter"), (F.col("rating") * sign).alias("rating_total")
+        )
 
     def store(submitted: DataFrame, label: str) -> None:
         before = current.read(only=submitted.select("userid", "videoid")) if current.exists() else submitted.limit(0)
@@ -43,7 +47,9 @@ def stream_rating_totals(spark: SparkSession, data_dir: str, output_dir: str | N
     return totals.read().withColumn("avg_rating", average_rating(F.col("rating_counter"), F.col("rating_total")))
 
 
-def stream_comment_views(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_comment_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Write each comment once to `comments_by_video`, `comments_by_user` and `comment_activity`.
 
     Comments without an author or without a time in their id go to `quarantine`. After a stop between the
@@ -55,13 +61,23 @@ def stream_comment_views(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def store(new_comments: DataFrame, label: str) -> None:
         good = new_comments.where(F.col("reason").isNull()).select(
-            "commentid", "userid", "videoid", "comment", "sentiment_score", "commented_at", utc_day(F.col("commented_at")).alias("day")
+            "commentid",
+            "userid",
+            "videoid",
+            "comment",
+            "sentiment_score",
+            "commented_at",
+            utc_day(F.col("commented_at")).alias("day"),
         )
         tables = {
             "comments_by_video": good.sortWithinPartitions("videoid", *newest_comment_first()),
             "comments_by_user": good.sortWithinPartitions("userid", *newest_comment_first()),
             "comment_activity": good.selectExpr(
-                "userid", "day", "'comment' AS activity_type", "commentid AS activity_id", "commented_at AS activity_timestamp"
+                "userid",
+                "day",
+                "'comment' AS activity_type",
+                "commentid AS activity_id",
+                "commented_at AS activity_timestamp",
             ),
             "quarantine": new_comments.where(F.col("reason").isNotNull()),
         }
@@ -88,11 +104,15 @@ def stream_video_expiry(
         (F.col("change_type") == "delete").alias("deleted"),
     )
     changes = job.feed.in_any_order(batches).where(F.col("change_type").isin(*catalog.ROW_CHANGES))
-    job.catch_up(changes.groupBy("videoid").agg(F.max(write).alias("latest")).select("videoid", "latest.*"), live.add, "update")
+    job.catch_up(
+        changes.groupBy("videoid").agg(F.max(write).alias("latest")).select("videoid", "latest.*"), live.add, "update"
+    )
     return live.read().select("videoid", "change_id", "write_time", "expires_at")
 
 
-def stream_staged_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_staged_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Take staged documents into `ingested_videos` as they land; bad files go to `quarantine`.
 
     Among copies of a video the smallest path wins, even if it lands last.

@@ -41,7 +41,9 @@ class StreamJob:
         After a stop, the last batch comes again with the same rows and label; `Table.add` knows the label.
         """
         # State isn't coalesced at run time and keeps its first partitioning, so it is sized here.
-        partitions = max(self._spark.sparkContext.defaultParallelism, math.ceil(self.feed.size / _FEED_BYTES_PER_PARTITION))
+        partitions = max(
+            self._spark.sparkContext.defaultParallelism, math.ceil(self.feed.size / _FEED_BYTES_PER_PARTITION)
+        )
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Spark 4.1 fails to cache a batch that claims a sort order; coalescing drops the claim.

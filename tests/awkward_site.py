@@ -129,7 +129,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         kinds = ["view"] * 6 + ["like", "rate", "comment", "share", "login_failed", "VIEW"]
         details = drawn(watch_seconds=[None, -1, 5, 2**31 - 1], completed=[None, True, False], activity_type=kinds)
         whose = drawn(userid=[None, *USERS], videoid=[None, *VIDEOS[:6], VIDEOS[-1]])
-        return dict(activity_id=uid(number), activity_timestamp=happened, received_at=happened + delay) | details | whose
+        return dict(
+            activity_id=uid(number), activity_timestamp=happened, received_at=happened + delay
+        ) | details | whose
 
     def segments():
         return some([None, *[drawn(start=[None, 0, 1.5], duration=[None, 2.25], text=TEXTS) for _ in range(4)]], 4)
@@ -177,7 +179,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         return dict(file_name=file_name, header_line=",".join(names), line=pick(forms))
 
     def payload():
-        return json_object({name: pick([*TEXTS, 5]) for name in dice.sample(["name", "description", "category", "x"], 2)})
+        return json_object(
+            {name: pick([*TEXTS, 5]) for name in dice.sample(["name", "description", "category", "x"], 2)}
+        )
 
     outside_ids = [None, "", "_a", "-b", "A", "a", *[f"id{number}" for number in range(30)]]
     dates, anyone, labels = [None, *TIMES], [None, *USERS], [None, "", "Education", "education"]
@@ -189,11 +193,14 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "user_profiles": [
             drawn(userid=[userid], created_date=dates, email=[None, *EMAILS], firstname=TEXTS, lastname=TEXTS)
-            | drawn(account_status=[None, "Active", "active", "active", "active"], reputation=[None, -3, 0, 5, 2**31 - 1])
+            | drawn(
+                account_status=[None, "Active", "active", "active", "active"], reputation=[None, -3, 0, 5, 2**31 - 1]
+            )
             for userid in USERS[:-2]
         ],
         "user_credentials": [
-            drawn(email=[email], password=TEXTS, userid=anyone, account_locked=[None, True, False]) for email in EMAILS[:-2]
+            drawn(email=[email], password=TEXTS, userid=anyone, account_locked=[None, True, False])
+            for email in EMAILS[:-2]
         ],
         "videos": [
             dict(videoid=videoid, tags=some(TAGS, 7), content_features=vector())
@@ -211,7 +218,10 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             ]
         ),
         "user_ratings": with_repeats(
-            [drawn(videoid=VIDEOS, userid=USERS, rating=[None, 0, 1, 2, 3, 4, 4, 5, 5, 6], rating_date=dates) for _ in range(350)]
+            [
+                drawn(videoid=VIDEOS, userid=USERS, rating=[None, 0, 1, 2, 3, 4, 4, 5, 5, 6], rating_date=dates)
+                for _ in range(350)
+            ]
         ),
         "user_activity": with_repeats([event(number) for number in range(300)]),
         "video_changes": with_repeats(
@@ -233,7 +243,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "source_listings": [
             dict(listing_id=number, caption_tracks=tracks())
             | drawn(video_id=outside_ids, source_kind=["channel", "channel", "search"], sourceid=["one", "two"])
-            | drawn(title=TEXTS + ["DataBase"] * 9, description=TEXTS, channel_title=TEXTS, published_at=[None, *TIME_TEXTS])
+            | drawn(
+                title=TEXTS + ["DataBase"] * 9, description=TEXTS, channel_title=TEXTS, published_at=[None, *TIME_TEXTS]
+            )
             | drawn(thumbnails=[None, drawn(maxres=[None, ""], high=["", "h"], basic=[None, "b"])])
             | drawn(caption_error=[None, None, None, None, "", "disabled"])
             for number in range(90)

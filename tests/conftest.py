@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from clipyard.session import build_session
+from clipyard.sources.folders import Folder
 from tests import awkward_site
 from tests.support import write_site
 
@@ -49,12 +52,38 @@ def empty_dir(spark, tmp_path_factory):
     return write_site(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def data_dir(request):
+    """The data set that a test is parametrised with: sample, large, awkward or empty."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def site(spark, tmp_path_factory):
     """Function that writes the given rows as a site's tables and returns their folder."""
     return lambda **tables: write_site(tmp_path_factory.mktemp("site"), **tables)
 
 
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """Context in which a job must stop just before the n-th write to a table counts, its files written."""
+
+    @contextmanager
+    def stopping(table: str, write: int = 1):
+        commit, attempts = Folder.write_text, itertools.count(1)
+
+        def failing(folder, name, text):
+            if folder.path.endswith(f"/{table}/_commits") and next(attempts) == write:
+                raise OSError("stopped by the test")
+            commit(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "write_text", failing)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     """An unused folder for a job's tables."""

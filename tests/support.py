@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from datetime import datetime, timedelta, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clipyard.sources.formats import PARQUET
+from clipyard.sources.formats import JSON_LINES, PARQUET
 from clipyard.sources.site import SCHEMAS, table_path
 from clipyard.sources.tables import Outputs
 
@@ -69,11 +72,36 @@ def stored(spark, output_dir: str, name: str, file_format=PARQUET) -> DataFrame:
     return Outputs(spark, output_dir).table(name, file_format).read()
 
 
+def report(spark, output_dir: str, name: str) -> list[dict]:
+    """The rows of a JSON report that a job has written."""
+    return sorted(rows_of(stored(spark, output_dir, name, JSON_LINES)), key=_order)
+
+
+def stored_json(output_dir: str, name: str) -> list[dict]:
+    """Every line of a JSON table's files, parsed without Spark."""
+    return [json.loads(line) for path in stored_files(output_dir, name) for line in path.read_bytes().splitlines()]
+
+
+def delivery(**files: list[str]) -> list[dict]:
+    """Rows of `csv_lines` from each file's header and lines."""
+    lines = [(name, header, line) for name, (header, *rest) in files.items() for line in rest]
+    return [
+        dict(line_id=number, file_name=name, header_line=header, line=line)
+        for number, (name, header, line) in enumerate(lines)
+    ]
+
+
 def stored_files(output_dir: str, name: str) -> list[Path]:
     """The data files of a table, in order."""
     return sorted(Path(output_dir, name).rglob("part-*"))
 
 
+def statement_of(job) -> str | None:
+    """The DuckDB SQL that states a job's result, if there is any."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a site's tables."""
     with duckdb.connect() as database:

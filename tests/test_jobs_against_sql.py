@@ -2,27 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
-
 import pytest
 
 from clipyard.__main__ import jobs
-from tests.support import assert_matches_sql
-
-
-def statement_of(job):
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), job.__name__.upper(), None)
-    return None
-
+from tests.support import assert_matches_sql, statement_of
 
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
+def test_job_matches_its_statement(spark, name, data_dir):
     assert_matches_sql(STATED[name](spark, data_dir), data_dir, statement_of(STATED[name]))
