@@ -63,7 +63,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, slices: int
         .where(F.col("_offset").isNotNull())
     )
     within = F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order))
-    numbered = sliced.repartition("_slice").withColumn("position", within)
+    numbered = sliced.repartitionById(len(sliced.inputFiles()), F.col("_slice")).withColumn("position", within)
     # Only the first group of a slice can have begun earlier, so there is at most one offset per slice.
     shifted = numbered.join(F.broadcast(offsets), part == F.col("_part"), "left")
     position = F.col("position") + F.coalesce("_offset", F.lit(0))

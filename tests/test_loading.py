@@ -13,7 +13,7 @@ from clipyard.plans import documents, loading, migration, privacy, quality
 from clipyard.sources.formats import JSON_DOCUMENTS
 from clipyard.sources.layouts import LOAD_LEVELS, PUBLISHED
 from clipyard.sources.tables import Outputs
-from tests.support import delivery, report, rows_of, stored, stored_files, stored_json, tuples_of, uid
+from tests.support import assert_same_rows, delivery, report, rows_of, stored, stored_files, stored_json, tuples_of, uid
 
 A, B = uid(1), uid(2)
 NOON = "2024-05-01T12:00:00Z"
