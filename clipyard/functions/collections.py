@@ -34,6 +34,20 @@ def shared_items(items: Column, wanted: Sequence[str]) -> Column:
     return F.array_intersect(F.lit(list(wanted)).cast("array<string>"), or_empty(items))
 
 
+def tally(items: Column, item_name: str, count_name: str) -> Column:
+    """The distinct items of a list without nulls, sorted, each in a struct with the number of times it occurs."""
+
+    def runs_of(ordered: Column) -> Column:
+        def run(ends: Column, number: Column) -> Column:
+            length = ends[number] - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            return F.struct(ordered[ends[number]].alias(item_name), length.alias(count_name))
+
+        lasts = F.transform(ordered, lambda item, place: F.when(~item.eqNullSafe(F.get(ordered, place + 1)), place))
+        return using(F.array_compact(lasts), lambda ends: F.transform(ends, lambda _, number: run(ends, number)))
+
+    return using(F.sort_array(items), runs_of)
+
+
 def in_braces(text: Column) -> Column:
     """Whether the text starts with '{' and ends with '}'."""
     return text.startswith("{") & text.endswith("}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from clipyard.functions.text import or_default
 from clipyard.operators.ranking import first_per_key
 from clipyard.sources import layouts
 from clipyard.sources.delivery import MALFORMED, accepted, cell, cell_value, is_whole
+from clipyard.sources.folders import materialize
 from clipyard.sources.layouts import Layout
 
 
@@ -53,24 +55,38 @@ OTHER_COLLECTIONS = (
 )
 
 
-def check_lines(records: DataFrame, collection: Collection) -> DataFrame:
-    """The lines of the collection's file, with the `_id` of their document and a `reason` if they fail."""
-    parts = [cell(name) for name in collection.id_columns]
-    document_id = parts[0] if len(parts) == 1 else F.concat_ws("_", *[or_default(part, "unknown") for part in parts])
-    unusable = [F.when(_value(collection.layout, name).isNull(), f"bad_{name}") for name in collection.required]
-    reason = F.coalesce(F.when(~is_whole(), MALFORMED), F.when(document_id.isNull(), "missing_id"), *unusable)
-    own = records.where(F.col("file_name") == collection.layout.name)
-    return own.withColumns({"_id": document_id, "reason": reason})
+def deciding_lines(records: DataFrame, collections: Sequence[Collection]) -> DataFrame:
+    """The lines that the collections are built from, each with its `_id`, and those that fail, with a `reason`.
+
+    A document comes from its first good line, and a nested field from the last. One pass over the delivery and
+    one shuffle settle that for all files.
+    """
+    sides = {nested.layout.name: cell(*nested.layout.key) for each in collections for nested in each.nested}
+    ids = {**sides, **{each.layout.name: _document_id(each) for each in collections}}
+    unusable = [
+        F.when(_in_file(each.layout) & _value(each.layout, name).isNull(), f"bad_{name}")
+        for each in collections
+        for name in each.required
+    ]
+    reason = F.coalesce(F.when(~is_whole(), MALFORMED), F.when(F.col("_id").isNull(), "missing_id"), *unusable)
+    lines = records.where(F.col("file_name").isin(*ids)).withColumn("_id", _by_file(ids)).withColumn("reason", reason)
+
+    line_id = F.col("line_id")
+    own_key_if_failed = F.when(F.col("reason").isNotNull(), line_id)
+    last_if_nested = F.when(F.col("file_name").isin(*sides), line_id).desc()
+    deciding = first_per_key(lines, ["file_name", "_id", own_key_if_failed], [last_if_nested, line_id])
+    return materialize(deciding, partition_by=["file_name"])
 
 
-def build_documents(records: DataFrame, collection: Collection) -> DataFrame:
-    """One row per `_id`, from its first good line: typed fields, nested ones, `line_id` and `field_names`."""
-    firsts = first_per_key(accepted(check_lines(records, collection)), ["_id"], ["line_id"])
+def build_documents(lines: DataFrame, collection: Collection) -> DataFrame:
+    """One row per document of the `deciding_lines`: `_id`, typed and nested fields, `line_id` and `field_names`."""
     filled = F.zip_with("header", "cells", lambda name, text: F.when(cell_value(text).isNotNull(), name))
-    fields = [_value(collection.layout, name).alias(name) for name in collection.layout.columns]
-    documents = firsts.select("_id", "line_id", F.sort_array(F.array_compact(filled)).alias("field_names"), *fields)
+    field_names = F.sort_array(F.array_compact(filled)).alias("field_names")
+    own = accepted(lines).where(_in_file(collection.layout))
+    documents = own.select("_id", "line_id", field_names, *_values(collection.layout))
     for nested in collection.nested:
-        documents = documents.join(_last_lines(records, nested), "_id", "left")
+        field = F.struct(*_values(nested.layout, without=nested.layout.key)).alias(nested.field)
+        documents = documents.join(accepted(lines).where(_in_file(nested.layout)).select("_id", field), "_id", "left")
     return documents
 
 
@@ -86,9 +102,18 @@ def _value(layout: Layout, name: str) -> Column:
     return cell(name) if cell_type is layouts.UUID else using(cell(name), cell_type.parse)
 
 
-def _last_lines(records: DataFrame, nested: Nested) -> DataFrame:
-    (key,) = nested.layout.key
-    fields = [_value(nested.layout, name).alias(name) for name in nested.layout.columns if name != key]
-    lines = records.where((F.col("file_name") == nested.layout.name) & cell(key).isNotNull())
-    keyed = lines.select(cell(key).alias("_id"), "line_id", F.struct(*fields).alias(nested.field))
-    return first_per_key(keyed, ["_id"], [F.desc("line_id")]).drop("line_id")
+def _values(layout: Layout, without: Sequence[str] = ()) -> list[Column]:
+    return [_value(layout, name).alias(name) for name in layout.columns if name not in without]
+
+
+def _document_id(collection: Collection) -> Column:
+    parts = [cell(name) for name in collection.id_columns]
+    return parts[0] if len(parts) == 1 else F.concat_ws("_", *[or_default(part, "unknown") for part in parts])
+
+
+def _in_file(layout: Layout) -> Column:
+    return F.col("file_name") == layout.name
+
+
+def _by_file(values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("file_name") == name, value) for name, value in values.items()])

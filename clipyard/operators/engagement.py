@@ -7,9 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.times import DAY, HOUR, WEEK, period_start, utc_day, utc_hour
-
-GRAINS = {"hour": HOUR, "day": DAY, "week": WEEK}
+from clipyard.functions.times import HOUR, period_start, utc_day, utc_hour
 
 # What each position of a stored `engagement_metrics` vector means.
 METRICS = (
@@ -102,13 +100,16 @@ def roll_up(hourly: DataFrame, grains: Mapping[str, int]) -> DataFrame:
     return spread.groupBy("grain", "videoid", "period_start").agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
 
 
+def with_day_and_hour(hourly: DataFrame) -> DataFrame:
+    """Add the UTC `day` and `hour` of `period_start`."""
+    start = F.col("period_start")
+    return hourly.withColumns({"day": utc_day(start), "hour": utc_hour(start)})
+
+
 def pack_metrics(hourly: DataFrame) -> DataFrame:
     """Hourly counters as they are stored: by video, day and hour, with one vector of `METRICS`."""
-    start = F.col("period_start")
     metrics = F.array(*[F.zeroifnull(name).cast("float") for name in METRICS])
-    return with_rates(hourly).select(
-        "videoid", utc_day(start).alias("day"), utc_hour(start).alias("hour"), metrics.alias("engagement_metrics")
-    )
+    return with_rates(with_day_and_hour(hourly)).select("videoid", "day", "hour", metrics.alias("engagement_metrics"))
 
 
 def unpack_metrics(packed: DataFrame, names: Sequence[str] = METRICS) -> DataFrame:
@@ -142,16 +143,20 @@ def estimate_viewers(sketches: DataFrame) -> DataFrame:
     )
 
 
+def signed_in(activity: DataFrame) -> DataFrame:
+    """The rows of signed-in users, with the `day` on which the event happened."""
+    return activity.where(F.col("userid").isNotNull()).withColumn("day", utc_day(F.col("activity_timestamp")))
+
+
 def user_events(activity: DataFrame) -> DataFrame:
-    """The distinct events of signed-in users, with the `day` on which they happened."""
-    signed_in = activity.where(F.col("userid").isNotNull())
-    events = distinct_events(signed_in, "userid", "activity_type", "activity_timestamp")
-    return events.withColumn("day", utc_day(F.col("activity_timestamp")))
+    """The distinct events of signed-in users, with their `day`."""
+    return distinct_events(signed_in(activity), "userid", "activity_type", "activity_timestamp", "day")
 
 
 def user_days(activity: DataFrame) -> DataFrame:
     """Per user and day the number of events, in all and by type, and the times of the first and last."""
-    return user_events(activity).groupBy("userid", "day").agg(
+    days = user_events(activity).groupBy("userid", "day")
+    return days.agg(
         F.count("*").alias("event_count"),
         *[F.count_if(is_type(activity_type)).alias(name) for name, activity_type in DAY_COUNTS.items()],
         F.count_if(~is_type(*DAY_COUNTS.values())).alias("other_events"),

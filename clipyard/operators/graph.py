@@ -9,7 +9,7 @@ from clipyard.operators.integrity import mark_orphans
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.ratings import valid_ratings
 from clipyard.operators.tags import video_tags
-from clipyard.sources.folders import ScratchFolder
+from clipyard.sources.folders import materialize, new_scratch_path
 
 
 def vertex_tables(users: DataFrame, videos: DataFrame) -> dict[str, DataFrame]:
@@ -29,7 +29,7 @@ def edge_tables(users: DataFrame, videos: DataFrame, ratings: DataFrame) -> dict
     A user who rated a video several times has an edge for each rating.
     """
     user_to_video = {"userid": "source_id", "videoid": "target_id"}
-    rated = mark_orphans(valid_ratings(ratings).distinct(), userid=users, videoid=videos)
+    rated = materialize(mark_orphans(valid_ratings(ratings).distinct(), userid=users, videoid=videos))
     uploaded = mark_orphans(videos.select("userid", "videoid", "added_date"), userid=users)
     tagged = video_tags(videos).withColumn("reason", F.lit(None).cast("string"))
     return {
@@ -63,7 +63,7 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
     step the same size at any depth.
     """
     spark = links.sparkSession
-    folder = f"{ScratchFolder(spark).path}/levels"
+    folder = new_scratch_path(spark)
     vertex, schema = ["label", "vertex_id"], "label string, vertex_id string"
     as_video = [F.lit("video").alias("label"), F.col("videoid").alias("vertex_id")]
 

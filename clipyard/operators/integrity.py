@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import top_per_group
-from clipyard.operators.upserts import union_all
+from clipyard.operators.upserts import union_all, without_keys
 from clipyard.sources.folders import materialize
 
 
@@ -35,24 +36,43 @@ PUBLISHED_KEYS = (
     ForeignKey("video_ratings_by_user", "userid", "users"),
 )
 
-_TARGET = ["parent", "column_name", "value"]
-
 
 def violations(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and key without a parent: `table_name`, `column_name`, `value` and the kept columns.
 
-    A null value has no parent. All keys are checked in one join.
+    A null value has no parent. All keys that point at the same column are checked in one join.
     """
-    return _pointers(tables, keys, keep).join(_targets(tables, keys), _TARGET, "left_anti").drop("parent")
+
+    def against(parent: str, column: str, children: list[str]) -> DataFrame:
+        value = F.col(column).alias("value")
+        pointers = union_all([tables[name].select(F.lit(name).alias("table_name"), value, *keep) for name in children])
+        return without_keys(pointers, tables[parent].select(value).distinct()).withColumn("column_name", F.lit(column))
+
+    return union_all([against(*target, children) for target, children in _children_by_target(keys).items()])
 
 
 def broken_values(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
     """Each distinct `value` without a parent, by `table_name` and `column_name`, with its number of `rows`.
 
-    Rows are counted before the join, so a value on a third of all rows costs one row there.
+    A parent column and all that point at it are counted in one aggregation instead of being joined, so a value
+    on a third of all rows costs the shuffle one row per task.
     """
-    counted = _pointers(tables, keys).groupBy("table_name", *_TARGET).agg(F.count("*").alias("rows"))
-    return counted.join(_targets(tables, keys), _TARGET, "left_anti").drop("parent")
+
+    def against(parent: str, column: str, children: list[str]) -> DataFrame:
+        origins = dict(enumerate(tables[name] for name in (parent, *children)))
+        values = [rows.select(column, F.lit(number)).toDF("value", "origin") for number, rows in origins.items()]
+        in_parent, *in_children = [F.count_if(F.col("origin") == number) for number in origins]
+        return (
+            union_all(values)
+            .groupBy("value")
+            .agg(in_parent.alias("parents"), F.array(*in_children).alias("counts"))
+            .where(F.col("value").isNull() | (F.col("parents") == 0))
+            .select(F.explode(F.map_from_arrays(F.lit(children), "counts")).alias("table_name", "rows"), "value")
+            .where(F.col("rows") > 0)
+            .withColumn("column_name", F.lit(column))
+        )
+
+    return union_all([against(*target, children) for target, children in _children_by_target(keys).items()])
 
 
 def violation_summary(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], examples: int = 5) -> DataFrame:
@@ -102,23 +122,8 @@ def listed(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFra
     return spark.tvf.inline(F.array(*structs))
 
 
-def _pointers(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], keep: Sequence[str] = ()) -> DataFrame:
-    frames = []
-    for name in dict.fromkeys(key.table for key in keys):
-        values = _key_values([key for key in keys if key.table == name])
-        frames.append(tables[name].select(F.lit(name).alias("table_name"), values, *keep))
-    return union_all(frames)
-
-
-def _targets(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
-    parents = dict.fromkeys(key.parent for key in keys)
-    frames = [tables[name].select(_key_values([key for key in keys if key.parent == name])) for name in parents]
-    return union_all(frames).distinct()
-
-
-def _key_values(keys: Sequence[ForeignKey]) -> Column:
-    structs = [
-        F.struct(F.lit(parent).alias("parent"), F.lit(column).alias("column_name"), F.col(column).alias("value"))
-        for parent, column in dict.fromkeys((key.parent, key.column) for key in keys)
-    ]
-    return F.inline(F.array(*structs))
+def _children_by_target(keys: Sequence[ForeignKey]) -> dict[tuple[str, str], list[str]]:
+    children = defaultdict(list)
+    for key in keys:
+        children[key.parent, key.column].append(key.table)
+    return children

@@ -20,6 +20,9 @@ WATCH_URL = "https://tube.example/watch?v="
 # Thumbnail sizes, best first.
 THUMBNAIL_SIZES = ("maxres", "high", "medium", "basic")
 
+# What the catalogue says of every imported video.
+IMPORT_DEFAULTS = {"location_type": 1, "content_rating": "G", "language": "en"}
+
 
 def identified(listings: DataFrame) -> DataFrame:
     """The listings that name a video."""

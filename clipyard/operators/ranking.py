@@ -8,63 +8,77 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipyard.operators.skew import split_hot_groups
 from clipyard.sources.folders import materialize
 
-Order = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Columns, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `position` from 1.
 
     Spark cuts every group to the limit before the shuffle, so a hot group sends only `limit` rows per input
-    partition. It does that for small limits only; larger ones take the way of `number_rows`.
+    partition. It does that for small limits only; larger ones go through `number_rows`.
     """
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = number_rows(rows, keys, order)
     else:
-        numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        numbered = rows.withColumn("position", _row_number(keys, order))
     return numbered.where(F.col("position") <= limit).withColumn("position", F.col("position").cast("int"))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """One whole row per key, the first in `order`. Unlike `dropDuplicates`, the choice is repeatable."""
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_number", number).where(F.col("_number") == 1).drop("_number")
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
+    """One whole row per key, the first in `order`. Unlike `dropDuplicates`, the choice is repeatable.
+
+    As in `top_per_group`, each input partition sends only its own first row of a key through the shuffle.
+    """
+    return rows.withColumn("_number", _row_number(keys, order)).where(F.col("_number") == 1).drop("_number")
 
 
-def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+def top_rows(rows: DataFrame, order: Columns, limit: int) -> DataFrame:
     """The first `limit` rows of all, with their `position` from 1. Only those rows meet in one task."""
-    return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return rows.orderBy(*order).limit(limit).withColumn("position", _row_number([], order))
 
 
-def top_share(rows: DataFrame, order: Order, share: float, total: int) -> DataFrame:
+def top_share(rows: DataFrame, order: Columns, share: float, total: int) -> DataFrame:
     """The first `share` of the `total` rows, rounded down but at least one, with their `position` from 1."""
     wanted = max(1, int(total * Fraction(str(share))))
-    return number_rows(rows, [], order).where(F.col("position") <= wanted)
+    return _number_across_tasks(rows, [], order).where(F.col("position") <= wanted)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Columns, sized_like: DataFrame | None = None) -> DataFrame:
+    """Add `position`, counting from 1 within each group, however large a group is.
+
+    A window sorts a whole group in one task, so only the ordinary groups go through one; see `split_hot_groups`
+    for `sized_like`. Each partition of the result is a sorted range of the keys, ready to be stored.
+    """
+    ordinary, hot = split_hot_groups(rows, keys, sized_like)
+    numbered = ordinary.repartitionByRange(*keys).withColumn("position", _row_number(keys, order).cast("bigint"))
+    if hot is None:
+        return numbered
+    return numbered.unionByName(_number_across_tasks(hot, keys, order)).sortWithinPartitions(*keys, "position")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None) -> DataFrame:
-    """Add `position`, counting from 1 within each group (or over all rows), however large a group is.
+def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Columns) -> DataFrame:
+    """Number the rows of a few large groups.
 
-    A plain window sorts a whole group in one task. Here the rows are cut into even slices along the keys
-    and the order, so a hot group spans many slices. Each slice numbers its own rows and adds the number of
-    rows that the group has in earlier slices. The slices are written once, which fixes their sampled
-    bounds for both passes and for any retry. Each partition of the result is sorted, ready to be stored.
+    A global sort cuts the rows into even ranges, so a group spans many tasks. Each task gives its rows
+    consecutive serial numbers, which are then shifted to follow the group's rows in the earlier ranges. The
+    ranges are written once, which fixes their sampled bounds for both passes and for any retry.
     """
-    ranged = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    part = F.struct("_slice", *keys)
-
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice", *keys)
-        .agg(F.count("*").alias("_rows"))
-        .select(part.alias("_part"), F.sum("_rows").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*keys, *order).withColumns(marks))
+    part = F.struct("_range", *keys)
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = (
+        ordered.groupBy("_range", *keys)
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .select(part.alias("_part"), (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    within = F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order))
-    numbered = sliced.repartitionById(len(sliced.inputFiles()), F.col("_slice")).withColumn("position", within)
-    # Only the first group of a slice can have begun earlier, so there is at most one offset per slice.
-    shifted = numbered.join(F.broadcast(offsets), part == F.col("_part"), "left")
-    position = F.col("position") + F.coalesce("_offset", F.lit(0))
-    return shifted.select(*rows.columns, position.alias("position")).sortWithinPartitions(*keys, "position")
+    # There is a shift for each range and one more for each group, and there are no more groups than tasks.
+    shifted = ordered.join(F.broadcast(shifts), part == F.col("_part"))
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"))
+
+
+def _row_number(keys: Columns, order: Columns) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -5,18 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.functions.vectors import dot_product
-from clipyard.operators.ranking import number_rows
 from clipyard.operators.ratings import STARS
-from clipyard.operators.vectors.product_search import highest_products
+from clipyard.operators.vectors.factor_search import best_matches
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 
 # The number of factor blocks follows the data, not the cluster, so any cluster learns the same model.
-_RATINGS_PER_BLOCK = 250_000
+_RATINGS_PER_BLOCK = 100_000
 _MAX_BLOCKS = 2000
 
 
@@ -39,24 +38,23 @@ class RatingModel:
         A bias is a mean that counts `damping` extra ratings of zero, so that one rating says little. Tastes
         are factors that alternating least squares finds in what the biases leave unexplained.
         """
-        spark = ratings.sparkSession
         count, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(3.0))).first()
+        blocks = min(count // _RATINGS_PER_BLOCK + 1, _MAX_BLOCKS)
         rest = ratings.select("userid", "videoid", (F.col("rating") - mean).alias("rest"))
         biases = {}
         for key in ("videoid", "userid"):
             damped = rest.groupBy(key).agg(F.round(F.sum("rest") / (F.count("*") + damping), 9).alias("bias"))
-            biases[key] = materialize(number_rows(damped, [], [key]).withColumnRenamed("position", "id"))
+            biases[key] = materialize(damped.withColumn("id", _small_number(key, blocks)))
             explained = {"rest": F.col("rest") - F.col("bias"), key: F.col("id")}
             rest = rest.join(biases[key], key).withColumns(explained).drop("bias", "id")
         if not count:
             no_factors = F.array().cast("array<float>")
             return cls(mean, {key: side.withColumn("factors", no_factors).drop("id") for key, side in biases.items()})
 
-        blocks = min(count // _RATINGS_PER_BLOCK + 1, _MAX_BLOCKS)
         least_squares = ALS(rank=rank, maxIter=passes, regParam=regularisation, seed=1).setNumBlocks(blocks)
         tastes = least_squares.setParams(userCol="userid", itemCol="videoid", ratingCol="rest").fit(rest)
         users, videos = run_together(
-            spark,
+            ratings.sparkSession,
             lambda: _with_factors(biases["userid"], tastes.userFactors),
             lambda: _with_factors(biases["videoid"], tastes.itemFactors),
         )
@@ -68,24 +66,31 @@ class RatingModel:
         videos = self.sides["videoid"].selectExpr("videoid", "bias AS quality", "factors AS style")
         parts = [F.col("generosity"), F.col("quality"), dot_product(F.col("taste"), F.col("style"))]
         estimate = sum(map(F.zeroifnull, parts), F.lit(self.mean))
-        bounded = F.round(F.least(F.greatest(estimate, F.lit(STARS[0])), F.lit(STARS[-1])), 6)
         unseen = F.col("generosity").isNull() | F.col("quality").isNull()
         known = pairs.join(videos, "videoid", "left").join(users, "userid", "left")
-        return known.select(*pairs.columns, bounded.alias("predicted"), unseen.alias("cold_start"))
+        return known.select(*pairs.columns, _as_prediction(estimate), unseen.alias("cold_start"))
 
     def best_partners(self, key: str, rated: DataFrame, limit: int) -> DataFrame:
-        """For each 'userid' the videos, or for each 'videoid' the users, with the highest predictions.
+        """For each 'userid' the videos, or for each 'videoid' the users, with the highest `predicted` rating.
 
-        Pairs in `rated` are left out. A partner's part of a prediction is the dot product of its bias and
-        factors with 1 and one's own factors, so the best partners are found without trying every pair.
+        Pairs in `rated` are left out.
         """
         (other,) = set(self.sides) - {key}
-        factors = F.col("factors").cast("array<double>")
-        queries = self.sides[key].select(key, F.array_prepend(factors, 1.0)).toDF("id", "vector")
-        items = self.sides[other].select(other, F.array_prepend(factors, F.col("bias"))).toDF("id", "vector")
-        hits = highest_products(queries, items, limit, rated.select(key, other).toDF("query_id", "item_id"))
-        return self.predict(hits.select("query_id", "item_id").toDF(key, other))
+        queries, items = (self.sides[side].withColumnRenamed(side, "id") for side in (key, other))
+        hits = best_matches(queries, items, limit, rated.select(key, other).toDF("query_id", "item_id"))
+        pairs = hits.withColumnsRenamed({"query_id": key, "item_id": other})
+        return pairs.select(key, other, _as_prediction(F.col("score") + self.mean))
+
+
+def _small_number(key: str, blocks: int) -> Column:
+    """A different 32-bit number for each distinct key, as ALS needs. Each block numbers an even share of them."""
+    block = F.pmod(F.hash(key), F.lit(blocks))
+    return F.row_number().over(Window.partitionBy(block).orderBy(key)) * blocks + block
 
 
 def _with_factors(biases: DataFrame, factors: DataFrame) -> DataFrame:
     return materialize(biases.join(factors.withColumnRenamed("features", "factors"), "id").drop("id"))
+
+
+def _as_prediction(estimate: Column) -> Column:
+    return F.round(F.least(F.greatest(estimate, F.lit(STARS[0])), F.lit(STARS[-1])), 6).alias("predicted")

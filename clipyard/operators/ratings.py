@@ -23,19 +23,13 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Per user and video the latest valid rating. No date is oldest, and the higher rating wins a tie.
-
-    Date and rating are packed into one integer, whose maximum is a hash aggregate. The maximum of a struct
-    would sort the whole table twice.
-    """
-    micros = F.coalesce(F.unix_micros("rating_date"), F.lit(_UNDATED))
-    packed = F.max(F.shiftleft(micros, _RATING_BITS) + F.col("rating"))
-    latest = valid_ratings(ratings).groupBy("userid", "videoid").agg(packed.alias("packed"))
-    date = F.shiftright("packed", _RATING_BITS)
+    """Per user and video the latest valid rating. No date is oldest, and the higher rating wins a tie."""
+    latest = valid_ratings(ratings).groupBy("userid", "videoid").agg(F.max(_stamped_rating()).alias("stamped"))
+    date = F.shiftright("stamped", _RATING_BITS)
     return latest.select(
         "userid",
         "videoid",
-        F.col("packed").bitwiseAND(2**_RATING_BITS - 1).cast("int").alias("rating"),
+        _stars_of(F.col("stamped")).alias("rating"),
         F.when(date != _UNDATED, F.timestamp_micros(date)).alias("rating_date"),
     )
 
@@ -45,6 +39,19 @@ def rating_counters(current: DataFrame) -> DataFrame:
     return current.groupBy("videoid").agg(*_counters())
 
 
+def counter_changes(current: DataFrame, submitted: DataFrame) -> DataFrame:
+    """What newly submitted ratings add to each video's counters, given the `current` ratings of the same pairs."""
+    both = current.withColumn("is_current", F.lit(True)).unionByName(valid_ratings(submitted), allowMissingColumns=True)
+    pairs = both.groupBy("userid", "videoid").agg(
+        _stars_of(F.max(F.when(F.col("is_current"), _stamped_rating()))).alias("before"),
+        _stars_of(F.max(_stamped_rating())).alias("after"),
+    )
+    return pairs.groupBy("videoid").agg(
+        F.count_if(F.col("before").isNull()).alias("rating_counter"),
+        F.sum(F.col("after") - F.zeroifnull("before")).alias("rating_total"),
+    )
+
+
 def rating_totals(current: DataFrame, videos: DataFrame) -> DataFrame:
     """Counters, star distribution and averages of every video that is listed or rated."""
     rows = current.unionByName(videos.select("videoid"), allowMissingColumns=True)
@@ -90,7 +97,8 @@ def preferences(users: DataFrame, current: DataFrame, videos: DataFrame, summary
         .groupBy("userid")
         .agg(gathered(F.col("is_tag")).alias("tags"), gathered(~F.col("is_tag")).alias("categories"))
     )
-    weighted = users.select("userid").join(scored, "userid", "left").select(
+    everybody = users.select("userid").join(scored, "userid", "left")
+    weighted = everybody.select(
         "userid",
         _weights(or_empty(F.col("tags"))).alias("tag_preferences"),
         _weights(or_empty(F.col("categories"))).alias("category_preferences"),
@@ -110,6 +118,18 @@ def weight_list(weights: Column) -> Column:
     return F.sort_array(F.map_entries(weights)).cast("array<struct<name:string,weight:double>>")
 
 
+def _stamped_rating() -> Column:
+    """Date and rating as one integer that sorts by both.
+
+    The maximum of an integer is a hash aggregate, whereas that of a struct would sort the whole table twice.
+    """
+    return F.shiftleft(F.coalesce(F.unix_micros("rating_date"), F.lit(_UNDATED)), _RATING_BITS) + F.col("rating")
+
+
+def _stars_of(stamped: Column) -> Column:
+    return stamped.bitwiseAND(2**_RATING_BITS - 1).cast("int")
+
+
 def _counters() -> list[Column]:
     return [F.count("rating").alias("rating_counter"), F.coalesce(F.sum("rating"), F.lit(0)).alias("rating_total")]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.tags import video_tags
-from clipyard.operators.vectors.sparse_search import rescaled, search_by_champions, sparse_vectors
+from clipyard.operators.vectors.sparse_search import best_overlaps, rescaled, sparse_vectors
 from clipyard.operators.vectors.sums import weighted_sums
 from clipyard.sources.folders import materialize
 
@@ -18,8 +18,7 @@ def already_rated(current: DataFrame) -> DataFrame:
 
 def preference_vectors(current: DataFrame, video_vectors: DataFrame) -> DataFrame:
     """Per user, as `id`, the sum of rating times `vector` over the videos they rated."""
-    rated = current.join(video_vectors.withColumnRenamed("id", "videoid"), "videoid")
-    return weighted_sums(rated.selectExpr("userid AS id", "rating AS weight", "vector"))
+    return weighted_sums(current.selectExpr("userid AS id", "videoid AS item_id", "rating AS weight"), video_vectors)
 
 
 def best_by_tags(current: DataFrame, videos: DataFrame, limit: int, target: float) -> DataFrame:
@@ -38,4 +37,4 @@ def best_by_tags(current: DataFrame, videos: DataFrame, limit: int, target: floa
     demand = profiles.select(F.inline("vector")).groupBy(F.col("feature").alias("hashed")).agg(wanted)
     offers = tagged.join(demand, F.xxhash64("feature") == F.col("hashed")).withColumnRenamed("videoid", "id")
     items = materialize(sparse_vectors(offers.withColumn("weight", F.lit(1)), appeal=F.sum("demand")))
-    return search_by_champions(profiles, items, limit, already_rated(current), target=target)
+    return best_overlaps(profiles, items, limit, target, already_rated(current))

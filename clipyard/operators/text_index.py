@@ -5,28 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.collections import tag_set
+from clipyard.functions.collections import tag_set, tally
 from clipyard.functions.scores import best_first
-from clipyard.functions.text import accented_terms, search_terms
+from clipyard.functions.text import accented_terms, or_default, search_terms
 from clipyard.functions.vectors import norm
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.vectors.sparse_search import rescaled, sparse_vectors
 from clipyard.sources.folders import materialize
 
 
-def occurrences(videos: DataFrame) -> DataFrame:
-    """One row per occurrence of a `term` in a video, with the `field_name`: name, description or tags."""
-    fields = {"name": F.col("name"), "description": F.col("description"), "tags": _tag_text()}
-    texts = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
-    by_field = videos.select("videoid", F.explode(texts).alias("field_name", "text"))
-    return by_field.select(F.explode(search_terms(F.col("text"))).alias("term"), "videoid", "field_name")
-
-
 def inverted_index(videos: DataFrame) -> DataFrame:
-    """`term_count` per term, video and field, with the term's `video_count` over all fields."""
-    counted = occurrences(videos).groupBy("term", "videoid", "field_name")
-    postings = materialize(counted.agg(F.count("*").cast("int").alias("term_count")))
-    return postings.join(postings.groupBy("term").agg(F.count_distinct("videoid").alias("video_count")), "term")
+    """`term_count` per term, video and `field_name`, with the term's `video_count` over all three fields."""
+    fields = {"name": F.col("name"), "description": F.col("description"), "tags": _tag_text()}
+    counted = materialize(videos.select("videoid", *[_tallied(text).alias(name) for name, text in fields.items()]))
+    own_terms = F.array_distinct(F.concat(*[F.col(name)["term"] for name in fields]))
+    spread = counted.select(F.explode(own_terms).alias("term")).groupBy("term").agg(F.count("*").alias("video_count"))
+    postings = counted.unpivot("videoid", list(fields), "field_name", "terms").select("*", F.inline("terms"))
+    return postings.join(spread, "term").select("term", "videoid", "field_name", "term_count", "video_count")
 
 
 def whole_text() -> Column:
@@ -34,15 +29,14 @@ def whole_text() -> Column:
     return F.concat_ws(" ", "name", "description", _tag_text())
 
 
-def postings_of(rows: DataFrame, id_column: str, text: Column) -> DataFrame:
-    """One row per occurrence of a `term` in a text, with the text's `id` and a `term_count` of 1."""
-    terms = F.explode(search_terms(text)).alias("term")
-    return rows.select(terms, F.col(id_column).alias("id"), F.lit(1).alias("term_count"))
+def term_counts(rows: DataFrame, id_column: str, text: Column) -> DataFrame:
+    """The `term_count` of each `term` in the text of each `id`. A text is counted in its row, without a shuffle."""
+    return rows.select(F.col(id_column).alias("id"), F.inline(_tallied(text)))
 
 
-def term_counts(postings: DataFrame) -> DataFrame:
-    """One stored row per `term` and `id`, with its whole `term_count`."""
-    return materialize(postings.groupBy("term", "id").agg(F.sum("term_count").alias("term_count")))
+def indexed_term_counts(index: DataFrame) -> DataFrame:
+    """What `term_counts` gives for the videos' whole texts, but taken from their inverted index."""
+    return index.groupBy(F.col("videoid").alias("id"), "term").agg(F.sum("term_count").alias("term_count"))
 
 
 def term_rarity(counts: DataFrame, total: int) -> DataFrame:
@@ -61,15 +55,15 @@ def term_vectors(counts: DataFrame, rarity: DataFrame) -> DataFrame:
     return materialize(rescaled(sparse_vectors(weights), norm(F.col("vector.weight"))))
 
 
-def search(postings: DataFrame, video_total: int, queries: DataFrame, limit: int) -> DataFrame:
+def search(counts: DataFrame, video_total: int, queries: DataFrame, limit: int) -> DataFrame:
     """The most relevant videos for each `query_text`: those whose weights for its terms add up highest.
 
-    Only the postings of the queries' terms are shuffled.
+    Only the counts of the queries' terms are kept and weighted.
     """
     terms = F.explode(F.array_distinct(search_terms(F.col("query_text")))).alias("term")
     wanted = materialize(queries.select("query_text").distinct().select("query_text", terms))
-    counts = term_counts(postings.join(wanted, "term", "left_semi"))
-    matches = term_weights(counts, term_rarity(counts, video_total)).join(wanted, "term")
+    needed = materialize(counts.join(wanted, "term", "left_semi"))
+    matches = term_weights(needed, term_rarity(needed, video_total)).join(wanted, "term")
     scored = matches.groupBy("query_text", F.col("id").alias("videoid")).agg(F.sum("weight").alias("score"))
     best = top_per_group(scored, ["query_text"], [best_first(), "videoid"], limit)
     return best.select("query_text", "position", "videoid", "score")
@@ -81,5 +75,9 @@ def suggestion_counts(videos: DataFrame) -> DataFrame:
     return videos.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("video_count"))
 
 
+def _tallied(text: Column) -> Column:
+    return tally(search_terms(or_default(text)), "term", "term_count")
+
+
 def _tag_text() -> Column:
     return F.array_join(tag_set(F.col("tags")), " ")

@@ -1,6 +1,8 @@
 """Work on many vectors at once: search, clustering, reduction and embedding.
 
 Spark partitions, shuffles and ranks the rows; inside a task, numpy multiplies one bounded block at a time.
-Vector frames have the columns `id` and `vector`. Searches return `query_id`, `position`, `item_id` and
-`score`, ranked by the score at six decimals and then by `item_id`.
+
+Vector frames have the columns `id` and `vector`, where a dense vector is a list of numbers or is packed (see
+`packing`). Searches return `query_id`, `position`, `item_id` and `score`, ranked by the score at six decimals
+and then by `item_id`.
 """

@@ -77,9 +77,9 @@ def finish_exactly(
 ) -> DataFrame:
     """The hits, with an exact answer for every query that got fewer than it asked for."""
     served = found.where(F.col("position") == ranking.limit).select("query_id")
-    unserved = materialize(without_keys(queries.select("id"), served.toDF("id")))
-    if unserved.isEmpty():
+    if served.count() == queries.count():
         return found
+    unserved = materialize(without_keys(queries.select("id"), served.toDF("id")))
     exact = exact_search(with_keys(queries, unserved), items, ranking, excluded)
     return without_keys(found, unserved.toDF("query_id")).unionByName(exact)
 

@@ -8,14 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Scores computed at a time. Eight megabytes of them keep a task's memory small and its cache warm.
-_SCORES_AT_ONCE = 1 << 20
+# Scores computed at a time. Two megabytes of them keep a task's memory small and its cache warm.
+_SCORES_AT_ONCE = 1 << 18
+_FEWEST_ROWS_AT_ONCE = 128
 _BLOCK_BYTES = 16 << 20
 
+# The values of a packed vector: little-endian 32-bit floats.
+_PACKED = "<f4"
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width_if_empty: int = 0) -> np.ndarray:
-    """A column of equally long vectors as rows of doubles."""
-    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    """A column of equally long vectors, lists or packed, as rows of doubles."""
+    if pa.types.is_nested(vectors.type):
+        values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    else:
+        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), _PACKED)
     return values.astype(np.float64).reshape(len(vectors), -1 if len(vectors) else width_if_empty)
 
 
@@ -30,12 +37,17 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
 
 
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of vectors."""
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, np.ascontiguousarray(matrix).ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of packed vectors."""
+    return pa.array([row.tobytes() for row in matrix.astype(_PACKED)], pa.binary())
+
+
 def with_nulls_of(column: pa.Array, results: pa.Array) -> pa.Array:
     """The results for a column's non-null values, with the nulls back in their places."""
     missing = column.is_null().to_numpy(zero_copy_only=False)
@@ -44,7 +56,7 @@ def with_nulls_of(column: pa.Array, results: pa.Array) -> pa.Array:
 
 def row_chunks(rows: int, scores_per_row: int) -> Iterator[slice]:
     """Slices of the rows that each give a bounded number of scores."""
-    step = max(16, _SCORES_AT_ONCE // max(scores_per_row, 1))
+    step = max(_FEWEST_ROWS_AT_ONCE, _SCORES_AT_ONCE // max(scores_per_row, 1))
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 

@@ -1,4 +1,4 @@
-"""Grouping vectors into cells of similar direction by spherical k-means."""
+"""Grouping vectors into cells of similar direction by spherical k-means. The vectors are the result of `pack`."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import first_per_key
-from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_rows, to_vectors, unit_rows
-from clipyard.operators.vectors.sums import add_partial_sums
+from clipyard.operators.vectors.blocks import row_chunks, to_lists, to_matrix, to_unit_rows, unit_rows
+from clipyard.operators.vectors.sums import add_vectors
+from clipyard.sources.tables import Outputs
 
-# Every task needs all centres, so their number of values is bounded. Past it, cells grow instead.
-MAX_CENTRE_VALUES = 1 << 26
+# Every task needs all centres, so their number is bounded. Past it, cells grow instead.
+MAX_CELLS = 1 << 16
 
 # A vector is settled unless another centre's cosine beats that of its own by more than this.
 _SETTLED_WITHIN = 5e-5
@@ -33,83 +34,82 @@ class Cells:
     sizes: np.ndarray
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add `cell`, `cell_size` and `centre_cosine` to a vector frame."""
+        """Add `cell`, `cell_size` and `centre_cosine` to the vectors."""
         shared = vectors.sparkSession.sparkContext.broadcast((self.routers, unit_rows(self.centres), self.sizes))
 
-        def place(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @F.arrow_udf("cell int, cell_size bigint, centre_cosine double")
+        def place(column: pa.Array) -> pa.Array:
             routers, centres, sizes = shared.value
-            for block in filter(len, blocks):
-                units = to_unit_rows(block["vector"])
-                cell = _nearest(units, routers)
-                added = {"cell": cell, "cell_size": sizes[cell], "centre_cosine": _cosines(units, centres[cell])}
-                yield pa.record_batch({**dict(zip(block.schema.names, block.columns)), **added})
-
-        return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cell int, cell_size bigint, centre_cosine double")
-
-    def centre_table(self) -> pa.Table:
-        """One row per cell with its size, centre and router."""
-        cell = np.arange(len(self.sizes), dtype=np.int32)
-        vectors = {"centre": to_vectors(self.centres), "router": to_vectors(self.routers)}
-        return pa.table({"cell": cell, "cell_size": self.sizes, **vectors})
-
-
-def with_direction(vectors: DataFrame) -> DataFrame:
-    """Add `direction`, a hash that vectors share if they point the same way."""
-
-    @F.arrow_udf("bigint")
-    def direction(column: pa.Array) -> pa.Array:
-        steps = np.rint(to_unit_rows(column) * 2**20).astype(np.int64)
-        return pa.array(steps @ np.random.default_rng(0).integers(-(2**63), 2**63 - 1, steps.shape[1]))
-
-    return vectors.withColumn("direction", direction("vector"))
-
-
-def train_cells(directed: DataFrame, wanted: int, dimension: int, settled: float, max_passes: int = 100) -> Cells:
-    """Group vectors that have a `direction` into at most `wanted` cells; the same vectors give the same cells.
+            units = to_unit_rows(column)
+            cell = _nearest(units, routers)
+            parts = [cell, sizes[cell], _cosines(units, centres[cell])]
+            return pa.StructArray.from_arrays(parts, ["cell", "cell_size", "centre_cosine"])
+
+        return vectors.withColumn("_place", place("vector")).select(*vectors.columns, "_place.*")
+
+    def store(self, vectors: DataFrame, outputs: Outputs) -> DataFrame:
+        """Write `centres` and `vectors_by_cell`, and return the latter. A large cell spans several files."""
+        centres = pa.table(
+            {
+                "cell": np.arange(len(self.sizes), dtype=np.int32),
+                "cell_size": self.sizes,
+                "centre": to_lists(self.centres),
+                "router": to_lists(self.routers),
+            }
+        )
+        by_cell = self.assign(vectors).hint("rebalance", "cell").sortWithinPartitions("cell", "id")
+        return outputs.publish("vectors_by_cell", by_cell, centres=outputs.spark.createDataFrame(centres))
+
+
+def train_cells(vectors: DataFrame, wanted: int, settled: float, max_passes: int = 100) -> Cells:
+    """Group stored vectors into at most `wanted` cells; the same vectors give the same cells.
 
     Each pass reads all vectors and sends one sum per cell and task through a shuffle. Training ends when the
     share `settled` of the vectors has no better centre than that of its own cell.
     """
-    routers = _seeds(directed, min(wanted, MAX_CENTRE_VALUES // dimension), dimension)
+    routers = _seeds(vectors, min(wanted, MAX_CELLS))
     if not len(routers):
         return Cells(routers, routers, np.zeros(0, dtype=np.int64))
-    cells, _ = _regroup(directed, routers, None)
-    for _ in range(max_passes):
-        regrouped, unsettled = _regroup(directed, unit_rows(cells.centres), cells.routers)
+    cells, _ = _regroup(vectors, routers, None)
+    for _ in range(max_passes if len(routers) > 1 else 0):
+        regrouped, unsettled = _regroup(vectors, unit_rows(cells.centres), cells.routers)
         if unsettled <= (1 - settled) * cells.sizes.sum():
             break
         cells = regrouped
     return cells
 
 
-def _seeds(directed: DataFrame, count: int, dimension: int) -> np.ndarray:
+def _seeds(vectors: DataFrame, count: int) -> np.ndarray:
     """Different directions in the order of their hashes, so that a flood of copies gives one seed."""
-    chosen = directed.select("direction").distinct().orderBy("direction").limit(count)
-    seeds = first_per_key(directed.join(F.broadcast(chosen), "direction", "left_semi"), ["direction"], ["id"])
-    table = seeds.select("direction", "vector").toArrow().sort_by("direction")
-    return unit_rows(to_matrix(table["vector"], dimension))
+    chosen = vectors.select("direction").distinct().orderBy("direction").limit(count)
+    seeds = first_per_key(vectors.join(F.broadcast(chosen), "direction", "left_semi"), ["direction"], ["id"])
+    return unit_rows(to_matrix(seeds.select("direction", "vector").toArrow().sort_by("direction")["vector"]))
 
 
-def _regroup(directed: DataFrame, routers: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:
-    """Group the vectors by `routers`, and count those that fare better than in their cell under `earlier`."""
-    shared = directed.sparkSession.sparkContext.broadcast((routers, earlier))
+def _regroup(vectors: DataFrame, routers: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:
+    """Group the vectors by `routers`, and count those that fare better than in their cell under `earlier`.
+
+    A cell's totals are the sum of its members, followed by their number and the number that moved in.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((routers, earlier))
 
-    def partial_sums(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_totals(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, previous = shared.value
         totals = np.zeros((len(current), current.shape[1] + 2))
         for block in filter(len, blocks):
             units = to_unit_rows(block["vector"])
             cell = _nearest(units, current)
             before = cell if previous is None else _nearest(units, previous)
-            moved = _cosines(units, current[cell]) - _cosines(units, current[before]) > _SETTLED_WITHIN
-            order = np.argsort(cell)
-            used, starts = np.unique(cell[order], return_index=True)
-            totals[used] += np.add.reduceat(np.column_stack([units, np.ones(len(units)), moved])[order], starts)
+            moved = cell != before
+            moved[moved] = _cosines(units[moved], current[cell[moved]] - current[before[moved]]) > _SETTLED_WITHIN
+            for number in np.unique(cell):
+                members = np.flatnonzero(cell == number)
+                totals[number] += np.append(units[members].sum(axis=0), [len(members), moved[members].sum()])
         used = np.flatnonzero(totals[:, -2])
-        yield pa.record_batch({"id": used, "vector": to_vectors(totals[used])})
+        yield pa.record_batch({"id": used, "vector": to_lists(totals[used])})
 
-    partials = directed.select("vector").mapInArrow(partial_sums, "id bigint, vector array<double>")
-    table = add_partial_sums(partials).toArrow().sort_by("id")
+    partials = vectors.select("vector").mapInArrow(partial_totals, "id bigint, vector array<double>")
+    table = add_vectors(partials).toArrow().sort_by("id")
     shared.destroy()
     totals = to_matrix(table["vector"])
     sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[:, -1]

@@ -8,18 +8,18 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow.compute as pc
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.text import accented_terms, trim_white_space
 from clipyard.functions.vectors import DIMENSION
-from clipyard.operators.vectors.blocks import to_vectors
+from clipyard.operators.vectors.blocks import to_packed, unit_rows
 
 
 class Encoder(Protocol):
-    """Something that adds a `vector` of `dimension` floats to rows whose `text` isn't blank."""
+    """Something that adds a packed `vector` of `dimension` floats to rows whose `text` isn't blank."""
 
     name: str
     dimension: int
@@ -36,11 +36,18 @@ class HashingEncoder:
     name: str = "hashing"
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vectors, without leaving the JVM."""
+        """Add the vectors."""
+        dimension = self.dimension
+
+        @F.arrow_udf("binary")
+        def ones_at(positions: pa.Array) -> pa.Array:
+            matrix = np.zeros((len(positions), dimension), dtype=np.float32)
+            matrix[pc.list_parent_indices(positions).to_numpy(), pc.list_flatten(positions).to_numpy()] = 1
+            return to_packed(unit_rows(matrix))
+
         split = rows.withColumn("_terms", accented_terms(F.col("text")))
-        hashing = HashingTF(numFeatures=self.dimension, binary=True, inputCol="_terms", outputCol="_hashed")
-        scaled = Normalizer(inputCol="_hashed", outputCol="_unit").transform(hashing.transform(split))
-        return scaled.select(*rows.columns, vector_to_array(F.col("_unit"), "float32").alias("vector"))
+        hashed = HashingTF(numFeatures=dimension, inputCol="_terms", outputCol="_counts").transform(split)
+        return hashed.select(*rows.columns, ones_at(F.unwrap_udt("_counts")["indices"]).alias("vector"))
 
 
 @dataclass(frozen=True)
@@ -55,14 +62,14 @@ class ModelEncoder:
         """Add the vectors, one Arrow batch at a time. A vector that isn't valid fails the job."""
         load, dimension = self.load, self.dimension
 
-        @F.arrow_udf("array<float>")
+        @F.arrow_udf("binary")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load()
             for texts in batches:
                 matrix = np.asarray(model(texts.to_pylist()), dtype=np.float32)
                 if matrix.shape != (len(texts), dimension) or not np.isfinite(matrix).all():
                     raise ValueError(f"the encoder must return {dimension} finite values per text")
-                yield to_vectors(matrix)
+                yield to_packed(matrix)
 
         return rows.withColumn("vector", encoded("text"))
 

@@ -4,117 +4,108 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import top_per_group
-from clipyard.operators.upserts import without_keys
+from clipyard.operators.upserts import with_keys, without_keys
 from clipyard.operators.vectors.audit import audit_sample, finish_exactly
-from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_rows, to_vectors
-from clipyard.operators.vectors.cells import train_cells, with_direction
+from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_rows
+from clipyard.operators.vectors.cells import train_cells
+from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking
-from clipyard.operators.vectors.search import exact_search, fits_one_tile, search_cells, search_one_cell
-from clipyard.session import task_count
-from clipyard.sources.folders import ScratchFolder, materialize
+from clipyard.operators.vectors.search import TILE_ITEMS, are_few, exact_search, search_cells, search_one_cell
+from clipyard.sources.folders import materialize
 from clipyard.sources.tables import Outputs
 
 _log = logging.getLogger(__name__)
 
 # Below this size, shipping a query to a cell costs more than scoring it there.
-_SMALLEST_USEFUL_CELL = 512
+_SMALLEST_USEFUL_CELL = 1024
+# Probing makes up for rough cells, so training stops once this share of the vectors is settled.
+_SETTLED = 0.85
+# A cell has several times more queries than members, and is shipped once for each tile of them.
+_TILE = (4096, TILE_ITEMS)
 # Copies of one vector that are searched beyond those that a query can return.
 _SPARE_COPIES = 64
-
-
-def store_by_cell(items: DataFrame, count: int, cells: int, settled: float, outputs: Outputs) -> DataFrame:
-    """Train cells on the `count` items, write `centres` and `vectors_by_cell`, and return the latter."""
-    spark = items.sparkSession
-    first = items.select(F.size("vector")).first()
-    directed = with_direction(_spread(items.select("id", "vector"), count)).persist()
-    try:
-        trained = train_cells(directed, cells, first[0] if first else 1, settled)
-        by_cell = trained.assign(directed).hint("rebalance", "cell").sortWithinPartitions("cell", "id")
-        return outputs.publish("vectors_by_cell", by_cell, centres=spark.createDataFrame(trained.centre_table()))
-    finally:
-        directed.unpersist()
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored vectors with their `cell`, and the direction by which each cell is found."""
+    """Packed vectors stored with their `cell`, and the direction by which each cell is found."""
 
     members: DataFrame
-    routers: pa.ChunkedArray
+    routers: np.ndarray
 
     @classmethod
     def of(cls, items: DataFrame, folder: str, cells: int | None = None) -> VectorIndex:
-        """The index of these items in `folder`, built first unless one of the very same items is there."""
-        count, digest = items.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("id", "vector")))).first()
-        cells = cells or math.ceil(min(math.sqrt(count), count / _SMALLEST_USEFUL_CELL))
+        """The index of these items in `folder`, built first unless one of the very same items is there.
+
+        By default there are about as many cells as a cell has items. A few items share one cell, and searches
+        through them are exact.
+        """
+        packed = stored_packed(items)
+        count, digest = packed.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("id", "vector")))).first()
+        if cells is None:
+            cells = 1 if are_few(packed) else math.ceil(min(math.sqrt(count), count / _SMALLEST_USEFUL_CELL))
         outputs = Outputs(items.sparkSession, f"{folder}/{count}-{digest}-{cells}")
         members, centres = outputs.table("vectors_by_cell"), outputs.table("centres")
-        if not (members.exists() and centres.exists()):
-            store_by_cell(items, count, cells, 0.85, outputs)
-        return cls(members.read(), centres.read().select("cell", "router").toArrow().sort_by("cell")["router"])
+        if members.exists() and centres.exists():
+            routers = centres.read().select("cell", "router").toArrow().sort_by("cell")["router"]
+            return cls(members.read(), to_matrix(routers))
+        trained = train_cells(packed, cells, _SETTLED)
+        return cls(trained.store(packed, outputs), trained.routers)
 
     def search(
         self, queries: DataFrame, ranking: Ranking, excluded: DataFrame | None = None, recall: float = 0.96
     ) -> DataFrame:
         """Each query's best items; scores are true cosines.
 
-        The number of cells to probe isn't fixed. A sample of the queries is answered exactly, and all queries
-        probe as many cells as it takes to reach the share `recall` of those answers. A query that still gets
-        too few items is answered exactly.
+        A query probes the cells that are at most some margin further from it than the nearest. The margin isn't
+        fixed: a sample of the queries is answered exactly, and it is as wide as it must be to reach the share
+        `recall` of those answers. A query that still gets too few items is answered exactly.
         """
-        items = self.members.select("id", "vector")
+        queries = stored_packed(queries)
         if len(self.routers) <= 1 or recall >= 1:
-            return exact_search(queries, items, ranking, excluded)
-        probes = self._probes_needed(queries, ranking, excluded, recall)
-        _log.info("probing %d of %d cells", probes, len(self.routers))
-        routed = materialize(self._routed(queries, probes))
+            return search_one_cell(queries, self.members, ranking, excluded)
+        margin = self._margin_needed(queries, ranking, excluded, recall)
+        _log.info("probing those of %d cells that are within a cosine of %.3f", len(self.routers), margin)
+        routed = materialize(queries.select("id", "vector", self._cells_within(margin).alias("cells")))
         searched, demanding = self._without_surplus_copies(ranking, excluded)
         probing = routed.withColumn("cell", F.explode("cells"))
-        found = search_cells(probing, searched, ranking, excluded, one_cell_per_item=True)
+        found = search_cells(probing, searched, ranking, excluded, one_cell_per_item=True, tile=_TILE)
         trusted = materialize(found if demanding is None else without_keys(found, demanding))
-        return finish_exactly(trusted, routed, items, ranking, excluded)
+        return finish_exactly(trusted, routed, self.members, ranking, excluded)
 
-    def _probes_needed(self, queries: DataFrame, ranking: Ranking, excluded: DataFrame | None, recall: float) -> int:
+    def _margin_needed(self, queries: DataFrame, ranking: Ranking, excluded: DataFrame | None, recall: float) -> float:
         sample = audit_sample(queries)
-        truth = exact_search(sample, self.members.select("id", "vector"), ranking, excluded)
+        truth = exact_search(sample, self.members, ranking, excluded)
         homes = self.members.select(F.col("id").alias("item_id"), "cell")
         # At most `limit` rows for each query of the sample.
         answers = homes.join(F.broadcast(truth), "item_id").select("query_id", "cell").toArrow()
         if not len(answers):
-            return 1
+            return 0.0
         asked = sample.toArrow()
         askers = pc.index_in(answers["query_id"], value_set=asked["id"]).to_numpy()
-        homes_of_answers, routers = answers["cell"].to_numpy(), to_matrix(self.routers)
-        needed = []
-        for asker, unit in enumerate(to_unit_rows(asked["vector"])):
-            nearness = routers @ unit
-            needed.extend((nearness >= nearness[homes_of_answers[askers == asker], None]).sum(axis=1))
-        return int(np.quantile(needed, recall, method="higher"))
-
-    def _routed(self, queries: DataFrame, probes: int) -> DataFrame:
-        """The queries with their nearest `cells`, as unit vectors of floats, which halves what is shuffled."""
-        shared = queries.sparkSession.sparkContext.broadcast(to_matrix(self.routers))
-
-        def route(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            routers = shared.value
-            for block in filter(len, blocks):
-                units = to_unit_rows(block["vector"])
-                chunks = row_chunks(len(units), len(routers))
-                nearest = [np.argpartition(-(units[chunk] @ routers.T), probes - 1)[:, :probes] for chunk in chunks]
-                cells = to_vectors(np.vstack(nearest).astype(np.int32))
-                yield pa.record_batch({"id": block["id"], "vector": to_vectors(np.float32(units)), "cells": cells})
-
-        return queries.select("id", "vector").mapInArrow(route, "id string, vector array<float>, cells array<int>")
+        gaps = _gaps(to_unit_rows(asked["vector"]), self.routers)[askers, answers["cell"].to_numpy()]
+        return float(np.quantile(gaps, recall, method="higher")) + _ROUNDING
+
+    def _cells_within(self, margin: float) -> Column:
+        shared = self.members.sparkSession.sparkContext.broadcast(self.routers)
+
+        @F.arrow_udf("array<int>")
+        def near(vectors: pa.Array) -> pa.Array:
+            units, routers = to_unit_rows(vectors), shared.value
+            chunks = (_gaps(units[chunk], routers) <= margin for chunk in row_chunks(len(units), len(routers)))
+            return pa.array([np.flatnonzero(row) for chunk in chunks for row in chunk], pa.list_(pa.int32()))
+
+        return near("vector")
 
     def _without_surplus_copies(
         self, ranking: Ranking, excluded: DataFrame | None
@@ -129,9 +120,9 @@ class VectorIndex:
         if crowded.isEmpty():
             return self.members, None
         crowded = materialize(crowded)
-        copies = self.members.join(crowded, "direction", "left_semi")
+        copies = with_keys(self.members, crowded)
         firsts = materialize(top_per_group(copies, ["direction"], ["id"], kept).drop("position"))
-        searched = self.members.join(crowded, "direction", "left_anti").unionByName(firsts)
+        searched = without_keys(self.members, crowded).unionByName(firsts)
         if excluded is None:
             return searched, None
         used_up = excluded.join(firsts.selectExpr("id AS item_id", "direction"), "item_id")
@@ -139,20 +130,7 @@ class VectorIndex:
         return searched, demanding.select("query_id")
 
 
-def nearest_items(
-    queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None = None, folder: str | None = None
-) -> DataFrame:
-    """Cosine search for any number of queries: exact while the items fit one tile, else through an index.
-
-    The index is kept in `folder` for later searches, if one is given.
-    """
-    if fits_one_tile(items):
-        return search_one_cell(queries, items, ranking, excluded)
-    index = VectorIndex.of(items, folder or ScratchFolder(items.sparkSession).path)
-    return index.search(queries, ranking, excluded)
-
-
-def _spread(vectors: DataFrame, count: int) -> DataFrame:
-    """Deal a small input, which comes in few splits, over the cores before it is read many times."""
-    tasks = task_count(vectors.sparkSession)
-    return vectors.repartition(min(tasks, count // 2000 + 1), "id") if count < tasks * 200_000 else vectors
+def _gaps(units: np.ndarray, routers: np.ndarray) -> np.ndarray:
+    """For each vector and cell, by how much their cosine falls short of the vector's cosine with its nearest cell."""
+    cosines = units @ routers.T
+    return cosines.max(axis=1, keepdims=True) - cosines

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.operators.vectors.blocks import to_matrix, to_vectors, unit_rows, with_nulls_of
-from clipyard.operators.vectors.sums import add_partial_sums
+from clipyard.operators.vectors.blocks import to_lists, to_matrix, unit_rows, with_nulls_of
+from clipyard.operators.vectors.sums import add_vectors
 from clipyard.sources.tables import Table
 
 # Variance below this share of the largest is numerical noise.
@@ -38,7 +38,7 @@ class Reduction:
         first = vectors.select("vector").first()
         if first is None:
             return cls(np.zeros(dimension), np.zeros((size, dimension)), 1.0, 0)
-        origin = np.array(first.vector)
+        (origin,) = to_matrix(pa.array([first.vector]))
 
         def partial_moments(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             products = np.zeros((dimension + 1, dimension + 1))
@@ -46,15 +46,14 @@ class Reduction:
                 shifted = np.column_stack([to_matrix(block["vector"]) - origin, np.ones(len(block))])
                 products += shifted.T @ shifted
             if products[-1, -1]:
-                yield pa.record_batch({"id": np.arange(dimension + 1), "vector": to_vectors(products)})
+                yield pa.record_batch({"id": np.arange(dimension + 1), "vector": to_lists(products)})
 
         partials = vectors.select("vector").mapInArrow(partial_moments, "id bigint, vector array<double>")
-        moments = to_matrix(add_partial_sums(partials).toArrow().sort_by("id")["vector"])
+        moments = to_matrix(add_vectors(partials).toArrow().sort_by("id")["vector"])
         count = moments[-1, -1]
         offset = moments[-1, :-1] / count
-        return cls(
-            origin + offset, *_principal_axes(moments[:-1, :-1] / count - np.outer(offset, offset), size), int(count)
-        )
+        axes, variance_kept = _principal_axes(moments[:-1, :-1] / count - np.outer(offset, offset), size)
+        return cls(origin + offset, axes, variance_kept, int(count))
 
     @classmethod
     def stored_or_fitted(cls, table: Table, vectors: DataFrame, dimension: int, size: int) -> Reduction:
@@ -70,10 +69,8 @@ class Reduction:
             if stored.fitted_on:
                 return stored
         fitted = cls.fit(vectors, dimension, size)
-        row = {
-            name: [value.tolist() if isinstance(value, np.ndarray) else value] for name, value in vars(fitted).items()
-        }
-        table.replace(table.spark.createDataFrame(pa.table(row)))
+        row = {**vars(fitted), "mean": fitted.mean.tolist(), "axes": fitted.axes.tolist()}
+        table.replace(table.spark.createDataFrame(pa.Table.from_pylist([row])))
         return fitted
 
     def project(self, vector: Column) -> Column:
@@ -84,7 +81,7 @@ class Reduction:
         def projected(vectors: pa.Array) -> pa.Array:
             # Unlike a matrix product, einsum treats all rows alike, so equal vectors stay exactly equal.
             matrix = to_matrix(vectors.drop_null(), len(mean))
-            return with_nulls_of(vectors, to_vectors(np.einsum("ij,kj->ik", matrix - mean, axes)))
+            return with_nulls_of(vectors, to_lists(np.einsum("ij,kj->ik", matrix - mean, axes)))
 
         return projected(vector)
 
@@ -98,7 +95,7 @@ def length_and_direction(vector: Column) -> Column:
     @F.arrow_udf("norm double, unit_vector array<float>")
     def split(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors.drop_null())
-        parts = [np.linalg.norm(matrix, axis=1), to_vectors(unit_rows(matrix).astype(np.float32))]
+        parts = [np.linalg.norm(matrix, axis=1), to_lists(unit_rows(matrix).astype(np.float32))]
         return with_nulls_of(vectors, pa.StructArray.from_arrays(parts, ["norm", "unit_vector"]))
 
     return split(vector)
@@ -110,7 +107,5 @@ def _principal_axes(covariance: np.ndarray, size: int) -> tuple[np.ndarray, floa
     variances = np.where(variances > max(variances[-1], 0) * _NO_VARIANCE, variances, 0)[::-1]
     axes = directions.T[::-1][:size]
     signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], axis=1))
-    total = variances.sum()
-    return axes * signs * (variances[:size, None] > 0), min(
-        float(variances[:size].sum() / total), 1.0
-    ) if total else 1.0
+    kept = min(float(variances[:size].sum() / variances.sum()), 1.0) if variances.any() else 1.0
+    return axes * signs * (variances[:size, None] > 0), kept

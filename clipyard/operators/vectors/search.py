@@ -15,7 +15,7 @@ from clipyard.functions.vectors import has_direction
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.tiling import TILE, Tiling
 from clipyard.operators.upserts import union_all, with_keys
-from clipyard.operators.vectors.blocks import in_large_blocks, to_matrix, to_vectors
+from clipyard.operators.vectors.blocks import in_large_blocks, to_lists, to_matrix
 from clipyard.operators.vectors.scoring import HITS, Ranking
 from clipyard.session import task_count
 
@@ -26,6 +26,9 @@ BROADCAST_PAIRS = 200_000
 TILE_QUERIES = 1024
 TILE_ITEMS = 8192
 
+# Up to this many items, scoring them all costs a query less than looking for the promising ones.
+FEW_ITEMS = 8192
+
 METRICS = ("cosine", "dot_product", "euclidean")
 
 _QUERY, _ITEM, _EXCLUDED = range(3)
@@ -46,7 +49,7 @@ def nearest_to_vector(items: DataFrame, query: Sequence[float], limit: int) -> D
         matrix = to_matrix(vectors)
         products = matrix @ wanted
         cosines = products / (np.linalg.norm(matrix, axis=1) * np.linalg.norm(wanted))
-        return to_vectors(np.column_stack([cosines, products, np.linalg.norm(matrix - wanted, axis=1)]))
+        return to_lists(np.column_stack([cosines, products, np.linalg.norm(matrix - wanted, axis=1)]))
 
     scores = F.explode(F.map_from_arrays(F.lit(list(METRICS)), measured("vector"))).alias("metric", "score")
     nearest_first = in_millionths("score") * F.when(F.col("metric") == "euclidean", 1).otherwise(-1)
@@ -121,9 +124,9 @@ def search_cells(
     return _ranked(hits.groupBy("query_id", "item_id").agg(F.max("score").alias("score")), ranking)
 
 
-def fits_one_tile(items: DataFrame) -> bool:
-    """Whether the items are so few that scoring them all costs a query no more than one probe of an index."""
-    return items.limit(TILE_ITEMS + 1).count() <= TILE_ITEMS
+def are_few(items: DataFrame) -> bool:
+    """Whether an exact search through the items is cheaper than an approximate one."""
+    return items.limit(FEW_ITEMS + 1).count() <= FEW_ITEMS
 
 
 def with_ranked_scores(hits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from clipyard.functions.reuse import computed_once
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.vectors.audit import score_share, widen_until
 from clipyard.operators.vectors.scoring import Ranking, sparse_dot
-from clipyard.operators.vectors.search import search_cells
+from clipyard.operators.vectors.search import are_few, search_cells, search_one_cell
 from clipyard.sources.folders import materialize
 
 
@@ -29,17 +29,31 @@ def rescaled(vectors: DataFrame, divisor: Column) -> DataFrame:
     return vectors.select("*", computed_once(_divisor=divisor)).select("id", divided.alias("vector"))
 
 
-def search_by_champions(
+def best_overlaps(
     queries: DataFrame,
     items: DataFrame,
     limit: int,
+    target: float,
     excluded: DataFrame | None = None,
     skip_self: bool = False,
-    target: float = 0.95,
+) -> DataFrame:
+    """Each query's items with the highest positive dot product: exact while they are few, else by champions."""
+    ranking = Ranking(limit, sparse_dot, above=0.0, skip_self=skip_self)
+    if are_few(items):
+        return search_one_cell(queries, items, ranking, excluded)
+    return search_by_champions(queries, items, ranking, target, excluded)
+
+
+def search_by_champions(
+    queries: DataFrame,
+    items: DataFrame,
+    ranking: Ranking,
+    target: float,
+    excluded: DataFrame | None = None,
     probes: int = 3,
     depth: int = 128,
 ) -> DataFrame:
-    """Each query's items with the highest positive dot product. Every returned score is the true one.
+    """Each query's best items among those that excel in its heaviest features. Every score is the true one.
 
     A feature's champions are the `depth` items in which it weighs most, or which have the highest `appeal`
     if the items have that column. A query is scored against the champions of its `probes` heaviest features,
@@ -49,7 +63,6 @@ def search_by_champions(
     sample of the queries, and it widens until it has `target` of their score, up to every item that shares a
     feature with the query. With a target of 1, all queries are answered exactly.
     """
-    ranking = Ranking(limit, sparse_dot, above=0.0, skip_self=skip_self)
 
     def search(effort: int) -> DataFrame:
         cells = F.explode(F.slice("vector", 1, probes * effort)["feature"]).alias("cell")

@@ -10,20 +10,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from clipyard.operators.vectors.blocks import to_matrix, to_vectors
+from clipyard.operators.skew import split_hot_groups
+from clipyard.operators.vectors.blocks import to_lists, to_matrix
 
 
-def weighted_sums(rows: DataFrame) -> DataFrame:
-    """Per `id` the sum of `weight` times `vector`, however many rows an id has.
+def weighted_sums(weights: DataFrame, items: DataFrame) -> DataFrame:
+    """Per `id` the sum of `weight` times the vector that `item_id` has among the items.
 
-    The first shuffle is free to split a hot id over several tasks; the second adds up their partial sums.
+    An ordinary id is summed by one task. A hot one is summed wherever its rows lie, and then its partial sums are.
     """
-    return add_partial_sums(_sum_within_partitions(rows.select("id", "weight", "vector").hint("rebalance", "id")))
+    vectors = items.selectExpr("id AS item_id", "vector")
 
+    def terms(rows: DataFrame) -> DataFrame:
+        return rows.join(vectors, "item_id").select("id", "weight", "vector")
 
-def add_partial_sums(partials: DataFrame) -> DataFrame:
-    """Per `id` the sum of its `vector`s, of which each task has contributed at most one."""
-    return _sum_within_partitions(partials.repartition("id"))
+    ordinary, hot = split_hot_groups(weights, ["id"])
+    sums = add_vectors(terms(ordinary))
+    return sums if hot is None else sums.union(add_vectors(_sum_within_partitions(terms(hot))))
+
+
+def add_vectors(rows: DataFrame) -> DataFrame:
+    """Per `id` the sum of its `vector`s, times `weight` if there is one. No id may have a large share of the rows."""
+    return _sum_within_partitions(rows.repartition("id"))
 
 
 def _sum_within_partitions(rows: DataFrame) -> DataFrame:
@@ -35,15 +43,19 @@ def _sum_runs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum sorted rows block by block. The last id of a block may go on in the next, so it is held back."""
     held_id = held_sum = None
     for block in filter(len, blocks):
-        ids, values = block["id"], to_matrix(block["vector"])
+        values = to_matrix(block["vector"])
         if "weight" in block.schema.names:
             values *= block["weight"].to_numpy()[:, None]
+        ids, sums = _sum_equal_neighbours(block["id"], values)
         if held_id is not None:
-            ids, values = pa.concat_arrays([held_id, ids]), np.vstack([held_sum, values])
-        changes = pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.concatenate([[True], changes]))
-        sums = np.add.reduceat(values, starts)
+            ids, sums = _sum_equal_neighbours(pa.concat_arrays([held_id, ids]), np.vstack([held_sum, sums]))
         held_id, held_sum = ids[-1:], sums[-1:]
-        yield pa.record_batch({"id": ids.take(starts[:-1]), "vector": to_vectors(sums[:-1])})
+        yield pa.record_batch({"id": ids[:-1], "vector": to_lists(sums[:-1])})
     if held_id is not None:
-        yield pa.record_batch({"id": held_id, "vector": to_vectors(held_sum)})
+        yield pa.record_batch({"id": held_id, "vector": to_lists(held_sum)})
+
+
+def _sum_equal_neighbours(ids: pa.Array, values: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    runs = pc.run_end_encode(ids)
+    parts = np.split(values, runs.run_ends.to_numpy()[:-1])
+    return runs.values, np.array([part.sum(axis=0) for part in parts])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from clipyard.operators import catalog, engagement, ratings, tags
 from clipyard.operators.comments import distinct_comments, with_comment_time
 from clipyard.operators.masking import STANDARD_POLICY, UNMASKED, Policy, apply_policy
 from clipyard.sources.site import read_table
+from clipyard.sources.tables import Table
 
 # Spark inlines these into the plan, so they cost no more than the expressions themselves.
 SQL_FUNCTIONS = (
@@ -49,6 +51,7 @@ def create_views(spark: SparkSession, site_dir: str, policy: Policy = STANDARD_P
         "comments": with_comment_time(distinct_comments(raw("video_comments"))),
         "video_ratings_by_user": current,
         "video_ratings": ratings.rating_counters(current),
+        "weighted_ratings": ratings.weigh_by_reputation(current, raw("user_profiles")),
         "user_preferences": ratings.with_weight_maps(ratings.preferences(raw("user_profiles"), current, videos)),
         "video_playback_stats": engagement.playback_totals(activity),
         "video_engagement": engagement.pack_metrics(engagement.hourly_engagement(activity)),
@@ -61,7 +64,15 @@ def create_views(spark: SparkSession, site_dir: str, policy: Policy = STANDARD_P
     return list(views)
 
 
-def query_site(spark: SparkSession, data_dir: str, statement: str, unmasked: bool = False) -> DataFrame:
-    """Run one SQL statement over views of the site's tables, with personal data masked unless told otherwise."""
+def query_site(
+    spark: SparkSession, data_dir: str, statement: str, unmasked: bool = False, stored: Sequence[str] = ()
+) -> DataFrame:
+    """Run one SQL statement over views of the site's tables, with personal data masked unless told otherwise.
+
+    `stored` are the paths of Parquet tables that jobs have written. Each becomes a view under the name of its
+    folder, in place of any derived view of that name, so a lookup reads just the files that can hold its key.
+    """
     create_views(spark, data_dir, UNMASKED if unmasked else STANDARD_POLICY)
+    for table in (Table(spark, path) for path in stored):
+        table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
     return spark.sql(statement)

@@ -12,7 +12,7 @@ from clipyard.functions.times import DAY, DEFAULT_AS_OF, WEEK, add_seconds, inst
 from clipyard.operators import catalog
 from clipyard.operators.catalog import dated_videos, newest_first
 from clipyard.operators.ranking import number_rows, top_per_group, top_rows
-from clipyard.sources.site import read_table
+from clipyard.sources.site import read_spread, read_table
 from clipyard.sources.tables import Outputs
 
 # The filters behind the site's browse pages, as arguments of `video_filter`.
@@ -70,9 +70,8 @@ def recent_videos(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """List the videos added in the last days before `as_of`, or after it, with their age in calendar days."""
     now, added = instant(as_of), F.col("added_date")
     age = F.datediff(utc_day(now), utc_day(added)).alias("days_since_added")
-    return read_table(spark, data_dir, "videos").where(added > add_seconds(now, -days * DAY)).select(
-        "videoid", "name", added, age
-    )
+    recent = read_table(spark, data_dir, "videos").where(added > add_seconds(now, -days * DAY))
+    return recent.select("videoid", "name", added, age)
 
 
 def apply_video_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,6 +94,6 @@ def expire_videos(
 ) -> DataFrame:
     """Write the videos that their time-to-live policy keeps alive to `live_videos`; flag those about to go."""
     expiry = catalog.policy_expiry(F.col("added_date"), F.col("ttl_policy"))
-    videos = read_table(spark, data_dir, "videos").withColumn("expires_at", expiry)
+    videos = read_spread(spark, data_dir, "videos").withColumn("expires_at", expiry)
     stored = Outputs(spark, output_dir).publish("live_videos", catalog.live_rows(videos, as_of, soon_seconds))
     return stored.select("videoid", "expires_at", "seconds_left", "expiring_soon")

@@ -40,24 +40,24 @@ def comment_sentiment_summary(spark: SparkSession, data_dir: str, hostile_below:
 
 def negative_comments(spark: SparkSession, data_dir: str, hostile_below: float = HOSTILE_BELOW) -> DataFrame:
     """Find hostile comments that nobody has flagged yet, with their video, for the moderators."""
-    hostile = distinct_comments(read_table(spark, data_dir, "video_comments").where(
-        (F.col("sentiment_score") >= 0) & (F.col("sentiment_score") < hostile_below)))
+    comments, score = read_table(spark, data_dir, "video_comments"), F.col("sentiment_score")
+    hostile = distinct_comments(comments.where((score >= 0) & (score < hostile_below)))
     flagged = read_table(spark, data_dir, "content_moderation").selectExpr("contentid AS commentid").distinct()
     videos = read_table(spark, data_dir, "videos").selectExpr("videoid", "name AS video_name", "userid AS uploaderid")
-    return without_keys(hostile, flagged).join(videos, "videoid", "left").select(
-        *hostile.columns, "video_name", "uploaderid"
-    )
+    unflagged = without_keys(hostile, flagged).join(videos, "videoid", "left")
+    return unflagged.select(*hostile.columns, "video_name", "uploaderid")
 
 
 def delete_comment_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `comments` without those made up to their video's removal; later ones belong to a re-upload."""
-    comments = with_comment_time(distinct_comments(read_table(spark, data_dir, "video_comments")))
+    comments = with_comment_time(read_table(spark, data_dir, "video_comments"))
     removals = read_table(spark, data_dir, "video_changes").where(F.col("change_type") == "delete")
     marked = mark_range_deletes(comments, removals, "videoid", "commented_at", "write_time")
-    kept = ~F.col("deleted")
-    counts = marked.agg(F.count_if("deleted").alias("deleted"), F.count_if(kept).alias("kept"))
-    remaining = marked.where(kept).drop("deleted")
-    stored = Outputs(spark, output_dir).publish("comments", remaining, reports={"deletion_report": counts})
+    remaining = distinct_comments(marked.where(~F.col("deleted")).drop("deleted"))
+    count = marked.where("deleted").agg(F.count_distinct("commentid").alias("deleted"))
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.publish("comments", remaining)
+    outputs.report("deletion_report", count.withColumn("kept", stored.agg(F.count("*")).scalar()))
     return stored.select("commentid", "videoid", "userid", "commented_at")
 
 
@@ -74,9 +74,8 @@ def backfill_sentiment(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     raw = read_table(spark, data_dir, "video_comments")
     comments = materialize(distinct_comments(raw).withColumns({"sample_role": role, "given_score": given_score()}))
-    model = SentimentModel.fit(
-        comments.where(F.col("sample_role") == "train").selectExpr("comment", "given_score AS score")
-    )
+    examples = comments.where(F.col("sample_role") == "train").selectExpr("comment", "given_score AS score")
+    model = SentimentModel.fit(examples)
     scored = materialize(model.predict(comments))
 
     score = F.col("given_score")

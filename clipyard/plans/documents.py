@@ -16,11 +16,11 @@ from clipyard.operators.documents import (
     Collection,
     as_stored,
     build_documents,
-    check_lines,
+    deciding_lines,
 )
 from clipyard.operators.upserts import union_all
 from clipyard.session import run_together
-from clipyard.sources.delivery import read_records
+from clipyard.sources.delivery import quarantined, read_records
 from clipyard.sources.formats import JSON_DOCUMENTS
 from clipyard.sources.tables import Outputs
 
@@ -30,9 +30,9 @@ def load_video_documents(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A page can then show a video from a single document. Returns the main fields as read back.
     """
-    records = read_records(spark, data_dir)
-    documents = {VIDEO_COLLECTION.name: build_documents(records, VIDEO_COLLECTION)}
-    (stored,) = _store(records, [VIDEO_COLLECTION], documents, Outputs(spark, output_dir))
+    lines = deciding_lines(read_records(spark, data_dir), [VIDEO_COLLECTION])
+    documents = {VIDEO_COLLECTION.name: build_documents(lines, VIDEO_COLLECTION)}
+    (stored,) = _store(lines, [VIDEO_COLLECTION], documents, Outputs(spark, output_dir))
     return stored.select(F.col("_id").alias("doc_id"), "name", "userid", "added_date", "stats", "ratings")
 
 
@@ -46,9 +46,9 @@ def load_document_collections(
     chosen = [each for each in OTHER_COLLECTIONS if collection in (None, each.name)]
     if not chosen:
         raise ValueError(f"unknown collection {collection!r}")
-    records = read_records(spark, data_dir)
-    documents = {each.name: build_documents(records, each) for each in chosen}
-    _store(records, chosen, documents, Outputs(spark, output_dir))
+    lines = deciding_lines(read_records(spark, data_dir), chosen)
+    documents = {each.name: build_documents(lines, each) for each in chosen}
+    _store(lines, chosen, documents, Outputs(spark, output_dir))
 
     def contents(name: str, built: DataFrame) -> DataFrame:
         usage = F.col("usage.count") if "usage" in built.columns else F.lit(None).cast("bigint")
@@ -70,26 +70,27 @@ def filter_video_documents(
         "popular_and_well_rated": popular & well_rated,
         "popular_with_tag": popular & F.array_contains("tags", tag),
     }
-    found = apply_filters(build_documents(read_records(spark, data_dir), VIDEO_COLLECTION), filters)
+    lines = deciding_lines(read_records(spark, data_dir), [VIDEO_COLLECTION])
+    found = apply_filters(build_documents(lines, VIDEO_COLLECTION), filters)
     return found.select("filter_name", F.col("_id").alias("doc_id"), "name", "stats.views", average.alias("avg_rating"))
 
 
 def _store(
-    records: DataFrame, collections: Sequence[Collection], documents: dict[str, DataFrame], outputs: Outputs
+    lines: DataFrame, collections: Sequence[Collection], documents: dict[str, DataFrame], outputs: Outputs
 ) -> list[DataFrame]:
-    """Replace the collections, and count the loaded documents and failed lines in `document_report`."""
-    lines = union_all(
-        [
-            check_lines(records, each).select(F.lit(each.name).alias("collection_name"), "_id", "reason")
-            for each in collections
-        ]
-    )
-    counts = lines.groupBy("collection_name").agg(
-        F.count_distinct(F.when(F.col("reason").isNull(), F.col("_id"))).alias("loaded"),
-        F.count("reason").alias("failed"),
+    """Replace the collections and return them as stored; write `quarantine`, and counts to `document_report`."""
+    files, names = [each.layout.name for each in collections], [each.name for each in collections]
+    collection_name = F.map_from_arrays(F.lit(files), F.lit(names))[F.col("file_name")]
+    counts = (
+        lines.where(F.col("file_name").isin(files))
+        .groupBy(collection_name.alias("collection_name"))
+        .agg(F.count_if(F.col("reason").isNull()).alias("loaded"), F.count("reason").alias("failed"))
     )
     writes = [
         partial(outputs.table(each.name, JSON_DOCUMENTS).replace, as_stored(documents[each.name], each))
         for each in collections
     ]
-    return run_together(outputs.spark, *writes, lambda: outputs.report("document_report", counts))[:-1]
+    *stored, _ = run_together(
+        outputs.spark, *writes, lambda: outputs.publish("quarantine", quarantined(lines), {"document_report": counts})
+    )
+    return stored

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions.times import period_start
+from clipyard.functions.times import DAY, WEEK, period_start
 from clipyard.operators import engagement
 from clipyard.operators.ranking import number_rows
 from clipyard.sources.folders import materialize
@@ -30,11 +30,12 @@ def engagement_rollup(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The longer periods are summed from the exact hourly counters, not from the stored vectors of floats.
     """
-    hourly = materialize(engagement.hourly_engagement(read_table(spark, data_dir, "user_activity")))
-    Outputs(spark, output_dir).publish(
-        "video_engagement", engagement.pack_metrics(hourly).orderBy("videoid", "day", "hour")
-    )
-    return engagement.with_rates(engagement.roll_up(hourly, engagement.GRAINS)).drop("complete_views")
+    counted = engagement.hourly_engagement(read_table(spark, data_dir, "user_activity"))
+    hourly = materialize(counted.orderBy("videoid", "period_start"))
+    packed = engagement.pack_metrics(hourly).sortWithinPartitions("videoid", "day", "hour")
+    Outputs(spark, output_dir).publish("video_engagement", packed)
+    longer = engagement.roll_up(hourly, {"day": DAY, "week": WEEK})
+    return engagement.with_rates(longer.unionByName(hourly.withColumn("grain", F.lit("hour")))).drop("complete_views")
 
 
 def unique_viewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,10 @@ def activity_timeline(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The days in the feed replace what the table held for them; its other days stay. Returns the whole table.
     """
-    events = engagement.user_events(read_table(spark, data_dir, "user_activity"))
-    numbered = number_rows(events, ["day", "userid"], ["activity_type", F.desc("activity_timestamp"), "activity_id"])
+    activity = read_table(spark, data_dir, "user_activity")
+    order = ["activity_type", F.desc("activity_timestamp"), "activity_id"]
+    events = engagement.user_events(activity)
+    numbered = number_rows(events, ["day", "userid"], order, sized_like=engagement.signed_in(activity))
     timeline = DailyTable(spark, Outputs(spark, output_dir).path_of("activity_timeline"))
     timeline.add(numbered.select("activity_id", "userid", "day", "position", "activity_type", "activity_timestamp"))
     return timeline.read()

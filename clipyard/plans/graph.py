@@ -61,9 +61,7 @@ def graph_hop_distances(spark: SparkSession, data_dir: str, videoid: str | None
     users = read_table(spark, data_dir, "user_profiles").select("userid")
     videos = read_table(spark, data_dir, "videos")
     likes = valid_ratings(read_table(spark, data_dir, "user_ratings")).where(F.col("rating") >= LIKED)
-    fans = with_keys(
-        likes.select("videoid", "userid").distinct(), videos.select("videoid")
-    ).withColumn("likes", F.lit(1))
+    fans = with_keys(likes.select("videoid", "userid", F.lit(1).alias("likes")).distinct(), videos.select("videoid"))
     people = with_keys(union_all([fans, videos.select("videoid", "userid")]), users)
     links = materialize(
         union_all(

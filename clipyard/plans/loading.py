@@ -52,8 +52,9 @@ def load_csv_tables(
     }
     expected = [dict(table_name=layout.name, load_level=level) for level in levels for layout in levels[level]]
     records = read_records(spark, data_dir, *[row["table_name"] for row in expected])
-    checked = records.withColumn("reason", type_problem())
-    checked = materialize(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+    judged = records.withColumn("reason", type_problem())
+    line_if_refused = F.when(F.col("reason").isNotNull(), F.col("line"))
+    checked = materialize(judged.withColumn("line", line_if_refused), partition_by=["file_name"])
 
     def load(layout: Layout) -> None:
         lines = accepted(checked).where(F.col("file_name") == layout.name)
@@ -63,12 +64,14 @@ def load_csv_tables(
         run_together(spark, *[partial(load, layout) for layout in tables])
 
     lines = checked.select(F.col("file_name").alias("table_name"), F.col("reason").isNull().alias("good"))
-    counts = union_all([listed(spark, expected), lines]).groupBy("table_name").agg(
-        F.max("load_level").alias("load_level"),
-        F.count_if("good").alias("loaded"),
-        F.count_if(~F.col("good")).alias("failed"),
+    counts = [F.count_if("good").alias("loaded"), F.count_if(~F.col("good")).alias("failed")]
+    per_table = (
+        union_all([listed(spark, expected), lines])
+        .groupBy("table_name")
+        .agg(F.max("load_level").alias("load_level"), *counts)
+        .withColumn("over_limit", F.col("failed") > max_errors)
     )
-    report = outputs.report("load_report", counts.withColumn("over_limit", F.col("failed") > max_errors))
+    report = outputs.report("load_report", per_table)
     status = report.agg((F.sum("failed") > 0).alias("has_failures"), F.bool_or("over_limit").alias("over_limit"))
     outputs.publish("quarantine", quarantined(checked), reports={"load_status": status})
     return report
@@ -78,10 +81,9 @@ def load_videos_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DELIVERED_DIMENSION
 ) -> DataFrame:
     """Load `videos` with typed sets and vectors. Columns that an older export lacks are null."""
-    checked = checked_rows(
-        read_records(spark, data_dir), layouts.VIDEOS.with_dimension(dimension), strict=["location_type"]
-    )
-    videos = stored_rows(accepted(checked), layouts.VIDEOS)
+    layout = layouts.VIDEOS.with_dimension(dimension)
+    checked = checked_rows(read_records(spark, data_dir), layout, strict=["location_type"])
+    videos = stored_rows(accepted(checked), layout)
     return Outputs(spark, output_dir).publish("videos", videos, quarantine=quarantined(checked))
 
 

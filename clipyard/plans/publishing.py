@@ -13,12 +13,13 @@ from clipyard.operators import catalog, engagement, ratings, tags
 from clipyard.operators.comments import distinct_comments
 from clipyard.operators.integrity import PUBLISHED_KEYS, ForeignKey, broken_values, mark_orphans, row_counts
 from clipyard.operators.ranking import top_rows
+from clipyard.operators.ratings import current_ratings
 from clipyard.operators.upserts import union_all, with_keys
 from clipyard.session import run_together
 from clipyard.sources import layouts
 from clipyard.sources.folders import materialize
 from clipyard.sources.formats import BULK_CSV, JSON_LINES
-from clipyard.sources.site import read_table
+from clipyard.sources.site import read_spread, read_table
 from clipyard.sources.tables import Outputs
 
 _DERIVED_KEYS = (
@@ -27,6 +28,9 @@ _DERIVED_KEYS = (
     ForeignKey("video_playback_stats", "videoid", "videos"),
 )
 
+# Columns of the videos that only their export needs, so they stay out of the checks and derivations.
+_BULKY = ("description", "content_features")
+
 
 def build_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = DEFAULT_AS_OF
@@ -39,29 +43,26 @@ def build_dataset(
     outputs = Outputs(spark, output_dir)
     raw = partial(read_table, spark, data_dir)
     users = raw("user_profiles")
-    checked = {"videos": materialize(mark_orphans(raw("videos"), userid=users))}
+    checked = {"videos": materialize(mark_orphans(raw("videos").drop(*_BULKY), userid=users))}
     videos = _sound(checked["videos"])
     dependent = {
         "user_credentials": mark_orphans(raw("user_credentials"), email=users, userid=users),
         "comments": mark_orphans(distinct_comments(raw("video_comments")), videoid=videos, userid=users),
-        "video_ratings_by_user": mark_orphans(
-            ratings.current_ratings(raw("user_ratings")), videoid=videos, userid=users
-        ),
+        "video_ratings_by_user": mark_orphans(current_ratings(raw("user_ratings")), videoid=videos, userid=users),
     }
     played = with_keys(engagement.playback_totals(raw("user_activity")), videos.select("videoid"))
     playback, *stored = run_together(spark, *[partial(materialize, rows) for rows in (played, *dependent.values())])
     checked.update(zip(dependent, stored))
 
-    tables = {
-        "users": users,
-        "video_playback_stats": playback,
-        **{name: _sound(rows) for name, rows in checked.items()},
-    }
+    tables = {name: _sound(rows) for name, rows in checked.items()}
+    tables.update(users=users, video_playback_stats=playback)
     tables.update(_derived_tables(tables, as_of))
     broken = broken_values(tables, PUBLISHED_KEYS + _DERIVED_KEYS).orderBy(F.desc("rows")).take(5)
     if broken:
         raise ValueError(f"nothing was published, because foreign keys are broken, such as {broken}")
 
+    tables["videos"] = with_keys(read_spread(spark, data_dir, "videos"), videos.select("videoid"))
+
     def export(name: str) -> DataFrame:
         return outputs.table(name, BULK_CSV).replace(layouts.PUBLISHED[name].rendered(tables[name]))
 
@@ -73,7 +74,7 @@ def build_dataset(
 
 def export_videos_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `videos` as bulk-load CSV, one line per video, and return the cells as a loader reads them."""
-    cells = layouts.VIDEOS.rendered(read_table(spark, data_dir, "videos"))
+    cells = layouts.VIDEOS.rendered(read_spread(spark, data_dir, "videos"))
     return Outputs(spark, output_dir).table("videos", BULK_CSV).replace(cells).fillna("")
 
 
@@ -85,7 +86,7 @@ def export_videos_json_lines(
     Nothing is lost, except that a vector which a vector column would refuse is written as null.
     """
     vector = F.when(is_valid(F.col("content_features"), dimension), F.col("content_features"))
-    videos = read_table(spark, data_dir, "videos").select(
+    videos = read_spread(spark, data_dir, "videos").select(
         "videoid", "added_date", "name", "description", "tags", vector.alias("content_features"), "userid"
     )
     return Outputs(spark, output_dir).table("videos", JSON_LINES).replace(videos)

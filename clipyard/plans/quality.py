@@ -57,10 +57,9 @@ def validate_csv_foreign_keys(
         "violations", found.selectExpr("line_id", "column_name", "table_name AS file_name", "value AS missing_value")
     )
 
-    firsts = top_per_group(broken, ["file_name"], ["line_id", "column_name"], examples).groupBy("file_name")
-    shown = firsts.agg(
-        F.sort_array(F.collect_list(F.struct("line_id", "column_name", "missing_value"))).alias("examples")
-    )
+    firsts = top_per_group(broken, ["file_name"], ["line_id", "column_name"], examples)
+    example = F.struct("line_id", "column_name", "missing_value")
+    shown = firsts.groupBy("file_name").agg(F.sort_array(F.collect_list(example)).alias("examples"))
     by_file = broken.groupBy("file_name").agg(F.count("*").alias("violations")).join(shown, "file_name")
     absent = F.array_except(F.lit(parents), F.collect_set("file_name")).alias("absent_files")
     verdict = lines.agg(absent).withColumn("violations", broken.agg(F.count("*")).scalar())

@@ -54,11 +54,10 @@ def popularity_leaderboard(spark: SparkSession, data_dir: str, share: float = 0.
 
 def popular_and_good(spark: SparkSession, data_dir: str, min_views: int = 1000, min_rating: float = 4.0) -> DataFrame:
     """Find the videos whose delivered counters show more than `min_views` and an average above `min_rating`."""
-    popular = delivered_counters(read_records(spark, data_dir), layouts.PLAYBACK_COUNTERS).where(
-        F.col("views") > min_views
-    )
+    records = read_records(spark, data_dir)
+    popular = delivered_counters(records, layouts.PLAYBACK_COUNTERS).where(F.col("views") > min_views)
     average = raw_average_rating(F.col("rating_counter"), F.col("rating_total"))
-    good = delivered_counters(read_records(spark, data_dir), layouts.RATING_COUNTERS).where(average > min_rating)
+    good = delivered_counters(records, layouts.RATING_COUNTERS).where(average > min_rating)
     found = popular.join(good, "videoid").join(read_table(spark, data_dir, "videos"), "videoid")
     return found.select("videoid", "name", "views", "rating_counter", average.alias("avg_rating"))
 

@@ -1,4 +1,4 @@
-"""Recommending videos to users, and users to videos. Nobody is offered what they have already rated."""
+"""Recommending videos to users, and users to videos and to each other. Nobody is offered what they have rated."""
 
 from __future__ import annotations
 
@@ -14,12 +14,13 @@ from clipyard.operators.ranking import top_per_group
 from clipyard.operators.rating_model import RatingModel
 from clipyard.operators.ratings import current_ratings
 from clipyard.operators.upserts import with_keys
-from clipyard.operators.vectors.index import nearest_items
+from clipyard.operators.vectors.index import VectorIndex
+from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking
 from clipyard.operators.vectors.search import searchable, with_ranked_scores
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
-from clipyard.sources.site import read_table
+from clipyard.sources.site import read_spread, read_table
 from clipyard.sources.tables import Outputs
 
 
@@ -70,10 +71,9 @@ def co_rated_recommendations(spark: SparkSession, data_dir: str, limit: int = 10
 def recommend_by_tags(spark: SparkSession, data_dir: str, limit: int = 10, target: float = 0.95) -> DataFrame:
     """Recommend to every user the videos whose tags best fit the tags of what they rated.
 
-    The search is approximate: it widens until it reaches `target` of the best possible scores.
+    In a large catalogue the search is approximate: it widens until it reaches `target` of the best possible scores.
     """
-    current = materialize(_current_ratings(spark, data_dir).drop("rating_date"))
-    hits = taste.best_by_tags(current, read_table(spark, data_dir, "videos"), limit, target)
+    hits = taste.best_by_tags(_stored_ratings(spark, data_dir), read_table(spark, data_dir, "videos"), limit, target)
     return hits.toDF("userid", "position", "videoid", "score")
 
 
@@ -82,17 +82,43 @@ def recommend_by_preference(
 ) -> DataFrame:
     """Write each user's `preference_vectors` from their ratings, and recommend the videos nearest to it.
 
-    A large catalogue is searched through the index under `vector_index`, shared with `similar_videos_ann`.
+    The videos are searched through the index under `vector_index`, which `similar_videos_ann` shares.
     """
     outputs = Outputs(spark, output_dir)
-    current = materialize(_current_ratings(spark, data_dir).drop("rating_date"))
-    videos = searchable(read_table(spark, data_dir, "videos"), "videoid", "content_features", dimension)
-    summed = taste.preference_vectors(current, videos).toDF("userid", "preference_vector")
+    videos = _video_vectors(spark, data_dir, dimension)
+    current, index = run_together(
+        spark,
+        lambda: _stored_ratings(spark, data_dir),
+        lambda: VectorIndex.of(videos, outputs.path_of("vector_index")),
+    )
+    summed = taste.preference_vectors(current, index.members).toDF("userid", "preference_vector")
     users = searchable(outputs.publish("preference_vectors", summed), "userid", "preference_vector", dimension)
-    hits = nearest_items(users, videos, Ranking(limit), taste.already_rated(current), outputs.path_of("vector_index"))
+    hits = index.search(users, Ranking(limit), taste.already_rated(current))
     return with_ranked_scores(hits).toDF("userid", "position", "videoid", "score")
 
 
+def similar_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 5, dimension: int = DIMENSION
+) -> DataFrame:
+    """Find for every user the others whose preference vector is nearest, to suggest whom to follow.
+
+    The search goes through an approximate cosine index of the users, which is kept under `user_index`.
+    """
+    videos = stored_packed(_video_vectors(spark, data_dir, dimension))
+    users = searchable(taste.preference_vectors(_stored_ratings(spark, data_dir), videos), "id", "vector", dimension)
+    index = VectorIndex.of(users, Outputs(spark, output_dir).path_of("user_index"))
+    hits = index.search(index.members, Ranking(limit, skip_self=True))
+    return with_ranked_scores(hits).toDF("userid", "position", "similar_userid", "score")
+
+
+def _video_vectors(spark: SparkSession, data_dir: str, dimension: int) -> DataFrame:
+    return searchable(read_spread(spark, data_dir, "videos"), "videoid", "content_features", dimension)
+
+
+def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_current_ratings(spark, data_dir).drop("rating_date"))
+
+
 def _current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, data_dir, "user_ratings"))
 

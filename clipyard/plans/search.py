@@ -15,9 +15,10 @@ from clipyard.operators.tags import completions
 from clipyard.operators.vectors.embedding import Encoder, HashingEncoder, has_text
 from clipyard.operators.vectors.scoring import Ranking
 from clipyard.operators.vectors.search import exact_search
-from clipyard.operators.vectors.sparse_search import search_by_champions
+from clipyard.operators.vectors.sparse_search import best_overlaps
 from clipyard.session import run_together
-from clipyard.sources.site import read_for_parsing, read_table
+from clipyard.sources.folders import materialize
+from clipyard.sources.site import read_spread, read_table
 from clipyard.sources.tables import Outputs
 
 STANDING_SEARCHES = ("distributed database tutorial", "database performance optimization")
@@ -25,7 +26,7 @@ STANDING_SEARCHES = ("distributed database tutorial", "database performance opti
 
 def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild `search_index`, which ignores case and accents. It is sorted by term, so a lookup reads little."""
-    index = text_index.inverted_index(read_for_parsing(spark, data_dir, "videos"))
+    index = text_index.inverted_index(read_spread(spark, data_dir, "videos"))
     return Outputs(spark, output_dir).publish("search_index", index.orderBy("term", "videoid", "field_name"))
 
 
@@ -41,10 +42,10 @@ def search_videos(
     With `index_dir`, the output folder of `build_search_index`, the stored index is read instead of the texts.
     """
     if index_dir:
-        postings = Outputs(spark, index_dir).table("search_index").read().withColumnRenamed("videoid", "id")
+        counts = text_index.indexed_term_counts(Outputs(spark, index_dir).table("search_index").read())
     else:
-        postings = _video_postings(spark, data_dir)
-    return text_index.search(postings, _video_total(spark, data_dir), _queries(spark, data_dir, searches), limit)
+        counts = _video_terms(spark, data_dir)
+    return text_index.search(counts, _video_total(spark, data_dir), _queries(spark, data_dir, searches), limit)
 
 
 def search_videos_by_meaning(
@@ -62,7 +63,7 @@ def search_videos_by_meaning(
     def embedded(texts: DataFrame) -> DataFrame:
         return encoder.encode(texts.toDF("id", "text").where(has_text()))
 
-    videos = embedded(read_for_parsing(spark, data_dir, "videos").select("videoid", "description"))
+    videos = embedded(read_spread(spark, data_dir, "videos").select("videoid", "description"))
     queries = embedded(_queries(spark, data_dir, searches).distinct().select("query_text", "query_text"))
     return exact_search(queries, videos, Ranking(limit, above=0.0)).toDF("query_text", "position", "videoid", "score")
 
@@ -71,22 +72,21 @@ def suggest_terms(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_share: float = 0.1, limit: int = 5
 ) -> DataFrame:
     """Write the search box's `suggestions`: per prefix the most frequent terms that many videos have."""
-    videos = read_for_parsing(spark, data_dir, "videos")
+    videos = read_spread(spark, data_dir, "videos")
     threshold = math.ceil(_video_total(spark, data_dir) * Fraction(str(min_share)))
     common = text_index.suggestion_counts(videos).where(F.col("video_count") >= threshold)
-    return Outputs(spark, output_dir).publish(
-        "suggestions", completions(common, "term", limit).orderBy("prefix", "position")
-    )
+    suggestions = completions(common, "term", limit).orderBy("prefix", "position")
+    return Outputs(spark, output_dir).publish("suggestions", suggestions)
 
 
 def more_like_this(spark: SparkSession, data_dir: str, limit: int = 5, target: float = 0.95) -> DataFrame:
     """For every video, find others that share its significant terms, scored by the cosine of TF-IDF weights.
 
-    The search is approximate: it widens until it reaches `target` of the best possible scores.
+    In a large catalogue the search is approximate: it widens until it reaches `target` of the best possible scores.
     """
-    counts = text_index.term_counts(_video_postings(spark, data_dir))
+    counts = materialize(_video_terms(spark, data_dir))
     videos = text_index.term_vectors(counts, text_index.term_rarity(counts, _video_total(spark, data_dir)))
-    hits = search_by_champions(videos, videos, limit, skip_self=True, target=target)
+    hits = best_overlaps(videos, videos, limit, target, skip_self=True)
     return hits.toDF("videoid", "position", "similar_videoid", "score")
 
 
@@ -95,20 +95,20 @@ def match_listings_to_catalog(spark: SparkSession, data_dir: str, limit: int = 3
 
     Title and description are weighted by the catalogue's terms and compared as in `more_like_this`.
     """
-    counts = text_index.term_counts(_video_postings(spark, data_dir))
+    counts = materialize(_video_terms(spark, data_dir))
     rarity = text_index.term_rarity(counts, _video_total(spark, data_dir))
     outside = first_listings(read_table(spark, data_dir, "source_listings"))
-    postings = text_index.postings_of(outside, "video_id", F.concat_ws(" ", "title", "description"))
+    outside_counts = text_index.term_counts(outside, "video_id", F.concat_ws(" ", "title", "description"))
     listed, videos = run_together(
         spark,
-        lambda: text_index.term_vectors(text_index.term_counts(postings), rarity),
+        lambda: text_index.term_vectors(outside_counts, rarity),
         lambda: text_index.term_vectors(counts, rarity),
     )
-    return search_by_champions(listed, videos, limit, target=target).toDF("video_id", "position", "videoid", "score")
+    return best_overlaps(listed, videos, limit, target).toDF("video_id", "position", "videoid", "score")
 
 
-def _video_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_index.postings_of(read_for_parsing(spark, data_dir, "videos"), "videoid", text_index.whole_text())
+def _video_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_index.term_counts(read_spread(spark, data_dir, "videos"), "videoid", text_index.whole_text())
 
 
 def _video_total(spark: SparkSession, data_dir: str) -> int:

@@ -113,3 +113,9 @@ DOCUMENTS = f"""
                {json_true("doc", "transcript.available")} AS has_transcript
         FROM files
     )"""
+
+STAGED = f"""{DOCUMENTS},
+    staged AS (
+        SELECT * FROM parsed WHERE folder = 'staging' AND video_id <> ''
+        QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY file_path) = 1
+    )"""

@@ -1,38 +1,25 @@
-"""Bringing outside videos in: collect their listings, stage them, rewrite descriptions, catalogue them."""
+"""Bringing outside videos in: collecting their listings, staging them as documents, and reporting on those."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions.collections import as_set, or_empty
-from clipyard.functions.identifiers import name_uuid
-from clipyard.functions.labels import TAG_KEYWORDS, video_category
-from clipyard.functions.text import mentions, non_empty, or_default, words
+from clipyard.functions.labels import TAG_KEYWORDS
+from clipyard.functions.text import mentions
 from clipyard.functions.times import DEFAULT_AS_OF, parse_time
-from clipyard.operators import listings
+from clipyard.operators import listings, staging
 from clipyard.operators.ranking import first_per_key, number_rows
-from clipyard.operators.rewriting import PROMPT_WORDS, ExtractiveModel, TextModel, prompt_text
 from clipyard.operators.upserts import without_keys
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 from clipyard.sources.formats import JSON_LINES
-from clipyard.sources.site import read_for_parsing, read_table
-from clipyard.sources.staged import (
-    ENHANCED,
-    STAGING,
-    UNREADABLE,
-    document_path,
-    has_transcript,
-    parse_documents,
-    problem,
-)
+from clipyard.sources.site import read_spread, read_table
+from clipyard.sources.staged import STAGING, document_path, has_transcript, parse_documents, problem, read_files
 from clipyard.sources.tables import Outputs
 
-_MANIFEST_FIELDS = ("video_id", "title", "published_at", "transcript.available")
-
 
 def collect_video_metadata(spark: SparkSession, data_dir: str, keywords: Sequence[str] = TAG_KEYWORDS) -> DataFrame:
     """Merge channel and search listings into one cleaned, keyword-tagged record per outside video."""
@@ -56,23 +43,17 @@ def stage_videos_resume(
     into the same folder skips what is there. Returns the videos staged in that folder.
     """
     outputs = Outputs(spark, output_dir)
-    files = read_for_parsing(spark, data_dir, "staged_files")
     channel = read_table(spark, data_dir, "source_listings").where(listings.from_channel())
     described = listings.with_metadata(listings.first_listings(channel))
     wanted = described.where(mentions(term, F.col("title"), F.col("description")))
+    new = without_keys(wanted, staging.ids_with_a_file(read_files(spark, data_dir, outputs), STAGING))
 
     table = outputs.table(STAGING, JSON_LINES)
-    new = without_keys(wanted, _finished(files, STAGING, outputs))
     table.add(listings.to_documents(new, languages, as_of, watch_url))
-    staged = table.read().withColumn("file_path", document_path(STAGING, F.col("video_id")))
-
-    earlier = parse_documents(files, STAGING, _MANIFEST_FIELDS).where(problem("video_id").isNull())
-    entries = _write_manifest(outputs, _manifest_entries(earlier).unionByName(_manifest_entries(staged)))
-    summary = [F.lit(as_of).alias("generated_at"), F.lit(term).alias("filter_term")]
-    outputs.report("manifest_summary", entries.agg(*summary, F.count("*").alias("total_videos")))
-    return staged.select(
+    _write_manifest(read_files(spark, data_dir, outputs), outputs, generated_at=as_of, filter_term=term)
+    return table.read().select(
         "video_id",
-        "file_path",
+        document_path(STAGING, F.col("video_id")).alias("file_path"),
         "transcript.available",
         "transcript.language_code",
         "transcript.is_generated",
@@ -87,16 +68,7 @@ def staging_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes one JSON line per video to `manifest`, and the total and the skipped files to `manifest_summary`.
     """
     outputs = Outputs(spark, output_dir)
-    parsed = parse_documents(read_for_parsing(spark, data_dir, "staged_files"), STAGING, _MANIFEST_FIELDS)
-    checked = materialize(parsed.withColumn("reason", problem("video_id")))
-    usable = F.col("reason").isNull()
-    total = F.count_distinct(F.when(usable, F.col("video_id"))).alias("total_videos")
-    entries, _ = run_together(
-        spark,
-        lambda: _write_manifest(outputs, _manifest_entries(checked.where(usable))),
-        lambda: outputs.report("manifest_summary", checked.agg(total, *_skipped_counts())),
-    )
-    return entries
+    return _write_manifest(read_files(spark, data_dir, outputs), outputs)
 
 
 def transcript_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +76,7 @@ def transcript_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("transcript.available", "transcript.is_generated", "transcript.error_type")
     generated = F.col("transcript.is_generated").eqNullSafe(True)
     lacking = F.col("readable") & ~has_transcript()
-    return parse_documents(read_for_parsing(spark, data_dir, "staged_files"), STAGING, fields).agg(
+    return parse_documents(read_spread(spark, data_dir, "staged_files"), STAGING, fields).agg(
         F.count_if(~F.col("readable")).alias("unreadable"),
         F.count_if("readable").alias("total"),
         F.count_if(has_transcript()).alias("with_transcript"),
@@ -117,7 +89,7 @@ def transcript_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the staged transcripts into timed segments, so that a passage can be found and played."""
-    videos = _staged_videos(read_for_parsing(spark, data_dir, "staged_files"), "video_id", "transcript.segments")
+    videos = staging.staged_videos(read_spread(spark, data_dir, "staged_files"), "video_id", "transcript.segments")
     return videos.select("video_id", F.posexplode("transcript.segments").alias("index", "segment")).select(
         "video_id",
         (F.col("index") + 1).alias("segment_no"),
@@ -127,113 +99,6 @@ def transcript_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enhancement_worklist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_words: int = PROMPT_WORDS
-) -> DataFrame:
-    """List the staged videos that still need a description, with transcripts cut to a text model's limit.
-
-    Writes `worklist`, and in `worklist_summary` why the other videos aren't on it. Videos that
-    `enhance_descriptions` has finished in the same output folder count as done.
-    """
-    outputs = Outputs(spark, output_dir)
-    files = read_for_parsing(spark, data_dir, "staged_files")
-    videos = _staged_videos(files, "video_id", "title", "transcript.available", "transcript.text")
-    done = _finished(files, ENHANCED, outputs).distinct().withColumn("done", F.lit(True))
-    text = F.col("transcript.text")
-    states = {
-        "without_transcript": ~has_transcript(),
-        "empty_transcript": non_empty(text).isNull(),
-        "already_enhanced": F.col("done"),
-        "pending": F.lit(True),
-    }
-    state = F.coalesce(*[F.when(condition, name) for name, condition in states.items()])
-    sorted_out = materialize(videos.join(done, "video_id", "left").withColumn("state", state))
-    worklist = sorted_out.where(F.col("state") == "pending").select(
-        "video_id",
-        "title",
-        prompt_text(text, max_words).alias("prompt_text"),
-        F.least(F.size(words(text)), F.lit(max_words)).alias("words_used"),
-    )
-    counts = sorted_out.agg(*[F.count_if(F.col("state") == name).alias(name) for name in states])
-    return outputs.publish("worklist", worklist, reports={"worklist_summary": counts})
-
-
-def enhance_descriptions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model: TextModel | None = None,
-    videos_per_commit: int = 1_000_000,
-    as_of: str = DEFAULT_AS_OF,
-) -> DataFrame:
-    """Write a description for each staged video from its title and transcript, resumably.
-
-    Adds the documents to `enhanced` in instalments of about `videos_per_commit`, so a stop loses one
-    instalment at most; choose fewer for a slow model. Videos that the model fails on go to `failures` and
-    are tried again by the next run. Writes a `manifest` of old and new documents, and returns the videos
-    enhanced in the output folder. The default model is extractive; `PromptedModel` plugs in a generative one.
-    """
-    outputs = Outputs(spark, output_dir)
-    files = read_for_parsing(spark, data_dir, "staged_files")
-    spoken = has_transcript() & (F.col("transcript.text") != "")
-    videos = materialize(_staged_videos(files).where(spoken).drop("file_path", "readable", "enhanced_description"))
-    model = model or ExtractiveModel.fit(videos.select("transcript.text"))
-    pending = without_keys(videos.select("video_id"), _finished(files, ENHANCED, outputs))
-
-    table = outputs.table(ENHANCED, JSON_LINES)
-    metadata = F.struct(F.lit(model.name).alias("model"), F.lit(as_of).alias("generated_at"))
-    instalments = videos.count() // videos_per_commit + 1
-    for instalment in range(instalments):
-        due = videos.join(pending.where(F.pmod(F.xxhash64("video_id"), instalments) == instalment), "video_id")
-        answers = materialize(model.describe(due.select("video_id", "title", "transcript.text")))
-        described = answers.where(F.col("error").isNull()).drop("error").withColumn("enhancement_metadata", metadata)
-        run_together(
-            spark,
-            lambda: table.add(videos.join(described, "video_id")),
-            lambda: outputs.table("failures").add(answers.select("video_id", "error").dropna()),
-        )
-
-    enhanced = table.read().withColumn("file_path", document_path(ENHANCED, F.col("video_id")))
-    earlier = parse_documents(files, ENHANCED, ["video_id", "title", "enhanced_description"])
-    entry = ["file_path", "video_id", "title", (or_default(F.col("enhanced_description")) != "").alias("enhanced")]
-    both = earlier.where(problem("video_id").isNull()).select(entry).unionByName(enhanced.select(entry))
-    entries = _write_manifest(outputs, both, "enhanced_manifest")
-    summary = entries.agg(F.lit(as_of).alias("generated_at"), F.count("*").alias("total_videos"))
-    outputs.report("enhanced_manifest_summary", summary)
-    return enhanced.select("video_id", "file_path", "title", "enhanced_description", "enhancement_metadata.model")
-
-
-def build_video_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the valid enhanced documents into categorised rows of `videos`, and count the others.
-
-    A row's id is derived from its file's path, so a rerun gives the same ids.
-    """
-    fields = ("video_id", "title", "published_at", "description", "enhanced_description", "url", "thumbnail", "tags")
-    best_description = F.coalesce(non_empty(F.col("enhanced_description")), "description")
-    checked = materialize(
-        parse_documents(read_for_parsing(spark, data_dir, "staged_files"), ENHANCED, fields)
-        .withColumn("description", best_description)
-        .withColumn("reason", problem("video_id", "title", "published_at", "description"))
-        .drop("enhanced_description")
-    )
-    videos = checked.where(F.col("reason").isNull()).select(
-        "file_path",
-        name_uuid(F.col("file_path")).alias("videoid"),
-        F.col("title").substr(1, listings.TITLE_LIMIT).alias("name"),
-        F.col("description").substr(1, listings.DESCRIPTION_LIMIT).alias("description"),
-        parse_time(F.col("published_at")).alias("added_date"),
-        listings.embed_url(or_default(F.col("url"))).alias("location"),
-        or_default(F.col("thumbnail")).alias("preview_image_location"),
-        as_set(or_empty(F.col("tags"))).alias("tags"),
-        video_category(F.col("title")).alias("category"),
-        F.lit(1).alias("location_type"),
-        F.lit("G").alias("content_rating"),
-        F.lit("en").alias("language"),
-    )
-    summary = checked.agg(F.count_if(F.col("reason").isNull()).alias("videos"), *_skipped_counts())
-    return Outputs(spark, output_dir).publish("videos", videos, reports={"catalog_summary": summary})
-
-
 def mark_imported_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each source's `import_queue`: mark the videos already in the catalogue and order the rest."""
     listed = listings.identified(read_table(spark, data_dir, "source_listings"))
@@ -245,46 +110,23 @@ def mark_imported_listings(spark: SparkSession, data_dir: str, output_dir: str |
         .join(imported, "video_id", "left")
         .fillna({"used": False})
     )
-    queue = number_rows(marked, ["sourceid", "used"], [F.desc("published_at"), "video_id"]).select(
-        "sourceid",
-        "video_id",
-        "name",
-        "published_at",
-        "used",
-        F.when(~F.col("used"), F.col("position")).alias("queue_position"),
-    )
-    return Outputs(spark, output_dir).publish(
-        "import_queue", queue.orderBy("sourceid", F.desc("published_at"), "video_id")
-    )
+    newest_first = [F.desc("published_at"), "video_id"]
+    numbered = number_rows(materialize(marked), ["sourceid", "used"], newest_first)
+    position = F.when(~F.col("used"), F.col("position")).alias("queue_position")
+    queue = numbered.select("sourceid", "video_id", "name", "published_at", "used", position)
+    return Outputs(spark, output_dir).publish("import_queue", queue.sortWithinPartitions("sourceid", *newest_first))
 
 
-def _staged_videos(files: DataFrame, *fields: str) -> DataFrame:
-    """One document per staged video; among copies the smallest path wins."""
-    usable = parse_documents(files, STAGING, fields).where(problem("video_id").isNull())
-    return first_per_key(usable, ["video_id"], ["file_path"])
-
-
-def _finished(files: DataFrame, folder: str, outputs: Outputs) -> DataFrame:
-    """The `video_id`s that have a file in the folder, whatever it holds, or a document in the outputs."""
-    pattern = rf"(?s)\A{folder}/(.+)\.json\z"
-    named = files.where(F.col("file_path").startswith(f"{folder}/"))
-    ids = named.select(F.regexp_extract("file_path", pattern, 1).alias("video_id")).where(F.col("video_id") != "")
-    table = outputs.table(folder, JSON_LINES)
-    return ids.union(table.read().select("video_id")) if table.exists() else ids
-
-
-def _manifest_entries(documents: DataFrame) -> DataFrame:
-    return documents.select("file_path", "video_id", "title", "published_at", has_transcript().alias("has_transcript"))
-
-
-def _write_manifest(outputs: Outputs, entries: DataFrame, name: str = "manifest") -> DataFrame:
-    firsts = first_per_key(entries, ["video_id"], ["file_path"]).drop("file_path")
-    return outputs.table(name, JSON_LINES).replace(firsts.withColumn("file_name", F.concat("video_id", F.lit(".json"))))
-
-
-def _skipped_counts() -> list[Column]:
-    reason = F.col("reason")
-    return [
-        F.count_if(reason == UNREADABLE).alias("unreadable_files"),
-        F.count_if(reason != UNREADABLE).alias("invalid_files"),
-    ]
+def _write_manifest(files: DataFrame, outputs: Outputs, **notes: str) -> DataFrame:
+    """Write the staging folder's `manifest` and return it; write the notes and totals to `manifest_summary`."""
+    parsed = parse_documents(files, STAGING, ("video_id", "title", "published_at", "transcript.available"))
+    checked = materialize(parsed.withColumn("reason", problem("video_id")))
+    entries = staging.manifest_entries(checked, "published_at", has_transcript().alias("has_transcript"))
+    total = F.count_distinct(F.when(F.col("reason").isNull(), F.col("video_id"))).alias("total_videos")
+    summary = checked.agg(*[F.lit(note).alias(name) for name, note in notes.items()], total, *staging.skipped_counts())
+    manifest, _ = run_together(
+        outputs.spark,
+        lambda: outputs.table("manifest", JSON_LINES).replace(entries),
+        lambda: outputs.report("manifest_summary", summary),
+    )
+    return manifest

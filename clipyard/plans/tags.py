@@ -27,8 +27,8 @@ def tag_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def videos_by_tag_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild `videos_by_tag`. It is sorted by tag, so a lookup skips files that a filter on lists must read."""
-    tagged = tags.video_tags(read_table(spark, data_dir, "videos").withColumn("tagged_date", F.col("added_date")),
-        "added_date", "tagged_date", "userid", "name", "preview_image_location")
+    videos = read_table(spark, data_dir, "videos").withColumn("tagged_date", F.col("added_date"))
+    tagged = tags.video_tags(videos, "added_date", "tagged_date", "userid", "name", "preview_image_location")
     return Outputs(spark, output_dir).publish("videos_by_tag", tagged.orderBy("tag", "videoid"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions import vectors
@@ -16,8 +16,10 @@ from clipyard.operators.loading import delivered_counters
 from clipyard.operators.ratings import valid_ratings
 from clipyard.operators.tags import video_tags
 from clipyard.operators.upserts import union_all, with_keys
+from clipyard.operators.vectors.cells import train_cells
 from clipyard.operators.vectors.embedding import Encoder, HashingEncoder, embed_texts
-from clipyard.operators.vectors.index import VectorIndex, store_by_cell
+from clipyard.operators.vectors.index import VectorIndex
+from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.reduction import Reduction, length_and_direction
 from clipyard.operators.vectors.scoring import Ranking
 from clipyard.operators.vectors.search import exact_search, nearest_to_vector, searchable, with_ranked_scores
@@ -25,12 +27,15 @@ from clipyard.session import run_together
 from clipyard.sources import layouts
 from clipyard.sources.delivery import cell, is_whole, read_records
 from clipyard.sources.folders import materialize
-from clipyard.sources.site import read_table
+from clipyard.sources.site import read_spread, read_table
 from clipyard.sources.tables import Outputs
 
 # Sizes of the stored embeddings. Videos and preferences share theirs, and its axes, to be comparable.
 EMBEDDING_SIZES = {"videos": 16, "user_preferences": 16, "tags": 8}
 
+# The most viewed video with a usable vector is looked for among this many first, and only then among all.
+_LEADERS = 100
+
 
 def validate_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DIMENSION
@@ -42,7 +47,7 @@ def validate_vectors(
     outputs = Outputs(spark, output_dir)
     vector, verdict = F.col("content_features"), F.col("verdict")
     judged = (
-        read_table(spark, data_dir, "videos")
+        read_spread(spark, data_dir, "videos")
         .select("videoid", vector, computed_once(verdict=vectors.vector_verdict(vector, dimension)))
         .withColumns({"accepted": verdict.isin("valid", "missing"), "vector_size": F.array_size(vector)})
     )
@@ -75,13 +80,12 @@ def similar_to_video(
     """Find the videos nearest to one, by default the most viewed, by cosine, dot product and distance."""
     videos = _video_vectors(spark, data_dir, dimension)
     if videoid is None:
-        views = view_counts(read_table(spark, data_dir, "user_activity")).toDF("id", "views")
-        most_viewed = videos.select("id").join(views, "id", "left").orderBy(F.desc("views"), "id").first()
-        videoid = most_viewed and most_viewed.id
-    query = videos.where(F.col("id") == videoid).first()
-    others = videos.where(F.col("id") != videoid) if query else videos.limit(0)
-    best = nearest_to_vector(others, query.vector if query else [], limit).withColumnRenamed("id", "videoid")
-    return best.select("metric", "position", F.lit(videoid).cast("string").alias("query_videoid"), "videoid", "score")
+        query = _most_viewed(videos, read_table(spark, data_dir, "user_activity"))
+    else:
+        query = videos.where(F.col("id") == videoid).first()
+    query_id = F.lit(query and query.id).cast("string")
+    best = nearest_to_vector(videos.where(F.col("id") != query_id), query.vector if query else [], limit)
+    return best.select("metric", "position", query_id.alias("query_videoid"), F.col("id").alias("videoid"), "score")
 
 
 def nearest_videos_per_tag(
@@ -112,9 +116,8 @@ def similar_tags(
 ) -> DataFrame:
     """Find for each curated tag the others that mean nearly the same: their cosine is above a threshold."""
     tags = _tag_vectors(spark, data_dir, dimension)
-    return exact_search(tags, tags, Ranking(limit, above=above, skip_self=True)).toDF(
-        "tag", "position", "similar_tag", "score"
-    )
+    hits = exact_search(tags, tags, Ranking(limit, above=above, skip_self=True))
+    return hits.toDF("tag", "position", "similar_tag", "score")
 
 
 def similar_videos_ann(
@@ -131,7 +134,7 @@ def similar_videos_ann(
     """
     folder = Outputs(spark, output_dir).path_of("vector_index")
     index = VectorIndex.of(_video_vectors(spark, data_dir, dimension), folder)
-    hits = index.search(index.members.select("id", "vector"), Ranking(limit, skip_self=True), recall=recall)
+    hits = index.search(index.members, Ranking(limit, skip_self=True), recall=recall)
     return with_ranked_scores(hits).toDF("videoid", "position", "similar_videoid", "score")
 
 
@@ -142,9 +145,9 @@ def train_vector_cells(
 
     Training goes on until the share `settled` of the videos is in the cell with the nearest centre.
     """
-    videos = _video_vectors(spark, data_dir, dimension)
-    count = videos.count()
-    stored = store_by_cell(videos, count, math.ceil(math.sqrt(count)), settled, Outputs(spark, output_dir))
+    videos = stored_packed(_video_vectors(spark, data_dir, dimension))
+    cells = train_cells(videos, math.ceil(math.sqrt(videos.count())), settled)
+    stored = cells.store(videos, Outputs(spark, output_dir))
     return stored.select(F.col("id").alias("videoid"), "cell", "cell_size", "centre_cosine")
 
 
@@ -156,7 +159,7 @@ def reduce_vectors(
     The fitted mean and axes are saved in `reduction`, and later runs into the same folder reuse them.
     """
     vector = F.col("vector")
-    videos = read_table(spark, data_dir, "videos").selectExpr("videoid", "content_features AS vector")
+    videos = read_spread(spark, data_dir, "videos").selectExpr("videoid", "content_features AS vector")
     valid = videos.where(vectors.is_valid(vector, dimension))
     reduction = Reduction.stored_or_fitted(Outputs(spark, output_dir).table("reduction"), valid, dimension, size)
     return valid.select(
@@ -176,22 +179,19 @@ def load_with_embeddings(
     the first run fits and saves and later runs reuse. Rows without text have no embedding.
     """
     outputs = Outputs(spark, output_dir)
-    videos = read_table(spark, data_dir, "videos").drop("content_features")
+    videos = read_spread(spark, data_dir, "videos").drop("content_features")
     tables = {
-        "videos": videos.withColumns({"row_key": F.col("videoid"), "text": F.col("description")}),
-        "user_preferences": _rated_tags(spark, data_dir, videos).withColumn("row_key", F.col("userid")),
-        "tags": video_tags(videos).select("tag").distinct().withColumns(
-            {"row_key": F.col("tag"), "text": F.col("tag")}
-        ),
+        "videos": videos.selectExpr("*", "videoid AS row_key", "description AS text"),
+        "user_preferences": _rated_tags(spark, data_dir, videos).selectExpr("*", "userid AS row_key"),
+        "tags": video_tags(videos).select("tag").distinct().selectExpr("tag", "tag AS row_key", "tag AS text"),
     }
     encodings = [partial(materialize, embed_texts(rows, encoder)) for rows in tables.values()]
     encoded = dict(zip(tables, run_together(spark, *encodings)))
 
     def reduction_to(size: int) -> Reduction:
         rows = union_all([encoded[name].select("vector").dropna() for name in tables if EMBEDDING_SIZES[name] == size])
-        return Reduction.stored_or_fitted(
-            outputs.table(f"reduction-{encoder.name}-{size}"), rows, encoder.dimension, size
-        )
+        table = outputs.table(f"reduction-{encoder.name}-{size}")
+        return Reduction.stored_or_fitted(table, rows, encoder.dimension, size)
 
     sizes = sorted(set(EMBEDDING_SIZES.values()))
     reductions = dict(zip(sizes, run_together(spark, *[partial(reduction_to, size) for size in sizes])))
@@ -205,18 +205,23 @@ def load_with_embeddings(
     return union_all(run_together(spark, *[partial(store, name) for name in tables]))
 
 
+def _most_viewed(videos: DataFrame, activity: DataFrame) -> Row | None:
+    """The `id` and `vector` of the video with the most views, or None if there are no videos."""
+    views, order = view_counts(activity).toDF("id", "views"), [F.desc("views"), "id"]
+    leader = videos.join(F.broadcast(views.orderBy(order).limit(_LEADERS)), "id").orderBy(order).first()
+    return leader or videos.join(views, "id", "left").orderBy(order).first()
+
+
 def _rated_tags(spark: SparkSession, data_dir: str, videos: DataFrame) -> DataFrame:
     """Every user with the distinct tags of all videos they ever rated, as one `text`."""
-    rated = valid_ratings(read_table(spark, data_dir, "user_ratings")).select("userid", "videoid").distinct()
-    tags = video_tags(
-        rated.join(videos.select("videoid", "tags"), "videoid"), "userid"
-    ).select("userid", "tag").distinct()
+    rated = valid_ratings(read_table(spark, data_dir, "user_ratings")).join(videos.select("videoid", "tags"), "videoid")
+    tags = video_tags(rated, "userid").select("userid", "tag").distinct()
     texts = tags.groupBy("userid").agg(F.array_join(F.sort_array(F.collect_list("tag")), " ").alias("text"))
     return read_table(spark, data_dir, "user_profiles").select("userid").join(texts, "userid", "left")
 
 
 def _video_vectors(spark: SparkSession, data_dir: str, dimension: int) -> DataFrame:
-    return searchable(read_table(spark, data_dir, "videos"), "videoid", "content_features", dimension)
+    return searchable(read_spread(spark, data_dir, "videos"), "videoid", "content_features", dimension)
 
 
 def _tag_vectors(spark: SparkSession, data_dir: str, dimension: int) -> DataFrame:

@@ -15,7 +15,7 @@ from clipyard.functions.collections import in_braces, inside
 from clipyard.functions.numbers import floor_div
 from clipyard.functions.reuse import computed_once, using
 from clipyard.sources.layouts import CREDENTIALS, PAYMENT_INFO, Layout
-from clipyard.sources.site import read_for_parsing
+from clipyard.sources.site import read_spread
 
 MALFORMED = "malformed_record"
 
@@ -28,7 +28,7 @@ _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
 def read_records(spark: SparkSession, data_dir: str, *file_names: str) -> DataFrame:
     """The split lines of the named files of a delivery, or of all its files."""
-    lines = read_for_parsing(spark, data_dir, "csv_lines")
+    lines = read_spread(spark, data_dir, "csv_lines")
     return split_lines(lines.where(F.col("file_name").isin(*file_names)) if file_names else lines)
 
 

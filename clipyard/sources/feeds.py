@@ -9,20 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.sources.folders import Folder
+from clipyard.sources.formats import FileFormat
 from clipyard.sources.site import SCHEMAS, read_table, table_path
 from clipyard.sources.tables import Table
 
-_BYTES_PER_FILE = 128 << 20
+# A larger backlog takes more batches than were asked for, so that a stop loses a bounded amount of work.
 _MAX_FILES_PER_BATCH = 8192
+_MAX_BYTES_PER_BATCH = 1 << 40
+# A batch is dealt out over the cores only as far as its files keep about this size.
+_SMALLEST_FILE_BYTES = 1 << 20
 
 
 class Feed:
     """A raw table as a stream of files, with its declared schema.
 
-    Where the table's own files can't be the batches, its rows are passed through `inbox` unchanged.
+    Where the table's own files can't be the batches, its rows are passed through the folder `inbox` unchanged.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, inbox: Table) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, inbox: str) -> None:
         self._spark = spark
         self._schema = SCHEMAS[name]
         self._rows = read_table(spark, data_dir, name)
@@ -31,42 +35,51 @@ class Feed:
         self.size = self._source.size()
 
     def in_any_order(self, batches: int) -> DataFrame:
-        """The rows in about that many batches, or in more if the table is very large.
+        """The rows in about that many batches.
 
         A folder of enough files is read where it lies, and a later run picks up the files that have landed
-        since. A single large file is dealt out first, so that a stop doesn't lose all progress.
+        since. A single file is cut into pieces first, so that a stop doesn't lose all progress.
         """
-        path, files = self._source.path, len(self._rows.inputFiles())
-        if files < batches:
-            path, files = self._inbox.path, batches * math.ceil(max(self.size, 1) / batches / _BYTES_PER_FILE)
-            self._inbox.add(self._rows.repartition(files), f"{self.size}-{self._source.modified_at()}")
-        per_batch = min(math.ceil(files / batches), _MAX_FILES_PER_BATCH)
-        return self._reader().option("maxFilesPerTrigger", per_batch).parquet(path)
+        path, files = self._source.path, self._rows.inputFiles()
+        if len(files) < batches:
+            path, files = self._inbox, self._cut_into_pieces(batches).inputFiles()
+        return self._stream(path, maxFilesPerTrigger=min(math.ceil(len(files) / batches), _MAX_FILES_PER_BATCH))
 
     def in_order_of(self, column: str, batches: int) -> Iterator[DataFrame]:
         """Release the rows in consecutive ranges of a time, yielding the stream after each range.
 
         Run the stream to its end each time: a range is then exactly one batch, and no row can overtake one of
-        an earlier range. Ranges that an earlier run released aren't released again.
+        an earlier range. Ranges that an earlier run released aren't released again, so rows must not be added
+        to the table with a time inside them.
         """
-        time = F.unix_micros(column)
-        stream = self._reader()
-        released = max(map(int, self._inbox.labels()), default=None)
+        inbox, waiting = Table(self._spark, self._inbox), self._rows
+        released = max(map(int, inbox.labels()), default=None)
         if released is not None:
-            yield stream.parquet(self._inbox.path)
-
-        def waiting() -> DataFrame:
-            return self._rows if released is None else self._rows.where(
-                F.col(column) > F.timestamp_micros(F.lit(released))
-            )
-
-        shares = [(batch + 1) / batches for batch in range(batches)]
-        ends = waiting().agg(F.percentile_approx(time, shares), F.max(time)).first()
-        if ends[1] is not None or released is None:
-            for end in sorted({*(ends[0] or [])[:-1], ends[1] or 0}):
-                self._inbox.add(waiting().where(F.col(column) <= F.timestamp_micros(F.lit(end))), str(end))
-                released = end
-                yield stream.parquet(self._inbox.path)
-
-    def _reader(self):
-        return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+            yield self._stream(self._inbox)
+            waiting = waiting.where(F.col(column) > F.timestamp_micros(F.lit(released)))
+
+        ends = _range_ends(waiting, column, max(batches, math.ceil(self.size / _MAX_BYTES_PER_BATCH)))
+        # An empty table gets one empty range, so that the stream runs once and creates its tables.
+        for end in ends or ([0] if released is None else []):
+            due = F.col(column) <= F.timestamp_micros(F.lit(end))
+            inbox.add(waiting.where(due), str(end))
+            waiting = self._rows.where(~due)
+            yield self._stream(self._inbox)
+
+    def _cut_into_pieces(self, batches: int) -> DataFrame:
+        per_batch = min(self.size // batches // _SMALLEST_FILE_BYTES + 1, self._spark.sparkContext.defaultParallelism)
+        rows_per_file = self._rows.count() // (batches * per_batch) + 1
+        inbox = Table(self._spark, self._inbox, FileFormat("parquet", {"maxRecordsPerFile": str(rows_per_file)}))
+        inbox.add(self._rows, f"{self.size}-{self._source.modified_at()}")
+        return inbox.read()
+
+    def _stream(self, path: str, **options: int) -> DataFrame:
+        return self._spark.readStream.schema(self._schema).options(recursiveFileLookup=True, **options).parquet(path)
+
+
+def _range_ends(rows: DataFrame, column: str, ranges: int) -> list[int]:
+    """The microseconds at which about equally full ranges of a time end; none if there are no rows."""
+    time = F.unix_micros(column)
+    shares = [(number + 1) / ranges for number in range(ranges)]
+    ends, last = rows.agg(F.percentile_approx(time, shares, 10 * ranges + 100), F.max(time)).first()
+    return [] if last is None else sorted({*ends[:-1], last})

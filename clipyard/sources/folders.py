@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,13 @@ class Folder:
         """Time of the last change, in milliseconds."""
         return self._files.getFileStatus(self._location).getModificationTime()
 
+    def create_until_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends. An existing folder is refused."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
     def read_text(self, name: str) -> str:
         """Content of a small file."""
         stream = self._files.open(self._new_path(self._location, name))
@@ -62,15 +69,6 @@ class Folder:
             raise OSError(f"could not create {self.path}/{name}")
 
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder that is removed when the application ends."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, new_shared_path(spark, "scratch"))
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in `spark.checkpoint.dir`."""
     context = spark.sparkContext
@@ -88,15 +86,22 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/clipyard/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path inside a new shared folder, which is removed when the application ends."""
+    folder = Folder(spark, new_shared_path(spark, "scratch"))
+    folder.create_until_exit()
+    return f"{folder.path}/rows"
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
-    This cuts the lineage and outlives any executor. Later steps read only the columns they need, and the
-    optimizer learns the true size.
+    This cuts the lineage and outlives any executor. Later steps read only the columns and partitions they need,
+    and the optimizer learns the true size.
     """
     spark = rows.sparkSession
-    path = f"{ScratchFolder(spark).path}/rows"
-    rows.write.parquet(path)
+    path = new_scratch_path(spark)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

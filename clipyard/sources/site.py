@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipyard.sources.folders import Folder
 
-_ABOUT_ONE_ROW_GROUP = range(2 << 20, 256 << 20)
+# Sizes in bytes of a table that may be a single Parquet row group, and yet is worth more than one core.
+_FEW_ROW_GROUPS = range(4 << 20, 512 << 20)
 
 SCHEMAS = {
     "user_profiles": """
@@ -52,13 +53,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table whose rows cost far more to parse than to move.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table whose rows cost far more to work on than to move.
 
-    Spark can't split a row group, so a table of about one would keep a single core busy. Such a table is dealt
-    out first, after any filters. Larger tables come in many splits anyway, and smaller ones aren't worth it.
+    Spark can't split a row group, so a table of very few would keep most cores idle. Such a table is dealt out
+    first, after any filters. Larger tables come in many splits anyway, and are not shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    if Folder(spark, table_path(data_dir, name)).size() in _ABOUT_ONE_ROW_GROUP:
+    if Folder(spark, table_path(data_dir, name)).size() in _FEW_ROW_GROUPS:
         return rows.repartition(min(spark.sparkContext.defaultParallelism, 64), rows.columns[0])
     return rows

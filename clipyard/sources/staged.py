@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructType
 
 from clipyard.functions.json_text import is_json_object, typed_field, untyped_fields
 from clipyard.functions.reuse import computed_once
 from clipyard.functions.text import non_empty
+from clipyard.sources.formats import JSON_LINES
+from clipyard.sources.site import read_spread
+from clipyard.sources.tables import Outputs
 
 STAGING = "staging"
 ENHANCED = "enhanced"
@@ -49,6 +52,20 @@ def document_path(folder: str, video_id: Column) -> Column:
     return F.concat(F.lit(f"{folder}/"), video_id, F.lit(".json"))
 
 
+def read_files(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """The site's staged files, and as further files the documents that jobs have written to the output folder.
+
+    Jobs write a document as one line of a table, since a file apiece would swamp any file system.
+    """
+    files = collected = read_spread(spark, data_dir, "staged_files")
+    for folder in (STAGING, ENHANCED):
+        table = outputs.table(folder, JSON_LINES)
+        if table.exists():
+            written = table.read().select(document_path(folder, F.col("video_id")), F.to_json(F.struct("*")))
+            files = files.union(written.toDF("file_path", "body").join(collected, "file_path", "left_anti"))
+    return files
+
+
 def parse_documents(files: DataFrame, folder: str, fields: Sequence[str] = ()) -> DataFrame:
     """One row per document of a folder, with `file_path`, `readable` and the wanted fields, or all.
 

@@ -22,6 +22,9 @@ from clipyard.sources.formats import JSON_LINES, PARQUET, FileFormat
 VERSION = "version"
 _UNLABELLED = "unlabelled"
 
+# What a write holds: the whole table, further rows, or changes that only the table's own rule can apply.
+_WHOLE, _ADDED, _CHANGES = "whole", "added", "changes"
+
 # Reduces the rows of several versions, which carry the column `version`, to the table's current rows.
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -53,6 +56,7 @@ class Table:
         self._format = file_format
         self._partition_by = partition_by
         self._merge = merge
+        self._applies_changes = merge is not None
         self._compact_after = compact_after
         self._notes = Folder(spark, f"{self.path}/_commits")
 
@@ -66,7 +70,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as read from it."""
-        number = self._write(rows, "whole", "")
+        number = self._write(rows, _WHOLE, "")
         return self._load(rows.schema, [self._folder_of(number)]).drop(VERSION)
 
     def add(self, rows: DataFrame, label: str = "") -> None:
@@ -74,7 +78,7 @@ class Table:
         commits = self._commits()
         if label and any(commit.label == label for commit in commits):
             return
-        self._write(rows, "added", label)
+        self._write(rows, _CHANGES if self._applies_changes else _ADDED, label)
         if self._merge and len(_since_last_whole(commits)) >= self._compact_after:
             self.replace(self.read())
 
@@ -83,10 +87,12 @@ class Table:
         current = _since_last_whole(self._commits())
         if not current:
             raise FileNotFoundError(f"no table has been written to {self.path}")
+        if not self._applies_changes and any(commit.kind == _CHANGES for commit in current):
+            raise ValueError(f"{self.path} holds changes, so it must be opened the way its job opens it")
         schema = StructType.fromJson(json.loads(self._notes.read_text(".".join(current[-1]))))
         rows = self._load(schema, self._current_folders(current))
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
+            rows = rows.join(only.distinct(), only.columns, "left_semi").select(rows.columns)
         return (self._merge(rows) if self._merge else rows).drop(VERSION)
 
     def superseded_folders(self) -> list[str]:
@@ -123,6 +129,7 @@ class DailyTable(Table):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, partition_by=["day"])
+        self._applies_changes = True
 
     def _current_folders(self, current: list[_Commit]) -> list[str]:
         versions = super()._current_folders(current)
@@ -165,5 +172,5 @@ class Outputs:
 
 
 def _since_last_whole(commits: list[_Commit]) -> list[_Commit]:
-    start = max((index for index, commit in enumerate(commits) if commit.kind == "whole"), default=0)
+    start = max((index for index, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
     return commits[start:]

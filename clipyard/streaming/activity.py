@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions.times import HOUR, MICROS, period_start, utc_day, utc_hour
+from clipyard.functions.times import HOUR, MICROS, utc_day
 from clipyard.operators import engagement
 from clipyard.operators.engagement import distinct_events, is_type, video_events
 from clipyard.session import run_together
@@ -35,8 +35,10 @@ def stream_login_failures(
     attempts = job.outputs.table("login_attempts", merge=newest_per("email"))
     credentials = read_table(spark, data_dir, "user_credentials")
     failures = job.feed.in_any_order(batches).where(is_type("login_failed") & F.col("userid").isNotNull())
-    per_user = distinct_events(failures, "userid", "activity_timestamp").groupBy("userid").agg(
-        F.count("*").alias("failed_attempts"), F.max("activity_timestamp").alias("last_failed_at")
+    per_user = (
+        distinct_events(failures, "userid", "activity_timestamp")
+        .groupBy("userid")
+        .agg(F.count("*").alias("failed_attempts"), F.max("activity_timestamp").alias("last_failed_at"))
     )
 
     def store(changed: DataFrame, label: str) -> None:
@@ -57,10 +59,11 @@ def stream_daily_views(
     views = video_events(job.feed.in_any_order(batches), ["view"], "userid", "activity_timestamp")
 
     def store(new_views: DataFrame, label: str) -> None:
+        by_day = new_views.hint("rebalance", "day").sortWithinPartitions("day", F.desc("activity_timestamp"))
         singles = new_views.selectExpr("day", "videoid", "1 AS views", "activity_timestamp AS last_viewed_at")
         run_together(
             spark,
-            lambda: log.add(new_views.orderBy("day", F.desc("activity_timestamp"), "activity_id"), label),
+            lambda: log.add(by_day, label),
             lambda: daily.add(_views_per_day(singles), label),
         )
 
@@ -84,42 +87,42 @@ def stream_hourly_engagement(
     """
     job = StreamJob(spark, "hourly_engagement", data_dir, "user_activity", output_dir)
     finished = job.outputs.table("finished_hours")
-    happened = F.col("activity_timestamp")
     counts = is_type("view", "like") & F.col("videoid").isNotNull()
-    on_time = F.abs(F.unix_micros("received_at") - F.unix_micros(happened)) <= tolerance_seconds * MICROS
-    columns = ("videoid", "activity_type", "activity_timestamp", "watch_seconds", "completed")
+    on_time = F.abs(F.unix_micros("received_at") - F.unix_micros("activity_timestamp")) <= tolerance_seconds * MICROS
 
     for events in job.feed.in_order_of("received_at", batches):
-        hours = (
-            events.where(counts & on_time)
-            .select("activity_id", *columns)
-            .withWatermark("activity_timestamp", f"{2 * tolerance_seconds + 1} seconds")
-            .dropDuplicates(["activity_id", "activity_timestamp"])
-            .groupBy("videoid", F.window(happened, "1 hour").alias("period_start"))
-            .agg(*engagement.engagement_counters())
-            .withColumn("period_start", F.col("period_start.start"))
-        )
-        job.catch_up(hours, finished.add)
+        closing = _closing_hours(events.where(counts & on_time), 2 * tolerance_seconds + 1)
+        job.catch_up(closing, finished.add)
+    job.catch_up(closing, finished.add, flush=True)
     job.catch_up(events.where(counts & ~on_time), job.outputs.table("untimely_events").add, name="untimely")
 
     closed = finished.read()
-    last_closed = closed.agg(F.max(F.unix_seconds("period_start"))).first()[0]
-    recent = F.lit(True) if last_closed is None else happened >= F.timestamp_seconds(F.lit(last_closed + HOUR))
-    tail = distinct_events(read_table(spark, data_dir, "user_activity").where(counts & on_time & recent), *columns)
-    by_hour = tail.groupBy("videoid", period_start(happened, HOUR).alias("period_start"))
-    still_open = job.outputs.publish("open_hours", by_hour.agg(*engagement.engagement_counters()))
-    start = F.col("period_start")
-    return engagement.with_rates(closed.unionByName(still_open)).select(
-        "videoid",
-        utc_day(start).alias("day"),
-        utc_hour(start).alias("hour"),
-        "views",
-        "watch_time",
-        "likes",
-        "completion_rate",
+    timely = read_table(spark, data_dir, "user_activity").where(counts & on_time)
+    still_open = job.outputs.publish("open_hours", engagement.hourly_engagement(_after_hours(timely, closed)))
+    hours = engagement.with_rates(engagement.with_day_and_hour(closed.unionByName(still_open)))
+    return hours.select("videoid", "day", "hour", "views", "watch_time", "likes", "completion_rate")
+
+
+def _closing_hours(events: DataFrame, wait_seconds: int) -> DataFrame:
+    """A stream of each video's hours, which come out once the events have moved on by `wait_seconds`."""
+    return (
+        events.drop("userid", "received_at")
+        .withWatermark("activity_timestamp", f"{wait_seconds} seconds")
+        .dropDuplicates(["activity_id", "activity_timestamp"])
+        .groupBy("videoid", F.window("activity_timestamp", "1 hour").alias("period_start"))
+        .agg(*engagement.engagement_counters())
+        .withColumn("period_start", F.col("period_start.start"))
     )
 
 
+def _after_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
+    """The events that happened after the last of the hours."""
+    (last,) = hours.agg(F.max(F.unix_seconds("period_start"))).first()
+    if last is None:
+        return events
+    return events.where(F.col("activity_timestamp") >= F.timestamp_seconds(F.lit(last + HOUR)))
+
+
 def _views_per_day(counted: DataFrame) -> DataFrame:
     return counted.groupBy("day", "videoid").agg(
         F.sum("views").alias("views"), F.max("last_viewed_at").alias("last_viewed_at")

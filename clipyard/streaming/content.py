@@ -12,7 +12,7 @@ from clipyard.functions.times import DEFAULT_AS_OF, parse_time, utc_day
 from clipyard.operators import catalog
 from clipyard.operators.comments import distinct_comments, newest_comment_first, with_comment_time
 from clipyard.operators.ranking import first_per_key
-from clipyard.operators.ratings import current_ratings, valid_ratings
+from clipyard.operators.ratings import counter_changes, current_ratings, valid_ratings
 from clipyard.operators.upserts import add_up
 from clipyard.session import run_together
 from clipyard.sources.staged import STAGING, has_transcript, parse_documents, problem
@@ -32,16 +32,10 @@ def stream_rating_totals(
     current = job.outputs.table("current_ratings", merge=current_ratings)
     totals = job.outputs.table("rating_totals", merge=summed)
 
-    def signed(ratings: DataFrame, sign: int) -> DataFrame:
-        return ratings.select(
-            "videoid", F.lit(sign).alias("rating_counter"), (F.col("rating") * sign).alias("rating_total")
-        )
-
     def store(submitted: DataFrame, label: str) -> None:
         before = current.read(only=submitted.select("userid", "videoid")) if current.exists() else submitted.limit(0)
-        after = current_ratings(before.unionByName(submitted))
-        totals.add(summed(signed(after, 1).union(signed(before, -1))), label)
-        current.add(current_ratings(submitted), label)
+        totals.add(counter_changes(before, submitted), label)
+        current.add(submitted, label)
 
     job.catch_up(valid_ratings(job.feed.in_any_order(batches)), store)
     return totals.read().withColumn("avg_rating", average_rating(F.col("rating_counter"), F.col("rating_total")))
@@ -104,9 +98,8 @@ def stream_video_expiry(
         (F.col("change_type") == "delete").alias("deleted"),
     )
     changes = job.feed.in_any_order(batches).where(F.col("change_type").isin(*catalog.ROW_CHANGES))
-    job.catch_up(
-        changes.groupBy("videoid").agg(F.max(write).alias("latest")).select("videoid", "latest.*"), live.add, "update"
-    )
+    latest = changes.groupBy("videoid").agg(F.max(write).alias("latest")).select("videoid", "latest.*")
+    job.catch_up(latest, live.add, "update")
     return live.read().select("videoid", "change_id", "write_time", "expires_at")
 
 

@@ -19,9 +19,10 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _FEED_BYTES_PER_PARTITION = 1 << 30
-_ROWS_PER_FILE = 250_000
+_ROWS_PER_FILE = 30_000
 
 
 class StreamJob:
@@ -29,21 +30,26 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, name: str, data_dir: str, table: str, output_dir: str | None) -> None:
         self.outputs = Outputs(spark, output_dir)
-        self.feed = Feed(spark, data_dir, table, self.outputs.table(f"progress/{name}/inbox"))
         self._spark = spark
         self._progress = self.outputs.path_of(f"progress/{name}")
+        self.feed = Feed(spark, data_dir, table, f"{self._progress}/inbox")
 
     def catch_up(
-        self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append", name: str = "main"
+        self,
+        rows: DataFrame,
+        store: Callable[[DataFrame, str], None],
+        mode: str = "append",
+        name: str = "main",
+        flush: bool = False,
     ) -> None:
         """Call `store(batch, label)` for each batch that the checkpoint hasn't seen completed.
 
         After a stop, the last batch comes again with the same rows and label; `Table.add` knows the label.
+        Windows that the last batch has closed come out with the next one, or at once with `flush`.
         """
         # State isn't coalesced at run time and keeps its first partitioning, so it is sized here.
-        partitions = max(
-            self._spark.sparkContext.defaultParallelism, math.ceil(self.feed.size / _FEED_BYTES_PER_PARTITION)
-        )
+        cores = self._spark.sparkContext.defaultParallelism
+        partitions = max(cores, math.ceil(self.feed.size / _FEED_BYTES_PER_PARTITION))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Spark 4.1 fails to cache a batch that claims a sort order; coalescing drops the claim.
@@ -54,8 +60,13 @@ class StreamJob:
             finally:
                 held.unpersist()
 
+        settings = {
+            **_STATE_SETTINGS,
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
+        }
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-        with with_settings(self._spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        with with_settings(self._spark, settings):
             query = writer.option("checkpointLocation", f"{self._progress}/{name}").start()
         try:
             query.awaitTermination()

@@ -129,9 +129,8 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         kinds = ["view"] * 6 + ["like", "rate", "comment", "share", "login_failed", "VIEW"]
         details = drawn(watch_seconds=[None, -1, 5, 2**31 - 1], completed=[None, True, False], activity_type=kinds)
         whose = drawn(userid=[None, *USERS], videoid=[None, *VIDEOS[:6], VIDEOS[-1]])
-        return dict(
-            activity_id=uid(number), activity_timestamp=happened, received_at=happened + delay
-        ) | details | whose
+        times = dict(activity_timestamp=happened, received_at=happened + delay)
+        return dict(activity_id=uid(number)) | times | details | whose
 
     def segments():
         return some([None, *[drawn(start=[None, 0, 1.5], duration=[None, 2.25], text=TEXTS) for _ in range(4)]], 4)
@@ -193,9 +192,8 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "user_profiles": [
             drawn(userid=[userid], created_date=dates, email=[None, *EMAILS], firstname=TEXTS, lastname=TEXTS)
-            | drawn(
-                account_status=[None, "Active", "active", "active", "active"], reputation=[None, -3, 0, 5, 2**31 - 1]
-            )
+            | drawn(account_status=[None, "Active", "active", "active", "active"])
+            | drawn(reputation=[None, -3, 0, 5, 2**31 - 1])
             for userid in USERS[:-2]
         ],
         "user_credentials": [
@@ -243,9 +241,8 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "source_listings": [
             dict(listing_id=number, caption_tracks=tracks())
             | drawn(video_id=outside_ids, source_kind=["channel", "channel", "search"], sourceid=["one", "two"])
-            | drawn(
-                title=TEXTS + ["DataBase"] * 9, description=TEXTS, channel_title=TEXTS, published_at=[None, *TIME_TEXTS]
-            )
+            | drawn(title=TEXTS + ["DataBase"] * 9, description=TEXTS)
+            | drawn(channel_title=TEXTS, published_at=[None, *TIME_TEXTS])
             | drawn(thumbnails=[None, drawn(maxres=[None, ""], high=["", "h"], basic=[None, "b"])])
             | drawn(caption_error=[None, None, None, None, "", "disabled"])
             for number in range(90)

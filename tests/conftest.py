@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from clipyard.operators.vectors import search
 from clipyard.session import build_session
 from clipyard.sources.folders import Folder
 from tests import awkward_site
@@ -53,8 +54,14 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def data_dir(request):
-    """The data set that a test is parametrised with: sample, large, awkward or empty."""
+def data_dir(request, monkeypatch):
+    """The data set that a test is parametrised with: sample, large, awkward or empty.
+
+    Even the large one is small enough to be searched exactly, so for it the searches are made to take the
+    approximate ways that they would take through a real catalogue.
+    """
+    if request.param == "large":
+        monkeypatch.setattr(search, "FEW_ITEMS", 0)
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import uuid
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from importlib import import_module
 from importlib.util import find_spec
@@ -67,6 +69,13 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns or ["*"]))), key=_order)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def stored(spark, output_dir: str, name: str, file_format=PARQUET) -> DataFrame:
     """A table that a job has written."""
     return Outputs(spark, output_dir).table(name, file_format).read()

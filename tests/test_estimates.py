@@ -9,8 +9,7 @@ import pytest
 
 from clipyard.plans.comments import backfill_sentiment
 from clipyard.plans.engagement import unique_viewers_approx
-from clipyard.sources.formats import JSON_LINES
-from tests.support import at, raw_rows, rows_of, stored, tuples_of
+from tests.support import at, raw_rows, report, stored, tuples_of
 
 ALL_SIZES = pytest.mark.parametrize("data_dir", ["sample", "large", "awkward", "empty"], indirect=True)
 
@@ -56,9 +55,8 @@ def test_sentiment_beats_the_mean_and_keeps_given_scores(spark, data_dir, output
         given, predicted = np.array(by_role["test"]).T
         error = np.abs(given - predicted).mean()
         assert error <= 0.8 * np.abs(given - np.array(by_role["train"])[:, 0].mean()).mean()
-        assert rows_of(
-            stored(spark, output_dir, "sentiment_accuracy", JSON_LINES)
-        )[0]["model_error"] == pytest.approx(error)
+        (accuracy,) = report(spark, output_dir, "sentiment_accuracy")
+        assert accuracy["model_error"] == pytest.approx(error)
 
 
 def test_sentiment_ignores_case_and_the_scores_of_test_comments(spark, site):

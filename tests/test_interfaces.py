@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clipyard import __main__ as command_line
 from clipyard.functions import masks, scores, vectors
 from clipyard.plans.adhoc import create_views, query_site
+from clipyard.plans.tags import videos_by_tag_view
 from clipyard.sources.tables import Table
 from tests.support import tuples_of
 
@@ -33,6 +34,12 @@ def test_views_are_masked_unless_asked_otherwise(spark, site):
     assert tuples_of(query_site(spark, data_dir, "SELECT email FROM users", unmasked=True)) == [("a@x.example",)]
 
 
+def test_a_stored_table_can_be_looked_up(spark, site, empty_dir, output_dir):
+    videos_by_tag_view(spark, site(videos=[dict(videoid="v", tags=["x", "y"])]), output_dir)
+    statement = "SELECT videoid FROM videos_by_tag WHERE tag = 'y'"
+    assert tuples_of(query_site(spark, empty_dir, statement, stored=[f"{output_dir}/videos_by_tag"])) == [("v",)]
+
+
 def test_every_view_can_be_queried(spark, sample_dir):
     assert all(spark.table(name).first() for name in create_views(spark, sample_dir))
 

@@ -140,6 +140,7 @@ def test_video_documents_nest_their_counters_and_omit_nulls(spark, site, output_
         }
     ]
     assert report(spark, output_dir, "document_report") == [dict(collection_name="videos", loaded=1, failed=1)]
+    assert tuples_of(stored(spark, output_dir, "quarantine"), "line_id", "reason") == [(1, "bad_added_date")]
     assert documents.load_video_documents(spark, data_dir, output_dir).count() == 1
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import engagement, ranking, tags, upserts
 from clipyard.operators.profiling import with_inferred_types
+from clipyard.operators.skew import split_hot_groups
 from clipyard.plans.graph import graph_hop_distances
 from clipyard.plans.tags_sql import TAG_DIMENSION
 from clipyard.session import with_settings
@@ -22,22 +23,34 @@ from tests.support import assert_matches_sql, at, delivery, tuples_of
 def lopsided(spark):
     """Rows of which a third has one key and another third none."""
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, (F.col("id") % 200).cast("string"))
-    return spark.range(9000).select(
-        "id", key.alias("key"), F.when(F.col("id") % 11 > 0, F.hash("id") % 50).alias("value")
-    )
+    value = F.when(F.col("id") % 11 > 0, F.hash("id") % 50)
+    return spark.range(30_000).select("id", key.alias("key"), value.alias("value"))
+
+
+def test_only_groups_with_more_than_a_tasks_share_are_hot(lopsided):
+    ordinary, hot = split_hot_groups(lopsided, ["key"])
+    assert tuples_of(hot.groupBy("key").count()) == [(None, 10_000), ("hot", 10_000)]
+    assert ordinary.count() == 10_000
+    assert split_hot_groups(ordinary, ["key"])[1] is None
+    assert split_hot_groups(lopsided.limit(0), ["key"])[1] is None
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_rows_numbered_in_slices_agree_with_a_window(lopsided, keys):
+def test_rows_numbered_across_tasks_agree_with_a_window(lopsided):
     order = [F.desc("value"), "id"]
-    expected = lopsided.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    assert tuples_of(ranking.number_rows(lopsided, keys, order, slices=17)) == tuples_of(expected)
+
+    def by_window(*keys):
+        return tuples_of(lopsided.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(order))))
+
+    assert tuples_of(ranking.number_rows(lopsided, ["key"], order)) == by_window("key")
+    assert tuples_of(ranking.top_share(lopsided, order, 1.0, 30_000)) == by_window()
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(spark, lopsided):
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = ranking.number_rows(lopsided, ["key"], ["id"], slices=32).withColumn("task", F.spark_partition_id())
-        assert len({task for key, _, task in tuples_of(numbered, "key", "position", "task") if key == "hot"}) >= 4
+        numbered = ranking.number_rows(lopsided, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
+        rows = tuples_of(numbered.where("key = 'hot'"), "id", "position", "task")
+    assert [position for _, position, _ in rows] == list(range(1, 10_001))
+    assert len({task for _, _, task in rows}) >= 4
 
 
 def test_a_limit_too_large_to_push_down_gives_the_same_rows(lopsided):
@@ -98,15 +111,10 @@ def test_an_unset_column_differs_from_one_set_to_null(spark):
 def test_stored_engagement_vectors_unpack_to_their_counters(spark, sample_dir):
     hourly = engagement.hourly_engagement(read_table(spark, sample_dir, "user_activity"))
     columns = ("videoid", "views", "watch_time", "likes", "comment_count", "shares", "complete_views")
-    assert tuples_of(
-        engagement.unpack_metrics(engagement.pack_metrics(hourly)), *columns
-    ) == tuples_of(hourly, *columns)
-    assert engagement.METRICS[:4] == (
-        "views",
-        "watch_time",
-        "likes",
-        "completion_rate",
-    ) and len(engagement.METRICS) == 8
+    unpacked = engagement.unpack_metrics(engagement.pack_metrics(hourly))
+    assert tuples_of(unpacked, *columns) == tuples_of(hourly, *columns)
+    assert engagement.METRICS[:4] == ("views", "watch_time", "likes", "completion_rate")
+    assert len(engagement.METRICS) == 8
 
 
 def test_a_file_without_a_schema_is_read_by_its_prevailing_types(spark, site):

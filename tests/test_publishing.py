@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clipyard.operators.integrity import PUBLISHED_KEYS
-from clipyard.plans import catalog, comments, engagement, graph, privacy, publishing, quality, search, tags
+from clipyard.plans import catalog, comments, engagement, graph, privacy, publishing, quality, search, staging, tags
 from clipyard.sources import layouts
 from clipyard.sources.files import read_typed_csv
 from clipyard.sources.formats import BULK_CSV
@@ -30,20 +30,12 @@ def written_csv(output_dir: str, name: str) -> list[dict]:
 def test_exported_cells_hold_the_videos(spark, data_dir, output_dir):
     returned = {row["videoid"]: row for row in rows_of(publishing.export_videos_csv(spark, data_dir, output_dir))}
     videos = raw_rows(data_dir, "videos")
-    assert returned == {
-        row["videoid"]: row for row in written_csv(output_dir, "videos")
-    } and len(returned) == len(videos)
+    assert returned == {row["videoid"]: row for row in written_csv(output_dir, "videos")}
+    assert len(returned) == len(videos)
+    texts = ("description", "location", "name", "preview_image_location", "content_rating", "category", "language")
     for video in videos:
         cells = returned[video["videoid"]]
-        for name in (
-            "description",
-            "location",
-            "name",
-            "preview_image_location",
-            "content_rating",
-            "category",
-            "language",
-        ):
+        for name in texts:
             assert cells[name] == re.sub("[ \t\r\n]+", " ", video[name] or "").replace('"', "'").strip()
         added, listed, vector = video["added_date"], video["tags"], video["content_features"]
         assert cells["added_date"] == (added.isoformat(timespec="milliseconds")[:-6] + "Z" if added else "")
@@ -76,9 +68,8 @@ def test_the_published_files_are_complete_and_consistent(spark, data_dir, output
         assert counts[name] == len(rows) == len({tuple(row[column] for column in layout.key) for row in rows})
     for table, column, parent in PUBLISHED_KEYS:
         assert {row[column] for row in tables[table]} <= {row[column] for row in tables[parent]}
-    assert sum(int(row["rating_total"]) for row in tables["video_ratings"]) == sum(
-        int(row["rating"]) for row in tables["video_ratings_by_user"]
-    )
+    stars = sum(int(row["rating"]) for row in tables["video_ratings_by_user"])
+    assert sum(int(row["rating_total"]) for row in tables["video_ratings"]) == stars
     set_aside = stored(spark, output_dir, "set_aside").where("table_name = 'videos'")
     assert set_aside.count() == len(raw_rows(data_dir, "videos")) - counts["videos"] > 0
 
@@ -96,6 +87,7 @@ def test_the_published_files_are_complete_and_consistent(spark, data_dir, output
         (engagement.activity_timeline, "activity_timeline", ["userid", "position"]),
         (engagement.engagement_rollup, "video_engagement", ["videoid", "day", "hour"]),
         (search.build_search_index, "search_index", ["term", "videoid"]),
+        (staging.mark_imported_listings, "import_queue", ["sourceid", "-published_at", "video_id"]),
         (tags.tag_counts_by_letter, "tags_by_letter", ["first_letter", "tag"]),
         (tags.videos_by_tag_view, "videos_by_tag", ["tag", "videoid"]),
     ],
@@ -142,9 +134,8 @@ def test_edges_without_an_end_are_counted(spark, site, output_dir):
         user_profiles=[dict(userid="u")], videos=[dict(videoid="v", name="V", tags=["t"])], user_ratings=ratings
     )
     graph.build_graph(spark, data_dir, output_dir)
-    assert {row["label"]: row["dropped"] for row in report(spark, output_dir, "dropped_edges")} == dict(
-        rated=2, uploaded=1, taggedWith=0
-    )
+    dropped = {row["label"]: row["dropped"] for row in report(spark, output_dir, "dropped_edges")}
+    assert dropped == dict(rated=2, uploaded=1, taggedWith=0)
     assert tuples_of(stored(spark, output_dir, "video_vertices"), "id", "name") == [("v", "V")]
 
 

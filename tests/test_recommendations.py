@@ -38,9 +38,8 @@ def test_co_rated_is_exact_on_demand_with_prolific_users_and_a_hit_video(spark,
     dice = random.Random(0)
     pairs = [(user, video) for user in range(60) for video in [0, *dice.sample(range(150), 3)]]
     pairs += [(user, video) for user in (60, 61) for video in dice.sample(range(150), 120)]
-    data_dir = site(
-        user_ratings=[dict(userid=f"u{u}", videoid=f"v{v}", rating=dice.choice([2, 4, 5, 5])) for u, v in pairs]
-    )
+    ratings = [dict(userid=f"u{user}", videoid=f"v{video}", rating=dice.choice([2, 4, 5, 5])) for user, video in pairs]
+    data_dir = site(user_ratings=ratings)
     current = current_ratings(read_table(spark, data_dir, "user_ratings"))
     result = against_all_paths(co_rated(current, guarantee=1.0, depth=3, few_likes=10), data_dir)
     assert result.lists_are_full and result.score_share == 1
@@ -56,9 +55,8 @@ def test_tag_recommendations_have_nearly_all_of_the_best_scores(spark, data_dir)
     sums = stars @ tags
     scores = sums / sums.max(axis=1, keepdims=True, initial=1) @ tags.T
     hits = tuples_of(recommendations.recommend_by_tags(spark, data_dir))
-    assert Comparison(
-        hits, users, videos, np.where((scores > 0) & (stars == 0), scores, np.nan), 10
-    ).score_share >= 0.93
+    result = Comparison(hits, users, videos, np.where((scores > 0) & (stars == 0), scores, np.nan), 10)
+    assert result.score_share >= 0.93
 
 
 @ALL_SIZES
@@ -67,16 +65,25 @@ def test_preference_recommendations_are_the_nearest_unrated_videos(spark, data_d
     users, _, stars = rating_matrix(data_dir, videos)
     sums = stars @ matrix
     cosines = np.where((stars == 0) & sums.any(axis=1, keepdims=True), unit(sums) @ unit(matrix).T, np.nan)
-    result = Comparison(
-        tuples_of(recommendations.recommend_by_preference(spark, data_dir, output_dir)), users, videos, cosines, 10
-    )
+    hits = tuples_of(recommendations.recommend_by_preference(spark, data_dir, output_dir))
+    result = Comparison(hits, users, videos, cosines, 10)
     assert result.lists_are_full and result.recall >= 0.93
-    saved = {
-        row["userid"]: row["preference_vector"] for row in rows_of(stored(spark, output_dir, "preference_vectors"))
-    }
+    saved = dict(row.values() for row in rows_of(stored(spark, output_dir, "preference_vectors")))
     assert all(np.allclose(saved.get(user, 0), total) for user, total in zip(users, sums))
 
 
+@ALL_SIZES
+def test_similar_users_have_the_nearest_preferences(spark, data_dir):
+    videos, matrix = brute_force.usable_vectors(data_dir)
+    users, _, stars = rating_matrix(data_dir, videos)
+    tastes = unit(stars @ matrix)
+    has_taste = tastes.any(axis=1)
+    cosines = np.where(np.outer(has_taste, has_taste), tastes @ tastes.T, np.nan)
+    np.fill_diagonal(cosines, np.nan)
+    result = Comparison(tuples_of(recommendations.similar_users(spark, data_dir)), users, users, cosines, 5)
+    assert result.lists_are_full and result.recall >= 0.93
+
+
 @SMALL_SIZES
 @pytest.mark.parametrize("job", [recommendations.recommend_for_users, recommendations.recommend_by_video])
 def test_predicted_partners_are_unrated_well_rated_and_in_order(spark, data_dir, job):
@@ -90,16 +97,14 @@ def test_predicted_partners_are_unrated_well_rated_and_in_order(spark, data_dir,
             stars[row[other]].append(row["rating"])
 
     def order(row):
-        return (at("9999-01-01") - (row["added_date"] or at("0001-01-01")) if for_users else -row["rating"]), row[other]
+        age = at("9999-01-01") - (row["added_date"] or at("0001-01-01"))
+        return age if for_users else -row["rating"], row[other]
 
     rows, lists = rows_of(job(spark, data_dir)), defaultdict(list)
     for row in sorted(rows, key=order):
         video = catalog[row["videoid"]]
-        assert (row["authorid"], row["name"], row["added_date"]) == (
-            video["userid"],
-            video["name"],
-            video["added_date"],
-        )
+        assert row["authorid"] == video["userid"]
+        assert (row["name"], row["added_date"]) == (video["name"], video["added_date"])
         assert 1 <= row["rating"] <= 5 and row[other] in stars and row[own] in rated
         lists[row[own]].append(row[other])
         assert row["position"] == len(lists[row[own]])
@@ -150,8 +155,7 @@ def test_held_out_values_do_not_leak_into_predictions(spark, site):
 
     def predictions(stars):
         later = [dict(userid=str(n), videoid=str(n), rating=stars, rating_date=at("2024-12-01")) for n in range(10)]
-        return tuples_of(
-            recommendations.rating_model_holdout(spark, site(user_ratings=earlier + later)), "userid", "predicted"
-        )
+        predicted = recommendations.rating_model_holdout(spark, site(user_ratings=earlier + later))
+        return tuples_of(predicted, "userid", "predicted")
 
     assert predictions(1) == predictions(5)

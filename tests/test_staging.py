@@ -10,7 +10,7 @@ import json
 import pytest
 
 from clipyard.operators.rewriting import PromptedModel
-from clipyard.plans import importing, loading, staging
+from clipyard.plans import enhancing, importing, loading, staging
 from clipyard.session import with_settings
 from clipyard.sources import layouts
 from clipyard.sources.files import read_csv_lines, read_typed_csv
@@ -45,12 +45,22 @@ def test_staging_resumes_without_touching_earlier_documents(spark, site, output_
     assert report(spark, output_dir, "manifest_summary")[0]["total_videos"] == 3
 
 
+def test_a_listing_reaches_the_catalogue_through_one_output_folder(spark, site, output_dir):
+    data_dir = site(source_listings=[listing(1, "a", "Database guide") | dict(published_at="2024-05-01T08:00:00Z")])
+    staging.stage_videos_resume(spark, data_dir, output_dir)
+    enhancing.enhance_descriptions(spark, data_dir, output_dir)
+    (video,) = rows_of(enhancing.build_video_catalog(spark, data_dir, output_dir))
+    assert (video["name"], video["category"], video["tags"]) == ("Database guide", "Tutorial", ["database"])
+    assert video["location"].endswith("/embed/a")
+    assert video["description"].startswith("Database guide\n\nMain topics:")
+
+
 def test_skipped_files_are_counted(spark, site, output_dir):
     files = [staged("a"), staged("b", ""), staged("c", available=False), staged("d"), staged("")]
     files += [staged("d", folder="enhanced", published_at="x", description="y"), staged("e", folder="enhanced")]
     files += [dict(file_path=f"{folder}/cut.json", body='{"video_id": "') for folder in ("staging", "enhanced")]
     data_dir = site(staged_files=files)
-    for job in (staging.staging_manifest, staging.enhancement_worklist, staging.build_video_catalog):
+    for job in (staging.staging_manifest, enhancing.enhancement_worklist, enhancing.build_video_catalog):
         job(spark, data_dir, output_dir)
     skipped = dict(unreadable_files=1, invalid_files=1)
     assert report(spark, output_dir, "manifest_summary") == [dict(total_videos=4) | skipped]
@@ -63,10 +73,10 @@ def test_skipped_files_are_counted(spark, site, output_dir):
 @pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
 def test_enhancing_works_off_the_worklist(spark, data_dir, output_dir):
     def worklist():
-        return set(tuples_of(staging.enhancement_worklist(spark, data_dir, output_dir), "video_id"))
+        return set(tuples_of(enhancing.enhancement_worklist(spark, data_dir, output_dir), "video_id"))
 
     pending = worklist()
-    enhanced = staging.enhance_descriptions(spark, data_dir, output_dir)
+    enhanced = enhancing.enhance_descriptions(spark, data_dir, output_dir)
     failed = set(tuples_of(stored(spark, output_dir, "failures"), "video_id"))
     assert tuples_of(enhanced.where("enhanced_description != ''"), "video_id") == sorted(pending - failed)
     assert worklist() == failed and len(failed) <= len(pending) // 2
@@ -75,7 +85,7 @@ def test_enhancing_works_off_the_worklist(spark, data_dir, output_dir):
 def test_the_default_description_draws_on_the_whole_transcript(spark, site):
     chatter = "so well you know " * 2000
     files = [staged("a", chatter + "sourdough starters need feeding"), *[staged(str(n), chatter) for n in range(3)]]
-    (row,) = rows_of(staging.enhance_descriptions(spark, site(staged_files=files)).where("video_id = 'a'"))
+    (row,) = rows_of(enhancing.enhance_descriptions(spark, site(staged_files=files)).where("video_id = 'a'"))
     title, topics, quotes = row["enhanced_description"].split("\n\n")
     assert title == "About a" and topics.startswith("Main topics: feeding, need, sourdough, starters")
     assert "sourdough starters need feeding" in quotes and len(quotes) < 500
@@ -92,11 +102,11 @@ def test_a_generative_model_is_asked_again_only_for_what_is_missing(spark, site,
 
     data_dir = site(staged_files=[staged(f"v{number}") for number in range(10)])
     with stopping_at("enhanced", write=3):
-        staging.enhance_descriptions(spark, data_dir, output_dir, model("first", "About v3"), videos_per_commit=3)
-    rows = rows_of(staging.enhance_descriptions(spark, data_dir, output_dir, model("second", "About v3")))
+        enhancing.enhance_descriptions(spark, data_dir, output_dir, model("first", "About v3"), videos_per_commit=3)
+    rows = rows_of(enhancing.enhance_descriptions(spark, data_dir, output_dir, model("second", "About v3")))
     assert {row["model"] for row in rows} == {"first", "second"} and len(rows) == 9
     assert set(tuples_of(stored(spark, output_dir, "failures"))) == {("v3", "TimeoutError: too slow")}
-    last = staging.enhance_descriptions(spark, data_dir, output_dir, model("third", "nothing of the kind"))
+    last = enhancing.enhance_descriptions(spark, data_dir, output_dir, model("third", "nothing of the kind"))
     assert tuples_of(last.where("model = 'third'"), "video_id", "enhanced_description") == [
         ("v3", "third: spoken\n\n[Transcript truncated for length]")
     ]
@@ -113,11 +123,8 @@ def test_imported_documents_include_names_that_spark_hides(spark, tmp_path):
 
     assert len(collect("_hidden", "-dash", "_manifest")) == 3
     assert ("staging/a+b (copy).json",) in collect("a+b (copy)") and len(collect()) == 4
-    assert tuples_of(staging.staging_manifest(spark, data_dir), "video_id") == [
-        ("-dash",),
-        ("_hidden",),
-        ("a+b (copy)",),
-    ]
+    manifest = staging.staging_manifest(spark, data_dir)
+    assert tuples_of(manifest, "video_id") == [("-dash",), ("_hidden",), ("a+b (copy)",)]
 
 
 def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):

@@ -84,11 +84,8 @@ def test_the_earliest_event_on_time_does_not_shut_out_the_latest(spark, site, ou
 
 
 def test_a_video_expires_between_runs_without_any_new_change(spark, site, output_dir):
-    data_dir = site(
-        video_changes=[
-            dict(change_id=1, videoid="v", write_time=at("2024-06-01"), change_type="insert", ttl_seconds=60)
-        ]
-    )
+    insert = dict(change_id=1, videoid="v", write_time=at("2024-06-01"), change_type="insert", ttl_seconds=60)
+    data_dir = site(video_changes=[insert])
     assert content.stream_video_expiry(spark, data_dir, output_dir, as_of="2024-06-01T00:00:59").count() == 1
     assert content.stream_video_expiry(spark, data_dir, output_dir, as_of="2024-06-01T00:01:00").count() == 0
 

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clipyard.sources.folders import materialize, shared_root
+from clipyard.sources.folders import Folder, materialize, shared_root
 from clipyard.sources.tables import DailyTable, Outputs
 from tests.support import stored_files, tuples_of
 
@@ -40,6 +40,13 @@ def test_a_label_is_added_once_even_after_compaction(spark, output_dir):
     assert len(table.superseded_folders()) == 3
 
 
+def test_changes_cannot_be_read_as_if_they_were_plain_rows(spark, output_dir):
+    outputs = Outputs(spark, output_dir)
+    outputs.table("numbers", merge=lambda rows: rows.select("id").distinct()).add(spark.range(2))
+    with pytest.raises(ValueError, match="holds changes"):
+        outputs.table("numbers").read()
+
+
 def test_added_days_replace_those_days_only(spark, output_dir):
     def days(*rows):
         return spark.createDataFrame([(date(2024, 1, day), value) for day, value in rows], "day date, value string")
@@ -55,6 +62,11 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        Folder(spark, str(tmp_path)).create_until_exit()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

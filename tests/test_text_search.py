@@ -19,9 +19,8 @@ def similar_videos(spark, data_dir, **options) -> Comparison:
     weights = tf_idf(videos, videos)
     cosines = positive(weights @ weights.T)
     np.fill_diagonal(cosines, np.nan)
-    return Comparison(
-        tuples_of(search.more_like_this(spark, data_dir, **options)), list(videos), list(videos), cosines, 5
-    )
+    hits = tuples_of(search.more_like_this(spark, data_dir, **options))
+    return Comparison(hits, list(videos), list(videos), cosines, 5)
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "large", "awkward", "empty"], indirect=True)
@@ -29,12 +28,13 @@ def test_similar_videos_have_nearly_all_of_the_best_scores(spark, data_dir):
     assert similar_videos(spark, data_dir).score_share >= 0.93
 
 
-def test_a_target_of_one_gives_the_exact_neighbours(spark, sample_dir):
-    result = similar_videos(spark, sample_dir, target=1.0)
+@pytest.mark.parametrize("data_dir", ["sample", "large"], indirect=True)
+def test_a_target_of_one_gives_the_exact_neighbours(spark, data_dir):
+    result = similar_videos(spark, data_dir, target=1.0)
     assert result.lists_are_full and result.recall == 1
 
 
-@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
+@pytest.mark.parametrize("data_dir", ["sample", "large", "awkward", "empty"], indirect=True)
 def test_listings_are_matched_to_their_most_similar_videos(spark, data_dir):
     listings = sorted(
         raw_rows(data_dir, "source_listings"), key=lambda row: (row["source_kind"] == "channel", -row["listing_id"])

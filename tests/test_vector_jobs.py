@@ -144,15 +144,8 @@ def letter_encoder() -> ModelEncoder:
 
 def test_another_encoder_can_be_plugged_in_and_keeps_its_axes(spark, site, output_dir):
     videos = [dict(videoid=text, description=text, tags=[text]) for text in ("listen", "silent", "zebra", "quick")]
-    first = dict(
-        tuples_of(
-            vectors.load_with_embeddings(spark, site(videos=videos), output_dir, letter_encoder()).where(
-                "table_name = 'videos'"
-            ),
-            "row_key",
-            "embedding",
-        )
-    )
+    embedded = vectors.load_with_embeddings(spark, site(videos=videos), output_dir, letter_encoder())
+    first = dict(tuples_of(embedded.where("table_name = 'videos'"), "row_key", "embedding"))
     assert first["listen"] == first["silent"] != first["zebra"]
     vectors.load_with_embeddings(spark, site(videos=videos[2:3]), output_dir, letter_encoder())
     assert tuples_of(stored(spark, output_dir, "videos"), "embedding") == [(first["zebra"],)]
@@ -167,6 +160,13 @@ def test_search_by_meaning_finds_videos_without_a_shared_word(spark, site):
     ]
 
 
+def test_the_most_viewed_video_with_a_vector_is_found_behind_many_without(spark, site):
+    viewed = [f"unknown {number}" for number in range(150)] * 2 + [uid(1)]
+    events = [dict(activity_id=str(number), activity_type="view", videoid=id) for number, id in enumerate(viewed)]
+    data_dir = site(videos=videos_with([[1, 0], [4, 3]]), user_activity=events)
+    assert set(tuples_of(vectors.similar_to_video(spark, data_dir, dimension=2), "query_videoid")) == {(uid(1),)}
+
+
 def test_similar_videos_of_a_chosen_or_unknown_video(spark, site):
     data_dir = site(videos=videos_with([[1, 0], [4, 3], [1, 0.5]]))
     found = vectors.similar_to_video(spark, data_dir, uid(0), limit=1, dimension=2)

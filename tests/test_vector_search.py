@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clipyard.operators.tiling import TILE, Tiling
+from clipyard.operators.vectors.factor_search import search_by_shortlists
 from clipyard.operators.vectors.index import VectorIndex
-from clipyard.operators.vectors.product_search import search_by_shortlists
-from clipyard.operators.vectors.scoring import Ranking
+from clipyard.operators.vectors.packing import pack, unpacked
+from clipyard.operators.vectors.scoring import Ranking, sparse_dot
 from clipyard.operators.vectors.search import exact_search, search_cells, with_ranked_scores
 from clipyard.operators.vectors.sparse_search import search_by_champions, sparse_vectors
 from clipyard.operators.vectors.sums import weighted_sums
@@ -29,15 +32,24 @@ def frame(spark, matrix):
 
 def pairs(spark, barred):
     rows, columns = np.nonzero(barred)
-    return spark.createDataFrame(
-        pa.table({"query_id": np.array(ids(barred))[rows], "item_id": np.array(ids(barred.T))[columns]})
-    )
+    table = pa.table({"query_id": np.array(ids(barred))[rows], "item_id": np.array(ids(barred.T))[columns]})
+    return spark.createDataFrame(table)
 
 
 def compared(hits, scores, barred, limit) -> Comparison:
-    return Comparison(
-        tuples_of(with_ranked_scores(hits)), ids(scores), ids(scores.T), np.where(barred, np.nan, scores), limit
-    )
+    allowed = np.where(barred, np.nan, scores)
+    return Comparison(tuples_of(with_ranked_scores(hits)), ids(scores), ids(scores.T), allowed, limit)
+
+
+def test_packing_keeps_floats_and_the_direction_of_doubles(spark):
+    rows = [("a", [3.0, -4.0]), ("b", [3 * 2.0**120, -4 * 2.0**120]), ("c", [-3.0, 4.0])]
+    floats = pack(spark.createDataFrame(rows, "id string, vector array<float>"))
+    assert tuples_of(floats.select("id", unpacked(F.col("vector")))) == rows
+    (_, first), (_, multiple), (_, opposite) = tuples_of(floats, "id", "direction")
+    assert first == multiple != opposite
+
+    doubles = pack(frame(spark, np.array([[3e50, -4e50]])))
+    assert tuples_of(doubles.select(unpacked(F.col("vector")))) == [(pytest.approx([0.6, -0.8]),)]
 
 
 def test_broadcast_and_tiled_search_agree_down_to_the_ties(spark):
@@ -86,12 +98,8 @@ def test_index_serves_a_query_that_has_used_up_the_first_of_many_copies(spark, o
     barred = np.zeros((90, 900), dtype=bool)
     barred[0, :250], barred[1, 4:] = True, True
     index = VectorIndex.of(frame(spark, items), output_dir, cells=12)
-    result = compared(
-        index.search(frame(spark, queries), Ranking(10), pairs(spark, barred)),
-        unit(queries) @ unit(items).T,
-        barred,
-        10,
-    )
+    hits = index.search(frame(spark, queries), Ranking(10), pairs(spark, barred))
+    result = compared(hits, unit(queries) @ unit(items).T, barred, 10)
     assert result.lists_are_full and result.recall >= 0.93
     assert result.found[0] == pytest.approx([1] * 10)
 
@@ -101,9 +109,10 @@ def test_shortlists_grow_until_they_reach_their_recall(spark):
     queries, items = dice.normal(size=(300, 3)), dice.normal(size=(500, 3))
     barred = dice.random((300, 500)) < 0.05
     barred[0, 20:] = True
-    hits = search_by_shortlists(frame(spark, queries), frame(spark, items), 5, pairs(spark, barred), depth=40)
-    result = compared(hits, queries @ items.T, barred, 5)
-    assert result.lists_are_full and result.recall >= 0.9
+    sides = [frame(spark, side).selectExpr("id", "vector[0] AS bias", "vector AS factors") for side in (queries, items)]
+    hits = search_by_shortlists(*sides, 5, pairs(spark, barred), depth=40)
+    result = compared(hits, queries[:, :1] + items[:, 0] + queries @ items.T, barred, 5)
+    assert result.lists_are_full and result.recall >= 0.95
 
 
 def test_champion_lists_grow_until_they_reach_their_share(spark):
@@ -111,13 +120,18 @@ def test_champion_lists_grow_until_they_reach_their_share(spark):
     weights = dice.random((200, 60)) * (dice.random((200, 60)) < np.linspace(0.01, 0.5, 60))
     entries = [(f"{row:05d}", int(column), float(weights[row, column])) for row, column in zip(*np.nonzero(weights))]
     vectors = sparse_vectors(spark.createDataFrame(entries, "id string, feature int, weight double"))
-    hits = search_by_champions(vectors, vectors, 5, skip_self=True, probes=1, depth=4)
+    ranking = Ranking(5, sparse_dot, above=0.0, skip_self=True)
+    hits = search_by_champions(vectors, vectors, ranking, target=0.95, probes=1, depth=4)
     assert compared(hits, weights @ weights.T, np.eye(200, dtype=bool), 5).score_share >= 0.95
 
 
-def test_sums_carry_a_key_across_arrow_batches(spark):
-    rows = [("hot" if number % 3 else f"key {number % 7}", number % 5, [1.0, float(number)]) for number in range(200)]
-    expected = {key: sum(weight * np.array(vector) for own, weight, vector in rows if own == key) for key, _, _ in rows}
+def test_sums_carry_a_key_across_arrow_batches_and_a_hot_one_across_tasks(spark):
+    vectors = np.column_stack([np.ones(200), np.arange(200.0)])
+    rows = [("hot" if number % 3 else f"key {number % 7}", f"{number % 200:05d}", number % 5) for number in range(9000)]
+    expected = defaultdict(int)
+    for key, item, weight in rows:
+        expected[key] += weight * vectors[int(item)]
+    weights = spark.createDataFrame([*rows, ("nobody", "unknown", 1)], "id string, item_id string, weight int")
     with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        sums = tuples_of(weighted_sums(spark.createDataFrame(rows, "id string, weight int, vector array<float>")))
+        sums = tuples_of(weighted_sums(weights, frame(spark, vectors)))
     assert sums == [(key, total.tolist()) for key, total in sorted(expected.items())]
