@@ -1,90 +1,6 @@
-"""Command line: `python -m clipyard JOB DATA_DIR [--output-dir DIR] [--OPTION VALUE ...]`."""
-
-from __future__ import annotations
-
-import argparse
-import importlib
-import inspect
-import json
-import pkgutil
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
-
-from clipyard import plans, streaming
-from clipyard.session import build_session
-from clipyard.sources.tables import Table
-
-# How a job's parameter is read from the command line, by its annotation. Others can be set only from Python.
-_OPTIONS = {
-    "str": dict(type=str),
-    "str | None": dict(type=str),
-    "int": dict(type=int),
-    "float": dict(type=float),
-    "bool": dict(action="store_true"),
-    "Sequence[str]": dict(nargs="*"),
-    "Mapping[str, Mapping]": dict(type=json.loads, metavar="JSON"),
-    "Mapping[str, Sequence[int]] | None": dict(type=json.loads, metavar="JSON"),
-}
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every batch and streaming job by name."""
-    modules = [
-        importlib.import_module(f"{package.__name__}.{entry.name}")
-        for package in (plans, streaming)
-        for entry in pkgutil.iter_modules(package.__path__)
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-        if "data_dir" in inspect.signature(function).parameters
-    }
-
-
-def needs_only_data(job: Callable[..., DataFrame]) -> bool:
-    """Whether every parameter after the session and the data folder has a default."""
-    return all(parameter.default is not parameter.empty for parameter in _parameters(job)[2:])
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="clipyard", description="Run one job and show the start of its result.")
-    parser.add_argument("--master", help="Spark master; by default the one that spark-submit gives")
-    parser.add_argument("--show", type=int, default=20, help="number of result rows to print")
-    parser.add_argument("--save-result", metavar="DIR", help="also store the whole result as a table")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job)
-        for parameter in _parameters(job)[1:]:
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
-            elif parameter.annotation in _OPTIONS:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(
-                    flag, default=parameter.default, help="default: %(default)s", **_OPTIONS[parameter.annotation]
-                )
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, shown, destination = (options.pop(name) for name in ("job", "master", "show", "save_result"))
-    spark = build_session(master)
-    result = job(spark, **options)
-    if destination:
-        result = Table(spark, destination).replace(result)
-    result.show(shown, truncate=40)
-
-
-def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())
+"""Runs the command line, as `python -m clipyard` or through spark-submit."""
 
+from clipyard.cli import main
 
 if __name__ == "__main__":
     main()

@@ -13,6 +13,7 @@ from clipyard.functions.json_text import is_json_object, typed_field, untyped_fi
 from clipyard.functions.reuse import computed_once
 from clipyard.functions.times import DAY, add_seconds, instant, seconds_between, utc_day
 from clipyard.operators.upserts import upsert_columns, written
+from clipyard.operators.vectors.search import searchable
 
 # Seconds that a video lives under each policy; None is for ever.
 TTL_POLICIES = {"premium": 365 * DAY, "test": 7 * DAY, "none": None}
@@ -35,6 +36,11 @@ def dated_videos(videos: DataFrame) -> DataFrame:
     return videos.where(F.col("added_date").isNotNull()).withColumn("day", utc_day(F.col("added_date")))
 
 
+def video_vectors(videos: DataFrame, dimension: int) -> DataFrame:
+    """The `id` and content `vector` of the videos that a vector search can find."""
+    return searchable(videos, "videoid", "content_features", dimension)
+
+
 def video_filter(
     tags: Sequence[str] = (),
     added_from: str | datetime | None = None,

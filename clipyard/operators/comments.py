@@ -13,8 +13,7 @@ HOSTILE_BELOW = 0.25
 
 def distinct_comments(comments: DataFrame, *columns: str) -> DataFrame:
     """Each comment once, with the named columns or with all. Rows that share a `commentid` are copies."""
-    narrow = comments.select("commentid", *columns) if columns else comments
-    return narrow.dropDuplicates(["commentid"]) if comments.isStreaming else narrow.distinct()
+    return (comments.select("commentid", *columns) if columns else comments).distinct()
 
 
 def with_comment_time(comments: DataFrame) -> DataFrame:

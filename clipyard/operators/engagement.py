@@ -32,15 +32,19 @@ def is_type(*activity_types: str) -> Column:
     return F.col("activity_type").isin(*activity_types)
 
 
+def on_video(*activity_types: str) -> Column:
+    """Whether the event has one of the types and names a video."""
+    return is_type(*activity_types) & F.col("videoid").isNotNull()
+
+
 def distinct_events(activity: DataFrame, *columns: str) -> DataFrame:
     """Each event once, with only the named columns. Rows that share an `activity_id` are copies."""
-    narrow = activity.select("activity_id", *columns)
-    return narrow.dropDuplicates(["activity_id"]) if activity.isStreaming else narrow.distinct()
+    return activity.select("activity_id", *columns).distinct()
 
 
 def video_events(activity: DataFrame, activity_types: Sequence[str], *columns: str) -> DataFrame:
     """The distinct events of those types that name a video, with `videoid` and the named columns."""
-    return distinct_events(activity.where(is_type(*activity_types) & F.col("videoid").isNotNull()), "videoid", *columns)
+    return distinct_events(activity.where(on_video(*activity_types)), "videoid", *columns)
 
 
 def view_counts(activity: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def viewer_sketches(activity: DataFrame, precision: int = 14) -> DataFrame:
 
     The ids are hashed first because the sketch would skip an empty text.
     """
-    views = activity.where(is_type("view") & F.col("videoid").isNotNull() & F.col("userid").isNotNull())
+    views = activity.where(on_video("view") & F.col("userid").isNotNull())
     day = utc_day(F.col("activity_timestamp")).alias("day")
     return views.groupBy("videoid", day).agg(F.hll_sketch_agg(F.xxhash64("userid"), precision).alias("viewers"))
 

@@ -10,10 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import top_per_group
+from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.upserts import union_all, without_keys
 from clipyard.sources.folders import materialize
 
 
+class BadData(ValueError):
+    """The data failed a check that the job was meant to enforce."""
+
+
 class ForeignKey(NamedTuple):
     """A column whose values must occur in the column of the same name in the parent table."""
 
@@ -46,7 +51,8 @@ def violations(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], keep
     def against(parent: str, column: str, children: list[str]) -> DataFrame:
         value = F.col(column).alias("value")
         pointers = union_all([tables[name].select(F.lit(name).alias("table_name"), value, *keep) for name in children])
-        return without_keys(pointers, tables[parent].select(value).distinct()).withColumn("column_name", F.lit(column))
+        known = shuffled_anew(tables[parent].select(value).distinct())
+        return without_keys(pointers, known).withColumn("column_name", F.lit(column))
 
     return union_all([against(*target, children) for target, children in _children_by_target(keys).items()])
 
@@ -103,7 +109,7 @@ def mark_orphans(rows: DataFrame, **parents: DataFrame) -> DataFrame:
     marked = rows
     for column, parent in parents.items():
         known = parent.select(column).distinct().withColumn(f"_has_{column}", F.lit(True))
-        marked = marked.join(known, column, "left")
+        marked = marked.join(shuffled_anew(known), column, "left")
     reasons = [F.when(F.col(f"_has_{column}").isNull(), f"unknown_{column}") for column in parents]
     return marked.select(*rows.columns, F.coalesce(*reasons).alias("reason"))
 

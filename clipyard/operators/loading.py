@@ -9,7 +9,7 @@ from clipyard.functions.identifiers import is_uuid
 from clipyard.functions.numbers import parse_integer
 from clipyard.functions.times import parse_time
 from clipyard.operators.ranking import first_per_key
-from clipyard.operators.upserts import add_up
+from clipyard.operators.upserts import add_up, union_all
 from clipyard.sources import layouts
 from clipyard.sources.delivery import MALFORMED, cell, cell_value, is_whole, raw_cell
 from clipyard.sources.layouts import Layout
@@ -29,8 +29,20 @@ def delivered_counters(records: DataFrame, layout: Layout) -> DataFrame:
     return add_up(lines.select(F.lower(cell("videoid")).alias("videoid"), *counters), ["videoid"], layout.counters)
 
 
+def load_counts(checked: DataFrame, expected: DataFrame, max_errors: int) -> DataFrame:
+    """For each `table_name` and `load_level` that was expected, its `loaded` and `failed` lines and `over_limit`."""
+    lines = checked.select(F.col("file_name").alias("table_name"), F.col("reason").isNull().alias("good"))
+    counts = [F.count_if("good").alias("loaded"), F.count_if(~F.col("good")).alias("failed")]
+    return (
+        union_all([expected, lines])
+        .groupBy("table_name")
+        .agg(F.max("load_level").alias("load_level"), *counts)
+        .withColumn("over_limit", F.col("failed") > max_errors)
+    )
+
+
 def type_problem() -> Column:
-    """Why a line of any file fails. Columns are judged by name, so one pass checks the whole delivery."""
+    """Why a line of any file fails. A column goes by its name, so one pass checks the whole delivery."""
     integers = {
         name
         for layout in layouts.PUBLISHED.values()

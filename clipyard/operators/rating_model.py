@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -15,8 +16,8 @@ from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 
 # The number of factor blocks follows the data, not the cluster, so any cluster learns the same model.
-_RATINGS_PER_BLOCK = 100_000
-_MAX_BLOCKS = 2000
+# This is about how many ratings a block of users and a block of videos have in common.
+_RATINGS_PER_PAIR_OF_BLOCKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class RatingModel:
         are factors that alternating least squares finds in what the biases leave unexplained.
         """
         count, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(3.0))).first()
-        blocks = min(count // _RATINGS_PER_BLOCK + 1, _MAX_BLOCKS)
+        blocks = math.isqrt(count // _RATINGS_PER_PAIR_OF_BLOCKS) + 1
         rest = ratings.select("userid", "videoid", (F.col("rating") - mean).alias("rest"))
         biases = {}
         for key in ("videoid", "userid"):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.text import accented_terms, or_default
+from clipyard.session import cached
 
 # A term seen in few comments counts as if it had also been seen in this many neutral ones.
 _NEUTRAL_SIGHTINGS = 5
@@ -34,26 +35,10 @@ class SentimentModel:
         count, mean, deviation = examples.agg(F.count("*"), F.avg("score"), F.stddev_pop("score")).first()
         if not deviation:
             return cls(0.5 if mean is None else mean)
-        split = _with_terms(examples)
-        shift = F.sum(F.col("score") - mean) / F.sqrt(F.count("*") + _NEUTRAL_SIGHTINGS) / deviation
-        telling = (
-            split.select(F.explode(F.array_distinct("_terms")).alias("term"), "score")
-            .groupBy("term")
-            .agg(F.round(F.abs(shift), 6).alias("evidence"))
-            .where(F.col("evidence") >= significance)
-            .orderBy(F.desc("evidence"), "term")
-        )
-        vocabulary = [row.term for row in telling.take(max_terms)]
-        if not vocabulary:
-            return cls(mean)
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol="_counts"),
-            Normalizer(p=1.0, inputCol="_counts", outputCol="_mix"),
-        ]
-        ridge = LinearRegression(
-            featuresCol="_mix", labelCol="score", predictionCol="_raw", solver="normal", standardization=False
-        ).setRegParam(deviation / count)
-        return cls(mean, PipelineModel([*stages, ridge.fit(PipelineModel(stages).transform(split))]))
+        with cached(_with_terms(examples).select("_terms", "score")) as split:
+            evidence = _evidence_per_term(split, mean, deviation).where(F.col("evidence") >= significance)
+            vocabulary = [row.term for row in evidence.orderBy(F.desc("evidence"), "term").take(max_terms)]
+            return cls(mean, _fit_pipeline(split, vocabulary, penalty=deviation / count) if vocabulary else None)
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add `predicted`, from 0 to 1, which depends on the text alone."""
@@ -63,6 +48,23 @@ class SentimentModel:
         return self.pipeline.transform(_with_terms(comments)).select(*comments.columns, bounded.alias("predicted"))
 
 
+def _evidence_per_term(split: DataFrame, mean: float, deviation: float) -> DataFrame:
+    """For each `term`, by how many standard errors the scores of its comments are off the mean."""
+    shift = F.sum(F.col("score") - mean) / F.sqrt(F.count("*") + _NEUTRAL_SIGHTINGS) / deviation
+    sightings = split.select(F.explode(F.array_distinct("_terms")).alias("term"), "score")
+    return sightings.groupBy("term").agg(F.round(F.abs(shift), 6).alias("evidence"))
+
+
+def _fit_pipeline(split: DataFrame, vocabulary: list[str], penalty: float) -> PipelineModel:
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol="_counts"),
+        Normalizer(p=1.0, inputCol="_counts", outputCol="_mix"),
+    ]
+    ridge = LinearRegression(regParam=penalty, solver="normal", standardization=False)
+    ridge.setParams(featuresCol="_mix", labelCol="score", predictionCol="_raw")
+    return PipelineModel([*stages, ridge.fit(PipelineModel(stages).transform(split))])
+
+
 def _with_terms(comments: DataFrame) -> DataFrame:
     """Capitals come first so that spellings with the same capitals, like 'ß' and 'ss', give the same term."""
     return comments.withColumn("_terms", accented_terms(or_default(F.upper("comment"))))

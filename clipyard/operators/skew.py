@@ -1,9 +1,12 @@
-"""Finding the groups that are too large for one task."""
+"""Dealing with groups that are too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,16 @@ from clipyard.session import task_count
 _HARMLESS_ROWS = 5000
 
 
+def shuffled_anew(rows: DataFrame) -> DataFrame:
+    """The same rows, which the next join or aggregation has to shuffle even if they lie by its key already.
+
+    Adaptive execution splits the hot partitions of a join only if both sides come straight from a shuffle, and
+    nothing afterwards relies on the join's partitioning. So a side that was aggregated or joined by the same key
+    must pass through here, as must a result that will be. Coalescing is what makes Spark forget the partitioning.
+    """
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 def split_hot_groups(
     rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -29,3 +42,16 @@ def split_hot_groups(
     if not hot:
         return rows, None
     return rows.where(~group.isin(hot)), rows.where(group.isin(hot))
+
+
+def without_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows without those whose id came earlier in the same Arrow batch.
+
+    A batch `distinct` thins out copies like this before its shuffle; a stream's `dropDuplicates` doesn't.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, value_set=ids), np.arange(len(ids)))
+
+    return rows.where(is_first.asNondeterministic()(id_column))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.tags import video_tags
 from clipyard.operators.vectors.sparse_search import best_overlaps, rescaled, sparse_vectors
 from clipyard.operators.vectors.sums import weighted_sums
@@ -35,6 +36,7 @@ def best_by_tags(current: DataFrame, videos: DataFrame, limit: int, target: floa
     # Summed as decimals, whose total doesn't depend on the order of the rows.
     wanted = F.sum(F.col("weight").cast("decimal(7,4)")).alias("demand")
     demand = profiles.select(F.inline("vector")).groupBy(F.col("feature").alias("hashed")).agg(wanted)
-    offers = tagged.join(demand, F.xxhash64("feature") == F.col("hashed")).withColumnRenamed("videoid", "id")
-    items = materialize(sparse_vectors(offers.withColumn("weight", F.lit(1)), appeal=F.sum("demand")))
+    offers = tagged.join(shuffled_anew(demand), F.xxhash64("feature") == F.col("hashed"))
+    entries = offers.selectExpr("videoid AS id", "feature", "1 AS weight", "demand")
+    items = materialize(sparse_vectors(entries, appeal=F.sum("demand")))
     return best_overlaps(profiles, items, limit, target, already_rated(current))

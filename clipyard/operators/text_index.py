@@ -10,6 +10,7 @@ from clipyard.functions.scores import best_first
 from clipyard.functions.text import accented_terms, or_default, search_terms
 from clipyard.functions.vectors import norm
 from clipyard.operators.ranking import top_per_group
+from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.vectors.sparse_search import rescaled, sparse_vectors
 from clipyard.sources.folders import materialize
 
@@ -21,7 +22,8 @@ def inverted_index(videos: DataFrame) -> DataFrame:
     own_terms = F.array_distinct(F.concat(*[F.col(name)["term"] for name in fields]))
     spread = counted.select(F.explode(own_terms).alias("term")).groupBy("term").agg(F.count("*").alias("video_count"))
     postings = counted.unpivot("videoid", list(fields), "field_name", "terms").select("*", F.inline("terms"))
-    return postings.join(spread, "term").select("term", "videoid", "field_name", "term_count", "video_count")
+    joined = postings.join(shuffled_anew(spread), "term")
+    return joined.select("term", "videoid", "field_name", "term_count", "video_count")
 
 
 def whole_text() -> Column:
@@ -44,14 +46,10 @@ def term_rarity(counts: DataFrame, total: int) -> DataFrame:
     return counts.groupBy("term").agg(F.log((total + 1) / (F.count("*") + 1)).alias("rarity"))
 
 
-def term_weights(counts: DataFrame, rarity: DataFrame) -> DataFrame:
-    """The TF-IDF `weight` of each known `term` in the text of each `id`."""
-    return counts.join(rarity, "term").select("term", "id", (F.col("term_count") * F.col("rarity")).alias("weight"))
-
-
 def term_vectors(counts: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Each text's weights as a stored sparse vector of length 1, so that a dot product is a cosine."""
-    weights = term_weights(counts, rarity).where(F.col("weight") > 0).withColumnRenamed("term", "feature")
+    """Each text's TF-IDF weights as a stored sparse vector of length 1, so that a dot product is a cosine."""
+    telling = shuffled_anew(rarity.where(F.col("rarity") > 0))
+    weights = counts.join(telling, "term").select("id", F.col("term").alias("feature"), _tf_idf().alias("weight"))
     return materialize(rescaled(sparse_vectors(weights), norm(F.col("vector.weight"))))
 
 
@@ -63,8 +61,8 @@ def search(counts: DataFrame, video_total: int, queries: DataFrame, limit: int)
     terms = F.explode(F.array_distinct(search_terms(F.col("query_text")))).alias("term")
     wanted = materialize(queries.select("query_text").distinct().select("query_text", terms))
     needed = materialize(counts.join(wanted, "term", "left_semi"))
-    matches = term_weights(needed, term_rarity(needed, video_total)).join(wanted, "term")
-    scored = matches.groupBy("query_text", F.col("id").alias("videoid")).agg(F.sum("weight").alias("score"))
+    matches = needed.join(shuffled_anew(wanted.join(term_rarity(needed, video_total), "term")), "term")
+    scored = matches.groupBy("query_text", F.col("id").alias("videoid")).agg(F.sum(_tf_idf()).alias("score"))
     best = top_per_group(scored, ["query_text"], [best_first(), "videoid"], limit)
     return best.select("query_text", "position", "videoid", "score")
 
@@ -75,6 +73,10 @@ def suggestion_counts(videos: DataFrame) -> DataFrame:
     return videos.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("video_count"))
 
 
+def _tf_idf() -> Column:
+    return F.col("term_count") * F.col("rarity")
+
+
 def _tallied(text: Column) -> Column:
     return tally(search_terms(or_default(text)), "term", "term_count")
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.numbers import counter_sum
+from clipyard.operators.skew import shuffled_anew
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -63,7 +64,7 @@ def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def mark_range_deletes(rows: DataFrame, deletes: DataFrame, key: str, column: str, up_to: str) -> DataFrame:
     """Add `deleted`: some delete of the row's key reaches up to its `column`, where null sorts lowest."""
-    reach = deletes.groupBy(key).agg(F.max(up_to).alias("_up_to"))
+    reach = shuffled_anew(deletes.groupBy(key).agg(F.max(up_to).alias("_up_to")))
     covered = F.col("_up_to").isNotNull() & (F.col(column).isNull() | (F.col(column) <= F.col("_up_to")))
     return rows.join(reach, key, "left").select(*rows.columns, covered.alias("deleted"))
 

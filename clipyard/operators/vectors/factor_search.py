@@ -37,7 +37,7 @@ def search_by_shortlists(
     limit: int,
     excluded: DataFrame | None = None,
     target: float = 0.95,
-    depth: int = 192,
+    depth: int = 256,
 ) -> DataFrame:
     """Each query's items with the highest score, to a recall of `target`. Every score is the true one.
 

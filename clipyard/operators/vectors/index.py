@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import top_per_group
+from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.upserts import with_keys, without_keys
 from clipyard.operators.vectors.audit import audit_sample, finish_exactly
 from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_rows
@@ -120,7 +121,7 @@ class VectorIndex:
         if crowded.isEmpty():
             return self.members, None
         crowded = materialize(crowded)
-        copies = with_keys(self.members, crowded)
+        copies = shuffled_anew(with_keys(self.members, crowded))
         firsts = materialize(top_per_group(copies, ["direction"], ["id"], kept).drop("position"))
         searched = without_keys(self.members, crowded).unionByName(firsts)
         if excluded is None:

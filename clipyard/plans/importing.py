@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipyard.operators.upserts import union_all, without_keys
+from clipyard.sources.delivery import joined_cells
 from clipyard.sources.files import read_csv_lines, read_document_files
 from clipyard.sources.folders import Folder
+from clipyard.sources.formats import BULK_CSV
+from clipyard.sources.layouts import PUBLISHED
 from clipyard.sources.site import read_table, table_path
 from clipyard.sources.staged import ENHANCED, STAGING
+from clipyard.sources.tables import Outputs
 
 
 def import_csv_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -16,8 +21,21 @@ def import_csv_files(spark: SparkSession, data_dir: str, folder: str) -> DataFra
 
     Fails if `data_dir` holds a delivery already.
     """
-    read_csv_lines(spark, folder).write.parquet(table_path(data_dir, "csv_lines"))
-    return read_table(spark, data_dir, "csv_lines").groupBy("file_name").count()
+    return _store_delivery(read_csv_lines(spark, folder), data_dir)
+
+
+def import_published_tables(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Store what `build_dataset` wrote to a folder as the `csv_lines` of `data_dir`, and count the lines per file.
+
+    This is how one installation's data reaches another's loads. Fails if `data_dir` holds a delivery already.
+    """
+
+    def lines_of(name: str) -> DataFrame:
+        cells = Outputs(spark, folder).table(name, BULK_CSV).read()
+        return cells.select(F.lit(name), F.lit(",".join(cells.columns)), joined_cells(F.array(cells.columns)))
+
+    lines = union_all([lines_of(name).toDF("file_name", "header_line", "line") for name in PUBLISHED])
+    return _store_delivery(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"), data_dir)
 
 
 def import_staged_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -34,3 +52,8 @@ def import_staged_files(spark: SparkSession, data_dir: str, folder: str) -> Data
         files = without_keys(files, read_table(spark, data_dir, "staged_files").select("file_path"))
     files.hint("rebalance").write.parquet(path, mode="append")
     return read_table(spark, data_dir, "staged_files").select("file_path")
+
+
+def _store_delivery(lines: DataFrame, data_dir: str) -> DataFrame:
+    lines.write.parquet(table_path(data_dir, "csv_lines"))
+    return read_table(lines.sparkSession, data_dir, "csv_lines").groupBy("file_name").count()

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from clipyard.functions.collections import braces_to_brackets, in_braces, weight_statistics
 from clipyard.functions.text import or_default
 from clipyard.functions.vectors import DELIVERED_DIMENSION
-from clipyard.operators.integrity import listed
-from clipyard.operators.loading import stored_rows, type_problem
+from clipyard.operators.integrity import BadData, listed
+from clipyard.operators.loading import load_counts, stored_rows, type_problem
 from clipyard.operators.upserts import add_up, insert_if_absent, union_all, upsert_columns, without_keys, written
 from clipyard.session import run_together
 from clipyard.sources import delivery, layouts
@@ -36,12 +36,14 @@ def load_csv_tables(
     table: str | None = None,
     max_errors: int = 100,
     dimension: int = DELIVERED_DIMENSION,
+    strict: bool = False,
 ) -> DataFrame:
     """Load all twelve published tables, or the one named, parents before the tables that refer to them.
 
     Later lines replace earlier ones with the same key, and counter lines add up. Returns `load_report`: the
     loaded and failed lines per table, and whether more than `max_errors` failed. `load_status` flags a run
-    in which any line failed. Every table is rebuilt from the delivery, so a rerun leaves the same tables.
+    in which any line failed. With `strict`, a table over the limit fails the job once all is written. Every
+    table is rebuilt from the delivery, so a rerun leaves the same tables.
     """
     if table is not None and table not in layouts.PUBLISHED:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(layouts.PUBLISHED)}")
@@ -52,9 +54,9 @@ def load_csv_tables(
     }
     expected = [dict(table_name=layout.name, load_level=level) for level in levels for layout in levels[level]]
     records = read_records(spark, data_dir, *[row["table_name"] for row in expected])
-    judged = records.withColumn("reason", type_problem())
+    inspected = records.withColumn("reason", type_problem())
     line_if_refused = F.when(F.col("reason").isNotNull(), F.col("line"))
-    checked = materialize(judged.withColumn("line", line_if_refused), partition_by=["file_name"])
+    checked = materialize(inspected.withColumn("line", line_if_refused), partition_by=["file_name"])
 
     def load(layout: Layout) -> None:
         lines = accepted(checked).where(F.col("file_name") == layout.name)
@@ -63,17 +65,11 @@ def load_csv_tables(
     for tables in levels.values():
         run_together(spark, *[partial(load, layout) for layout in tables])
 
-    lines = checked.select(F.col("file_name").alias("table_name"), F.col("reason").isNull().alias("good"))
-    counts = [F.count_if("good").alias("loaded"), F.count_if(~F.col("good")).alias("failed")]
-    per_table = (
-        union_all([listed(spark, expected), lines])
-        .groupBy("table_name")
-        .agg(F.max("load_level").alias("load_level"), *counts)
-        .withColumn("over_limit", F.col("failed") > max_errors)
-    )
-    report = outputs.report("load_report", per_table)
+    report = outputs.report("load_report", load_counts(checked, listed(spark, expected), max_errors))
     status = report.agg((F.sum("failed") > 0).alias("has_failures"), F.bool_or("over_limit").alias("over_limit"))
     outputs.publish("quarantine", quarantined(checked), reports={"load_status": status})
+    if strict and status.first().over_limit:
+        raise BadData(f"more than {max_errors} lines of a table failed; see {outputs.path_of('quarantine')}")
     return report
 
 

@@ -10,6 +10,7 @@ from clipyard.functions.times import DEFAULT_AS_OF, instant
 from clipyard.operators import moderation
 from clipyard.operators.masking import STANDARD_POLICY, Policy, apply_policy
 from clipyard.operators.ranking import number_rows
+from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.upserts import fill_defaults, with_keys
 from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
@@ -39,8 +40,8 @@ def moderation_queue(spark: SparkSession, data_dir: str, policy: Policy = STANDA
     videos = read_table(spark, data_dir, "videos").select("videoid", F.lit("video"), "name", "userid")
     comments = read_table(spark, data_dir, "video_comments").select("commentid", F.lit("comment"), "comment", "userid")
     # Few items are ever flagged, so they are picked out before the texts are shuffled to drop repeats.
-    raised = history.where(F.col("status") == moderation.PENDING).select(key).distinct()
-    content = with_keys(videos.union(comments).toDF(*columns), raised).distinct()
+    raised = shuffled_anew(history.where(F.col("status") == moderation.PENDING).select(key).distinct())
+    content = shuffled_anew(with_keys(videos.union(comments).toDF(*columns), raised)).distinct()
 
     flags = apply_policy(moderation.open_flags(history), "content_moderation", policy)
     return flags.join(content, key, "left").select(

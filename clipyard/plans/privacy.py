@@ -11,6 +11,7 @@ from clipyard.operators.comments import distinct_comments, with_comment_time
 from clipyard.operators.loading import stored_rows
 from clipyard.operators.masking import STANDARD_POLICY, SUPPORT_POLICY, UNMASKED, apply_policy, mask_for
 from clipyard.operators.ratings import current_ratings
+from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.upserts import union_all, with_keys
 from clipyard.sources import layouts
 from clipyard.sources.delivery import accepted, checked_rows, quarantined, read_records
@@ -58,7 +59,7 @@ def account_contributions(
     accounts = read_table(spark, data_dir, "user_profiles").where(wanted).select("userid")
 
     def theirs(table: str) -> DataFrame:
-        return with_keys(read_table(spark, data_dir, table), accounts)
+        return shuffled_anew(with_keys(read_table(spark, data_dir, table), accounts))
 
     comments = with_comment_time(distinct_comments(theirs("video_comments")))
     return union_all(

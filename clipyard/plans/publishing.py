@@ -11,7 +11,7 @@ from clipyard.functions.times import DEFAULT_AS_OF, instant
 from clipyard.functions.vectors import DIMENSION, is_valid
 from clipyard.operators import catalog, engagement, ratings, tags
 from clipyard.operators.comments import distinct_comments
-from clipyard.operators.integrity import PUBLISHED_KEYS, ForeignKey, broken_values, mark_orphans, row_counts
+from clipyard.operators.integrity import PUBLISHED_KEYS, BadData, ForeignKey, broken_values, mark_orphans, row_counts
 from clipyard.operators.ranking import top_rows
 from clipyard.operators.ratings import current_ratings
 from clipyard.operators.upserts import union_all, with_keys
@@ -59,7 +59,7 @@ def build_dataset(
     tables.update(_derived_tables(tables, as_of))
     broken = broken_values(tables, PUBLISHED_KEYS + _DERIVED_KEYS).orderBy(F.desc("rows")).take(5)
     if broken:
-        raise ValueError(f"nothing was published, because foreign keys are broken, such as {broken}")
+        raise BadData(f"nothing was published, because foreign keys are broken, such as {broken}")
 
     tables["videos"] = with_keys(read_spread(spark, data_dir, "videos"), videos.select("videoid"))
 

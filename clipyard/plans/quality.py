@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import integrity
 from clipyard.operators.comments import distinct_comments
-from clipyard.operators.integrity import PUBLISHED_KEYS, ForeignKey
+from clipyard.operators.integrity import PUBLISHED_KEYS, BadData, ForeignKey
 from clipyard.operators.profiling import profile_columns
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.tags import tag_counts
@@ -38,12 +38,12 @@ def foreign_key_summary(spark: SparkSession, data_dir: str, examples: int = 5) -
 
 
 def validate_csv_foreign_keys(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, examples: int = 5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, examples: int = 5, strict: bool = False
 ) -> DataFrame:
     """List every broken foreign key of a delivery in `violations`, before anything is loaded.
 
     `violations_by_file` has each file's count and first examples. `verdict` says whether the delivery
-    passed, which it can't without its users and videos.
+    passed, which it can't without its users and videos. With `strict`, a delivery that doesn't pass fails the job.
     """
     outputs = Outputs(spark, output_dir)
     parents = sorted({key.parent for key in PUBLISHED_KEYS})
@@ -64,11 +64,13 @@ def validate_csv_foreign_keys(
     absent = F.array_except(F.lit(parents), F.collect_set("file_name")).alias("absent_files")
     verdict = lines.agg(absent).withColumn("violations", broken.agg(F.count("*")).scalar())
     passed = (F.size("absent_files") == 0) & (F.col("violations") == 0)
-    run_together(
+    _, stored_verdict = run_together(
         spark,
         lambda: outputs.report("violations_by_file", by_file),
         lambda: outputs.report("verdict", verdict.withColumn("passed", passed)),
     )
+    if strict and not stored_verdict.first().passed:
+        raise BadData(f"the delivery did not pass; see {outputs.path_of('verdict')}")
     return broken
 
 

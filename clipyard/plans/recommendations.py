@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipyard.functions.times import instant
 from clipyard.functions.vectors import DIMENSION
 from clipyard.operators import taste
-from clipyard.operators.catalog import newest_first
+from clipyard.operators.catalog import newest_first, video_vectors
 from clipyard.operators.co_rating import co_rated
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.rating_model import RatingModel
@@ -85,7 +85,7 @@ def recommend_by_preference(
     The videos are searched through the index under `vector_index`, which `similar_videos_ann` shares.
     """
     outputs = Outputs(spark, output_dir)
-    videos = _video_vectors(spark, data_dir, dimension)
+    videos = video_vectors(read_spread(spark, data_dir, "videos"), dimension)
     current, index = run_together(
         spark,
         lambda: _stored_ratings(spark, data_dir),
@@ -104,17 +104,13 @@ def similar_users(
 
     The search goes through an approximate cosine index of the users, which is kept under `user_index`.
     """
-    videos = stored_packed(_video_vectors(spark, data_dir, dimension))
+    videos = stored_packed(video_vectors(read_spread(spark, data_dir, "videos"), dimension))
     users = searchable(taste.preference_vectors(_stored_ratings(spark, data_dir), videos), "id", "vector", dimension)
     index = VectorIndex.of(users, Outputs(spark, output_dir).path_of("user_index"))
     hits = index.search(index.members, Ranking(limit, skip_self=True))
     return with_ranked_scores(hits).toDF("userid", "position", "similar_userid", "score")
 
 
-def _video_vectors(spark: SparkSession, data_dir: str, dimension: int) -> DataFrame:
-    return searchable(read_spread(spark, data_dir, "videos"), "videoid", "content_features", dimension)
-
-
 def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_current_ratings(spark, data_dir).drop("rating_date"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clipyard.functions import vectors
 from clipyard.functions.reuse import computed_once
 from clipyard.functions.vectors import DELIVERED_DIMENSION, DIMENSION
+from clipyard.operators.catalog import video_vectors
 from clipyard.operators.engagement import view_counts
 from clipyard.operators.loading import delivered_counters
 from clipyard.operators.ratings import valid_ratings
@@ -40,22 +41,22 @@ _LEADERS = 100
 def validate_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DIMENSION
 ) -> DataFrame:
-    """Judge every video's vector as a vector column would, and scale the valid ones to unit length.
+    """Check every video's vector as a vector column would, and scale the valid ones to unit length.
 
     Valid and missing vectors go to `accepted_vectors`, the others to `quarantine` with their verdict.
     """
     outputs = Outputs(spark, output_dir)
     vector, verdict = F.col("content_features"), F.col("verdict")
-    judged = (
+    inspected = (
         read_spread(spark, data_dir, "videos")
         .select("videoid", vector, computed_once(verdict=vectors.vector_verdict(vector, dimension)))
         .withColumns({"accepted": verdict.isin("valid", "missing"), "vector_size": F.array_size(vector)})
     )
-    scaled = judged.where("accepted").withColumn("scaled", length_and_direction(vector)).select("*", "scaled.*")
+    scaled = inspected.where("accepted").withColumn("scaled", length_and_direction(vector)).select("*", "scaled.*")
     stored = run_together(
         spark,
         lambda: outputs.publish("accepted_vectors", scaled.drop("content_features", "scaled")),
-        lambda: outputs.publish("quarantine", judged.where(~F.col("accepted"))),
+        lambda: outputs.publish("quarantine", inspected.where(~F.col("accepted"))),
     )
     return union_all(stored).drop("content_features")
 
@@ -78,7 +79,7 @@ def similar_to_video(
     spark: SparkSession, data_dir: str, videoid: str | None = None, limit: int = 5, dimension: int = DIMENSION
 ) -> DataFrame:
     """Find the videos nearest to one, by default the most viewed, by cosine, dot product and distance."""
-    videos = _video_vectors(spark, data_dir, dimension)
+    videos = video_vectors(read_table(spark, data_dir, "videos"), dimension)
     if videoid is None:
         query = _most_viewed(videos, read_table(spark, data_dir, "user_activity"))
     else:
@@ -92,7 +93,8 @@ def nearest_videos_per_tag(
     spark: SparkSession, data_dir: str, limit: int = 10, dimension: int = DIMENSION
 ) -> DataFrame:
     """Find exactly the videos nearest to each curated tag by cosine, whether or not they carry the tag."""
-    tags, videos = _tag_vectors(spark, data_dir, dimension), _video_vectors(spark, data_dir, dimension)
+    tags = _tag_vectors(spark, data_dir, dimension)
+    videos = video_vectors(read_table(spark, data_dir, "videos"), dimension)
     return exact_search(tags, videos, Ranking(limit)).toDF("tag", "position", "videoid", "score")
 
 
@@ -105,7 +107,7 @@ def hybrid_search(
     """
     counters = delivered_counters(read_records(spark, data_dir), layouts.PLAYBACK_COUNTERS)
     popular = materialize(counters.where(F.col("views") >= min_views).select("videoid", "views"))
-    videos = with_keys(_video_vectors(spark, data_dir, dimension), popular.selectExpr("videoid AS id"))
+    videos = video_vectors(with_keys(read_table(spark, data_dir, "videos"), popular.select("videoid")), dimension)
     hits = exact_search(_tag_vectors(spark, data_dir, dimension), videos, Ranking(limit))
     found = hits.toDF("tag", "position", "videoid", "score").join(popular, "videoid")
     return found.select("tag", "position", "videoid", "views", "score")
@@ -133,7 +135,7 @@ def similar_videos_ann(
     The index is kept under `vector_index`, and later runs reuse it for as long as the vectors are the same.
     """
     folder = Outputs(spark, output_dir).path_of("vector_index")
-    index = VectorIndex.of(_video_vectors(spark, data_dir, dimension), folder)
+    index = VectorIndex.of(video_vectors(read_spread(spark, data_dir, "videos"), dimension), folder)
     hits = index.search(index.members, Ranking(limit, skip_self=True), recall=recall)
     return with_ranked_scores(hits).toDF("videoid", "position", "similar_videoid", "score")
 
@@ -143,9 +145,10 @@ def train_vector_cells(
 ) -> DataFrame:
     """Group n video vectors into the square root of n cells; write the `centres` and `vectors_by_cell`.
 
-    Training goes on until the share `settled` of the videos is in the cell with the nearest centre.
+    Training goes on until the share `settled` of the videos is in the cell with the nearest centre. The vectors
+    are stored packed; `packing.unpacked` turns them back into lists.
     """
-    videos = stored_packed(_video_vectors(spark, data_dir, dimension))
+    videos = stored_packed(video_vectors(read_spread(spark, data_dir, "videos"), dimension))
     cells = train_cells(videos, math.ceil(math.sqrt(videos.count())), settled)
     stored = cells.store(videos, Outputs(spark, output_dir))
     return stored.select(F.col("id").alias("videoid"), "cell", "cell_size", "centre_cosine")
@@ -182,7 +185,7 @@ def load_with_embeddings(
     videos = read_spread(spark, data_dir, "videos").drop("content_features")
     tables = {
         "videos": videos.selectExpr("*", "videoid AS row_key", "description AS text"),
-        "user_preferences": _rated_tags(spark, data_dir, videos).selectExpr("*", "userid AS row_key"),
+        "user_preferences": _rated_tags(spark, data_dir).selectExpr("*", "userid AS row_key"),
         "tags": video_tags(videos).select("tag").distinct().selectExpr("tag", "tag AS row_key", "tag AS text"),
     }
     encodings = [partial(materialize, embed_texts(rows, encoder)) for rows in tables.values()]
@@ -212,17 +215,13 @@ def _most_viewed(videos: DataFrame, activity: DataFrame) -> Row | None:
     return leader or videos.join(views, "id", "left").orderBy(order).first()
 
 
-def _rated_tags(spark: SparkSession, data_dir: str, videos: DataFrame) -> DataFrame:
+def _rated_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with the distinct tags of all videos they ever rated, as one `text`."""
-    rated = valid_ratings(read_table(spark, data_dir, "user_ratings")).join(videos.select("videoid", "tags"), "videoid")
-    tags = video_tags(rated, "userid").select("userid", "tag").distinct()
+    ratings, videos = valid_ratings(read_table(spark, data_dir, "user_ratings")), read_table(spark, data_dir, "videos")
+    tags = video_tags(ratings.join(videos.drop("userid"), "videoid"), "userid").select("userid", "tag").distinct()
     texts = tags.groupBy("userid").agg(F.array_join(F.sort_array(F.collect_list("tag")), " ").alias("text"))
     return read_table(spark, data_dir, "user_profiles").select("userid").join(texts, "userid", "left")
 
 
-def _video_vectors(spark: SparkSession, data_dir: str, dimension: int) -> DataFrame:
-    return searchable(read_spread(spark, data_dir, "videos"), "videoid", "content_features", dimension)
-
-
 def _tag_vectors(spark: SparkSession, data_dir: str, dimension: int) -> DataFrame:
     return searchable(read_table(spark, data_dir, "tag_vectors"), "tag", "tag_vector", dimension)

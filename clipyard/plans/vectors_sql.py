@@ -13,7 +13,7 @@ _USABLE = f"""
     )"""
 
 VALIDATE_VECTORS = f"""
-    WITH judged AS (
+    WITH inspected AS (
         SELECT videoid, content_features::DOUBLE[] AS vector,
                CASE WHEN vector IS NULL THEN 'missing' WHEN len(vector) = 0 THEN 'empty'
                     WHEN len(vector) <> 384 THEN 'wrong_dimension'
@@ -23,7 +23,7 @@ VALIDATE_VECTORS = f"""
     )
     SELECT videoid, verdict, verdict IN ('valid', 'missing') AS accepted, len(vector)::INT AS vector_size, norm,
            CASE WHEN verdict = 'valid' THEN [(x / if(norm = 0, 1, norm))::FLOAT FOR x IN vector] END AS unit_vector
-    FROM judged
+    FROM inspected
 """
 
 PARSE_CSV_VECTORS = rf"""

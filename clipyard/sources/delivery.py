@@ -111,12 +111,17 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return refused.select("line_id", "file_name", "reason", "header_line", line.alias("line"))
 
 
+def joined_cells(cells: Column) -> Column:
+    """A list of texts as one RFC 4180 record, in which a null is an empty cell."""
+    return F.array_join(F.transform(cells, _quoted), ",", null_replacement="")
+
+
 def as_csv_text(records: DataFrame, lines_per_part: int = 1_000_000) -> DataFrame:
     """Records as CSV text in `value`, to be written by `file_name` and `part`.
 
     A part holds a bounded range of lines with the same header, in order, and starts with that header.
     """
-    line = F.array_join(F.transform("cells", _quoted), ",")
+    line = joined_cells(F.col("cells"))
     part = F.concat_ws("-", F.md5("header_line"), floor_div(F.col("line_id"), lines_per_part))
     starts_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_id")) == 1
     return (

@@ -8,6 +8,7 @@ replacing, and nothing is ever overwritten or deleted. A table has one writer at
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from clipyard.session import run_together
 from clipyard.sources.folders import Folder, new_shared_path
 from clipyard.sources.formats import JSON_LINES, PARQUET, FileFormat
 
+_log = logging.getLogger(__name__)
+
 VERSION = "version"
 _UNLABELLED = "unlabelled"
 
@@ -92,7 +95,7 @@ class Table:
         schema = StructType.fromJson(json.loads(self._notes.read_text(".".join(current[-1]))))
         rows = self._load(schema, self._current_folders(current))
         if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi").select(rows.columns)
+            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
         return (self._merge(rows) if self._merge else rows).drop(VERSION)
 
     def superseded_folders(self) -> list[str]:
@@ -116,6 +119,7 @@ class Table:
         writer = rows.write.format(self._format.name).options(**self._format.options)
         writer.partitionBy(*self._partition_by).save(self._folder_of(number))
         self._notes.write_text(".".join(_Commit(number, kind, label or _UNLABELLED)), rows.schema.json())
+        _log.info("wrote %s", self._folder_of(number))
         return number
 
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:

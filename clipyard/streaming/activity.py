@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.times import HOUR, MICROS, utc_day
 from clipyard.operators import engagement
-from clipyard.operators.engagement import distinct_events, is_type, video_events
+from clipyard.operators.engagement import is_type, on_video
 from clipyard.session import run_together
 from clipyard.sources.site import read_table
 from clipyard.streaming.runner import StreamJob, newest_per
@@ -19,7 +19,7 @@ def stream_playback_counters(
     """Keep each video's views, play time and completions in `playback_counters`, however late events come."""
     job = StreamJob(spark, "playback_counters", data_dir, "user_activity", output_dir)
     counters = job.outputs.table("playback_counters", merge=newest_per("videoid"))
-    views = video_events(job.feed.in_any_order(batches), ["view"], "watch_seconds", "completed")
+    views = _new_events(job, batches, on_video("view"), "videoid", "watch_seconds", "completed")
     job.catch_up(views.groupBy("videoid").agg(*engagement.playback_counters()), counters.add, "update")
     return counters.read()
 
@@ -34,18 +34,15 @@ def stream_login_failures(
     job = StreamJob(spark, "login_failures", data_dir, "user_activity", output_dir)
     attempts = job.outputs.table("login_attempts", merge=newest_per("email"))
     credentials = read_table(spark, data_dir, "user_credentials")
-    failures = job.feed.in_any_order(batches).where(is_type("login_failed") & F.col("userid").isNotNull())
-    per_user = (
-        distinct_events(failures, "userid", "activity_timestamp")
-        .groupBy("userid")
-        .agg(F.count("*").alias("failed_attempts"), F.max("activity_timestamp").alias("last_failed_at"))
-    )
+    is_failure = is_type("login_failed") & F.col("userid").isNotNull()
+    failures = _new_events(job, batches, is_failure, "userid", "activity_timestamp")
+    counters = [F.count("*").alias("failed_attempts"), F.max("activity_timestamp").alias("last_failed_at")]
 
     def store(changed: DataFrame, label: str) -> None:
         per_address = credentials.join(changed, "userid")
         attempts.add(per_address.select("email", "failed_attempts", "last_failed_at", "account_locked"), label)
 
-    job.catch_up(per_user, store, "update")
+    job.catch_up(failures.groupBy("userid").agg(*counters), store, "update")
     return attempts.read()
 
 
@@ -56,7 +53,7 @@ def stream_daily_views(
     job = StreamJob(spark, "daily_views", data_dir, "user_activity", output_dir)
     log = job.outputs.table("view_log", partition_by=["day"])
     daily = job.outputs.table("daily_views", merge=_views_per_day)
-    views = video_events(job.feed.in_any_order(batches), ["view"], "userid", "activity_timestamp")
+    views = _new_events(job, batches, on_video("view"), "videoid", "userid", "activity_timestamp")
 
     def store(new_views: DataFrame, label: str) -> None:
         by_day = new_views.hint("rebalance", "day").sortWithinPartitions("day", F.desc("activity_timestamp"))
@@ -87,11 +84,11 @@ def stream_hourly_engagement(
     """
     job = StreamJob(spark, "hourly_engagement", data_dir, "user_activity", output_dir)
     finished = job.outputs.table("finished_hours")
-    counts = is_type("view", "like") & F.col("videoid").isNotNull()
+    counts = on_video("view", "like")
     on_time = F.abs(F.unix_micros("received_at") - F.unix_micros("activity_timestamp")) <= tolerance_seconds * MICROS
 
     for events in job.feed.in_order_of("received_at", batches):
-        closing = _closing_hours(events.where(counts & on_time), 2 * tolerance_seconds + 1)
+        closing = _closing_hours(job, events.where(counts & on_time), 2 * tolerance_seconds + 1)
         job.catch_up(closing, finished.add)
     job.catch_up(closing, finished.add, flush=True)
     job.catch_up(events.where(counts & ~on_time), job.outputs.table("untimely_events").add, name="untimely")
@@ -103,12 +100,16 @@ def stream_hourly_engagement(
     return hours.select("videoid", "day", "hour", "views", "watch_time", "likes", "completion_rate")
 
 
-def _closing_hours(events: DataFrame, wait_seconds: int) -> DataFrame:
+def _new_events(job: StreamJob, batches: int, wanted: Column, *columns: str) -> DataFrame:
+    """A stream of the wanted events with the named columns, each once however often and however late it comes."""
+    return job.once_each(job.feed.in_any_order(batches).where(wanted).select("activity_id", *columns), "activity_id")
+
+
+def _closing_hours(job: StreamJob, events: DataFrame, wait_seconds: int) -> DataFrame:
     """A stream of each video's hours, which come out once the events have moved on by `wait_seconds`."""
+    marked = events.drop("userid", "received_at").withWatermark("activity_timestamp", f"{wait_seconds} seconds")
     return (
-        events.drop("userid", "received_at")
-        .withWatermark("activity_timestamp", f"{wait_seconds} seconds")
-        .dropDuplicates(["activity_id", "activity_timestamp"])
+        job.once_each(marked, "activity_id", "activity_timestamp")
         .groupBy("videoid", F.window("activity_timestamp", "1 hour").alias("period_start"))
         .agg(*engagement.engagement_counters())
         .withColumn("period_start", F.col("period_start.start"))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from clipyard.functions.scores import average_rating
 from clipyard.functions.times import DEFAULT_AS_OF, parse_time, utc_day
 from clipyard.operators import catalog
-from clipyard.operators.comments import distinct_comments, newest_comment_first, with_comment_time
+from clipyard.operators.comments import newest_comment_first, with_comment_time
 from clipyard.operators.ranking import first_per_key
 from clipyard.operators.ratings import counter_changes, current_ratings, valid_ratings
 from clipyard.operators.upserts import add_up
-from clipyard.session import run_together
+from clipyard.session import cached, run_together
 from clipyard.sources.staged import STAGING, has_transcript, parse_documents, problem
 from clipyard.streaming.runner import StreamJob, newest_per
 
@@ -33,9 +33,10 @@ def stream_rating_totals(
     totals = job.outputs.table("rating_totals", merge=summed)
 
     def store(submitted: DataFrame, label: str) -> None:
-        before = current.read(only=submitted.select("userid", "videoid")) if current.exists() else submitted.limit(0)
-        totals.add(counter_changes(before, submitted), label)
-        current.add(submitted, label)
+        with cached(current_ratings(submitted)) as latest:
+            before = current.read(only=latest.select("userid", "videoid")) if current.exists() else latest.limit(0)
+            totals.add(counter_changes(before, latest), label)
+            current.add(latest, label)
 
     job.catch_up(valid_ratings(job.feed.in_any_order(batches)), store)
     return totals.read().withColumn("avg_rating", average_rating(F.col("rating_counter"), F.col("rating_total")))
@@ -51,7 +52,7 @@ def stream_comment_views(
     """
     job = StreamJob(spark, "comment_views", data_dir, "video_comments", output_dir)
     reason = F.when(F.col("commented_at").isNull(), "bad_commentid").when(F.col("userid").isNull(), "missing_userid")
-    comments = with_comment_time(distinct_comments(job.feed.in_any_order(batches))).withColumn("reason", reason)
+    comments = with_comment_time(job.once_each(job.feed.in_any_order(batches), "commentid"))
 
     def store(new_comments: DataFrame, label: str) -> None:
         good = new_comments.where(F.col("reason").isNull()).select(
@@ -77,7 +78,7 @@ def stream_comment_views(
         }
         run_together(spark, *[partial(job.outputs.table(name).add, rows, label) for name, rows in tables.items()])
 
-    job.catch_up(comments, store)
+    job.catch_up(comments.withColumn("reason", reason), store)
     return job.outputs.table("comments_by_user").read()
 
 
@@ -108,7 +109,7 @@ def stream_staged_ingest(
 ) -> DataFrame:
     """Take staged documents into `ingested_videos` as they land; bad files go to `quarantine`.
 
-    Among copies of a video the smallest path wins, even if it lands last.
+    Each path is taken once. Among copies of a video the smallest path wins, even if it lands last.
     """
     job = StreamJob(spark, "staged_ingest", data_dir, "staged_files", output_dir)
     smallest_path = partial(first_per_key, keys=["video_id"], order=["file_path"])
@@ -132,5 +133,5 @@ def stream_staged_ingest(
             lambda: job.outputs.table("quarantine").add(landed.select("file_path", "reason").dropna(), label),
         )
 
-    job.catch_up(documents, store)
+    job.catch_up(job.once_each(documents, "file_path"), store)
     return ingested.read()

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import first_per_key
-from clipyard.session import with_settings
+from clipyard.operators.skew import without_nearby_copies
+from clipyard.session import cached, with_settings
 from clipyard.sources.feeds import Feed
 from clipyard.sources.tables import VERSION, Merge, Outputs
 
@@ -24,6 +25,9 @@ _STATE_SETTINGS = {
 _FEED_BYTES_PER_PARTITION = 1 << 30
 _ROWS_PER_FILE = 30_000
 
+# No task is held up by a feed of up to this many bytes, even if all of its rows are copies of one.
+SMALL_FEED = 64 << 20
+
 
 class StreamJob:
     """The feed, the output folder and the checkpoints of one streaming job."""
@@ -34,6 +38,16 @@ class StreamJob:
         self._progress = self.outputs.path_of(f"progress/{name}")
         self.feed = Feed(spark, data_dir, table, f"{self._progress}/inbox")
 
+    def once_each(self, rows: DataFrame, id_column: str, event_time: str | None = None) -> DataFrame:
+        """The stream without the rows whose id has come before.
+
+        Ids are remembered for ever, or until the watermark on `event_time` has passed them. In a large feed a
+        flood of copies is thinned out first, since all of it would go to the task that holds the id.
+        """
+        if self.feed.size > SMALL_FEED:
+            rows = without_nearby_copies(rows, id_column)
+        return rows.dropDuplicates([id_column, event_time] if event_time else [id_column])
+
     def catch_up(
         self,
         rows: DataFrame,
@@ -53,12 +67,9 @@ class StreamJob:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Spark 4.1 fails to cache a batch that claims a sort order; coalescing drops the claim.
-            held = batch.coalesce(partitions).persist()
-            try:
+            with cached(batch.coalesce(partitions)) as held:
                 # Counting runs every partition, which commits its state even if all writes are then skipped.
                 store(held.coalesce(held.count() // _ROWS_PER_FILE + 1), f"batch-{batch_id}")
-            finally:
-                held.unpersist()
 
         settings = {
             **_STATE_SETTINGS,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clipyard import __main__ as command_line
+from clipyard import cli
 from clipyard.functions import masks, scores, vectors
 from clipyard.plans.adhoc import create_views, query_site
 from clipyard.plans.tags import videos_by_tag_view
@@ -14,17 +14,17 @@ from tests.support import tuples_of
 
 
 def test_a_job_runs_from_the_command_line_with_its_options(spark, site, output_dir, monkeypatch, capsys):
-    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
     data_dir = site(videos=[dict(videoid="mine", userid="u", tags=["x", "y"]), dict(videoid="other")])
     options = ["--filters", '{"own": {"userid": "u"}}', "--highlighted", "y", "z"]
-    command_line.main(["--save-result", output_dir, "filter_videos", data_dir, *options])
+    cli.main(["--save-result", output_dir, "filter_videos", data_dir, *options])
     assert "mine" in capsys.readouterr().out
     assert tuples_of(Table(spark, output_dir).read(), "filter_name", "shared_tags") == [("own", ["y"])]
 
 
 def test_every_job_is_listed_with_its_purpose():
-    listing = command_line.build_parser().format_help()
-    assert all(name in listing and job.__doc__ for name, job in command_line.jobs().items())
+    listing = cli.build_parser().format_help()
+    assert all(name in listing and job.__doc__ for name, job in cli.jobs().items())
 
 
 def test_views_are_masked_unless_asked_otherwise(spark, site):

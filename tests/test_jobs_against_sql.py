@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clipyard.__main__ import jobs
+from clipyard.cli import jobs
 from tests.support import assert_matches_sql, statement_of
 
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}

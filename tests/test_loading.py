@@ -9,6 +9,7 @@ import csv
 
 import pytest
 
+from clipyard.operators.integrity import BadData
 from clipyard.plans import documents, loading, migration, privacy, quality
 from clipyard.sources.formats import JSON_DOCUMENTS
 from clipyard.sources.layouts import LOAD_LEVELS, PUBLISHED
@@ -44,6 +45,16 @@ def test_a_full_load_replaces_adds_and_quarantines_level_by_level(spark, site, o
     assert report(spark, output_dir, "load_status") == [dict(has_failures=True, over_limit=True)]
 
 
+def test_a_strict_run_fails_after_writing_its_reports(spark, site, output_dir):
+    data_dir = site(csv_lines=delivery(users=["userid", A, "7"]))
+    with pytest.raises(BadData, match="more than 0 lines"):
+        loading.load_csv_tables(spark, data_dir, output_dir, "users", max_errors=0, strict=True)
+    with pytest.raises(BadData, match="did not pass"):
+        quality.validate_csv_foreign_keys(spark, data_dir, output_dir, strict=True)
+    assert tuples_of(stored(spark, output_dir, "quarantine"), "line") == [("7",)]
+    assert report(spark, output_dir, "verdict")[0]["absent_files"] == ["videos"]
+
+
 def test_one_table_can_be_loaded_alone(spark, sample_dir, output_dir):
     assert tuples_of(loading.load_csv_tables(spark, sample_dir, output_dir, "videos"), "table_name") == [("videos",)]
     assert [name for name in PUBLISHED if Outputs(spark, output_dir).table(name).exists()] == ["videos"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import engagement, ranking, tags, upserts
 from clipyard.operators.profiling import with_inferred_types
-from clipyard.operators.skew import split_hot_groups
+from clipyard.operators.skew import split_hot_groups, without_nearby_copies
 from clipyard.plans.graph import graph_hop_distances
 from clipyard.plans.tags_sql import TAG_DIMENSION
 from clipyard.session import with_settings
@@ -35,6 +35,11 @@ def test_only_groups_with_more_than_a_tasks_share_are_hot(lopsided):
     assert split_hot_groups(lopsided.limit(0), ["key"])[1] is None
 
 
+def test_a_flood_of_copies_shrinks_without_a_shuffle_and_no_id_is_lost(spark):
+    rows = spark.range(9000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    assert tuples_of(without_nearby_copies(rows, "id")) == [(-1,)] * 4 + [(id,) for id in range(9000) if id % 3]
+
+
 def test_rows_numbered_across_tasks_agree_with_a_window(lopsided):
     order = [F.desc("value"), "id"]
 

@@ -12,6 +12,8 @@ import pytest
 
 from clipyard.operators.integrity import PUBLISHED_KEYS
 from clipyard.plans import catalog, comments, engagement, graph, privacy, publishing, quality, search, staging, tags
+from clipyard.plans.importing import import_published_tables
+from clipyard.plans.loading import load_csv_tables
 from clipyard.sources import layouts
 from clipyard.sources.files import read_typed_csv
 from clipyard.sources.formats import BULK_CSV
@@ -79,6 +81,18 @@ def test_the_published_files_are_complete_and_consistent(spark, data_dir, output
     assert {userid: dict(entries) for userid, entries in reloaded} == weights
 
 
+def test_another_installation_can_load_everything_that_was_published(spark, sample_dir, tmp_path):
+    published, other_site, loaded = (str(tmp_path / name) for name in ("published", "other site", "loaded"))
+    counts = tuples_of(publishing.build_dataset(spark, sample_dir, published))
+    import_published_tables(spark, other_site, published)
+    quality.validate_csv_foreign_keys(spark, other_site, strict=True)
+    assert tuples_of(load_csv_tables(spark, other_site, loaded, dimension=384), "table_name", "loaded") == counts
+
+    originals = {video["videoid"]: video["content_features"] for video in raw_rows(sample_dir, "videos")}
+    arrived = rows_of(stored(spark, loaded, "videos").dropna(subset="content_features"))
+    assert len(arrived) > 300 and all(video["content_features"] == originals[video["videoid"]] for video in arrived)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "order"),
     [

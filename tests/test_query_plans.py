@@ -5,10 +5,23 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from clipyard.operators.integrity import ForeignKey, mark_orphans, violations
+from clipyard.operators.upserts import mark_range_deletes
 from clipyard.plans import catalog, comments, engagement, graph, quality, staging
+from clipyard.session import with_settings
 from tests.support import plan_of
 
+# Makes a few thousand rows behave like tables that are too large to broadcast.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def columns_read(plan: str) -> list[str]:
     return re.findall(r"(\w+):", re.search(r"ReadSchema: struct(.*)", plan).group(1))
@@ -59,3 +72,20 @@ def test_groups_are_cut_to_their_limit_before_the_shuffle(spark, sample_dir, job
 def test_viewers_are_sketched_before_the_shuffle(spark, sample_dir):
     shuffles = re.findall(r"hashpartitioning\(.*", plan_of(engagement.unique_viewers_approx(spark, sample_dir)))
     assert shuffles and not any("userid" in keys for keys in shuffles)
+
+
+@pytest.mark.parametrize(
+    "joined",
+    [
+        lambda rows, keys: mark_orphans(rows, key=keys),
+        lambda rows, keys: mark_range_deletes(rows, keys, "key", "id", "key"),
+        lambda rows, keys: violations(dict(rows=rows, keys=keys), [ForeignKey("rows", "key", "keys")], keep=["id"]),
+    ],
+    ids=["orphans", "range_deletes", "violations"],
+)
+def test_a_hot_key_is_split_although_the_other_side_is_an_aggregate(spark, joined):
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    with with_settings(spark, AS_IF_LARGE):
+        result = joined(rows, spark.range(0, 9000, 2).select((F.col("id") % 8000).alias("key")))
+        result.collect()
+    assert "skew=true" in plan_of(result)

@@ -10,7 +10,7 @@ import pytest
 
 from clipyard.sources.site import table_path
 from clipyard.sources.tables import Outputs
-from clipyard.streaming import activity, content
+from clipyard.streaming import activity, content, runner
 from tests.support import assert_matches_sql, at, raw_rows, statement_of, stored, tuples_of, uid, write_rows
 
 # Each job, the table that feeds it, and the write at which it is stopped.
@@ -54,6 +54,12 @@ def test_a_later_run_takes_in_the_files_that_have_landed(spark, awkward_dir, tmp
     assert_matches_sql(result, awkward_dir, statement_of(job))
 
 
+@pytest.mark.parametrize("job", [activity.stream_playback_counters, activity.stream_hourly_engagement])
+def test_thinning_out_the_copies_of_a_large_feed_changes_nothing(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(runner, "SMALL_FEED", 0)
+    assert_matches_sql(job(spark, awkward_dir, batches=2), awkward_dir, statement_of(job))
+
+
 def test_the_three_comment_tables_stay_in_step(spark, awkward_dir, output_dir, stopping_at):
     with stopping_at("comment_activity"):
         content.stream_comment_views(spark, awkward_dir, output_dir)
