@@ -2,40 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.session import task_count
+from clipyard.session import run_together, task_count
 from clipyard.sources.folders import materialize
 
 TILE = ["cell", "tile_row", "tile_column"]
 
 
 class Tiling:
-    """Tiles for two frames that each have `cell` and `id`.
+    """Tiles for two frames that each have an `id`.
 
-    A left and a right row of the same cell meet in exactly one tile, and a tile has about `height` left and
-    `width` right rows at most. So a hot cell becomes many tasks instead of one large one. Rows of a cell
-    that the other side lacks have nothing to meet and get no tile.
+    A left and a right row that are to be matched meet in exactly one tile, and a tile has about `height` left
+    and `width` right rows at most. `left` and `right` are the frames with one copy of a row per tile it is in.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, height: int, width: int) -> None:
+    def __init__(self, left: DataFrame, right: DataFrame, with_grid: Callable[[DataFrame], DataFrame]) -> None:
+        self._with_grid = with_grid
+        self.left = self._placed(left, _one_of("_rows", "id"), _each_of("_columns"))
+        self.right = self._placed(right, _each_of("_rows"), _one_of("_columns", "id"))
+
+    @classmethod
+    def by_cell(cls, left: DataFrame, right: DataFrame, height: int, width: int) -> Tiling:
+        """Match the rows that have the same `cell`, so that a hot cell becomes many tasks instead of a large one.
+
+        Rows of a cell that the other side lacks have nothing to meet and get no tile.
+        """
         sides = left.select("cell", F.lit(True).alias("is_left")).union(right.select("cell", F.lit(False)))
-        grid = sides.groupBy("cell").agg(
+        grids = sides.groupBy("cell").agg(
             F.ceil(F.count_if("is_left") / height).alias("_rows"),
             F.ceil(F.count_if(~F.col("is_left")) / width).alias("_columns"),
         )
-        self._grid = materialize(grid.where((F.col("_rows") > 0) & (F.col("_columns") > 0)))
-        self.left = self._placed(left, _one_of("_rows", "id"), _each_of("_columns"))
-        self.right = self._placed(right, _each_of("_rows"), _one_of("_columns", "id"))
+        stored = materialize(grids.where((F.col("_rows") > 0) & (F.col("_columns") > 0)))
+        return cls(left, right, lambda rows: rows.join(stored, "cell"))
+
+    @classmethod
+    def as_one_cell(cls, left: DataFrame, right: DataFrame, height: int, width: int) -> Tiling:
+        """Treat all rows as members of the same cell."""
+        left_rows, right_rows = run_together(left.sparkSession, left.count, right.count)
+        grid = {"cell": F.lit(0), "_rows": F.lit(left_rows // height + 1), "_columns": F.lit(right_rows // width + 1)}
+        return cls(left, right, lambda rows: rows.withColumns(grid))
 
     def place_pairs(self, pairs: DataFrame, left_id: str, right_id: str) -> DataFrame:
-        """Give rows that name a `cell`, a left id and a right id the tile in which those two meet."""
+        """Give rows that name a left id, a right id and their `cell`, if any, the tile in which those two meet."""
         return self._placed(pairs, _one_of("_rows", left_id), _one_of("_columns", right_id))
 
     def _placed(self, rows: DataFrame, tile_row: Column, tile_column: Column) -> DataFrame:
         tile = [tile_row.alias("tile_row"), tile_column.alias("tile_column")]
-        return rows.join(self._grid, "cell").select(*rows.columns, *tile)
+        return self._with_grid(rows).select("*", *tile).drop("_rows", "_columns")
 
 
 def shared_cell_counts(left: DataFrame, right: DataFrame, tile_side: int = 256) -> DataFrame:
@@ -43,7 +60,7 @@ def shared_cell_counts(left: DataFrame, right: DataFrame, tile_side: int = 256)
 
     The matches of a tile are counted in the task that finds them; only the counts are shuffled.
     """
-    tiling, tasks = Tiling(left, right, tile_side, tile_side), task_count(left.sparkSession)
+    tiling, tasks = Tiling.by_cell(left, right, tile_side, tile_side), task_count(left.sparkSession)
     others = tiling.right.withColumnRenamed("id", "other_id")
     matches = tiling.left.repartition(tasks, *TILE).join(others.repartition(tasks, *TILE), TILE)
     return matches.groupBy("id", "other_id").agg(F.count("*").alias("shared"))

@@ -78,7 +78,7 @@ class Ranking:
     above: float = -np.inf
     skip_self: bool = False
 
-    def best_in_block(self, queries: pa.Table, items: pa.Table, excluded: pa.Table | None) -> pa.Table:
+    def best_in_block(self, queries: pa.Table, items: pa.Table, excluded: pa.Table | None = None) -> pa.Table:
         """One row per query with its best items within the block, leaving out the `excluded` pairs of ids."""
         if not len(queries) or not len(items):
             return _NO_HITS

@@ -87,8 +87,11 @@ def exact_search(
 
 def search_one_cell(queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None) -> DataFrame:
     """Exact search in tiles. The work grows with the queries times the items, so one side should be small."""
-    probes, members = queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0))
-    return search_cells(probes, members, ranking, excluded)
+    tiling = Tiling.as_one_cell(queries.select("id", "vector"), items.select("id", "vector"), TILE_QUERIES, TILE_ITEMS)
+    if excluded is not None:
+        excluded = with_keys(excluded, queries.selectExpr("id AS query_id"))
+        excluded = with_keys(excluded, items.selectExpr("id AS item_id"))
+    return _ranked(_score_tiles(tiling, ranking, excluded), ranking)
 
 
 def search_cells(
@@ -105,23 +108,16 @@ def search_cells(
     millions of videos never becomes one row or one task. Those tiles are looked up from the side that is in
     fewer cells: the query's, unless there is `one_cell_per_item`.
     """
-    tiling = Tiling(probes.select("cell", "id", "vector"), members.select("cell", "id", "vector"), *tile)
-    parts = [tiling.left.withColumn("role", F.lit(_QUERY)), tiling.right.withColumn("role", F.lit(_ITEM))]
-    has_exclusions = excluded is not None
-    if has_exclusions:
+    tiling = Tiling.by_cell(probes.select("cell", "id", "vector"), members.select("cell", "id", "vector"), *tile)
+    if excluded is not None:
         sides = {"query_id": probes, "item_id": members}
         cells = {name: rows.select("cell", F.col("id").alias(name)) for name, rows in sides.items()}
         first, second = reversed(cells) if one_cell_per_item else cells
-        meeting = with_keys(excluded.join(cells[first], first), cells[second])
-        parts.append(tiling.place_pairs(meeting, "query_id", "item_id").withColumn("role", F.lit(_EXCLUDED)))
-
-    def score_tile(rows: pa.Table) -> pa.Table:
-        queries, items, pairs = (rows.filter(pc.equal(rows["role"], role)) for role in (_QUERY, _ITEM, _EXCLUDED))
-        return ranking.best_in_block(queries, items, pairs if has_exclusions else None)
-
-    tiles = union_all(parts).repartition(task_count(probes.sparkSession), *TILE).groupBy(*TILE)
-    hits = _contenders(tiles.applyInArrow(score_tile, HITS), ranking)
-    return _ranked(hits.groupBy("query_id", "item_id").agg(F.max("score").alias("score")), ranking)
+        excluded = with_keys(excluded.join(cells[first], first), cells[second])
+    hits = _score_tiles(tiling, ranking, excluded)
+    if not one_cell_per_item:
+        hits = hits.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
+    return _ranked(hits, ranking)
 
 
 def are_few(items: DataFrame) -> bool:
@@ -134,6 +130,21 @@ def with_ranked_scores(hits: DataFrame) -> DataFrame:
     return hits.withColumn("score", in_millionths("score") / 1e6)
 
 
+def _score_tiles(tiling: Tiling, ranking: Ranking, excluded: DataFrame | None) -> DataFrame:
+    """The contenders among each tile's best hits. A tile's queries, items and excluded pairs reach it as one table."""
+    parts = {_QUERY: tiling.left, _ITEM: tiling.right}
+    if excluded is not None:
+        parts[_EXCLUDED] = tiling.place_pairs(excluded, "query_id", "item_id")
+    roles = list(parts)
+
+    def score_tile(rows: pa.Table) -> pa.Table:
+        return ranking.best_in_block(*[rows.filter(pc.equal(rows["role"], role)) for role in roles])
+
+    rows = union_all([part.withColumn("role", F.lit(role)) for role, part in parts.items()])
+    tiles = rows.repartition(task_count(rows.sparkSession), *TILE).groupBy(*TILE)
+    return _contenders(tiles.applyInArrow(score_tile, HITS), ranking)
+
+
 def _contenders(block_hits: DataFrame, ranking: Ranking) -> DataFrame:
     """The hits that can still make a query's list, unpacked: a full list from one block sets a floor for all."""
     worst = F.when(F.size("hits") == ranking.limit, F.array_min("hits.score"))

@@ -19,7 +19,7 @@ from clipyard.operators.vectors.sparse_search import search_by_champions, sparse
 from clipyard.operators.vectors.sums import weighted_sums
 from clipyard.session import with_settings
 from tests.brute_force import Comparison, unit
-from tests.support import tuples_of
+from tests.support import plan_of, tuples_of
 
 
 def ids(matrix) -> list[str]:
@@ -70,11 +70,12 @@ def test_broadcast_and_tiled_search_agree_down_to_the_ties(spark):
         search_cells(*in_a_cell, Ranking(5), excluded, tile=(4, 3)),
     ):
         assert tuples_of(hits, "query_id", "position", "item_id") == expected
+        assert "NestedLoop" not in plan_of(hits)
 
 
 def test_a_hot_cell_is_cut_into_small_tiles_in_which_each_pair_meets_once(spark):
     rows = spark.range(600).select("id", F.when(F.col("id") < 400, -1).otherwise(F.col("id")).alias("cell"))
-    tiling = Tiling(rows, rows, 50, 50)
+    tiling = Tiling.by_cell(rows, rows, 50, 50)
     assert tiling.left.groupBy(*TILE).count().agg(F.max("count")).first()[0] < 80
     met = tiling.left.join(tiling.right.withColumnRenamed("id", "other"), TILE).select("id", "other")
     assert met.count() == met.distinct().count() == 400**2 + 200
