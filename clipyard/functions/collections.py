@@ -95,5 +95,6 @@ def weight_statistics(weights: Column) -> dict[str, Column]:
 
 
 def _first_per_key(entries: Column) -> Column:
-    firsts = F.filter(entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1)
-    return F.map_from_entries(firsts)
+    keys = entries["key"]
+    firsts = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+    return F.map_from_entries(F.when(F.array_distinct(keys) == keys, entries).otherwise(firsts))

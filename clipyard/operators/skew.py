@@ -31,14 +31,13 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ordinary groups, and those of groups with more than one task's share, if there are any.
 
-    There can't be more hot groups than tasks, so only that many sizes are fetched. If `rows` are costly to
-    compute, `sized_like` is a cheaper frame whose groups have about the same shares.
+    Only the hashes of the hot groups are fetched, and there can't be more of those than tasks. If `rows` are
+    costly to compute, `sized_like` is a cheaper frame whose groups have about the same shares.
     """
-    group, tasks = F.xxhash64(*keys), task_count(rows.sparkSession)
-    sizes = (rows if sized_like is None else sized_like).select(group.alias("group")).rollup("group").count()
-    largest = dict(sizes.orderBy(F.desc("count")).take(tasks + 1))
-    fair_share = largest.pop(None, 0) / tasks
-    hot = [digest for digest, size in largest.items() if size > max(fair_share, _HARMLESS_ROWS)]
+    group = F.xxhash64(*keys)
+    sizes = (rows if sized_like is None else sized_like).groupBy(group.alias("group")).agg(F.count("*").alias("size"))
+    fair_share = sizes.agg(F.sum("size")).scalar() / task_count(rows.sparkSession)
+    hot = [row.group for row in sizes.where(F.col("size") > F.greatest(fair_share, F.lit(_HARMLESS_ROWS))).collect()]
     if not hot:
         return rows, None
     return rows.where(~group.isin(hot)), rows.where(group.isin(hot))

@@ -35,8 +35,13 @@ def recall(found: pd.DataFrame, exact: pd.DataFrame) -> float:
 
 
 def audit_sample(queries: DataFrame) -> DataFrame:
-    """A repeatable random choice of queries, on which an approximate search is measured."""
-    return materialize(queries.select("id", "vector").orderBy(F.hash("id"), "id").limit(AUDITED_QUERIES))
+    """A repeatable random choice of queries, on which an approximate search is measured.
+
+    Only about twice as many as needed enter the draw, so the task that ends it doesn't get a full list from all others.
+    """
+    luck = F.hash("id") / 2**32 + 0.5
+    entrants = queries.select("id", "vector").where(luck * queries.count() <= 2 * AUDITED_QUERIES)
+    return materialize(entrants.orderBy(luck, "id").limit(AUDITED_QUERIES))
 
 
 def widen_until(

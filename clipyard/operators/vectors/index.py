@@ -34,6 +34,7 @@ _SETTLED = 0.85
 _TILE = (4096, TILE_ITEMS)
 # Copies of one vector that are searched beyond those that a query can return.
 _SPARE_COPIES = 64
+# Widens the margin, so that a cell right on it isn't lost to floating-point noise.
 _ROUNDING = 1e-9
 
 

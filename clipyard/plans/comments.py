@@ -13,7 +13,7 @@ from clipyard.operators.comments import (
     sentiment_by_subject,
     with_comment_time,
 )
-from clipyard.operators.ranking import top_per_group
+from clipyard.operators.ranking import number_rows, top_per_group
 from clipyard.operators.sentiment import SentimentModel
 from clipyard.operators.upserts import mark_range_deletes, without_keys
 from clipyard.sources.folders import materialize
@@ -33,6 +33,15 @@ def newest_comments_per_video(spark: SparkSession, data_dir: str, limit: int = 5
     )
 
 
+def user_comments_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild `user_comments`: all that each user wrote, numbered from the newest, for their profile page."""
+    signed = read_table(spark, data_dir, "video_comments").where(F.col("userid").isNotNull())
+    comments = with_comment_time(distinct_comments(signed))
+    numbered = number_rows(comments, ["userid"], newest_comment_first(), sized_like=signed)
+    columns = ("userid", "position", "commentid", "commented_at", "videoid", "comment", "sentiment_score")
+    return Outputs(spark, output_dir).publish("user_comments", numbered.select(*columns))
+
+
 def comment_sentiment_summary(spark: SparkSession, data_dir: str, hostile_below: float = HOSTILE_BELOW) -> DataFrame:
     """Report the mean sentiment and the share of hostile comments per video and per author."""
     return sentiment_by_subject(read_table(spark, data_dir, "video_comments"), hostile_below)

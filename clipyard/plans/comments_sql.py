@@ -11,6 +11,13 @@ NEWEST_COMMENTS_PER_VIDEO = f"""
     FROM comments LEFT JOIN user_profiles USING (userid) QUALIFY position <= 5
 """
 
+USER_COMMENTS_VIEW = f"""
+    WITH {COMMENTS}
+    SELECT userid, row_number() OVER (PARTITION BY userid ORDER BY commented_at DESC NULLS LAST, commentid) AS position,
+           commentid, commented_at, videoid, comment, sentiment_score
+    FROM comments WHERE userid IS NOT NULL
+"""
+
 COMMENT_SENTIMENT_SUMMARY = f"""
     WITH {COMMENTS},
     scored AS (

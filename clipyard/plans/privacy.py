@@ -14,7 +14,7 @@ from clipyard.operators.ratings import current_ratings
 from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.upserts import union_all, with_keys
 from clipyard.sources import layouts
-from clipyard.sources.delivery import accepted, checked_rows, quarantined, read_records
+from clipyard.sources.delivery import accepted, checked_rows, quarantined, split_lines
 from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
@@ -43,7 +43,7 @@ def masked_payment_info(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Numbers are masked as the lines are read, so they reach no shuffle file, table or quarantine.
     """
-    checked = checked_rows(read_records(spark, data_dir), layouts.PAYMENT_INFO)
+    checked = checked_rows(split_lines(read_table(spark, data_dir, "csv_lines")), layouts.PAYMENT_INFO)
     masked = stored_rows(apply_policy(accepted(checked), "payment_info"), layouts.PAYMENT_INFO)
     return Outputs(spark, output_dir).publish("payment_info", masked, quarantine=quarantined(checked))
 

@@ -13,7 +13,6 @@ from clipyard.operators import catalog, engagement, ratings, tags
 from clipyard.operators.comments import distinct_comments
 from clipyard.operators.integrity import PUBLISHED_KEYS, BadData, ForeignKey, broken_values, mark_orphans, row_counts
 from clipyard.operators.ranking import top_rows
-from clipyard.operators.ratings import current_ratings
 from clipyard.operators.upserts import union_all, with_keys
 from clipyard.session import run_together
 from clipyard.sources import layouts
@@ -41,27 +40,18 @@ def build_dataset(
     every foreign key then holds. Returns each table's number of rows, counted in the written files.
     """
     outputs = Outputs(spark, output_dir)
-    raw = partial(read_table, spark, data_dir)
-    users = raw("user_profiles")
-    checked = {"videos": materialize(mark_orphans(raw("videos").drop(*_BULKY), userid=users))}
-    videos = _sound(checked["videos"])
-    dependent = {
-        "user_credentials": mark_orphans(raw("user_credentials"), email=users, userid=users),
-        "comments": mark_orphans(distinct_comments(raw("video_comments")), videoid=videos, userid=users),
-        "video_ratings_by_user": mark_orphans(current_ratings(raw("user_ratings")), videoid=videos, userid=users),
-    }
-    played = with_keys(engagement.playback_totals(raw("user_activity")), videos.select("videoid"))
-    playback, *stored = run_together(spark, *[partial(materialize, rows) for rows in (played, *dependent.values())])
-    checked.update(zip(dependent, stored))
-
-    tables = {name: _sound(rows) for name, rows in checked.items()}
-    tables.update(users=users, video_playback_stats=playback)
-    tables.update(_derived_tables(tables, as_of))
+    users = read_table(spark, data_dir, "user_profiles")
+    checked, playback = run_together(
+        spark,
+        lambda: _checked_tables(spark, data_dir, users),
+        lambda: materialize(engagement.playback_totals(read_table(spark, data_dir, "user_activity"))),
+    )
+    tables = {"users": users, **{name: _sound(rows) for name, rows in checked.items()}}
+    tables.update(_derived_tables(tables, playback, as_of))
     broken = broken_values(tables, PUBLISHED_KEYS + _DERIVED_KEYS).orderBy(F.desc("rows")).take(5)
     if broken:
         raise BadData(f"nothing was published, because foreign keys are broken, such as {broken}")
-
-    tables["videos"] = with_keys(read_spread(spark, data_dir, "videos"), videos.select("videoid"))
+    tables["videos"] = with_keys(read_spread(spark, data_dir, "videos"), tables["videos"].select("videoid"))
 
     def export(name: str) -> DataFrame:
         return outputs.table(name, BULK_CSV).replace(layouts.PUBLISHED[name].rendered(tables[name]))
@@ -92,7 +82,21 @@ def export_videos_json_lines(
     return Outputs(spark, output_dir).table("videos", JSON_LINES).replace(videos)
 
 
-def _derived_tables(tables: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
+def _checked_tables(spark: SparkSession, data_dir: str, users: DataFrame) -> dict[str, DataFrame]:
+    """The tables that refer to users or videos, stored, with a `reason` on every row that names a missing one."""
+    raw = partial(read_table, spark, data_dir)
+    videos = materialize(mark_orphans(raw("videos").drop(*_BULKY), userid=users))
+    parents = dict(videoid=_sound(videos), userid=users)
+    others = {
+        "user_credentials": mark_orphans(raw("user_credentials"), email=users, userid=users),
+        "comments": mark_orphans(distinct_comments(raw("video_comments")), **parents),
+        "video_ratings_by_user": mark_orphans(ratings.current_ratings(raw("user_ratings")), **parents),
+    }
+    stored = run_together(spark, *[partial(materialize, rows) for rows in others.values()])
+    return {"videos": videos, **dict(zip(others, stored))}
+
+
+def _derived_tables(tables: dict[str, DataFrame], playback: DataFrame, as_of: str) -> dict[str, DataFrame]:
     videos, current = tables["videos"], tables["video_ratings_by_user"]
     preferences = ratings.with_weight_maps(ratings.preferences(tables["users"], current, videos))
     return {
@@ -100,6 +104,7 @@ def _derived_tables(tables: dict[str, DataFrame], as_of: str) -> dict[str, DataF
         "tags": tags.describe_tags(videos),
         "tag_counts": tags.tag_counts(videos).withColumnRenamed("video_count", "count"),
         "comments_by_user": tables["comments"],
+        "video_playback_stats": with_keys(playback, videos.select("videoid")),
         "video_ratings": ratings.rating_counters(current),
         "user_preferences": preferences.withColumn("last_updated", instant(as_of)),
     }

@@ -56,7 +56,7 @@ def stream_daily_views(
     views = _new_events(job, batches, on_video("view"), "videoid", "userid", "activity_timestamp")
 
     def store(new_views: DataFrame, label: str) -> None:
-        by_day = new_views.hint("rebalance", "day").sortWithinPartitions("day", F.desc("activity_timestamp"))
+        by_day = new_views.orderBy("day", F.desc("activity_timestamp"), "activity_id")
         singles = new_views.selectExpr("day", "videoid", "1 AS views", "activity_timestamp AS last_viewed_at")
         run_together(
             spark,

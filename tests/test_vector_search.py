@@ -18,6 +18,7 @@ from clipyard.operators.vectors.search import exact_search, search_cells, with_r
 from clipyard.operators.vectors.sparse_search import search_by_champions, sparse_vectors
 from clipyard.operators.vectors.sums import weighted_sums
 from clipyard.session import with_settings
+from clipyard.sources.folders import materialize
 from tests.brute_force import Comparison, unit
 from tests.support import plan_of, tuples_of
 
@@ -58,7 +59,7 @@ def test_broadcast_and_tiled_search_agree_down_to_the_ties(spark):
     barred = dice.random((30, 80)) < 0.3
     barred[0], barred[1, 2:] = True, True
     asking, offered, excluded = frame(spark, queries), frame(spark, items).repartition(3), pairs(spark, barred)
-    in_a_cell = [rows.withColumn("cell", F.lit(0)) for rows in (asking, offered)]
+    in_a_cell = [materialize(rows.withColumn("cell", F.lit(0))) for rows in (asking, offered)]
     cosines = unit(queries) @ unit(items).T
     order = np.argsort(np.where(barred, np.inf, -cosines.round(6)), axis=1, kind="stable")[:, :5]
     expected = [
