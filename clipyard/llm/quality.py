@@ -87,7 +87,8 @@ def train_quality(
     examples = settle(sample.select(statistics_of("text").alias("statistics"), "label"))
     features = _draw_features(examples, frequencies, bandwidth, seed)
     equations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(equations)))
+    # Not `inv`: the threaded LU factorisation of some OpenBLAS builds hangs in a process that has forked.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(len(equations)), hermitian=True)
     weights = inverse @ equations[:, -1]
     return QualityModel(features, weights, *_calibrate(examples, features, weights, inverse))
 
