@@ -37,6 +37,10 @@ IDENTITY_TERMS = (
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
+# A term tells little unless it raises the odds of a text being toxic by this factor.
+_LEAST_ODDS_RATIO = 3
+# Insults come in company. Hiding this share of a toxic text's terms at each step makes each count on its own.
+_DROPOUT = 0.5
 _STEPS = 600
 
 
@@ -125,7 +129,8 @@ def _telling_terms(examples: DataFrame, min_evidence: float) -> list[str]:
     counts = examples.mapInArrow(count_terms, "term string, texts bigint, toxic bigint").groupBy("term")
     texts, toxic, rate = F.sum("texts"), F.sum("toxic"), total_toxic / total
     evidence = _deviance(toxic, texts, rate) + _deviance(total_toxic - toxic, total - texts, rate)
-    judged = counts.agg(((toxic > texts * rate) & (evidence >= min_evidence)).alias("telling"))
+    leans = toxic * (total - texts - total_toxic + toxic) >= _LEAST_ODDS_RATIO * (texts - toxic) * (total_toxic - toxic)
+    judged = counts.agg((leans & (evidence >= min_evidence)).alias("telling"))
     return sorted(row.term for row in judged.where("telling").collect())
 
 
@@ -186,8 +191,9 @@ def _fit(texts: pa.Table, swaps: pa.Table, width: int, pairing: float, sparsity:
     """Minimise log loss + pairing · Σ (score change)² + sparsity · Σ weights, over weights ≥ 0, by projected Adam."""
     labels, inputs, changes = texts["label"].to_numpy(), _Design(texts, width), _Design(swaps, width)
     parameters, momentum, energy = np.zeros((3, width + 1))
-    weights = parameters[:-1]
+    weights, is_clean, chance = parameters[:-1], labels[inputs.rows] == 0, np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
+        inputs.signs = is_clean | (chance.random(len(is_clean)) >= _DROPOUT)
         errors = 1 / (1 + np.exp(-parameters[-1] - inputs.scores(weights))) - labels
         slopes = inputs.gradient(errors) + 2 * pairing * changes.gradient(changes.scores(weights)) + sparsity
         gradient = np.append(slopes, errors @ inputs.counts)
