@@ -7,23 +7,17 @@ straight to the result. Only the others are shuffled, and grouped by their SHA-2
 
 from __future__ import annotations
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipyard.llm.bloom import MAX_FILTER_MB, BloomFilter
 from clipyard.llm.frames import carry, settle, text_or_empty, unpack
 from clipyard.session import task_count
 
-# All bits of a text lie in one page, of the size of Spark's bitmaps, so a row needs one lookup.
-_PAGE_BITS = 32768
-# With these, one unique row in 270 raises a false alarm.
-_PROBES, _COUNTERS_PER_ROW = 2, 32
-
 
-def mark_exact_copies(documents: DataFrame, content: Column | None = None, max_filter_mb: float = 256) -> DataFrame:
+def mark_exact_copies(
+    documents: DataFrame, content: Column | None = None, max_filter_mb: float = MAX_FILTER_MB
+) -> DataFrame:
     """Every row with `text_sha256`, and with `keep_id`, `group_size` and `kept` for its group of equal texts.
 
     `content` is what is compared, by default the column `text`; null counts as empty. The largest `doc_id` of a
@@ -35,17 +29,11 @@ def mark_exact_copies(documents: DataFrame, content: Column | None = None, max_f
     """
     content = text_or_empty() if content is None else F.coalesce(content, F.lit(""))
     hashed = carry(documents, doc_id=F.col("doc_id"), digest=F.sha2(content, 256))
-    counter_pages = max(1, math.ceil(documents.count() * _COUNTERS_PER_ROW / _PAGE_BITS))
-    filter_pages = max(1, min(counter_pages, int(max_filter_mb * 2**23 / _PAGE_BITS)))
-    placed = hashed.withColumn("page", F.pmod(F.xxhash64("digest"), F.lit(counter_pages)))
-    hit_twice = settle(_bits_hit_twice(placed, filter_pages))
-
-    probed = placed.withColumn("page", F.col("page") % filter_pages).join(F.broadcast(hit_twice), "page", "left")
-    suspect = F.coalesce(reduce(operator.and_, map(_is_set, _bits_of_digest())), F.lit(False))
-    unique = probed.where(~suspect).select(
+    suspects, others = BloomFilter.of(hashed, "digest", 2, max_filter_mb).split(hashed)
+    unique = others.select(
         "row", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"), F.lit(True).alias("kept")
     )
-    marked = unique.unionByName(_group_copies(settle(probed.where(suspect).select(*hashed.columns))))
+    marked = unique.unionByName(_group_copies(settle(suspects)))
     return unpack(
         marked,
         keep_id=F.col("keep_id"),
@@ -55,28 +43,14 @@ def mark_exact_copies(documents: DataFrame, content: Column | None = None, max_f
     )
 
 
-def drop_exact_copies(documents: DataFrame, content: Column | None = None, max_filter_mb: float = 256) -> DataFrame:
+def drop_exact_copies(
+    documents: DataFrame, content: Column | None = None, max_filter_mb: float = MAX_FILTER_MB
+) -> DataFrame:
     """The rows that `mark_exact_copies` keeps, unchanged."""
     carried = carry(documents, doc_id=F.col("doc_id"), text=F.col("text") if content is None else content)
     return unpack(mark_exact_copies(carried, max_filter_mb=max_filter_mb).where("kept"))
 
 
-def _bits_of_digest() -> list[Column]:
-    return [F.pmod(F.xxhash64("digest", F.lit(probe)), F.lit(_PAGE_BITS)) for probe in range(_PROBES)]
-
-
-def _bits_hit_twice(placed: DataFrame, filter_pages: int) -> DataFrame:
-    """Bitmap pages of the counters that reached two. Each task sums its own counters before they are merged."""
-    counters = placed.select("page", F.explode(F.array(*_bits_of_digest())).alias("bit")).groupBy("page", "bit").count()
-    folded = counters.where(F.col("count") > 1).groupBy((F.col("page") % filter_pages).alias("page"))
-    return folded.agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-
-
-def _is_set(bit: Column) -> Column:
-    byte = F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, 1)
-    return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
-
-
 def _group_copies(suspects: DataFrame) -> DataFrame:
     """Group rows by digest in salted slices, so that a group of any size is spread over all tasks."""
     salted = suspects.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(task_count(suspects.sparkSession))))
