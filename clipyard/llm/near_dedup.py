@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.llm.bloom import join_few
 from clipyard.llm.components import connected_components
 from clipyard.llm.frames import carry, settle, text_or_empty, unpack
 from clipyard.llm.words import hash_windows, hash_words, run_starts, scramble
@@ -86,8 +87,8 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
     originals = settle(sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
     copies = sketched.join(originals, "fingerprint")
     members = settle(_later_members(copies.where(F.col("doc_id") == F.col("original"))))
-    involved = members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
-    candidates = settle(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    involved = settle(members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
+    candidates = settle(join_few(texts, involved).dropDuplicates(["doc_id"]))
 
     joined = settle(connected_components(_links_to_firsts(members, candidates, method)))
     undecided = _undecided(_with_class(members, joined), candidates, method)
@@ -99,8 +100,8 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
 
 def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, unchanged."""
-    dropped = near_duplicate_classes(documents, method).where(~F.col("kept"))
-    return unpack(carry(documents, doc_id=F.col("doc_id")).join(dropped, "doc_id", "left_anti"))
+    dropped = settle(near_duplicate_classes(documents, method).where(~F.col("kept")).select("doc_id"))
+    return unpack(join_few(carry(documents, doc_id=F.col("doc_id").cast("bigint")), dropped, "left_anti"))
 
 
 def aligned_length(a: list[int], b: list[int], needed: int) -> int:
@@ -151,7 +152,7 @@ def _later_members(sketched: DataFrame) -> DataFrame:
     members = sketched.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = settle(buckets.where(F.col("first") < F.col("last")).drop("last"))
-    return members.join(shared, "bucket").where(F.col("doc_id") > F.col("first"))
+    return members.join(shared.hint("shuffle_hash"), "bucket").where(F.col("doc_id") > F.col("first"))
 
 
 def _links_to_firsts(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -160,7 +161,7 @@ def _links_to_firsts(members: DataFrame, candidates: DataFrame, method: OrderMin
             sides = [(method.shingles(text.as_py()) for text in batch[side]) for side in ("text", "first_text")]
             yield batch.select(["doc_id", "first"]).filter(pa.array(map(method.are_similar, *sides), pa.bool_()))
 
-    pairs = members.select("doc_id", "first").distinct()
+    pairs = members.select("doc_id", "first").distinct().hint("merge")
     with_texts = pairs.join(candidates.toDF("first", "first_text"), "first").join(candidates, "doc_id")
     return with_texts.mapInArrow(verify, "doc_id bigint, first bigint")
 
@@ -173,7 +174,7 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in more than one class."""
     groups = rows.groupBy(key).agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
-    return rows.join(settle(groups.where("mixed")), key, "left_semi")
+    return rows.join(settle(groups.where("mixed")).hint("shuffle_hash"), key, "left_semi")
 
 
 def _undecided(members: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
