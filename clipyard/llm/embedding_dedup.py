@@ -27,7 +27,8 @@ from clipyard.llm.frames import settle
 
 _TILE = ["dimension", "table", "cell", "low_block", "high_block"]
 _ENCODED = """
-    vec_id bigint, dimension int, fingerprint binary, direction binary, cells array<bigint>, signs binary, factors binary
+    vec_id bigint, dimension int, fingerprint binary, direction binary, cells array<bigint>,
+    signs binary, factors binary
 """
 _FEWEST_PLANES = 4
 
@@ -95,7 +96,8 @@ def link_embeddings(
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     planes = max(_FEWEST_PLANES, math.ceil(math.log2(max(rows.count(), 1) / cell_size)))
     same_cell = (1 - math.acos(threshold) / math.pi) ** planes
-    search = _Search(codes or RotationCodes(), threshold, planes, math.ceil(math.log1p(-recall) / math.log1p(-same_cell)))
+    tables = math.ceil(math.log1p(-recall) / math.log1p(-same_cell))
+    search = _Search(codes or RotationCodes(), threshold, planes, tables)
 
     encoded = settle(rows.dropna().mapInArrow(search.encode, _ENCODED).dropDuplicates(["vec_id"]))
     groups = settle(encoded.groupBy("fingerprint").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies")))
@@ -108,7 +110,8 @@ def link_embeddings(
     components = connected_components(found.select("original", "root")).toDF("original", "component")
     answers = groups.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
     answers = settle(answers.join(components, "original", "left"))
-    known = rows.select("vec_id").join(encoded.select("vec_id", "fingerprint").join(answers, "fingerprint"), "vec_id", "left")
+    by_id = encoded.select("vec_id", "fingerprint").join(answers, "fingerprint")
+    known = rows.select("vec_id").join(by_id, "vec_id", "left")
     component = F.coalesce("component", "original", "vec_id")
     return known.select(
         "vec_id",
@@ -179,7 +182,8 @@ class _Search:
     def _encoded(self, ids: pa.Array, values: np.ndarray) -> pa.RecordBatch:
         directions = values / np.linalg.norm(values, axis=1, keepdims=True) + 0.0
         count, dimension = directions.shape
-        normals = np.random.default_rng([self.codes.seed, dimension, 1]).normal(size=(self.tables, dimension, self.planes))
+        chance = np.random.default_rng([self.codes.seed, dimension, 1])
+        normals = chance.normal(size=(self.tables, dimension, self.planes))
         cells = np.column_stack([(directions @ table > 0) @ (1 << np.arange(self.planes)) for table in normals])
         signs, factors = self.codes.encode(directions)
         packed = [row.tobytes() for row in directions]

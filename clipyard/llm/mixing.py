@@ -91,8 +91,8 @@ def _bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
     for _ in range(_JOBS):
         step = (high - low) / parts
         trials = totals.select("tokens", F.explode(F.sequence(F.lit(0), F.lit(parts))).alias("part"))
-        verdicts = trials.withColumn("exponent", low + F.col("part") * step).groupBy("exponent").agg(allowed.alias("ok"))
-        (smallest,) = verdicts.where("ok").agg(F.min("exponent")).first()
+        verdicts = trials.withColumn("exponent", low + F.col("part") * step).groupBy("exponent")
+        (smallest,) = verdicts.agg(allowed.alias("ok")).where("ok").agg(F.min("exponent")).first()
         if smallest is None or smallest == low:
             return high if smallest is None else low
         low, high = smallest - step, smallest

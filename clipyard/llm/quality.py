@@ -162,7 +162,8 @@ def _draw_features(examples: DataFrame, frequencies: int, bandwidth: float, seed
     centre, spread = np.reshape(moments.first(), (2, _STATISTICS))
     # A statistic that hardly varies among the examples must not be blown up to the size of the others.
     widths = np.maximum(spread, 0.05) * bandwidth * np.sqrt(_STATISTICS)
-    return FourierFeatures(centre, np.random.default_rng(seed).normal(size=(_STATISTICS, frequencies)) / widths[:, None])
+    draws = np.random.default_rng(seed).normal(size=(_STATISTICS, frequencies))
+    return FourierFeatures(centre, draws / widths[:, None])
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:

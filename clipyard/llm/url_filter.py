@@ -100,7 +100,8 @@ def _usable(rules: DataFrame) -> DataFrame:
 
 def _longest_rules(urls: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
     """The `own` action and rule of each URL that has one. No rule's host has more than `depth` labels."""
-    parsed = urls.select("url", url_path(F.col("url")).alias("path"), F.split(url_host(F.col("url")), r"\.").alias("labels"))
+    url = F.col("url")
+    parsed = urls.select(url, url_path(url).alias("path"), F.split(url_host(url), r"\.").alias("labels"))
     lengths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(depth)))
     suffixes = F.transform(lengths, lambda length: F.array_join(F.slice("labels", -length, length), "."))
     fitting = parsed.select("url", "path", F.explode(suffixes).alias("suffix")).join(rules, "suffix")
