@@ -25,12 +25,17 @@ _RFC_3339 = rf"\A{_DATE}T{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]+)?(?:Z|[+-]{_HOUR_M
 
 
 def instant(moment: str | datetime) -> Column:
-    """A timestamp literal. A moment without an offset is in UTC, and a bare date is its midnight."""
+    """A timestamp literal."""
+    return F.timestamp_micros(F.lit(micros_of(moment)))
+
+
+def micros_of(moment: str | datetime) -> int:
+    """Microseconds since 1970. A moment without an offset is in UTC, and a bare date is its midnight."""
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
-    return F.timestamp_micros(F.lit((moment - _EPOCH) // timedelta(microseconds=1)))
+    return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
 def utc_day(moment: Column) -> Column:

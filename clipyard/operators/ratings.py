@@ -25,13 +25,21 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Per user and video the latest valid rating. No date is oldest, and the higher rating wins a tie."""
     latest = valid_ratings(ratings).groupBy("userid", "videoid").agg(F.max(_stamped_rating()).alias("stamped"))
-    date = F.shiftright("stamped", _RATING_BITS)
-    return latest.select(
-        "userid",
-        "videoid",
-        _stars_of(F.col("stamped")).alias("rating"),
-        F.when(date != _UNDATED, F.timestamp_micros(date)).alias("rating_date"),
-    )
+    return latest.select("userid", "videoid", *_unstamped(F.col("stamped")))
+
+
+def rating_revisions(submitted: DataFrame) -> DataFrame:
+    """From a stream of ratings, in update mode: each touched pair's current rating and its `previous_rating`.
+
+    A streaming aggregate can't return what it held before a batch. So the state keeps a pair's submissions with the
+    time of the batch that brought them, which stays the same if the batch is run again.
+    """
+    arrivals = valid_ratings(submitted).withColumn("batch_time", F.current_timestamp())
+    entry = F.struct(_stamped_rating().alias("stamped"), "batch_time")
+    histories = arrivals.groupBy("userid", "videoid").agg(F.collect_set(entry).alias("history"))
+    earlier = F.filter("history", lambda submission: submission["batch_time"] != F.current_timestamp())
+    previous = _stars_of(F.array_max(earlier["stamped"])).alias("previous_rating")
+    return histories.select("userid", "videoid", *_unstamped(F.array_max("history.stamped")), previous)
 
 
 def rating_counters(current: DataFrame) -> DataFrame:
@@ -39,16 +47,11 @@ def rating_counters(current: DataFrame) -> DataFrame:
     return current.groupBy("videoid").agg(*_counters())
 
 
-def counter_changes(current: DataFrame, submitted: DataFrame) -> DataFrame:
-    """What newly submitted ratings add to each video's counters, given the `current` ratings of the same pairs."""
-    both = current.withColumn("is_current", F.lit(True)).unionByName(valid_ratings(submitted), allowMissingColumns=True)
-    pairs = both.groupBy("userid", "videoid").agg(
-        _stars_of(F.max(F.when(F.col("is_current"), _stamped_rating()))).alias("before"),
-        _stars_of(F.max(_stamped_rating())).alias("after"),
-    )
-    return pairs.groupBy("videoid").agg(
-        F.count_if(F.col("before").isNull()).alias("rating_counter"),
-        F.sum(F.col("after") - F.zeroifnull("before")).alias("rating_total"),
+def counter_changes(revisions: DataFrame) -> DataFrame:
+    """What a batch of `rating_revisions` adds to each video's counters."""
+    return revisions.groupBy("videoid").agg(
+        F.count_if(F.col("previous_rating").isNull()).alias("rating_counter"),
+        F.sum(F.col("rating") - F.zeroifnull("previous_rating")).alias("rating_total"),
     )
 
 
@@ -126,6 +129,11 @@ def _stamped_rating() -> Column:
     return F.shiftleft(F.coalesce(F.unix_micros("rating_date"), F.lit(_UNDATED)), _RATING_BITS) + F.col("rating")
 
 
+def _unstamped(stamped: Column) -> list[Column]:
+    date = F.shiftright(stamped, _RATING_BITS)
+    return [_stars_of(stamped).alias("rating"), F.when(date != _UNDATED, F.timestamp_micros(date)).alias("rating_date")]
+
+
 def _stars_of(stamped: Column) -> Column:
     return stamped.bitwiseAND(2**_RATING_BITS - 1).cast("int")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -37,41 +38,43 @@ class Feed:
     def in_any_order(self, batches: int) -> DataFrame:
         """The rows in about that many batches.
 
-        A folder of enough files is read where it lies, and a later run picks up the files that have landed
-        since. A single file is cut into pieces first, so that a stop doesn't lose all progress.
+        A folder is read where it lies, and a later run picks up the files that have landed since. A single file is
+        cut into pieces first, so that a stop doesn't lose all progress.
         """
-        path, files = self._source.path, self._rows.inputFiles()
-        if len(files) < batches:
-            path, files = self._inbox, self._cut_into_pieces(batches).inputFiles()
-        return self._stream(path, maxFilesPerTrigger=min(math.ceil(len(files) / batches), _MAX_FILES_PER_BATCH))
+        source = self._cut_into_pieces(batches) if self._source.is_file() else self._source
+        files = self._spark.read.format("binaryFile").options(recursiveFileLookup=True).load(source.path).count()
+        return self._stream(source.path, maxFilesPerTrigger=min(math.ceil(files / batches) or 1, _MAX_FILES_PER_BATCH))
 
     def in_order_of(self, column: str, batches: int) -> Iterator[DataFrame]:
-        """Release the rows in consecutive ranges of a time, yielding the stream after each range.
+        """Release the rows of all new files in consecutive ranges of a time, yielding the stream after each range.
 
-        Run the stream to its end each time: a range is then exactly one batch, and no row can overtake one of
-        an earlier range. Ranges that an earlier run released aren't released again, so rows must not be added
-        to the table with a time inside them.
+        Run the stream to its end each time: a range is then exactly one batch. Progress is kept by file, so rows that
+        land later are released whatever their time. Files count as done once all their ranges have been run; after a
+        stop before that, they are released again, and the stream must drop the repeats.
         """
-        inbox, waiting = Table(self._spark, self._inbox), self._rows
-        released = max(map(int, inbox.labels()), default=None)
-        if released is not None:
-            yield self._stream(self._inbox)
-            waiting = waiting.where(F.col(column) > F.timestamp_micros(F.lit(released)))
+        inbox, done = Table(self._spark, self._inbox), Table(self._spark, f"{self._inbox}_files")
+        parts = ("file_path", "file_size", "file_modification_time")
+        waiting = self._rows.select("*", F.struct(*[f"_metadata.{part}" for part in parts]).alias("_file"))
+        if done.exists():
+            waiting = waiting.join(done.read(), "_file", "left_anti")
 
         ends = _range_ends(waiting, column, max(batches, math.ceil(self.size / _MAX_BYTES_PER_BATCH)))
+        if not ends and inbox.exists():
+            yield self._stream(self._inbox)
+            return
+        time = F.unix_micros(column)
         # An empty table gets one empty range, so that the stream runs once and creates its tables.
-        for end in ends or ([0] if released is None else []):
-            due = F.col(column) <= F.timestamp_micros(F.lit(end))
-            inbox.add(waiting.where(due), str(end))
-            waiting = self._rows.where(~due)
+        for start, end in itertools.pairwise([-(2**63), *(ends or [0])]):
+            inbox.add(waiting.where((time > start) & (time <= end)).drop("_file"))
             yield self._stream(self._inbox)
+        done.add(waiting.select("_file").distinct())
 
-    def _cut_into_pieces(self, batches: int) -> DataFrame:
+    def _cut_into_pieces(self, batches: int) -> Folder:
         per_batch = min(self.size // batches // _SMALLEST_FILE_BYTES + 1, self._spark.sparkContext.defaultParallelism)
         rows_per_file = self._rows.count() // (batches * per_batch) + 1
         inbox = Table(self._spark, self._inbox, FileFormat("parquet", {"maxRecordsPerFile": str(rows_per_file)}))
         inbox.add(self._rows, f"{self.size}-{self._source.modified_at()}")
-        return inbox.read()
+        return Folder(self._spark, self._inbox)
 
     def _stream(self, path: str, **options: int) -> DataFrame:
         return self._spark.readStream.schema(self._schema).options(recursiveFileLookup=True, **options).parquet(path)

@@ -38,6 +38,17 @@ class Folder:
         """Bytes in all files at or below the path."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        return self._files.getFileStatus(self._location).isFile()
+
+    def move_into(self, name: str, subfolder: str) -> None:
+        """Move an entry into one of this folder's subfolders."""
+        target = self._new_path(self._location, subfolder)
+        self._files.mkdirs(target)
+        if not self._files.rename(self._new_path(self._location, name), self._new_path(target, name)):
+            raise OSError(f"could not move {self.path}/{name} into {subfolder}")
+
     def modified_at(self) -> int:
         """Time of the last change, in milliseconds."""
         return self._files.getFileStatus(self._location).getModificationTime()

@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipyard.sources.folders import Folder
-
-# Sizes in bytes of a table that may be a single Parquet row group, and yet is worth more than one core.
-_FEW_ROW_GROUPS = range(4 << 20, 512 << 20)
-
 SCHEMAS = {
     "user_profiles": """
         userid string, created_date timestamp, email string, firstname string, lastname string,
@@ -40,6 +35,9 @@ SCHEMAS = {
         caption_error string""",
     "staged_files": "file_path string, body string",
     "csv_lines": "line_id bigint, file_name string, header_line string, line string",
+    "listing_vectors": "vector_id bigint, video_id string, content_features array<float>",
+    "unmask_events": """
+        unmask_id bigint, actor string, unmasked_at timestamp, table_name string, column_name string, row_key string""",
 }
 
 
@@ -51,15 +49,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table whose rows cost far more to work on than to move.
-
-    Spark can't split a row group, so a table of very few would keep most cores idle. Such a table is dealt out
-    first, after any filters. Larger tables come in many splits anyway, and are not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    if Folder(spark, table_path(data_dir, name)).size() in _FEW_ROW_GROUPS:
-        return rows.repartition(min(spark.sparkContext.defaultParallelism, 64), rows.columns[0])
-    return rows

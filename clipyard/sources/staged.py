@@ -12,7 +12,7 @@ from clipyard.functions.json_text import is_json_object, typed_field, untyped_fi
 from clipyard.functions.reuse import computed_once
 from clipyard.functions.text import non_empty
 from clipyard.sources.formats import JSON_LINES
-from clipyard.sources.site import read_spread
+from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
 STAGING = "staging"
@@ -57,7 +57,7 @@ def read_files(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFram
 
     Jobs write a document as one line of a table, since a file apiece would swamp any file system.
     """
-    files = collected = read_spread(spark, data_dir, "staged_files")
+    files = collected = read_table(spark, data_dir, "staged_files")
     for folder in (STAGING, ENHANCED):
         table = outputs.table(folder, JSON_LINES)
         if table.exists():

@@ -3,13 +3,17 @@
 Every write goes to a new folder, `<table>/version=N`, and counts only once its note is in
 `<table>/_commits`. Readers therefore see a write whole or not at all, a job may read the table that it is
 replacing, and nothing is ever overwritten or deleted. A table has one writer at a time.
+
+CSV, JSON and text tables are exports for readers that know nothing of the notes. Their replaced and unfinished
+versions are archived in `<table>/_superseded`, which such readers skip, so the table's folder shows each row once.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
@@ -19,18 +23,16 @@ from pyspark.sql.types import StructType
 from clipyard.session import run_together
 from clipyard.sources.folders import Folder, new_shared_path
 from clipyard.sources.formats import JSON_LINES, PARQUET, FileFormat
+from clipyard.sources.merging import VERSION, MergeRule
 
 _log = logging.getLogger(__name__)
 
-VERSION = "version"
+_ARCHIVE = "_superseded"
 _UNLABELLED = "unlabelled"
 
 # What a write holds: the whole table, further rows, or changes that only the table's own rule can apply.
 _WHOLE, _ADDED, _CHANGES = "whole", "added", "changes"
 
-# Reduces the rows of several versions, which carry the column `version`, to the table's current rows.
-Merge = Callable[[DataFrame], DataFrame]
-
 
 class _Commit(NamedTuple):
     number: str
@@ -42,7 +44,8 @@ class Table:
     """A stored table.
 
     With `merge`, added rows are changes to a keyed table. Writing them costs only their own size, and
-    after `compact_after` additions the merged rows become the new base, so that reading stays cheap.
+    after `compact_after` additions the merged rows become the new base, so that reading stays cheap. The rule
+    is stored in the notes, so a reader needs only the table's path.
     """
 
     def __init__(
@@ -51,7 +54,7 @@ class Table:
         path: str,
         file_format: FileFormat = PARQUET,
         partition_by: Sequence[str] = (),
-        merge: Merge | None = None,
+        merge: MergeRule | None = None,
         compact_after: int = 32,
     ) -> None:
         self.spark = spark
@@ -59,7 +62,8 @@ class Table:
         self._format = file_format
         self._partition_by = partition_by
         self._merge = merge
-        self._applies_changes = merge is not None
+        self._rule = {"merge": asdict(merge)} if merge else {}
+        self._is_export = file_format.name != PARQUET.name
         self._compact_after = compact_after
         self._notes = Folder(spark, f"{self.path}/_commits")
 
@@ -68,12 +72,16 @@ class Table:
         return bool(self._commits())
 
     def labels(self) -> set[str]:
-        """The labels of the completed additions."""
+        """The labels of the completed writes."""
         return {commit.label for commit in self._commits()} - {_UNLABELLED}
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def last_label(self) -> str | None:
+        """The label of the latest completed write, if there is one."""
+        return next((commit.label for commit in reversed(self._commits())), None)
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table and return them as read from it."""
-        number = self._write(rows, _WHOLE, "")
+        number = self._write(rows, _WHOLE, label)
         return self._load(rows.schema, [self._folder_of(number)]).drop(VERSION)
 
     def add(self, rows: DataFrame, label: str = "") -> None:
@@ -81,31 +89,38 @@ class Table:
         commits = self._commits()
         if label and any(commit.label == label for commit in commits):
             return
-        self._write(rows, _CHANGES if self._applies_changes else _ADDED, label)
+        self._write(rows, _CHANGES if self._rule else _ADDED, label)
         if self._merge and len(_since_last_whole(commits)) >= self._compact_after:
             self.replace(self.read())
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or `only` those of some keys, which are picked out before merging."""
+    def read(self) -> DataFrame:
+        """The table's current rows."""
         current = _since_last_whole(self._commits())
         if not current:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        if not self._applies_changes and any(commit.kind == _CHANGES for commit in current):
-            raise ValueError(f"{self.path} holds changes, so it must be opened the way its job opens it")
-        schema = StructType.fromJson(json.loads(self._notes.read_text(".".join(current[-1]))))
-        rows = self._load(schema, self._current_folders(current))
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
-        return (self._merge(rows) if self._merge else rows).drop(VERSION)
+        note = json.loads(self._notes.read_text(".".join(current[-1])))
+        folders = [self._folder_of(commit.number) for commit in current]
+        if note.get("replaces_days"):
+            folders = self._newest_days(folders)
+        rows = self._load(StructType.fromJson(note), folders)
+        merge = self._merge or (MergeRule(**note["merge"]) if "merge" in note else None)
+        return (merge.apply(rows) if merge else rows).drop(VERSION)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced versions, for whoever looks after retention."""
         commits = self._commits()
         replaced = commits[: len(commits) - len(_since_last_whole(commits))]
-        return [self._folder_of(commit.number) for commit in replaced]
+        parent = f"{self.path}/{_ARCHIVE}" if self._is_export else self.path
+        return [f"{parent}/{VERSION}={commit.number}" for commit in replaced]
 
-    def _current_folders(self, current: list[_Commit]) -> list[str]:
-        return [self._folder_of(commit.number) for commit in current]
+    def _newest_days(self, versions: list[str]) -> list[str]:
+        newest = {
+            name: f"{version}/{name}"
+            for version in versions
+            for name in Folder(self.spark, version).names()
+            if name.startswith("day=")
+        }
+        return list(newest.values()) or versions
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split(".", 2)) for name in self._notes.names() if not name.startswith(".")]
@@ -114,12 +129,18 @@ class Table:
         return f"{self.path}/{VERSION}={number}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> str:
-        begun = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{VERSION}=")]
+        folder = Folder(self.spark, self.path)
+        begun = [name for name in folder.names() if name.startswith(f"{VERSION}=")]
         number = f"{int(begun[-1].partition('=')[2]) + 1 if begun else 1:09d}"
         writer = rows.write.format(self._format.name).options(**self._format.options)
         writer.partitionBy(*self._partition_by).save(self._folder_of(number))
-        self._notes.write_text(".".join(_Commit(number, kind, label or _UNLABELLED)), rows.schema.json())
+        note = json.dumps(rows.schema.jsonValue() | self._rule)
+        self._notes.write_text(".".join(_Commit(number, kind, label or _UNLABELLED)), note)
         _log.info("wrote %s", self._folder_of(number))
+        if self._is_export and begun:
+            current = {f"{VERSION}={commit.number}" for commit in _since_last_whole(self._commits())}
+            for name in set(begun) - current:
+                folder.move_into(name, _ARCHIVE)
         return number
 
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
@@ -133,17 +154,7 @@ class DailyTable(Table):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, partition_by=["day"])
-        self._applies_changes = True
-
-    def _current_folders(self, current: list[_Commit]) -> list[str]:
-        versions = super()._current_folders(current)
-        newest = {
-            name: f"{version}/{name}"
-            for version in versions
-            for name in Folder(self.spark, version).names()
-            if name.startswith("day=")
-        }
-        return list(newest.values()) or versions
+        self._rule = {"replaces_days": True}
 
 
 class Outputs:

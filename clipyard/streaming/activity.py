@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.functions.times import HOUR, MICROS, utc_day
+from clipyard.functions.times import HOUR, MICROS, period_start, utc_day
 from clipyard.operators import engagement
 from clipyard.operators.engagement import is_type, on_video
-from clipyard.session import run_together
+from clipyard.operators.upserts import union_all
+from clipyard.session import cached, run_together
+from clipyard.sources.merging import MergeRule
 from clipyard.sources.site import read_table
-from clipyard.streaming.runner import StreamJob, newest_per
+from clipyard.sources.tables import Outputs
+from clipyard.streaming.runner import StreamJob, once_each
+
+_VIEWS_PER_DAY = MergeRule(["day", "videoid"], aggregates={"views": "sum", "last_viewed_at": "max"})
+_COUNTS_PER_HOUR = MergeRule(
+    ["videoid", "period_start"], aggregates=dict.fromkeys(["views", "watch_time", "likes", "complete_views"], "sum")
+)
 
 
 def stream_playback_counters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, state_partitions: int = 0
 ) -> DataFrame:
     """Keep each video's views, play time and completions in `playback_counters`, however late events come."""
-    job = StreamJob(spark, "playback_counters", data_dir, "user_activity", output_dir)
-    counters = job.outputs.table("playback_counters", merge=newest_per("videoid"))
+    job = StreamJob(spark, "playback_counters", data_dir, "user_activity", output_dir, state_partitions)
+    counters = job.outputs.table("playback_counters", merge=MergeRule(["videoid"]))
     views = _new_events(job, batches, on_video("view"), "videoid", "watch_seconds", "completed")
     job.catch_up(views.groupBy("videoid").agg(*engagement.playback_counters()), counters.add, "update")
     return counters.read()
 
 
 def stream_login_failures(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, state_partitions: int = 0
 ) -> DataFrame:
     """Count failed sign-ins per address in `login_attempts`, to show which accounts are under attack.
 
     Failures are counted per user first, so only the users that a batch touched are joined to the addresses.
     """
-    job = StreamJob(spark, "login_failures", data_dir, "user_activity", output_dir)
-    attempts = job.outputs.table("login_attempts", merge=newest_per("email"))
+    job = StreamJob(spark, "login_failures", data_dir, "user_activity", output_dir, state_partitions)
+    attempts = job.outputs.table("login_attempts", merge=MergeRule(["email"]))
     credentials = read_table(spark, data_dir, "user_credentials")
     is_failure = is_type("login_failed") & F.col("userid").isNotNull()
     failures = _new_events(job, batches, is_failure, "userid", "activity_timestamp")
@@ -47,12 +57,12 @@ def stream_login_failures(
 
 
 def stream_daily_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, state_partitions: int = 0
 ) -> DataFrame:
     """Log each view once in `view_log`, by day, and keep `daily_views`; a late view corrects its own day."""
-    job = StreamJob(spark, "daily_views", data_dir, "user_activity", output_dir)
+    job = StreamJob(spark, "daily_views", data_dir, "user_activity", output_dir, state_partitions)
     log = job.outputs.table("view_log", partition_by=["day"])
-    daily = job.outputs.table("daily_views", merge=_views_per_day)
+    daily = job.outputs.table("daily_views", merge=_VIEWS_PER_DAY)
     views = _new_events(job, batches, on_video("view"), "videoid", "userid", "activity_timestamp")
 
     def store(new_views: DataFrame, label: str) -> None:
@@ -61,7 +71,7 @@ def stream_daily_views(
         run_together(
             spark,
             lambda: log.add(by_day, label),
-            lambda: daily.add(_views_per_day(singles), label),
+            lambda: daily.add(_VIEWS_PER_DAY.apply(singles), label),
         )
 
     job.catch_up(views.withColumn("day", utc_day(F.col("activity_timestamp"))), store)
@@ -74,57 +84,55 @@ def stream_hourly_engagement(
     output_dir: str | None = None,
     batches: int = 3,
     tolerance_seconds: int = 2 * HOUR,
+    state_partitions: int = 0,
 ) -> DataFrame:
-    """Write each video's finished hours once to `finished_hours`, and return them with the `open_hours`.
+    """Write each video's finished hours once to `finished_hours`, and return all its hours so far.
 
-    An event whose device time is more than the tolerance away from its arrival goes to `untimely_events`.
-    An early event and a late one can be two tolerances apart, so the watermark waits that long; it then drops
-    only repeats, and the state holds just the last hours. Those can't be closed until more events come, so
-    they are counted provisionally, anew on each run.
+    An event whose device time is more than the tolerance away from its arrival goes to `untimely_events`; every other
+    is counted. An hour is finished once events arrive that are more than the tolerance past its end, and is kept in
+    `open_hours` until then. If a file lands out of order with events of finished hours, their counts go to
+    `hour_corrections`. The result adds up all three, so it doesn't depend on when files land.
     """
-    job = StreamJob(spark, "hourly_engagement", data_dir, "user_activity", output_dir)
-    finished = job.outputs.table("finished_hours")
-    counts = on_video("view", "like")
-    on_time = F.abs(F.unix_micros("received_at") - F.unix_micros("activity_timestamp")) <= tolerance_seconds * MICROS
-
+    job = StreamJob(spark, "hourly_engagement", data_dir, "user_activity", output_dir, state_partitions)
     for events in job.feed.in_order_of("received_at", batches):
-        closing = _closing_hours(job, events.where(counts & on_time), 2 * tolerance_seconds + 1)
-        job.catch_up(closing, finished.add)
-    job.catch_up(closing, finished.add, flush=True)
-    job.catch_up(events.where(counts & ~on_time), job.outputs.table("untimely_events").add, name="untimely")
-
-    closed = finished.read()
-    timely = read_table(spark, data_dir, "user_activity").where(counts & on_time)
-    still_open = job.outputs.publish("open_hours", engagement.hourly_engagement(_after_hours(timely, closed)))
-    hours = engagement.with_rates(engagement.with_day_and_hour(closed.unionByName(still_open)))
+        new_events = once_each(events.where(on_video("view", "like")), "activity_id")
+        job.catch_up(new_events, lambda batch, label: _store_hours(batch, label, job.outputs, tolerance_seconds))
+
+    parts = [job.outputs.table(name).read() for name in ("finished_hours", "open_hours", "hour_corrections")]
+    hours = engagement.with_rates(engagement.with_day_and_hour(_COUNTS_PER_HOUR.apply(union_all(parts))))
     return hours.select("videoid", "day", "hour", "views", "watch_time", "likes", "completion_rate")
 
 
 def _new_events(job: StreamJob, batches: int, wanted: Column, *columns: str) -> DataFrame:
     """A stream of the wanted events with the named columns, each once however often and however late it comes."""
-    return job.once_each(job.feed.in_any_order(batches).where(wanted).select("activity_id", *columns), "activity_id")
+    return once_each(job.feed.in_any_order(batches).where(wanted).select("activity_id", *columns), "activity_id")
 
 
-def _closing_hours(job: StreamJob, events: DataFrame, wait_seconds: int) -> DataFrame:
-    """A stream of each video's hours, which come out once the events have moved on by `wait_seconds`."""
-    marked = events.drop("userid", "received_at").withWatermark("activity_timestamp", f"{wait_seconds} seconds")
-    return (
-        job.once_each(marked, "activity_id", "activity_timestamp")
-        .groupBy("videoid", F.window("activity_timestamp", "1 hour").alias("period_start"))
-        .agg(*engagement.engagement_counters())
-        .withColumn("period_start", F.col("period_start.start"))
-    )
-
-
-def _after_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
-    """The events that happened after the last of the hours."""
-    (last,) = hours.agg(F.max(F.unix_seconds("period_start"))).first()
-    if last is None:
-        return events
-    return events.where(F.col("activity_timestamp") >= F.timestamp_seconds(F.lit(last + HOUR)))
+def _store_hours(events: DataFrame, label: str, outputs: Outputs, tolerance_seconds: int) -> None:
+    """Count a batch of new events, and finish the hours that it leaves behind.
 
+    The label of `open_hours` names its batch and the second at which the open hours begin. That table is written last,
+    so a batch that comes again after a stop either finds it as it was before, or has nothing left to do.
+    """
+    still_open = outputs.table("open_hours")
+    last_batch, _, opened_at = (still_open.last_label() or f"_{-(2**62)}").partition("_")
+    if last_batch == label:
+        return
+    (newest,) = events.agg(F.max(F.unix_seconds("received_at"))).first()
+    before = int(opened_at)
+    after = before if newest is None else max(before, (newest - tolerance_seconds) // HOUR * HOUR)
 
-def _views_per_day(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("day", "videoid").agg(
-        F.sum("views").alias("views"), F.max("last_viewed_at").alias("last_viewed_at")
-    )
+    on_time = F.abs(F.unix_micros("received_at") - F.unix_micros("activity_timestamp")) <= tolerance_seconds * MICROS
+    hour, start = period_start(F.col("activity_timestamp"), HOUR).alias("period_start"), F.unix_seconds("period_start")
+    counted = events.where(on_time).groupBy("videoid", hour).agg(*engagement.engagement_counters())
+    with cached(counted.select(*_COUNTS_PER_HOUR.keys, *_COUNTS_PER_HOUR.aggregates)) as added:
+        earlier = [still_open.read()] if last_batch else []
+        running = _COUNTS_PER_HOUR.apply(union_all([added.where(start >= before), *earlier]))
+        additions = {
+            "untimely_events": events.where(~on_time),
+            "hour_corrections": added.where(start < before),
+            "finished_hours": running.where(start < after),
+        }
+        writes = [partial(outputs.table(name).add, rows, label) for name, rows in additions.items()]
+        run_together(outputs.spark, *writes)
+        still_open.replace(running.where(start >= after), f"{label}_{after}")

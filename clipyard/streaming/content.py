@@ -8,51 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.scores import average_rating
-from clipyard.functions.times import DEFAULT_AS_OF, parse_time, utc_day
+from clipyard.functions.times import DEFAULT_AS_OF, micros_of, parse_time, utc_day
 from clipyard.operators import catalog
 from clipyard.operators.comments import newest_comment_first, with_comment_time
-from clipyard.operators.ranking import first_per_key
-from clipyard.operators.ratings import counter_changes, current_ratings, valid_ratings
-from clipyard.operators.upserts import add_up
-from clipyard.session import cached, run_together
+from clipyard.operators.ratings import counter_changes, rating_revisions
+from clipyard.session import run_together
+from clipyard.sources.merging import MergeRule
 from clipyard.sources.staged import STAGING, has_transcript, parse_documents, problem
-from clipyard.streaming.runner import StreamJob, newest_per
+from clipyard.streaming.runner import StreamJob, once_each
 
 
 def stream_rating_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, state_partitions: int = 0
 ) -> DataFrame:
     """Keep `current_ratings` and each video's `rating_totals` right as users rate and change their minds.
 
-    A batch moves the totals by the difference between its pairs' ratings after and before it. The totals are
-    written first, so a batch that is repeated after a stop still finds the ratings as they were before.
+    The stream's state holds the ratings of each pair of user and video, so a batch reads only its own pairs and no
+    stored table. It moves the totals by the difference between those pairs' ratings after and before it.
     """
-    job = StreamJob(spark, "rating_totals", data_dir, "user_ratings", output_dir)
-    summed = partial(add_up, keys=["videoid"], counters=["rating_counter", "rating_total"])
-    current = job.outputs.table("current_ratings", merge=current_ratings)
+    job = StreamJob(spark, "rating_totals", data_dir, "user_ratings", output_dir, state_partitions)
+    summed = MergeRule(["videoid"], aggregates={"rating_counter": "sum", "rating_total": "sum"})
+    current = job.outputs.table("current_ratings", merge=MergeRule(["userid", "videoid"]))
     totals = job.outputs.table("rating_totals", merge=summed)
 
-    def store(submitted: DataFrame, label: str) -> None:
-        with cached(current_ratings(submitted)) as latest:
-            before = current.read(only=latest.select("userid", "videoid")) if current.exists() else latest.limit(0)
-            totals.add(counter_changes(before, latest), label)
-            current.add(latest, label)
+    def store(revised: DataFrame, label: str) -> None:
+        run_together(
+            spark,
+            lambda: totals.add(counter_changes(revised), label),
+            lambda: current.add(revised.drop("previous_rating"), label),
+        )
 
-    job.catch_up(valid_ratings(job.feed.in_any_order(batches)), store)
+    job.catch_up(rating_revisions(job.feed.in_any_order(batches)), store, "update")
     return totals.read().withColumn("avg_rating", average_rating(F.col("rating_counter"), F.col("rating_total")))
 
 
 def stream_comment_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, state_partitions: int = 0
 ) -> DataFrame:
     """Write each comment once to `comments_by_video`, `comments_by_user` and `comment_activity`.
 
     Comments without an author or without a time in their id go to `quarantine`. After a stop between the
     writes, the batch comes again and only the missing writes happen. Returns the by-user table.
     """
-    job = StreamJob(spark, "comment_views", data_dir, "video_comments", output_dir)
+    job = StreamJob(spark, "comment_views", data_dir, "video_comments", output_dir, state_partitions)
     reason = F.when(F.col("commented_at").isNull(), "bad_commentid").when(F.col("userid").isNull(), "missing_userid")
-    comments = with_comment_time(job.once_each(job.feed.in_any_order(batches), "commentid"))
+    comments = with_comment_time(once_each(job.feed.in_any_order(batches), "commentid"))
 
     def store(new_comments: DataFrame, label: str) -> None:
         good = new_comments.where(F.col("reason").isNull()).select(
@@ -83,15 +83,20 @@ def stream_comment_views(
 
 
 def stream_video_expiry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    as_of: str = DEFAULT_AS_OF,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep `live_videos`: those whose latest write is no delete and whose time to live hasn't run out.
 
     The stream's state remembers the latest write of gone videos too, so a late, older write can't revive one.
     """
-    job = StreamJob(spark, "video_expiry", data_dir, "video_changes", output_dir)
-    alive = ~F.col("deleted") & catalog.is_live(as_of)
-    live = job.outputs.table("live_videos", merge=lambda rows: newest_per("videoid")(rows).where(alive))
+    job = StreamJob(spark, "video_expiry", data_dir, "video_changes", output_dir, state_partitions)
+    alive = f"NOT deleted AND (expires_at IS NULL OR unix_micros(expires_at) > {micros_of(as_of)})"
+    live = job.outputs.table("live_videos", merge=MergeRule(["videoid"], keep=alive))
     write = F.struct(
         "write_time",
         "change_id",
@@ -105,15 +110,14 @@ def stream_video_expiry(
 
 
 def stream_staged_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, state_partitions: int = 0
 ) -> DataFrame:
     """Take staged documents into `ingested_videos` as they land; bad files go to `quarantine`.
 
     Each path is taken once. Among copies of a video the smallest path wins, even if it lands last.
     """
-    job = StreamJob(spark, "staged_ingest", data_dir, "staged_files", output_dir)
-    smallest_path = partial(first_per_key, keys=["video_id"], order=["file_path"])
-    ingested = job.outputs.table("ingested_videos", merge=smallest_path)
+    job = StreamJob(spark, "staged_ingest", data_dir, "staged_files", output_dir, state_partitions)
+    ingested = job.outputs.table("ingested_videos", merge=MergeRule(["video_id"], earliest_by=["file_path"]))
     required = ("video_id", "title", "published_at", "description")
     fields = (*required, "transcript.available", "transcript.segments")
     documents = parse_documents(job.feed.in_any_order(batches), STAGING, fields).select(
@@ -133,5 +137,5 @@ def stream_staged_ingest(
             lambda: job.outputs.table("quarantine").add(landed.select("file_path", "reason").dropna(), label),
         )
 
-    job.catch_up(job.once_each(documents, "file_path"), store)
+    job.catch_up(once_each(documents, "file_path"), store)
     return ingested.read()

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clipyard.operators.ranking import first_per_key
 from clipyard.operators.skew import without_nearby_copies
 from clipyard.session import cached, with_settings
 from clipyard.sources.feeds import Feed
-from clipyard.sources.tables import VERSION, Merge, Outputs
+from clipyard.sources.tables import Outputs
 
 # Ids must be remembered for as long as a repeat can come, so state lives on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -22,69 +19,54 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_FEED_BYTES_PER_PARTITION = 1 << 30
 _ROWS_PER_FILE = 30_000
 
-# No task is held up by a feed of up to this many bytes, even if all of its rows are copies of one.
-SMALL_FEED = 64 << 20
-
 
 class StreamJob:
-    """The feed, the output folder and the checkpoints of one streaming job."""
+    """The feed, the output folder and the checkpoints of one streaming job.
+
+    State keeps the number of partitions that it had in the first run. `state_partitions` should therefore suit the
+    size that the feed will grow to, about one for each gigabyte; 0 gives one for each core of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, data_dir: str, table: str, output_dir: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, data_dir: str, table: str, output_dir: str | None, state_partitions: int
+    ) -> None:
         self.outputs = Outputs(spark, output_dir)
         self._spark = spark
+        self._partitions = state_partitions or spark.sparkContext.defaultParallelism
         self._progress = self.outputs.path_of(f"progress/{name}")
         self.feed = Feed(spark, data_dir, table, f"{self._progress}/inbox")
 
-    def once_each(self, rows: DataFrame, id_column: str, event_time: str | None = None) -> DataFrame:
-        """The stream without the rows whose id has come before.
-
-        Ids are remembered for ever, or until the watermark on `event_time` has passed them. In a large feed a
-        flood of copies is thinned out first, since all of it would go to the task that holds the id.
-        """
-        if self.feed.size > SMALL_FEED:
-            rows = without_nearby_copies(rows, id_column)
-        return rows.dropDuplicates([id_column, event_time] if event_time else [id_column])
-
-    def catch_up(
-        self,
-        rows: DataFrame,
-        store: Callable[[DataFrame, str], None],
-        mode: str = "append",
-        name: str = "main",
-        flush: bool = False,
-    ) -> None:
+    def catch_up(self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> None:
         """Call `store(batch, label)` for each batch that the checkpoint hasn't seen completed.
 
         After a stop, the last batch comes again with the same rows and label; `Table.add` knows the label.
-        Windows that the last batch has closed come out with the next one, or at once with `flush`.
         """
-        # State isn't coalesced at run time and keeps its first partitioning, so it is sized here.
-        cores = self._spark.sparkContext.defaultParallelism
-        partitions = max(cores, math.ceil(self.feed.size / _FEED_BYTES_PER_PARTITION))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Spark 4.1 fails to cache a batch that claims a sort order; coalescing drops the claim.
-            with cached(batch.coalesce(partitions)) as held:
+            with cached(batch.coalesce(self._partitions)) as held:
                 # Counting runs every partition, which commits its state even if all writes are then skipped.
                 store(held.coalesce(held.count() // _ROWS_PER_FILE + 1), f"batch-{batch_id}")
 
         settings = {
             **_STATE_SETTINGS,
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
+            "spark.sql.shuffle.partitions": str(self._partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
         with with_settings(self._spark, settings):
-            query = writer.option("checkpointLocation", f"{self._progress}/{name}").start()
+            query = writer.option("checkpointLocation", f"{self._progress}/main").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
-def newest_per(*keys: str) -> Merge:
-    """Merge rule of an upserted table: a key's row from the latest batch wins."""
-    return lambda rows: first_per_key(rows, keys, [F.desc(VERSION)])
+def once_each(rows: DataFrame, id_column: str) -> DataFrame:
+    """The stream without the rows whose id has come before, however long ago.
+
+    A flood of copies is thinned out first, since all of it would go to the task that holds the id.
+    """
+    return without_nearby_copies(rows, id_column).dropDuplicates([id_column])

@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 
 from clipyard.sources.site import table_path
-from clipyard.sources.tables import Outputs
-from clipyard.streaming import activity, content, runner
+from clipyard.sources.tables import Outputs, Table
+from clipyard.streaming import activity, content
 from tests.support import assert_matches_sql, at, raw_rows, statement_of, stored, tuples_of, uid, write_rows
 
 # Each job, the table that feeds it, and the write at which it is stopped.
@@ -42,8 +42,6 @@ def test_a_stopped_stream_resumes_without_loss_or_doubles(spark, awkward_dir, ou
 def test_a_later_run_takes_in_the_files_that_have_landed(spark, awkward_dir, tmp_path, output_dir, job, feed, stop):
     rows = raw_rows(awkward_dir, feed)
     random.Random(0).shuffle(rows)
-    if job is activity.stream_hourly_engagement:
-        rows.sort(key=lambda row: row["received_at"])
     landing = Path(table_path(tmp_path, feed))
     landing.mkdir()
     write_rows(table_path(tmp_path, "user_credentials"), "user_credentials", raw_rows(awkward_dir, "user_credentials"))
@@ -54,10 +52,30 @@ def test_a_later_run_takes_in_the_files_that_have_landed(spark, awkward_dir, tmp
     assert_matches_sql(result, awkward_dir, statement_of(job))
 
 
-@pytest.mark.parametrize("job", [activity.stream_playback_counters, activity.stream_hourly_engagement])
-def test_thinning_out_the_copies_of_a_large_feed_changes_nothing(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(runner, "SMALL_FEED", 0)
-    assert_matches_sql(job(spark, awkward_dir, batches=2), awkward_dir, statement_of(job))
+def test_views_that_land_after_their_hour_was_streamed_or_finished_still_count(spark, tmp_path, output_dir):
+    landing = Path(table_path(tmp_path, "user_activity"))
+    landing.mkdir()
+
+    def views_after(*events):
+        view = dict(activity_type="view", videoid="v")
+        rows = [view | dict(activity_id=id, activity_timestamp=at(time), received_at=at(time)) for id, time in events]
+        write_rows(landing / f"{events[0][0]}.parquet", "user_activity", rows)
+        hours = activity.stream_hourly_engagement(spark, str(tmp_path), output_dir, batches=1)
+        return tuples_of(hours, "hour", "views")
+
+    early, next_day = "2024-12-01T10:30", "2024-12-02T11:00"
+    assert views_after(("a", early)) == [(10, 1)]
+    assert views_after(("b", early), ("c", next_day)) == [(10, 2), (11, 1)]
+    assert views_after(("d", early), ("a", early)) == [(10, 3), (11, 1)]
+    tables = ("finished_hours", "hour_corrections", "open_hours")
+    assert [tuples_of(stored(spark, output_dir, name), "views") for name in tables] == [[(2,)], [(1,)], [(1,)]]
+
+
+def test_a_batch_of_ratings_reads_no_stored_ratings(spark, awkward_dir, monkeypatch):
+    read, opened = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table: opened.append(Path(table.path).name) or read(table))
+    content.stream_rating_totals(spark, awkward_dir, state_partitions=2)
+    assert opened == ["rating_totals"]
 
 
 def test_the_three_comment_tables_stay_in_step(spark, awkward_dir, output_dir, stopping_at):

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.sources.folders import Folder, materialize, shared_root
-from clipyard.sources.tables import DailyTable, Outputs
+from clipyard.sources.formats import JSON_LINES
+from clipyard.sources.merging import MergeRule
+from clipyard.sources.tables import DailyTable, Outputs, Table
 from tests.support import stored_files, tuples_of
 
 
@@ -31,20 +33,30 @@ def test_a_stopped_write_is_never_seen_and_nothing_is_deleted(spark, output_dir,
 
 
 def test_a_label_is_added_once_even_after_compaction(spark, output_dir):
-    table = Outputs(spark, output_dir).table(
-        "total", merge=lambda rows: rows.agg(F.sum("id").alias("id")), compact_after=2
-    )
+    table = Outputs(spark, output_dir).table("total", merge=MergeRule([], aggregates={"id": "sum"}), compact_after=2)
     for number in (1, 2, 2, 3, 4, 1):
         table.add(spark.range(number, number + 1), f"step.{number}")
     assert tuples_of(table.read()) == [(10,)]
     assert len(table.superseded_folders()) == 3
 
 
-def test_changes_cannot_be_read_as_if_they_were_plain_rows(spark, output_dir):
+def test_a_reader_needs_no_merge_rule(spark, output_dir):
     outputs = Outputs(spark, output_dir)
-    outputs.table("numbers", merge=lambda rows: rows.select("id").distinct()).add(spark.range(2))
-    with pytest.raises(ValueError, match="holds changes"):
-        outputs.table("numbers").read()
+    table = outputs.table("numbers", merge=MergeRule(["id"], keep="value > 0"))
+    for first, value in ((0, 5), (1, 7), (2, 0)):
+        table.add(spark.range(first, 3).withColumn("value", F.lit(value)))
+    assert tuples_of(outputs.table("numbers").read()) == [(0, 5), (1, 7)]
+
+
+def test_a_plain_reader_sees_each_row_of_an_export_once(spark, output_dir, stopping_at):
+    table = Outputs(spark, output_dir).table("numbers", JSON_LINES)
+    table.replace(spark.range(5))
+    with stopping_at("numbers"):
+        table.replace(spark.range(9))
+    table.replace(spark.range(2))
+    table.add(spark.range(7, 8))
+    assert tuples_of(spark.read.json(table.path), "id") == tuples_of(table.read()) == [(0,), (1,), (7,)]
+    assert spark.read.json(table.superseded_folders()).count() == 5
 
 
 def test_added_days_replace_those_days_only(spark, output_dir):
@@ -54,7 +66,7 @@ def test_added_days_replace_those_days_only(spark, output_dir):
     table = DailyTable(spark, output_dir)
     for rows in (days((1, "a"), (2, "b"), (2, "c")), days((2, "d"), (3, "e")), days()):
         table.add(rows)
-    assert tuples_of(table.read()) == tuples_of(days((1, "a"), (2, "d"), (3, "e")))
+    assert tuples_of(Table(spark, output_dir).read()) == tuples_of(days((1, "a"), (2, "d"), (3, "e")))
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
