@@ -23,7 +23,10 @@ _OPTIONS = {
     "int": dict(type=int),
     "float": dict(type=float),
     "bool": dict(action="store_true"),
+    "int | None": dict(type=int),
     "Sequence[str]": dict(nargs="*"),
+    "Sequence[str] | None": dict(nargs="*"),
+    "Sequence[Mapping] | DataFrame | None": dict(type=json.loads, metavar="JSON"),
     "Mapping[str, Mapping]": dict(type=json.loads, metavar="JSON"),
     "Mapping[str, Sequence[int]] | None": dict(type=json.loads, metavar="JSON"),
 }

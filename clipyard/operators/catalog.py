@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +66,10 @@ def video_filter(
 
 
 def apply_filters(rows: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
-    """One row per `filter_name` and row that passes it, all from a single scan."""
+    """One row per `filter_name` and row that passes it, all from a single scan, which skips what passes none."""
+    candidates = rows.where(reduce(operator.or_, filters.values(), F.lit(False)))
     passed = F.array(*[F.when(condition, name) for name, condition in filters.items()])
-    return rows.select(F.explode(passed).alias("filter_name"), "*").where(F.col("filter_name").isNotNull())
+    return candidates.select(F.explode(passed).alias("filter_name"), "*").where(F.col("filter_name").isNotNull())
 
 
 def policy_expiry(start: Column, policy: Column) -> Column:

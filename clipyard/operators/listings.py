@@ -106,7 +106,7 @@ def embed_url(watch_url: Column) -> Column:
     return F.replace(watch_url, F.lit("watch?v="), F.lit("embed/"))
 
 
-def imported_ids(videos: DataFrame) -> DataFrame:
-    """The distinct outside `video_id`s that the catalogue's locations point to."""
+def imported_ids(videos: DataFrame, *columns: str) -> DataFrame:
+    """The distinct outside `video_id`s that the catalogue's locations point to, with any further columns."""
     embedded = videos.where(F.col("location").contains("/embed/"))
-    return embedded.select(F.substring_index("location", "/embed/", -1).alias("video_id")).distinct()
+    return embedded.select(F.substring_index("location", "/embed/", -1).alias("video_id"), *columns).distinct()

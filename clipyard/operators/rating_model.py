@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.vectors import dot_product
 from clipyard.operators.ratings import STARS
+from clipyard.operators.vectors.audit import Goal, recall
 from clipyard.operators.vectors.factor_search import best_matches
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
@@ -71,14 +72,14 @@ class RatingModel:
         known = pairs.join(videos, "videoid", "left").join(users, "userid", "left")
         return known.select(*pairs.columns, _as_prediction(estimate), unseen.alias("cold_start"))
 
-    def best_partners(self, key: str, rated: DataFrame, limit: int) -> DataFrame:
+    def best_partners(self, key: str, rated: DataFrame, limit: int, goal: Goal = Goal(recall, 0.95)) -> DataFrame:
         """For each 'userid' the videos, or for each 'videoid' the users, with the highest `predicted` rating.
 
         Pairs in `rated` are left out.
         """
         (other,) = set(self.sides) - {key}
         queries, items = (self.sides[side].withColumnRenamed(side, "id") for side in (key, other))
-        hits = best_matches(queries, items, limit, rated.select(key, other).toDF("query_id", "item_id"))
+        hits = best_matches(queries, items, limit, goal, rated.select(key, other).toDF("query_id", "item_id"))
         pairs = hits.withColumnsRenamed({"query_id": key, "item_id": other})
         return pairs.select(key, other, _as_prediction(F.col("score") + self.mean))
 

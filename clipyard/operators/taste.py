@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.operators.engagement import on_video
 from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.tags import video_tags
+from clipyard.operators.vectors.audit import Goal
 from clipyard.operators.vectors.sparse_search import best_overlaps, rescaled, sparse_vectors
 from clipyard.operators.vectors.sums import weighted_sums
 from clipyard.sources.folders import materialize
 
+# Watching a video without rating it counts like this rating.
+_VIEW_RATING = 3
+
 
 def already_rated(current: DataFrame) -> DataFrame:
     """The pairs that a search for users must leave out."""
@@ -22,7 +27,24 @@ def preference_vectors(current: DataFrame, video_vectors: DataFrame) -> DataFram
     return weighted_sums(current.selectExpr("userid AS id", "videoid AS item_id", "rating AS weight"), video_vectors)
 
 
-def best_by_tags(current: DataFrame, videos: DataFrame, limit: int, target: float) -> DataFrame:
+def with_views(current: DataFrame, activity: DataFrame) -> DataFrame:
+    """The current ratings, and a middling `rating` for each video that a user has only watched."""
+    viewed = activity.where(on_video("view") & F.col("userid").isNotNull()).select("userid", "videoid")
+    both = current.select("userid", "videoid", "rating").unionByName(viewed, allowMissingColumns=True)
+    return both.groupBy("userid", "videoid").agg(F.coalesce(F.max("rating"), F.lit(_VIEW_RATING)).alias("rating"))
+
+
+def category_weights(current: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per user a map `category_weights`: their summed ratings in each category, as a share of the highest such sum."""
+    rated = shuffled_anew(current).join(videos.select("videoid", "category").dropna(), "videoid")
+    sums = rated.groupBy("userid", "category").agg(F.sum("rating").alias("interest"))
+    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", "interest"))))
+    gathered = sums.groupBy("userid").agg(entries.alias("sums"), F.max("interest").alias("highest"))
+    weights = F.transform_values("sums", lambda _, interest: interest / F.col("highest"))
+    return gathered.select("userid", weights.alias("category_weights"))
+
+
+def best_by_tags(current: DataFrame, videos: DataFrame, limit: int, goal: Goal) -> DataFrame:
     """Search hits for each user: the unrated videos whose tags add up to the most of their tag weights.
 
     All videos with a tag have it equally, so its champions are those whose tags, taken together, appeal most
@@ -39,4 +61,4 @@ def best_by_tags(current: DataFrame, videos: DataFrame, limit: int, target: floa
     offers = tagged.join(shuffled_anew(demand), F.xxhash64("feature") == F.col("hashed"))
     entries = offers.selectExpr("videoid AS id", "feature", "1 AS weight", "demand")
     items = materialize(sparse_vectors(entries, appeal=F.sum("demand")))
-    return best_overlaps(profiles, items, limit, target, already_rated(current))
+    return best_overlaps(profiles, items, limit, goal, already_rated(current))

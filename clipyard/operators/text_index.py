@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.functions.collections import tag_set, tally
@@ -14,6 +17,8 @@ from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.vectors.sparse_search import rescaled, sparse_vectors
 from clipyard.sources.folders import materialize
 
+_TERM_RANGES = 32
+
 
 def inverted_index(videos: DataFrame) -> DataFrame:
     """`term_count` per term, video and `field_name`, with the term's `video_count` over all three fields."""
@@ -60,7 +65,7 @@ def search(counts: DataFrame, video_total: int, queries: DataFrame, limit: int)
     """
     terms = F.explode(F.array_distinct(search_terms(F.col("query_text")))).alias("term")
     wanted = materialize(queries.select("query_text").distinct().select("query_text", terms))
-    needed = materialize(counts.join(wanted, "term", "left_semi"))
+    needed = materialize(counts.where(_may_be_among(wanted)).join(wanted, "term", "left_semi"))
     matches = needed.join(shuffled_anew(wanted.join(term_rarity(needed, video_total), "term")), "term")
     scored = matches.groupBy("query_text", F.col("id").alias("videoid")).agg(F.sum(_tf_idf()).alias("score"))
     best = top_per_group(scored, ["query_text"], [best_first(), "videoid"], limit)
@@ -73,6 +78,16 @@ def suggestion_counts(videos: DataFrame) -> DataFrame:
     return videos.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("video_count"))
 
 
+def _may_be_among(terms: DataFrame) -> Column:
+    """A condition that all the terms meet, and by which the scan of a sorted index skips files and row groups.
+
+    It lists a bounded number of ranges. A few terms get a range each, and many share them.
+    """
+    parts = terms.select("term").distinct().withColumn("part", F.ntile(_TERM_RANGES).over(Window.orderBy("term")))
+    ranges = parts.groupBy("part").agg(F.min("term"), F.max("term")).collect()
+    return reduce(operator.or_, [F.col("term").between(first, last) for _, first, last in ranges], F.lit(False))
+
+
 def _tf_idf() -> Column:
     return F.col("term_count") * F.col("rarity")
 

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.operators.integrity import listed
 from clipyard.operators.upserts import with_keys, without_keys
 from clipyard.operators.vectors.scoring import Ranking
-from clipyard.operators.vectors.search import exact_search
+from clipyard.operators.vectors.search import BROADCAST_QUERIES, exact_search
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
+from clipyard.sources.tables import Outputs
 
 _log = logging.getLogger(__name__)
 
 AUDITED_QUERIES = 512
+# A search that needs more comes close to comparing all pairs, which whoever runs it should know.
+_USUAL_EFFORT = 8
 
 # Takes the hits found for the audited queries and their exact hits, and returns a share from 0 to 1.
 Quality = Callable[[pd.DataFrame, pd.DataFrame], float]
@@ -34,47 +39,47 @@ def recall(found: pd.DataFrame, exact: pd.DataFrame) -> float:
     return (found["score"] >= needed - 1e-6).sum() / len(exact)
 
 
+@dataclass(frozen=True)
+class Goal:
+    """The share of a quality that a search must reach. What it reached goes to `search_quality` in any `outputs`."""
+
+    quality: Quality
+    target: float
+    outputs: Outputs | None = None
+
+
 def audit_sample(queries: DataFrame) -> DataFrame:
     """A repeatable random choice of queries, on which an approximate search is measured.
 
     Only about twice as many as needed enter the draw, so the task that ends it doesn't get a full list from all others.
     """
     luck = F.hash("id") / 2**32 + 0.5
-    entrants = queries.select("id", "vector").where(luck * queries.count() <= 2 * AUDITED_QUERIES)
+    entrants = queries.where(luck * queries.count() <= 2 * AUDITED_QUERIES)
     return materialize(entrants.orderBy(luck, "id").limit(AUDITED_QUERIES))
 
 
-def widen_until(
-    quality: Quality,
-    target: float,
-    search: Callable[[int], DataFrame],
+def effort_needed(
+    goal: Goal,
     queries: DataFrame,
-    items: DataFrame,
-    ranking: Ranking,
-    excluded: DataFrame | None,
-) -> DataFrame:
-    """The hits of `search(effort)` for the first effort of 1, 2, 4, ... whose quality reaches the target.
+    search: Callable[[DataFrame, int], DataFrame],
+    exact: Callable[[DataFrame], DataFrame],
+) -> int:
+    """The first effort of 1, 2, 4, ... at which `search(some_queries, effort)` reaches the goal.
 
-    With enough effort the search must become exact, so no data can defeat it; hard data only costs more.
-    Quality is measured on a sample of the queries, whose exact answers take one scan of the items.
+    Only a sample of the queries is searched here, so the caller searches all of them just once. With enough effort the
+    search must become exact, so no data can defeat it; hard data only costs more.
     """
-    if target >= 1:
-        return exact_search(queries, items, ranking, excluded)
-
-    def answer_sample() -> tuple[DataFrame, pd.DataFrame]:
-        sample = audit_sample(queries)
-        return sample.selectExpr("id AS query_id"), _to_pandas(exact_search(sample, items, ranking, excluded))
-
-    effort = 1
-    (audited, exact), found = run_together(queries.sparkSession, answer_sample, lambda: materialize(search(effort)))
-    while len(exact):
-        reached = quality(_to_pandas(with_keys(found, audited)), exact)
-        _log.info("effort %d reaches a %s of %.3f", effort, quality.__name__, reached)
-        if reached >= target - 1e-6:
-            break
+    spark, sample, effort = queries.sparkSession, audit_sample(queries), 1
+    truth, found = run_together(spark, lambda: _to_pandas(exact(sample)), lambda: _to_pandas(search(sample, effort)))
+    while (reached := float(goal.quality(found, truth)) if len(truth) else 1.0) < goal.target - 1e-6:
         effort *= 2
-        found = materialize(search(effort))
-    return found
+        found = _to_pandas(search(sample, effort))
+    level = logging.WARNING if effort > _USUAL_EFFORT else logging.INFO
+    _log.log(level, "it takes an effort of %d to reach a %s of %.3f", effort, goal.quality.__name__, reached)
+    if goal.outputs:
+        figures = dict(measure=goal.quality.__name__, target=goal.target, reached=reached, effort=effort)
+        goal.outputs.report("search_quality", listed(spark, [figures | dict(audited_hits=len(truth))]))
+    return effort
 
 
 def finish_exactly(
@@ -82,8 +87,9 @@ def finish_exactly(
 ) -> DataFrame:
     """The hits, with an exact answer for every query that got fewer than it asked for."""
     served = found.where(F.col("position") == ranking.limit).select("query_id")
-    if served.count() == queries.count():
+    if not (short := queries.count() - served.count()):
         return found
+    _log.log(logging.WARNING if short > BROADCAST_QUERIES else logging.INFO, "%d queries are answered exactly", short)
     unserved = materialize(without_keys(queries.select("id"), served.toDF("id")))
     exact = exact_search(with_keys(queries, unserved), items, ranking, excluded)
     return without_keys(found, unserved.toDF("query_id")).unionByName(exact)

@@ -18,7 +18,9 @@ _PACKED = "<f4"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width_if_empty: int = 0) -> np.ndarray:
-    """A column of equally long vectors, lists or packed, as rows of doubles."""
+    """A column of equally long vectors, lists or packed, as rows of doubles. Of structs, the `vector` is taken."""
+    if pa.types.is_struct(vectors.type):
+        vectors = pc.struct_field(vectors, "vector")
     if pa.types.is_nested(vectors.type):
         values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     else:

@@ -1,127 +1,171 @@
-"""Grouping vectors into cells of similar direction by spherical k-means. The vectors are the result of `pack`."""
+"""Grouping vectors into cells of similar direction by spherical k-means. The vectors are the result of `pack`.
+
+The centres are a table, which is read a page at a time. Every vector is compared with one page and carries the best so
+far to the next, so there can be any number of cells and no process ever holds more than a page of them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import first_per_key
-from clipyard.operators.vectors.blocks import row_chunks, to_lists, to_matrix, to_unit_rows, unit_rows
+from clipyard.operators.vectors.blocks import row_chunks, to_lists, to_unit_rows
+from clipyard.operators.vectors.packing import unpacked
 from clipyard.operators.vectors.sums import add_vectors
+from clipyard.sources.folders import materialize
 from clipyard.sources.tables import Outputs
 
-# Every task needs all centres, so their number is bounded. Past it, cells grow instead.
-MAX_CELLS = 1 << 16
+CENTRES_PER_PAGE = 8192
 
 # A vector is settled unless another centre's cosine beats that of its own by more than this.
 _SETTLED_WITHIN = 5e-5
+# A vector's cell with its cosine to the router, and the cell with the nearest centre with its cosine to that.
+_OWN = "fit double, cell int, cell_size bigint, centre_cosine double"
+_RIVAL = "rival_fit double, rival int"
+
+# Takes unit vectors, a page of centres, and what the earlier pages gave for the vectors, if there were any.
+PageStep = Callable[[np.ndarray, pa.Table, pa.StructArray | None], dict[str, np.ndarray | pa.Array]]
+
+
+class Unsettled(RuntimeError):
+    """Training ran out of passes before enough vectors had settled."""
 
 
 @dataclass(frozen=True)
 class Cells:
     """A grouping of vectors. A vector belongs to the cell whose `router` has the highest cosine with it.
 
-    `centres` are the means of the cells' unit-length members, and `sizes` their numbers of members.
+    `table` also has each `cell`'s number, which is below `count`, its `cell_size`, and its `centre`: the mean of
+    its unit-length members.
     """
 
-    routers: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
+    table: DataFrame
+    count: int
 
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add `cell`, `cell_size` and `centre_cosine` to the vectors."""
-        shared = vectors.sparkSession.sparkContext.broadcast((self.routers, unit_rows(self.centres), self.sizes))
+    def pages(self) -> Iterator[pa.Table]:
+        """The table in parts of a bounded size."""
+        for first in range(0, self.count, CENTRES_PER_PAGE):
+            page = self.table.where(F.col("cell").between(first, first + CENTRES_PER_PAGE - 1)).toArrow()
+            if len(page):
+                yield page.sort_by("cell")
+
+    def fold(self, vectors: DataFrame, step: PageStep, fields: str) -> DataFrame:
+        """The vectors with `place`, a struct of the fields that `step` has made of all pages.
+
+        The rows are written between two pages, which costs far less than comparing them with one.
+        """
+
+        def through(page: pa.Table, rows: DataFrame) -> DataFrame:
+            shared = rows.sparkSession.sparkContext.broadcast(page)
 
-        @F.arrow_udf("cell int, cell_size bigint, centre_cosine double")
-        def place(column: pa.Array) -> pa.Array:
-            routers, centres, sizes = shared.value
-            units = to_unit_rows(column)
-            cell = _nearest(units, routers)
-            parts = [cell, sizes[cell], _cosines(units, centres[cell])]
-            return pa.StructArray.from_arrays(parts, ["cell", "cell_size", "centre_cosine"])
+            @F.arrow_udf(f"struct<{fields}>")
+            def place(column: pa.Array, so_far: pa.Array) -> pa.Array:
+                parts = step(to_unit_rows(column), shared.value, None if so_far.null_count else so_far)
+                return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
-        return vectors.withColumn("_place", place("vector")).select(*vectors.columns, "_place.*")
+            return rows.withColumn("place", place("vector", "place"))
+
+        placed = vectors.withColumn("place", F.lit(None).cast(f"struct<{fields}>"))
+        for number, page in enumerate(self.pages()):
+            placed = through(page, materialize(placed) if number else placed)
+        return placed
+
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Add `cell`, `cell_size` and `centre_cosine` to the vectors. While there are no cells, all get cell 0."""
+        placed = self.fold(vectors, _own_cell, _OWN)
+        return placed.select(*vectors.columns, "place.*").drop("fit").fillna({"cell": 0})
 
     def store(self, vectors: DataFrame, outputs: Outputs) -> DataFrame:
         """Write `centres` and `vectors_by_cell`, and return the latter. A large cell spans several files."""
-        centres = pa.table(
-            {
-                "cell": np.arange(len(self.sizes), dtype=np.int32),
-                "cell_size": self.sizes,
-                "centre": to_lists(self.centres),
-                "router": to_lists(self.routers),
-            }
-        )
         by_cell = self.assign(vectors).hint("rebalance", "cell").sortWithinPartitions("cell", "id")
-        return outputs.publish("vectors_by_cell", by_cell, centres=outputs.spark.createDataFrame(centres))
+        return outputs.publish("vectors_by_cell", by_cell, centres=self.table)
 
 
 def train_cells(vectors: DataFrame, wanted: int, settled: float, max_passes: int = 100) -> Cells:
     """Group stored vectors into at most `wanted` cells; the same vectors give the same cells.
 
-    Each pass reads all vectors and sends one sum per cell and task through a shuffle. Training ends when the
-    share `settled` of the vectors has no better centre than that of its own cell.
+    Each pass reads all vectors and sends one sum per cell and batch through a shuffle. Training ends when the share
+    `settled` of the vectors has no better centre than that of its own cell, and fails if `max_passes` don't get there.
     """
-    routers = _seeds(vectors, min(wanted, MAX_CELLS))
-    if not len(routers):
-        return Cells(routers, routers, np.zeros(0, dtype=np.int64))
-    cells, _ = _regroup(vectors, routers, None)
-    for _ in range(max_passes if len(routers) > 1 else 0):
-        regrouped, unsettled = _regroup(vectors, unit_rows(cells.centres), cells.routers)
-        if unsettled <= (1 - settled) * cells.sizes.sum():
-            break
+    cells = _regroup(vectors, Cells(_seeds(vectors, wanted), wanted))
+    for _ in range(max_passes):
+        regrouped = _regroup(vectors, cells)
+        moved, total = regrouped.table.agg(F.sum("moved_in"), F.sum("cell_size")).first()
+        if not total or moved <= (1 - settled) * total:
+            return _without_gaps(cells)
         cells = regrouped
-    return cells
+    raise Unsettled(f"less than {settled:.0%} of the vectors had settled after {max_passes} passes")
 
 
-def _seeds(vectors: DataFrame, count: int) -> np.ndarray:
+def _seeds(vectors: DataFrame, count: int) -> DataFrame:
     """Different directions in the order of their hashes, so that a flood of copies gives one seed."""
     chosen = vectors.select("direction").distinct().orderBy("direction").limit(count)
-    seeds = first_per_key(vectors.join(F.broadcast(chosen), "direction", "left_semi"), ["direction"], ["id"])
-    return unit_rows(to_matrix(seeds.select("direction", "vector").toArrow().sort_by("direction")["vector"]))
-
-
-def _regroup(vectors: DataFrame, routers: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:
-    """Group the vectors by `routers`, and count those that fare better than in their cell under `earlier`.
-
-    A cell's totals are the sum of its members, followed by their number and the number that moved in.
-    """
-    shared = vectors.sparkSession.sparkContext.broadcast((routers, earlier))
-
-    def partial_totals(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, previous = shared.value
-        totals = np.zeros((len(current), current.shape[1] + 2))
-        for block in filter(len, blocks):
-            units = to_unit_rows(block["vector"])
-            cell = _nearest(units, current)
-            before = cell if previous is None else _nearest(units, previous)
-            moved = cell != before
-            moved[moved] = _cosines(units[moved], current[cell[moved]] - current[before[moved]]) > _SETTLED_WITHIN
-            for number in np.unique(cell):
-                members = np.flatnonzero(cell == number)
-                totals[number] += np.append(units[members].sum(axis=0), [len(members), moved[members].sum()])
-        used = np.flatnonzero(totals[:, -2])
-        yield pa.record_batch({"id": used, "vector": to_lists(totals[used])})
-
-    partials = vectors.select("vector").mapInArrow(partial_totals, "id bigint, vector array<double>")
-    table = add_vectors(partials).toArrow().sort_by("id")
-    shared.destroy()
-    totals = to_matrix(table["vector"])
-    sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[:, -1]
-    # Single precision drops the last bits, which depend on the order in which the tasks' sums arrived.
-    centres = (sums / sizes[:, None]).astype(np.float32).astype(np.float64)
-    return Cells(routers[table["id"].to_numpy()], centres, sizes.astype(np.int64)), int(moved.sum())
-
-
-def _nearest(units: np.ndarray, routers: np.ndarray) -> np.ndarray:
-    parts = [(units[chunk] @ routers.T).argmax(axis=1) for chunk in row_chunks(len(units), len(routers))]
-    return np.concatenate(parts).astype(np.int32)
-
-
-def _cosines(units: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", units, partners)
+    numbered = chosen.withColumn("cell", F.row_number().over(Window.orderBy("direction")) - 1)
+    firsts = first_per_key(vectors.join(numbered, "direction"), ["cell"], ["id"])
+    seeds = firsts.withColumn("centre", unpacked("vector"))
+    return materialize(seeds.selectExpr("cell", "1L AS cell_size", "centre", "centre AS router"))
+
+
+def _regroup(vectors: DataFrame, cells: Cells) -> Cells:
+    """Group the vectors by the cells' centres, and count those that fare better than before as `moved_in`."""
+    placed = cells.fold(vectors.select("vector"), _own_and_rival, f"{_OWN}, {_RIVAL}")
+    moves = F.col("place.rival_fit") - F.col("place.centre_cosine") > _SETTLED_WITHIN
+    partials = placed.select("vector", "place.rival", moves.alias("moves"))
+    totals = add_vectors(partials.mapInArrow(_totals_per_cell, "id int, vector array<double>"))
+    size, moved_in, sums = F.col("vector")[0], F.col("vector")[1], F.slice("vector", 3, F.size("vector"))
+    regrouped = totals.select(
+        F.col("id").alias("cell"),
+        size.cast("bigint").alias("cell_size"),
+        moved_in.alias("moved_in"),
+        # Single precision drops the last bits, which depend on the order in which the tasks' sums arrived.
+        F.transform(sums, lambda total: (total / size).cast("float")).alias("centre"),
+    )
+    return Cells(materialize(regrouped.join(cells.table.selectExpr("cell", "centre AS router"), "cell")), cells.count)
+
+
+def _totals_per_cell(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of each cell's members and of those that move in, followed by their sum."""
+    for block in filter(len, blocks):
+        block = block.sort_by("rival")
+        cells, starts = np.unique(block["rival"].to_numpy(), return_index=True)
+        values = np.column_stack([np.ones(len(block)), np.asarray(block["moves"]), to_unit_rows(block["vector"])])
+        yield pa.record_batch({"id": cells, "vector": to_lists(np.add.reduceat(values, starts))})
+
+
+def _without_gaps(cells: Cells) -> Cells:
+    """Number the cells anew, since some may have run empty."""
+    numbers = cells.table.select("cell", (F.row_number().over(Window.orderBy("cell")) - 1).alias("number"))
+    renumbered = cells.table.join(numbers, "cell").selectExpr("number AS cell", "cell_size", "centre", "router")
+    return Cells(materialize(renumbered), cells.count)
+
+
+def _own_cell(units: np.ndarray, page: pa.Table, so_far: pa.StructArray | None) -> dict[str, np.ndarray]:
+    fit, row = _nearest(units, to_unit_rows(page["router"]))
+    found = {"fit": fit, **{name: page[name].to_numpy()[row] for name in ("cell", "cell_size")}}
+    return _better(found | {"centre_cosine": np.vecdot(units, to_unit_rows(page["centre"])[row])}, so_far, "fit")
+
+
+def _own_and_rival(units: np.ndarray, page: pa.Table, so_far: pa.StructArray | None) -> dict[str, np.ndarray]:
+    fit, row = _nearest(units, to_unit_rows(page["centre"]))
+    rival = _better({"rival_fit": fit, "rival": page["cell"].to_numpy()[row]}, so_far, "rival_fit")
+    return _own_cell(units, page, so_far) | rival
+
+
+def _better(found: dict[str, np.ndarray], so_far: pa.StructArray | None, by: str) -> dict[str, np.ndarray]:
+    if so_far is None:
+        return found
+    improved = found[by] > so_far.field(by).to_numpy()
+    return {name: np.where(improved, values, so_far.field(name).to_numpy()) for name, values in found.items()}
+
+
+def _nearest(units: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the highest cosine with any of the directions, and the row of that direction."""
+    parts = [(units[chunk] @ directions.T).argmax(axis=1) for chunk in row_chunks(len(units), len(directions))]
+    rows = np.concatenate(parts)
+    return np.vecdot(units, directions[rows]), rows

@@ -7,14 +7,15 @@ biases and the dot product of the factors.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.vectors import norm
-from clipyard.operators.vectors.audit import finish_exactly, recall, widen_until
+from clipyard.operators.vectors.audit import Goal, effort_needed, finish_exactly
 from clipyard.operators.vectors.scoring import Ranking, dense_dot
-from clipyard.operators.vectors.search import TILE_QUERIES, are_few, exact_search, search_cells, search_one_cell
+from clipyard.operators.vectors.search import TILE_QUERIES, exact_search, search_cells
 from clipyard.sources.folders import materialize
 
 _MOST_SIGNS = 8
@@ -24,26 +25,14 @@ _SHORTEST_POWER = -4
 _OPTIMISM = 2.0
 
 
-def best_matches(queries: DataFrame, items: DataFrame, limit: int, excluded: DataFrame | None = None) -> DataFrame:
-    """Each query's items with the highest score: exact while the items are few, else by shortlists."""
-    if are_few(items):
-        return search_one_cell(*_as_vectors(queries, items), Ranking(limit, dense_dot), excluded)
-    return search_by_shortlists(queries, items, limit, excluded)
-
-
-def search_by_shortlists(
-    queries: DataFrame,
-    items: DataFrame,
-    limit: int,
-    excluded: DataFrame | None = None,
-    target: float = 0.95,
-    depth: int = 256,
+def best_matches(
+    queries: DataFrame, items: DataFrame, limit: int, goal: Goal, excluded: DataFrame | None = None, depth: int = 256
 ) -> DataFrame:
-    """Each query's items with the highest score, to a recall of `target`. Every score is the true one.
+    """Each query's items with the highest score, as far as the goal asks. Every score is the true one.
 
     A few items with a high bias or long factors win for most queries, so it pays to group the queries rather than
     the items. A group's queries are scored against the `depth` items that have the best prospects with it. The
-    shortlists grow until the target is met, and a query that exhausts its own is answered exactly.
+    shortlists grow until a sample meets the goal, and a query that exhausts its own is answered exactly.
     """
     ranking = Ranking(limit, dense_dot)
     asking, offered = _as_vectors(queries, items)
@@ -56,12 +45,16 @@ def search_by_shortlists(
     groups = grouped.groupBy(F.col("cell").alias("id")).agg(outlook.alias("vector"))
     prospects = items.withColumn("vector", _before_factors(F.col("bias"), norm(F.col("factors"))))
 
-    def search(effort: int) -> DataFrame:
+    @cache
+    def shortlists(effort: int) -> DataFrame:
         best = exact_search(groups, prospects, Ranking(depth * effort**2, dense_dot))
-        shortlists = materialize(best.selectExpr("query_id AS cell", "item_id AS id").join(offered, "id"))
-        return search_cells(grouped, shortlists, ranking, excluded)
+        return materialize(best.selectExpr("query_id AS cell", "item_id AS id").join(offered, "id"))
+
+    def search(some: DataFrame, effort: int) -> DataFrame:
+        return search_cells(some, shortlists(effort), ranking, excluded)
 
-    found = widen_until(recall, target, search, asking, offered, ranking, excluded)
+    effort = effort_needed(goal, grouped, search, lambda some: exact_search(some, offered, ranking, excluded))
+    found = materialize(search(grouped, effort))
     return finish_exactly(found, asking, offered, ranking, excluded)
 
 

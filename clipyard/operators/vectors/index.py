@@ -4,30 +4,30 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.skew import shuffled_anew
-from clipyard.operators.upserts import with_keys, without_keys
-from clipyard.operators.vectors.audit import audit_sample, finish_exactly
-from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_rows
-from clipyard.operators.vectors.cells import train_cells
-from clipyard.operators.vectors.packing import stored_packed
+from clipyard.operators.upserts import union_all, with_keys, without_keys
+from clipyard.operators.vectors import audit
+from clipyard.operators.vectors.blocks import row_chunks, to_unit_rows
+from clipyard.operators.vectors.cells import Cells, train_cells
+from clipyard.operators.vectors.packing import pack, stored_packed
 from clipyard.operators.vectors.scoring import Ranking
-from clipyard.operators.vectors.search import TILE_ITEMS, are_few, exact_search, search_cells, search_one_cell
+from clipyard.operators.vectors.search import TILE_ITEMS, exact_search, search_cells
 from clipyard.sources.folders import materialize
-from clipyard.sources.tables import Outputs
+from clipyard.sources.merging import MergeRule
+from clipyard.sources.tables import Outputs, Table
 
 _log = logging.getLogger(__name__)
 
-# Below this size, shipping a query to a cell costs more than scoring it there.
-_SMALLEST_USEFUL_CELL = 1024
 # Probing makes up for rough cells, so training stops once this share of the vectors is settled.
 _SETTLED = 0.85
 # A cell has several times more queries than members, and is shipped once for each tile of them.
@@ -36,57 +36,112 @@ _TILE = (4096, TILE_ITEMS)
 _SPARE_COPIES = 64
 # Widens the margin, so that a cell right on it isn't lost to floating-point noise.
 _ROUNDING = 1e-9
+_PROBES = "cells array<int>, fits array<double>"
+_LATEST_WRITE = MergeRule(["id"], latest_by=["sequence"])
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Packed vectors stored with their `cell`, and the direction by which each cell is found."""
+    """Packed vectors stored with their `cell`, the cells, and the folder that holds both."""
 
     members: DataFrame
-    routers: np.ndarray
+    cells: Cells
+    outputs: Outputs
 
     @classmethod
     def of(cls, items: DataFrame, folder: str, cells: int | None = None) -> VectorIndex:
         """The index of these items in `folder`, built first unless one of the very same items is there.
 
-        By default there are about as many cells as a cell has items. A few items share one cell, and searches
-        through them are exact.
+        By default there are as many cells as a cell has items. Finding a stored index only reads the items.
         """
-        packed = stored_packed(items)
-        count, digest = packed.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("id", "vector")))).first()
-        if cells is None:
-            cells = 1 if are_few(packed) else math.ceil(min(math.sqrt(count), count / _SMALLEST_USEFUL_CELL))
+        digest = F.hex(F.bit_xor(F.xxhash64("id", F.col("vector").cast("array<float>"))))
+        count, digest = items.agg(F.count("*"), digest).first()
+        cells = cells or math.ceil(math.sqrt(count))
         outputs = Outputs(items.sparkSession, f"{folder}/{count}-{digest}-{cells}")
         members, centres = outputs.table("vectors_by_cell"), outputs.table("centres")
-        if members.exists() and centres.exists():
-            routers = centres.read().select("cell", "router").toArrow().sort_by("cell")["router"]
-            return cls(members.read(), to_matrix(routers))
-        trained = train_cells(packed, cells, _SETTLED)
-        return cls(trained.store(packed, outputs), trained.routers)
+        if not (members.exists() and centres.exists()):
+            packed = stored_packed(items)
+            train_cells(packed, cells, _SETTLED).store(packed, outputs)
+        return cls(members.read().select("id", "vector", "direction", "cell"), Cells(centres.read(), cells), outputs)
+
+    def write(self, writes: DataFrame) -> None:
+        """Give each `id` the `vector` of its write with the highest `sequence`; a null vector removes the id.
+
+        The vectors join the cells that there are, and only they are stored, in one atomic addition. A write that isn't
+        newer than what the index has for its id is skipped, so a replay changes nothing.
+        """
+        changes, latest = self._changes(), _LATEST_WRITE.apply(writes.select("id", "sequence", "vector"))
+        if changes.exists():
+            applied = changes.read().select("id", F.col("sequence").alias("applied"))
+            latest = latest.join(applied, "id", "left").where("applied IS NULL OR applied < sequence").drop("applied")
+        latest = materialize(latest)
+        if not latest.isEmpty():
+            changes.add(latest.drop("vector").join(self.cells.assign(pack(latest.dropna())), "id", "left"))
+
+    def updated(self) -> VectorIndex:
+        """The index with all writes applied."""
+        if not self._changes().exists():
+            return self
+        changes = self._changes().read().select(self.members.columns)
+        return replace(self, members=union_all([without_keys(self.members, changes.select("id")), changes.dropna()]))
+
+    def with_features(self, features: DataFrame) -> VectorIndex:
+        """The index for searches by `boosted_cosine`, in which each `id` has the sparse vector `features` too."""
+        boosted = {"vector": F.struct("vector", "features"), "direction": F.xxhash64("direction", "features")}
+        members = self.members.join(features, "id").withColumns(boosted).drop("features")
+        return replace(self, members=materialize(members))
 
     def search(
         self, queries: DataFrame, ranking: Ranking, excluded: DataFrame | None = None, recall: float = 0.96
     ) -> DataFrame:
-        """Each query's best items; scores are true cosines.
+        """Each query's best items; scores are the true ones.
 
         A query probes the cells that are at most some margin further from it than the nearest. The margin isn't
         fixed: a sample of the queries is answered exactly, and it is as wide as it must be to reach the share
         `recall` of those answers. A query that still gets too few items is answered exactly.
         """
         queries = stored_packed(queries)
-        if len(self.routers) <= 1 or recall >= 1:
-            return search_one_cell(queries, self.members, ranking, excluded)
         margin = self._margin_needed(queries, ranking, excluded, recall)
-        _log.info("probing those of %d cells that are within a cosine of %.3f", len(self.routers), margin)
-        routed = materialize(queries.select("id", "vector", self._cells_within(margin).alias("cells")))
+        _log.info("probing those of %d cells that are within a cosine of %.3f", self.cells.count, margin)
+        near = partial(_cells_within, margin)
+        routed = materialize(self.cells.fold(queries.select("id", "vector"), near, _PROBES))
         searched, demanding = self._without_surplus_copies(ranking, excluded)
-        probing = routed.withColumn("cell", F.explode("cells"))
+        probing = routed.withColumn("cell", F.explode("place.cells"))
         found = search_cells(probing, searched, ranking, excluded, one_cell_per_item=True, tile=_TILE)
         trusted = materialize(found if demanding is None else without_keys(found, demanding))
-        return finish_exactly(trusted, routed, self.members, ranking, excluded)
+        return audit.finish_exactly(trusted, routed, self.members, ranking, excluded)
+
+    def search_groups(self, queries: DataFrame, groups: DataFrame, ranking: Ranking, goal: audit.Goal) -> DataFrame:
+        """Each query's best items among those whose `id` is listed in `groups` under the query's `group`.
+
+        A query probes the nearest of the cells that hold any item of its group, so other items never take a place,
+        however small the group. It probes at least one cell for each item it wants, and as many as the goal takes.
+        """
+        asking = materialize(pack(queries).join(queries.select("id", "group"), "id"))
+        listed = materialize(groups.join(self.members.select("id", "cell"), "id"))
+        members = listed.join(self.members.select("id", "vector"), "id")
+        directions = pack(self.cells.table.selectExpr("string(cell) AS id", "router AS vector"))
+        occupied = listed.selectExpr("group AS cell", "string(cell) AS id").distinct()
+        routers = materialize(occupied.join(directions, "id"))
+        as_one = {"cell": F.col("group")}
+
+        def search(some: DataFrame, effort: int) -> DataFrame:
+            cells_wanted = Ranking(ranking.limit * effort)
+            nearest = search_cells(some.withColumns(as_one), routers, cells_wanted, one_cell_per_item=True)
+            probes = materialize(nearest.selectExpr("query_id AS id", "int(item_id) AS cell")).join(some, "id")
+            within = [rows.withColumn("cell", F.concat_ws(" ", "cell", "group")) for rows in (probes, members)]
+            return search_cells(*within, ranking, one_cell_per_item=True)
+
+        def exact(some: DataFrame) -> DataFrame:
+            return search_cells(some.withColumns(as_one), members.withColumns(as_one), ranking, one_cell_per_item=True)
+
+        return search(asking, audit.effort_needed(goal, asking, search, exact))
+
+    def _changes(self) -> Table:
+        return self.outputs.table("changes", merge=_LATEST_WRITE)
 
     def _margin_needed(self, queries: DataFrame, ranking: Ranking, excluded: DataFrame | None, recall: float) -> float:
-        sample = audit_sample(queries)
+        sample = audit.audit_sample(queries)
         truth = exact_search(sample, self.members, ranking, excluded)
         homes = self.members.select(F.col("id").alias("item_id"), "cell")
         # At most `limit` rows for each query of the sample.
@@ -94,20 +149,14 @@ class VectorIndex:
         if not len(answers):
             return 0.0
         asked = sample.toArrow()
-        askers = pc.index_in(answers["query_id"], value_set=asked["id"]).to_numpy()
-        gaps = _gaps(to_unit_rows(asked["vector"]), self.routers)[askers, answers["cell"].to_numpy()]
-        return float(np.quantile(gaps, recall, method="higher")) + _ROUNDING
-
-    def _cells_within(self, margin: float) -> Column:
-        shared = self.members.sparkSession.sparkContext.broadcast(self.routers)
-
-        @F.arrow_udf("array<int>")
-        def near(vectors: pa.Array) -> pa.Array:
-            units, routers = to_unit_rows(vectors), shared.value
-            chunks = (_gaps(units[chunk], routers) <= margin for chunk in row_chunks(len(units), len(routers)))
-            return pa.array([np.flatnonzero(row) for chunk in chunks for row in chunk], pa.list_(pa.int32()))
-
-        return near("vector")
+        units, askers = to_unit_rows(asked["vector"]), pc.index_in(answers["query_id"], asked["id"]).to_numpy()
+        nearest, at_home = np.full(len(units), -1.0), np.full(len(askers), -1.0)
+        for page in self.cells.pages():
+            cosines = units @ to_unit_rows(page["router"]).T
+            columns = pc.index_in(answers["cell"], page["cell"]).fill_null(-1).to_numpy()
+            nearest = np.maximum(nearest, cosines.max(axis=1))
+            at_home = np.where(columns >= 0, cosines[askers, columns], at_home)
+        return float(np.quantile(nearest[askers] - at_home, recall, method="higher")) + _ROUNDING
 
     def _without_surplus_copies(
         self, ranking: Ranking, excluded: DataFrame | None
@@ -132,7 +181,17 @@ class VectorIndex:
         return searched, demanding.select("query_id")
 
 
-def _gaps(units: np.ndarray, routers: np.ndarray) -> np.ndarray:
-    """For each vector and cell, by how much their cosine falls short of the vector's cosine with its nearest cell."""
-    cosines = units @ routers.T
-    return cosines.max(axis=1, keepdims=True) - cosines
+def _cells_within(
+    margin: float, units: np.ndarray, page: pa.Table, so_far: pa.StructArray | None
+) -> dict[str, pa.Array]:
+    """For each vector the `cells` whose cosine is within the margin of the best so far, and those cosines as `fits`."""
+    routers, numbers = to_unit_rows(page["router"]), page["cell"].to_numpy()
+    cosines = (row for chunk in row_chunks(len(units), len(routers)) for row in units[chunk] @ routers.T)
+    earlier = [dict(cells=[], fits=[])] * len(units) if so_far is None else so_far.to_pylist()
+    cells, fits = [], []
+    for row, before in zip(cosines, earlier):
+        row = np.append(before["fits"], row)
+        near = row >= row.max() - margin
+        cells.append(np.append(np.int32(before["cells"]), numbers)[near])
+        fits.append(row[near])
+    return {"cells": pa.array(cells), "fits": pa.array(fits)}

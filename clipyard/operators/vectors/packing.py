@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, FloatType
+from pyspark.sql.types import ArrayType, FloatType
 
 from clipyard.operators.vectors.blocks import to_lists, to_matrix, to_packed, unit_rows
 from clipyard.sources.folders import materialize
@@ -42,10 +42,10 @@ def pack(vectors: DataFrame) -> DataFrame:
 
 def stored_packed(vectors: DataFrame) -> DataFrame:
     """The result of `pack`, stored to be read many times. Vectors that are packed already are returned as they are."""
-    return vectors if vectors.schema["vector"].dataType == BinaryType() else materialize(pack(vectors))
+    return materialize(pack(vectors)) if isinstance(vectors.schema["vector"].dataType, ArrayType) else vectors
 
 
-def unpacked(vector: Column) -> Column:
+def unpacked(vector: Column | str) -> Column:
     """A packed vector as a list of floats."""
 
     @F.arrow_udf("array<float>")

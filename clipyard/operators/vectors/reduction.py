@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.operators.upserts import union_all
 from clipyard.operators.vectors.blocks import to_lists, to_matrix, unit_rows, with_nulls_of
+from clipyard.operators.vectors.embedding import Encoder
 from clipyard.operators.vectors.sums import add_vectors
-from clipyard.sources.tables import Table
+from clipyard.session import run_together
+from clipyard.sources.tables import Outputs, Table
 
 # Variance below this share of the largest is numerical noise.
 _NO_VARIANCE = 1e-13
@@ -86,6 +90,20 @@ class Reduction:
         return projected(vector)
 
 
+def reductions_by_size(
+    encoded: Sequence[DataFrame], sizes: Sequence[int], encoder: Encoder, outputs: Outputs
+) -> dict[int, Reduction]:
+    """The saved reduction of the encoder for each size, fitted if need be on all frames that have that size."""
+
+    def reduction_to(size: int) -> Reduction:
+        rows = union_all([frame.select("vector").dropna() for frame, own in zip(encoded, sizes) if own == size])
+        table = outputs.table(f"reduction-{encoder.name}-{size}")
+        return Reduction.stored_or_fitted(table, rows, encoder.dimension, size)
+
+    distinct = sorted(set(sizes))
+    return dict(zip(distinct, run_together(outputs.spark, *[partial(reduction_to, size) for size in distinct])))
+
+
 def length_and_direction(vector: Column) -> Column:
     """A valid vector's `norm` and its `unit_vector`; a zero vector stays zero, and null stays null.
 

@@ -17,6 +17,7 @@ Measure = Callable[[pa.ChunkedArray], Callable[[pa.ChunkedArray], np.ndarray]]
 HITS = "query_id string, hits array<struct<item_id: string, score: double>>"
 _HIT = pa.struct({"item_id": pa.string(), "score": pa.float64()})
 _NO_HITS = pa.schema({"query_id": pa.string(), "hits": pa.list_(_HIT)}).empty_table()
+NO_SINGLE_HITS = pa.schema([("query_id", pa.string()), *_HIT]).empty_table()
 
 
 def dense_cosine(items: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
@@ -66,6 +67,12 @@ def sparse_dot(items: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray
     return score
 
 
+def boosted_cosine(items: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
+    """For structs of a dense `vector` and sparse `features`: the cosine, times 1 plus the features' dot product."""
+    cosine, boost = dense_cosine(items), sparse_dot(pc.struct_field(items, "features"))
+    return lambda queries: cosine(queries) * (1 + boost(pc.struct_field(queries, "features")))
+
+
 @dataclass(frozen=True)
 class Ranking:
     """What a search is after: the `limit` best items by a measure, among those that score `above` a bound.
@@ -102,6 +109,16 @@ class Ranking:
         starts = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
         return pa.table({"query_id": queries["id"], "hits": pa.ListArray.from_arrays(starts, hits)})
 
+    def merged(self, so_far: pa.Table, block_hits: pa.Table) -> pa.Table:
+        """Each query's best hits, one to a row, among those `so_far` and a result of `best_in_block`."""
+        lists = block_hits["hits"].combine_chunks()
+        askers = block_hits["query_id"].take(lists.value_parent_indices())
+        hits = pa.concat_tables([so_far, pa.table([askers, *lists.flatten().flatten()], schema=so_far.schema)])
+        rounded = hits.append_column("rank", [-np.rint(hits["score"].to_numpy() * 1e6)])
+        hits = hits.take(pc.sort_indices(rounded, [(name, "ascending") for name in ("query_id", "rank", "item_id")]))
+        first_of_query = _places(hits["query_id"], hits["query_id"])
+        return hits.filter(np.arange(len(hits)) - first_of_query < self.limit)
+
     def _barred(self, query_ids: pa.ChunkedArray, item_ids: pa.ChunkedArray, excluded: pa.Table | None) -> np.ndarray:
         pairs = [(query_ids, query_ids)] if self.skip_self else []
         if excluded is not None:

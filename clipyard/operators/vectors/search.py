@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from clipyard.operators.ranking import top_per_group
 from clipyard.operators.tiling import TILE, Tiling
 from clipyard.operators.upserts import union_all, with_keys
 from clipyard.operators.vectors.blocks import in_large_blocks, to_lists, to_matrix
-from clipyard.operators.vectors.scoring import HITS, Ranking
+from clipyard.operators.vectors.scoring import HITS, NO_SINGLE_HITS, Ranking
 from clipyard.session import task_count
 
 # The most queries, and excluded pairs of theirs, that are sent to every executor.
@@ -26,8 +27,8 @@ BROADCAST_PAIRS = 200_000
 TILE_QUERIES = 1024
 TILE_ITEMS = 8192
 
-# Up to this many items, scoring them all costs a query less than looking for the promising ones.
-FEW_ITEMS = 8192
+# The lists of so many partitions are merged in one task, before the merged lists meet.
+_LISTS_PER_MERGE = 1024
 
 METRICS = ("cosine", "dot_product", "euclidean")
 
@@ -65,27 +66,30 @@ def exact_search(
 ) -> DataFrame:
     """The true best items of every query, leaving out the `excluded` pairs of `query_id` and `item_id`.
 
-    A batch of queries that proves small is broadcast, and the items are scanned once where they lie. A larger
-    batch is scored in tiles. Either way only each block's best items leave a task.
+    A batch of queries that proves small is broadcast, and the items are scanned once where they lie. Each
+    partition keeps one running list per query, and the lists are merged in two levels. A larger batch is scored in
+    tiles, of which only the best items leave a task.
     """
     batch = _collect_if_small(queries.select("id", "vector"), broadcast_queries)
     barred = None
     if batch is not None and excluded is not None:
         barred = _collect_if_small(with_keys(excluded, queries.selectExpr("id AS query_id")), BROADCAST_PAIRS)
     if batch is None or (excluded is not None and barred is None):
-        return search_one_cell(queries, items, ranking, excluded)
+        return _search_all_tiles(queries, items, ranking, excluded)
 
     shared = queries.sparkSession.sparkContext.broadcast((batch, barred))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking, pairs = shared.value
-        for block in in_large_blocks(batches):
-            yield from ranking.best_in_block(asking, block, pairs).to_batches()
+        best = (ranking.best_in_block(asking, block, pairs) for block in in_large_blocks(batches))
+        yield from reduce(ranking.merged, best, NO_SINGLE_HITS).to_batches()
 
-    return _ranked(_contenders(items.select("id", "vector").mapInArrow(scan, HITS), ranking), ranking)
+    hits = items.select("id", "vector").mapInArrow(scan, "query_id string, item_id string, score double")
+    gathered = hits.withColumn("merge", F.floor(F.spark_partition_id() / _LISTS_PER_MERGE))
+    return _ranked(top_per_group(gathered, ["query_id", "merge"], [best_first(), "item_id"], ranking.limit), ranking)
 
 
-def search_one_cell(queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None) -> DataFrame:
+def _search_all_tiles(queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None) -> DataFrame:
     """Exact search in tiles. The work grows with the queries times the items, so one side should be small."""
     tiling = Tiling.as_one_cell(queries.select("id", "vector"), items.select("id", "vector"), TILE_QUERIES, TILE_ITEMS)
     if excluded is not None:
@@ -120,11 +124,6 @@ def search_cells(
     return _ranked(hits, ranking)
 
 
-def are_few(items: DataFrame) -> bool:
-    """Whether an exact search through the items is cheaper than an approximate one."""
-    return items.limit(FEW_ITEMS + 1).count() <= FEW_ITEMS
-
-
 def with_ranked_scores(hits: DataFrame) -> DataFrame:
     """The hits with scores at the six decimals they were ranked by, so that scores never rise down a list."""
     return hits.withColumn("score", in_millionths("score") / 1e6)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.reuse import computed_once
 from clipyard.operators.ranking import top_per_group
-from clipyard.operators.vectors.audit import score_share, widen_until
+from clipyard.operators.vectors.audit import Goal, effort_needed
 from clipyard.operators.vectors.scoring import Ranking, sparse_dot
-from clipyard.operators.vectors.search import are_few, search_cells, search_one_cell
+from clipyard.operators.vectors.search import exact_search, search_cells
 from clipyard.sources.folders import materialize
 
 
+def sparse_entry(feature: Column, weight: Column) -> Column:
+    """One element of a sparse vector."""
+    return F.struct(weight.cast("double").alias("weight"), F.xxhash64(feature).alias("feature"))
+
+
 def sparse_vectors(entries: DataFrame, **aggregates: Column) -> DataFrame:
     """Gather rows of `id`, `feature` and positive `weight` into one `vector` per id, heaviest feature first.
 
     Features become 64-bit hashes. Any `aggregates` over an id's rows are added under their names.
     """
-    entry = F.struct(F.col("weight").cast("double").alias("weight"), F.xxhash64("feature").alias("feature"))
+    entry = sparse_entry(F.col("feature"), F.col("weight"))
     columns = {"vector": F.sort_array(F.collect_list(entry), asc=False), **aggregates}
     return entries.groupBy("id").agg(*[column.alias(name) for name, column in columns.items()])
 
@@ -33,42 +40,33 @@ def best_overlaps(
     queries: DataFrame,
     items: DataFrame,
     limit: int,
-    target: float,
+    goal: Goal,
     excluded: DataFrame | None = None,
     skip_self: bool = False,
-) -> DataFrame:
-    """Each query's items with the highest positive dot product: exact while they are few, else by champions."""
-    ranking = Ranking(limit, sparse_dot, above=0.0, skip_self=skip_self)
-    if are_few(items):
-        return search_one_cell(queries, items, ranking, excluded)
-    return search_by_champions(queries, items, ranking, target, excluded)
-
-
-def search_by_champions(
-    queries: DataFrame,
-    items: DataFrame,
-    ranking: Ranking,
-    target: float,
-    excluded: DataFrame | None = None,
     probes: int = 3,
     depth: int = 128,
 ) -> DataFrame:
-    """Each query's best items among those that excel in its heaviest features. Every score is the true one.
+    """Each query's items with the highest positive dot product, as far as the goal asks. Every score is the true one.
 
     A feature's champions are the `depth` items in which it weighs most, or which have the highest `appeal`
     if the items have that column. A query is scored against the champions of its `probes` heaviest features,
     so the work per query doesn't grow with the catalogue, even for a tag on a third of it.
 
-    The two numbers are only where the search starts. Its result is compared with the exact answers for a
-    sample of the queries, and it widens until it has `target` of their score, up to every item that shares a
-    feature with the query. With a target of 1, all queries are answered exactly.
+    The two numbers are only where the search starts. On a sample of the queries, whose exact answers are known,
+    they are doubled until the goal is met, up to every item that shares a feature with the query.
     """
+    ranking = Ranking(limit, sparse_dot, above=0.0, skip_self=skip_self)
+    champions = cache(lambda effort: _champions(items, depth * effort))
 
-    def search(effort: int) -> DataFrame:
+    def search(some: DataFrame, effort: int) -> DataFrame:
         cells = F.explode(F.slice("vector", 1, probes * effort)["feature"]).alias("cell")
-        return search_cells(queries.select("*", cells), _champions(items, depth * effort), ranking, excluded)
+        return search_cells(some.select("*", cells), champions(effort), ranking, excluded)
+
+    def exact(some: DataFrame) -> DataFrame:
+        return exact_search(some, items, ranking, excluded)
 
-    return widen_until(score_share, target, search, queries, items, ranking, excluded)
+    # No sample can vouch for every query, so a caller who wants the exact answers pays for all pairs.
+    return exact(queries) if goal.target >= 1 else search(queries, effort_needed(goal, queries, search, exact))
 
 
 def _champions(items: DataFrame, depth: int) -> DataFrame:

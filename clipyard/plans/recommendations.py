@@ -14,13 +14,15 @@ from clipyard.operators.ranking import top_per_group
 from clipyard.operators.rating_model import RatingModel
 from clipyard.operators.ratings import current_ratings
 from clipyard.operators.upserts import with_keys
+from clipyard.operators.vectors.audit import Goal, recall, score_share
 from clipyard.operators.vectors.index import VectorIndex
-from clipyard.operators.vectors.packing import stored_packed
-from clipyard.operators.vectors.scoring import Ranking
+from clipyard.operators.vectors.packing import pack, stored_packed
+from clipyard.operators.vectors.scoring import Ranking, boosted_cosine
 from clipyard.operators.vectors.search import searchable, with_ranked_scores
+from clipyard.operators.vectors.sparse_search import sparse_entry
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
-from clipyard.sources.site import read_spread, read_table
+from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
 
@@ -28,11 +30,11 @@ def recommend_for_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10
 ) -> DataFrame:
     """Write `video_recommendations`: the videos each user is predicted to rate highest, newest first."""
-    cards = _video_cards(spark, data_dir)
-    predictions = _best_predictions(_known_ratings(spark, data_dir), "userid", limit)
+    outputs, cards = Outputs(spark, output_dir), _video_cards(spark, data_dir)
+    predictions = _best_predictions(_known_ratings(spark, data_dir), "userid", limit, outputs)
     listed = top_per_group(predictions.join(cards, "videoid"), ["userid"], newest_first(), limit)
     table = listed.select("userid", "position", "videoid", "rating", *cards.columns[1:])
-    return Outputs(spark, output_dir).publish("video_recommendations", table.sortWithinPartitions("userid", "position"))
+    return outputs.publish("video_recommendations", table.sortWithinPartitions("userid", "position"))
 
 
 def recommend_by_video(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10) -> DataFrame:
@@ -42,7 +44,8 @@ def recommend_by_video(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     outputs = Outputs(spark, output_dir)
     known = _known_ratings(spark, data_dir)
-    ranked = top_per_group(_best_predictions(known, "videoid", limit), ["videoid"], [F.desc("rating"), "userid"], limit)
+    predictions = _best_predictions(known, "videoid", limit, outputs)
+    ranked = top_per_group(predictions, ["videoid"], [F.desc("rating"), "userid"], limit)
     audience = ranked.select("videoid", "position", "userid", "rating").sortWithinPartitions("videoid", "position")
     cards = with_keys(_video_cards(spark, data_dir), known.select("videoid").distinct())
     stored_audience, stored_cards = run_together(
@@ -68,12 +71,15 @@ def co_rated_recommendations(spark: SparkSession, data_dir: str, limit: int = 10
     return co_rated(_current_ratings(spark, data_dir), limit, guarantee)
 
 
-def recommend_by_tags(spark: SparkSession, data_dir: str, limit: int = 10, target: float = 0.95) -> DataFrame:
+def recommend_by_tags(
+    spark: SparkSession, data_dir: str, limit: int = 10, target: float = 0.95, output_dir: str | None = None
+) -> DataFrame:
     """Recommend to every user the videos whose tags best fit the tags of what they rated.
 
-    In a large catalogue the search is approximate: it widens until it reaches `target` of the best possible scores.
+    The search widens until it reaches `target` of the best possible scores; `search_quality` reports how far it came.
     """
-    hits = taste.best_by_tags(_stored_ratings(spark, data_dir), read_table(spark, data_dir, "videos"), limit, target)
+    goal = Goal(score_share, target, Outputs(spark, output_dir))
+    hits = taste.best_by_tags(_stored_ratings(spark, data_dir), read_table(spark, data_dir, "videos"), limit, goal)
     return hits.toDF("userid", "position", "videoid", "score")
 
 
@@ -85,7 +91,7 @@ def recommend_by_preference(
     The videos are searched through the index under `vector_index`, which `similar_videos_ann` shares.
     """
     outputs = Outputs(spark, output_dir)
-    videos = video_vectors(read_spread(spark, data_dir, "videos"), dimension)
+    videos = video_vectors(read_table(spark, data_dir, "videos"), dimension)
     current, index = run_together(
         spark,
         lambda: _stored_ratings(spark, data_dir),
@@ -97,6 +103,42 @@ def recommend_by_preference(
     return with_ranked_scores(hits).toDF("userid", "position", "videoid", "score")
 
 
+def recommend_by_watch_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10, dimension: int = DIMENSION
+) -> DataFrame:
+    """Recommend unseen videos by what each user has watched or rated, so also to those who never rate.
+
+    Writes each user's vector and category weights to `user_preferences`. A video's score is its cosine with the vector,
+    times 1 plus the user's weight for its category. Only videos with a usable vector count, and they are searched
+    through the index under `vector_index`.
+    """
+    outputs, videos = Outputs(spark, output_dir), read_table(spark, data_dir, "videos")
+    history = taste.with_views(_current_ratings(spark, data_dir), read_table(spark, data_dir, "user_activity"))
+    seen, index = run_together(
+        spark,
+        lambda: materialize(history),
+        lambda: VectorIndex.of(video_vectors(videos, dimension), outputs.path_of("vector_index")),
+    )
+    categories = with_keys(videos.select("videoid", "category"), index.members.selectExpr("id AS videoid"))
+    summed = taste.preference_vectors(seen, index.members).toDF("userid", "preference_vector")
+    weights = taste.category_weights(seen, categories)
+    preferences = outputs.publish("user_preferences", summed.join(weights, "userid", "left"))
+
+    liked = F.transform(F.map_entries("category_weights"), lambda entry: sparse_entry(entry["key"], entry["value"]))
+    boosts = preferences.select(F.col("userid").alias("id"), F.coalesce(liked, F.array()).alias("features"))
+    users = pack(searchable(preferences, "userid", "preference_vector", dimension)).join(boosts, "id")
+    offered = categories.select("videoid", F.array(sparse_entry(F.col("category"), F.lit(1)))).toDF("id", "features")
+    hits = index.with_features(offered).search(
+        materialize(users.select("id", F.struct("vector", "features").alias("vector"))),
+        Ranking(limit, boosted_cosine),
+        taste.already_rated(seen),
+    )
+    found = with_ranked_scores(hits).toDF("userid", "position", "videoid", "score")
+    weight = F.zeroifnull(F.try_element_at("category_weights", "category")).alias("category_weight")
+    explained = found.join(categories, "videoid").join(preferences, "userid")
+    return explained.select("userid", "position", "videoid", weight, "score")
+
+
 def similar_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 5, dimension: int = DIMENSION
 ) -> DataFrame:
@@ -104,9 +146,9 @@ def similar_users(
 
     The search goes through an approximate cosine index of the users, which is kept under `user_index`.
     """
-    videos = stored_packed(video_vectors(read_spread(spark, data_dir, "videos"), dimension))
+    videos = stored_packed(video_vectors(read_table(spark, data_dir, "videos"), dimension))
     users = searchable(taste.preference_vectors(_stored_ratings(spark, data_dir), videos), "id", "vector", dimension)
-    index = VectorIndex.of(users, Outputs(spark, output_dir).path_of("user_index"))
+    index = VectorIndex.of(materialize(users), Outputs(spark, output_dir).path_of("user_index"))
     hits = index.search(index.members, Ranking(limit, skip_self=True))
     return with_ranked_scores(hits).toDF("userid", "position", "similar_userid", "score")
 
@@ -124,8 +166,8 @@ def _known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(with_keys(_current_ratings(spark, data_dir).drop("rating_date"), videos))
 
 
-def _best_predictions(known: DataFrame, key: str, limit: int) -> DataFrame:
-    best = RatingModel.fit(known).best_partners(key, known, limit)
+def _best_predictions(known: DataFrame, key: str, limit: int, outputs: Outputs) -> DataFrame:
+    best = RatingModel.fit(known).best_partners(key, known, limit, Goal(recall, 0.95, outputs))
     return best.select("userid", "videoid", F.col("predicted").cast("float").alias("rating"))
 
 

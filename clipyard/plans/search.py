@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from clipyard.operators import text_index
 from clipyard.operators.listings import first_listings
 from clipyard.operators.tags import completions
-from clipyard.operators.vectors.embedding import Encoder, HashingEncoder, has_text
+from clipyard.operators.vectors.audit import Goal, score_share
+from clipyard.operators.vectors.embedding import Encoder, has_text
+from clipyard.operators.vectors.latent import LatentEncoder
 from clipyard.operators.vectors.scoring import Ranking
 from clipyard.operators.vectors.search import exact_search
 from clipyard.operators.vectors.sparse_search import best_overlaps
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
-from clipyard.sources.site import read_spread, read_table
+from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
 STANDING_SEARCHES = ("distributed database tutorial", "database performance optimization")
@@ -26,20 +28,21 @@ STANDING_SEARCHES = ("distributed database tutorial", "database performance opti
 
 def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild `search_index`, which ignores case and accents. It is sorted by term, so a lookup reads little."""
-    index = text_index.inverted_index(read_spread(spark, data_dir, "videos"))
+    index = text_index.inverted_index(read_table(spark, data_dir, "videos"))
     return Outputs(spark, output_dir).publish("search_index", index.orderBy("term", "videoid", "field_name"))
 
 
 def search_videos(
     spark: SparkSession,
     data_dir: str,
-    searches: Sequence[str] = STANDING_SEARCHES,
+    searches: Sequence[str] | None = None,
     limit: int = 10,
     index_dir: str | None = None,
 ) -> DataFrame:
-    """Return the most relevant videos for the given searches and for every curated tag.
+    """Return the most relevant videos for the given searches, or else for the standing ones and every curated tag.
 
-    With `index_dir`, the output folder of `build_search_index`, the stored index is read instead of the texts.
+    With `index_dir`, the output folder of `build_search_index`, the stored index is read instead of the texts,
+    and of that only the parts that can hold the searches' terms.
     """
     if index_dir:
         counts = text_index.indexed_term_counts(Outputs(spark, index_dir).table("search_index").read())
@@ -51,46 +54,55 @@ def search_videos(
 def search_videos_by_meaning(
     spark: SparkSession,
     data_dir: str,
-    searches: Sequence[str] = STANDING_SEARCHES,
+    searches: Sequence[str] | None = None,
     limit: int = 10,
-    encoder: Encoder = HashingEncoder(),
+    above: float = 0.2,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
-    """Return the videos whose description is nearest to each search once both are embedded by one encoder.
+    """Return the videos whose text is nearest to each search once both are embedded by one encoder.
 
-    With a language model as the encoder, this finds videos that share no word with the search.
+    The default encoder is fitted on the catalogue, so it finds videos that use other words for the same topic, and
+    nothing for words that the catalogue lacks. A hit's cosine is `above` a bound. The searches default to the
+    standing ones and every curated tag.
     """
+    texts = read_table(spark, data_dir, "videos").select("videoid", text_index.whole_text()).toDF("id", "text")
+    encoder = encoder or LatentEncoder.fit(texts)
 
     def embedded(texts: DataFrame) -> DataFrame:
         return encoder.encode(texts.toDF("id", "text").where(has_text()))
 
-    videos = embedded(read_spread(spark, data_dir, "videos").select("videoid", "description"))
     queries = embedded(_queries(spark, data_dir, searches).distinct().select("query_text", "query_text"))
-    return exact_search(queries, videos, Ranking(limit, above=0.0)).toDF("query_text", "position", "videoid", "score")
+    hits = exact_search(queries, embedded(texts), Ranking(limit, above=above))
+    return hits.toDF("query_text", "position", "videoid", "score")
 
 
 def suggest_terms(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_share: float = 0.1, limit: int = 5
 ) -> DataFrame:
     """Write the search box's `suggestions`: per prefix the most frequent terms that many videos have."""
-    videos = read_spread(spark, data_dir, "videos")
+    videos = read_table(spark, data_dir, "videos")
     threshold = math.ceil(_video_total(spark, data_dir) * Fraction(str(min_share)))
     common = text_index.suggestion_counts(videos).where(F.col("video_count") >= threshold)
     suggestions = completions(common, "term", limit).orderBy("prefix", "position")
     return Outputs(spark, output_dir).publish("suggestions", suggestions)
 
 
-def more_like_this(spark: SparkSession, data_dir: str, limit: int = 5, target: float = 0.95) -> DataFrame:
+def more_like_this(
+    spark: SparkSession, data_dir: str, limit: int = 5, target: float = 0.95, output_dir: str | None = None
+) -> DataFrame:
     """For every video, find others that share its significant terms, scored by the cosine of TF-IDF weights.
 
-    In a large catalogue the search is approximate: it widens until it reaches `target` of the best possible scores.
+    The search widens until it reaches `target` of the best possible scores; `search_quality` reports how far it came.
     """
     counts = materialize(_video_terms(spark, data_dir))
     videos = text_index.term_vectors(counts, text_index.term_rarity(counts, _video_total(spark, data_dir)))
-    hits = best_overlaps(videos, videos, limit, target, skip_self=True)
+    hits = best_overlaps(videos, videos, limit, Goal(score_share, target, Outputs(spark, output_dir)), skip_self=True)
     return hits.toDF("videoid", "position", "similar_videoid", "score")
 
 
-def match_listings_to_catalog(spark: SparkSession, data_dir: str, limit: int = 3, target: float = 0.95) -> DataFrame:
+def match_listings_to_catalog(
+    spark: SparkSession, data_dir: str, limit: int = 3, target: float = 0.95, output_dir: str | None = None
+) -> DataFrame:
     """For every outside video, find the catalogue's most similar ones, to see what importing it would add.
 
     Title and description are weighted by the catalogue's terms and compared as in `more_like_this`.
@@ -104,18 +116,21 @@ def match_listings_to_catalog(spark: SparkSession, data_dir: str, limit: int = 3
         lambda: text_index.term_vectors(outside_counts, rarity),
         lambda: text_index.term_vectors(counts, rarity),
     )
-    return best_overlaps(listed, videos, limit, target).toDF("video_id", "position", "videoid", "score")
+    hits = best_overlaps(listed, videos, limit, Goal(score_share, target, Outputs(spark, output_dir)))
+    return hits.toDF("video_id", "position", "videoid", "score")
 
 
 def _video_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_index.term_counts(read_spread(spark, data_dir, "videos"), "videoid", text_index.whole_text())
+    return text_index.term_counts(read_table(spark, data_dir, "videos"), "videoid", text_index.whole_text())
 
 
 def _video_total(spark: SparkSession, data_dir: str) -> int:
     return read_table(spark, data_dir, "videos").count()
 
 
-def _queries(spark: SparkSession, data_dir: str, searches: Sequence[str]) -> DataFrame:
-    """The given searches and every curated tag, as `query_text`."""
-    typed = spark.tvf.explode(F.lit(list(searches)).cast("array<string>"))
-    return read_table(spark, data_dir, "tag_vectors").select("tag").union(typed).toDF("query_text")
+def _queries(spark: SparkSession, data_dir: str, searches: Sequence[str] | None) -> DataFrame:
+    """The given searches, or else the standing ones and every curated tag, as `query_text`."""
+    typed = spark.tvf.explode(F.lit(list(STANDING_SEARCHES if searches is None else searches)).cast("array<string>"))
+    if searches is None:
+        typed = typed.union(read_table(spark, data_dir, "tag_vectors").select("tag"))
+    return typed.toDF("query_text")

@@ -21,22 +21,19 @@ from clipyard.operators.vectors.cells import train_cells
 from clipyard.operators.vectors.embedding import Encoder, HashingEncoder, embed_texts
 from clipyard.operators.vectors.index import VectorIndex
 from clipyard.operators.vectors.packing import stored_packed
-from clipyard.operators.vectors.reduction import Reduction, length_and_direction
+from clipyard.operators.vectors.reduction import Reduction, length_and_direction, reductions_by_size
 from clipyard.operators.vectors.scoring import Ranking
 from clipyard.operators.vectors.search import exact_search, nearest_to_vector, searchable, with_ranked_scores
 from clipyard.session import run_together
 from clipyard.sources import layouts
 from clipyard.sources.delivery import cell, is_whole, read_records
 from clipyard.sources.folders import materialize
-from clipyard.sources.site import read_spread, read_table
+from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
 # Sizes of the stored embeddings. Videos and preferences share theirs, and its axes, to be comparable.
 EMBEDDING_SIZES = {"videos": 16, "user_preferences": 16, "tags": 8}
 
-# The most viewed video with a usable vector is looked for among this many first, and only then among all.
-_LEADERS = 100
-
 
 def validate_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = DIMENSION
@@ -48,7 +45,7 @@ def validate_vectors(
     outputs = Outputs(spark, output_dir)
     vector, verdict = F.col("content_features"), F.col("verdict")
     inspected = (
-        read_spread(spark, data_dir, "videos")
+        read_table(spark, data_dir, "videos")
         .select("videoid", vector, computed_once(verdict=vectors.vector_verdict(vector, dimension)))
         .withColumns({"accepted": verdict.isin("valid", "missing"), "vector_size": F.array_size(vector)})
     )
@@ -135,7 +132,7 @@ def similar_videos_ann(
     The index is kept under `vector_index`, and later runs reuse it for as long as the vectors are the same.
     """
     folder = Outputs(spark, output_dir).path_of("vector_index")
-    index = VectorIndex.of(video_vectors(read_spread(spark, data_dir, "videos"), dimension), folder)
+    index = VectorIndex.of(video_vectors(read_table(spark, data_dir, "videos"), dimension), folder)
     hits = index.search(index.members, Ranking(limit, skip_self=True), recall=recall)
     return with_ranked_scores(hits).toDF("videoid", "position", "similar_videoid", "score")
 
@@ -148,7 +145,7 @@ def train_vector_cells(
     Training goes on until the share `settled` of the videos is in the cell with the nearest centre. The vectors
     are stored packed; `packing.unpacked` turns them back into lists.
     """
-    videos = stored_packed(video_vectors(read_spread(spark, data_dir, "videos"), dimension))
+    videos = stored_packed(video_vectors(read_table(spark, data_dir, "videos"), dimension))
     cells = train_cells(videos, math.ceil(math.sqrt(videos.count())), settled)
     stored = cells.store(videos, Outputs(spark, output_dir))
     return stored.select(F.col("id").alias("videoid"), "cell", "cell_size", "centre_cosine")
@@ -162,7 +159,7 @@ def reduce_vectors(
     The fitted mean and axes are saved in `reduction`, and later runs into the same folder reuse them.
     """
     vector = F.col("vector")
-    videos = read_spread(spark, data_dir, "videos").selectExpr("videoid", "content_features AS vector")
+    videos = read_table(spark, data_dir, "videos").selectExpr("videoid", "content_features AS vector")
     valid = videos.where(vectors.is_valid(vector, dimension))
     reduction = Reduction.stored_or_fitted(Outputs(spark, output_dir).table("reduction"), valid, dimension, size)
     return valid.select(
@@ -182,7 +179,7 @@ def load_with_embeddings(
     the first run fits and saves and later runs reuse. Rows without text have no embedding.
     """
     outputs = Outputs(spark, output_dir)
-    videos = read_spread(spark, data_dir, "videos").drop("content_features")
+    videos = read_table(spark, data_dir, "videos").drop("content_features")
     tables = {
         "videos": videos.selectExpr("*", "videoid AS row_key", "description AS text"),
         "user_preferences": _rated_tags(spark, data_dir).selectExpr("*", "userid AS row_key"),
@@ -190,14 +187,8 @@ def load_with_embeddings(
     }
     encodings = [partial(materialize, embed_texts(rows, encoder)) for rows in tables.values()]
     encoded = dict(zip(tables, run_together(spark, *encodings)))
-
-    def reduction_to(size: int) -> Reduction:
-        rows = union_all([encoded[name].select("vector").dropna() for name in tables if EMBEDDING_SIZES[name] == size])
-        table = outputs.table(f"reduction-{encoder.name}-{size}")
-        return Reduction.stored_or_fitted(table, rows, encoder.dimension, size)
-
-    sizes = sorted(set(EMBEDDING_SIZES.values()))
-    reductions = dict(zip(sizes, run_together(spark, *[partial(reduction_to, size) for size in sizes])))
+    sizes = [EMBEDDING_SIZES[name] for name in tables]
+    reductions = reductions_by_size(list(encoded.values()), sizes, encoder, outputs)
 
     def store(name: str) -> DataFrame:
         embedding = reductions[EMBEDDING_SIZES[name]].project(F.col("vector")).cast("array<float>")
@@ -210,9 +201,9 @@ def load_with_embeddings(
 
 def _most_viewed(videos: DataFrame, activity: DataFrame) -> Row | None:
     """The `id` and `vector` of the video with the most views, or None if there are no videos."""
-    views, order = view_counts(activity).toDF("id", "views"), [F.desc("views"), "id"]
-    leader = videos.join(F.broadcast(views.orderBy(order).limit(_LEADERS)), "id").orderBy(order).first()
-    return leader or videos.join(views, "id", "left").orderBy(order).first()
+    viewed = videos.select("id").join(view_counts(activity).toDF("id", "views"), "id", "left")
+    leader = viewed.orderBy(F.desc("views"), "id").first()
+    return leader and videos.where(F.col("id") == leader.id).first()
 
 
 def _rated_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pathlib import Path
 
 import pytest
 
-from clipyard.operators.vectors import search
 from clipyard.session import build_session
 from clipyard.sources.folders import Folder
 from tests import awkward_site
@@ -24,7 +23,7 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(os.environ.get("TEST_SPARK_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -37,7 +36,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """The largest sample, for searches that need several cells."""
+    """The largest sample."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
@@ -54,14 +53,8 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def data_dir(request, monkeypatch):
-    """The data set that a test is parametrised with: sample, large, awkward or empty.
-
-    Even the large one is small enough to be searched exactly, so for it the searches are made to take the
-    approximate ways that they would take through a real catalogue.
-    """
-    if request.param == "large":
-        monkeypatch.setattr(search, "FEW_ITEMS", 0)
+def data_dir(request):
+    """The data set that a test is parametrised with: sample, large, awkward or empty."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

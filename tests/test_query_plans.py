@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clipyard.operators import text_index
 from clipyard.operators.integrity import ForeignKey, mark_orphans, violations
 from clipyard.operators.upserts import mark_range_deletes
-from clipyard.plans import catalog, comments, engagement, graph, quality, staging
+from clipyard.plans import catalog, comments, engagement, graph, quality, search, staging, vectors
 from clipyard.session import with_settings
 from tests.support import plan_of
 
@@ -38,6 +39,19 @@ def test_all_filters_share_one_scan_and_no_shuffle(spark, sample_dir):
     assert plan.count("ReadSchema") == 1 and "Exchange" not in plan
 
 
+def test_a_chosen_date_filter_reaches_the_scan(spark, sample_dir):
+    plan = plan_of(catalog.filter_videos(spark, sample_dir, {"recent": {"added_from": "2024-06-01"}}))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(added_date", plan)
+
+
+def test_the_terms_of_a_search_reach_the_scan_of_the_index(spark, site, output_dir, monkeypatch):
+    data_dir, plans = site(videos=[dict(videoid="v", name="Graph theory")]), []
+    search.build_search_index(spark, data_dir, output_dir)
+    monkeypatch.setattr(text_index, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    search.search_videos(spark, data_dir, ["graph"], index_dir=output_dir)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(term,graph\)", plans[-1])
+
+
 def test_the_front_page_sorts_no_table(spark, sample_dir):
     plan = plan_of(catalog.latest_videos(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
@@ -63,6 +77,7 @@ def test_a_line_is_split_only_once(spark, sample_dir):
         comments.newest_comments_per_video,
         graph.top_rated_neighbours,
         staging.collect_video_metadata,
+        vectors.nearest_videos_per_tag,
     ],
 )
 def test_groups_are_cut_to_their_limit_before_the_shuffle(spark, sample_dir, job):

@@ -18,7 +18,6 @@ from tests.brute_force import Comparison, rating_matrix, unit
 from tests.support import at, raw_rows, rows_of, stored, tuples_of
 
 ALL_SIZES = pytest.mark.parametrize("data_dir", ["sample", "large", "awkward", "empty"], indirect=True)
-SMALL_SIZES = pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
 
 
 def against_all_paths(hits, data_dir) -> Comparison:
@@ -72,6 +71,36 @@ def test_preference_recommendations_are_the_nearest_unrated_videos(spark, data_d
     assert all(np.allclose(saved.get(user, 0), total) for user, total in zip(users, sums))
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
+def test_watch_history_recommendations_have_the_best_boosted_cosines(spark, data_dir, output_dir):
+    videos, matrix = brute_force.usable_vectors(data_dir)
+    views = [row for row in raw_rows(data_dir, "user_activity") if row["activity_type"] == "view"]
+    interest = {(row["userid"], row["videoid"]): 3 for row in views if row["userid"] is not None}
+    interest |= {pair: row["rating"] for pair, row in brute_force.current_ratings(data_dir).items()}
+    users = sorted({user for user, _ in interest})
+    seen = brute_force.as_matrix(interest, users, videos)
+    catalog = raw_rows(data_dir, "videos")
+    filed = {(video["videoid"], video["category"]): 1 for video in catalog if video["category"] is not None}
+    categories = brute_force.as_matrix(filed, videos, sorted({category for _, category in filed}))
+    weights = seen @ categories / (seen @ categories).max(axis=1, keepdims=True, initial=1) @ categories.T
+    scores = unit(seen @ matrix) @ unit(matrix).T * (1 + weights)
+    allowed = np.where((seen == 0) & (seen @ matrix).any(axis=1, keepdims=True), scores, np.nan)
+
+    rows = tuples_of(recommendations.recommend_by_watch_history(spark, data_dir, output_dir))
+    result = Comparison([(*row[:3], row[4]) for row in rows], users, videos, allowed, 10)
+    assert result.lists_are_full and result.recall >= 0.93
+    assert [row[3] for row in rows] == pytest.approx([weights[users.index(u), videos.index(v)] for u, _, v, *_ in rows])
+    assert stored(spark, output_dir, "user_preferences").count() == seen.any(axis=1).sum()
+
+
+def test_a_user_who_only_watches_is_offered_their_category_first(spark, site):
+    shelf = dict(seen=("talks", [1, 0]), same=("talks", [3, 4]), nearer=("demos", [4, 3]), unfiled=(None, [0, 1]))
+    videos = [dict(videoid=id, category=category, content_features=vector) for id, (category, vector) in shelf.items()]
+    events = [dict(userid="u", videoid=id, activity_type=kind) for id, kind in [("seen", "view"), ("same", "VIEW")] * 2]
+    found = recommendations.recommend_by_watch_history(spark, site(videos=videos, user_activity=events), dimension=2)
+    assert tuples_of(found) == [("u", 1, "same", 1, 1.2), ("u", 2, "nearer", 0, 0.8), ("u", 3, "unfiled", 0, 0)]
+
+
 @ALL_SIZES
 def test_similar_users_have_the_nearest_preferences(spark, data_dir):
     videos, matrix = brute_force.usable_vectors(data_dir)
@@ -84,7 +113,7 @@ def test_similar_users_have_the_nearest_preferences(spark, data_dir):
     assert result.lists_are_full and result.recall >= 0.93
 
 
-@SMALL_SIZES
+@ALL_SIZES
 @pytest.mark.parametrize("job", [recommendations.recommend_for_users, recommendations.recommend_by_video])
 def test_predicted_partners_are_unrated_well_rated_and_in_order(spark, data_dir, job):
     catalog = {video["videoid"]: video for video in raw_rows(data_dir, "videos")}

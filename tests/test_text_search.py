@@ -7,7 +7,7 @@ import pytest
 
 from clipyard.plans import search
 from tests.brute_force import Comparison, terms_of, tf_idf, video_terms
-from tests.support import assert_same_rows, raw_rows, rows_of, tuples_of
+from tests.support import assert_same_rows, raw_rows, report, rows_of, tuples_of
 
 
 def positive(scores: np.ndarray) -> np.ndarray:
@@ -24,8 +24,9 @@ def similar_videos(spark, data_dir, **options) -> Comparison:
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "large", "awkward", "empty"], indirect=True)
-def test_similar_videos_have_nearly_all_of_the_best_scores(spark, data_dir):
-    assert similar_videos(spark, data_dir).score_share >= 0.93
+def test_similar_videos_have_nearly_all_of_the_best_scores(spark, data_dir, output_dir):
+    share = similar_videos(spark, data_dir, output_dir=output_dir).score_share
+    assert share >= 0.93 and report(spark, output_dir, "search_quality")[0]["reached"] == pytest.approx(share, abs=0.02)
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "large"], indirect=True)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from clipyard.operators.vectors.embedding import ModelEncoder
+from clipyard.operators.vectors.latent import LatentEncoder
 from clipyard.plans import search, vectors
 from tests import brute_force
 from tests.brute_force import Comparison, unit, usable_vectors
@@ -160,6 +161,23 @@ def test_search_by_meaning_finds_videos_without_a_shared_word(spark, site):
     ]
 
 
+def test_the_fitted_encoder_finds_tagged_videos_and_nothing_for_nonsense(spark, sample_dir):
+    tags = {video["videoid"]: brute_force.tags_of(video) for video in raw_rows(sample_dir, "videos")}
+    uses = Counter(tag for own in tags.values() for tag in own)
+    searches = [tag for tag, count in uses.items() if 5 <= count <= 40]
+    hits = tuples_of(search.search_videos_by_meaning(spark, sample_dir, [*searches, "zzzqqqxxy"], limit=5))
+    assert {hit[0] for hit in hits} == set(searches)
+    assert np.mean([tag in tags[videoid] for tag, _, videoid, _ in hits]) >= 0.5
+
+
+def test_the_fitted_encoder_links_words_that_keep_the_same_company(spark, site):
+    texts = ["car engine wheel", "auto engine wheel", "car wheel road", "soup salt pot", "stew salt pot", "soup pot"]
+    encoder = LatentEncoder.fit(spark.createDataFrame(zip(texts, texts), "id string, text string"), dimension=2)
+    data_dir = site(videos=[dict(videoid=text, description=text) for text in texts])
+    found = search.search_videos_by_meaning(spark, data_dir, ["auto"], above=0.7, encoder=encoder)
+    assert tuples_of(found, "videoid") == [(text,) for text in sorted(texts[:3])]
+
+
 def test_the_most_viewed_video_with_a_vector_is_found_behind_many_without(spark, site):
     viewed = [f"unknown {number}" for number in range(150)] * 2 + [uid(1)]
     events = [dict(activity_id=str(number), activity_type="view", videoid=id) for number, id in enumerate(viewed)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipyard.operators.tiling import TILE, Tiling
-from clipyard.operators.vectors.factor_search import search_by_shortlists
+from clipyard.operators.vectors import audit, cells
+from clipyard.operators.vectors.audit import Goal, effort_needed, recall, score_share
+from clipyard.operators.vectors.factor_search import best_matches
 from clipyard.operators.vectors.index import VectorIndex
-from clipyard.operators.vectors.packing import pack, unpacked
-from clipyard.operators.vectors.scoring import Ranking, sparse_dot
+from clipyard.operators.vectors.packing import pack, stored_packed, unpacked
+from clipyard.operators.vectors.scoring import NO_SINGLE_HITS, Ranking
 from clipyard.operators.vectors.search import exact_search, search_cells, with_ranked_scores
-from clipyard.operators.vectors.sparse_search import search_by_champions, sparse_vectors
+from clipyard.operators.vectors.sparse_search import best_overlaps, sparse_vectors
 from clipyard.operators.vectors.sums import weighted_sums
 from clipyard.session import with_settings
 from clipyard.sources.folders import materialize
@@ -92,6 +95,46 @@ def test_index_reaches_its_recall_whatever_the_shape_of_the_data(spark, output_d
     assert result.lists_are_full and result.recall >= 0.93
 
 
+def test_pages_of_centres_give_the_cells_and_hits_of_one_page(spark, tmp_path, monkeypatch):
+    items = frame(spark, np.random.default_rng(5).normal(size=(100, 6)))
+
+    def built_and_searched(name):
+        index = VectorIndex.of(items, str(tmp_path / name))
+        return tuples_of(index.members, "id", "cell"), tuples_of(with_ranked_scores(index.search(items, Ranking(3))))
+
+    in_one_page = built_and_searched("one")
+    monkeypatch.setattr(cells, "CENTRES_PER_PAGE", 6)
+    assert built_and_searched("two") == in_one_page and len({cell for _, cell in in_one_page[0]}) == 10
+
+
+def test_training_that_does_not_settle_fails(spark):
+    vectors = stored_packed(frame(spark, np.random.default_rng(6).normal(size=(300, 3))))
+    with pytest.raises(cells.Unsettled):
+        cells.train_cells(vectors, 12, settled=1.0, max_passes=1)
+
+
+def test_effort_is_tuned_on_the_sample_alone(spark, monkeypatch):
+    monkeypatch.setattr(audit, "AUDITED_QUERIES", 20)
+    searched = []
+
+    def search(some, effort):
+        searched.append(some.count())
+        return some.selectExpr("id AS query_id", f"{effort}D / 4 AS score")
+
+    assert effort_needed(Goal(score_share, 0.9), spark.range(500), search, lambda some: search(some, 4)) == 4
+    assert searched == [20] * 4
+
+
+def test_a_partition_keeps_one_running_list_for_each_query():
+    dice, ranking = np.random.default_rng(7), Ranking(3)
+    queries, items = dice.normal(size=(4, 5)), np.tile(dice.normal(size=(9, 5)), (2, 1))
+    asking, offered = (pa.table({"id": ids(side), "vector": side.tolist()}) for side in (queries, items))
+    by_block = [ranking.best_in_block(asking, offered[first : first + 5]) for first in (15, 0, 10, 5)]
+    best = reduce(ranking.merged, by_block, NO_SINGLE_HITS)
+    order = np.argsort(-(unit(queries) @ unit(items).T).round(6), kind="stable")[:, :3]
+    assert list(map(int, best["item_id"].to_pylist())) == order.ravel().tolist()
+
+
 def test_index_serves_a_query_that_has_used_up_the_first_of_many_copies(spark, output_dir):
     dice = np.random.default_rng(2)
     items = dice.normal(size=(900, 8))
@@ -112,7 +155,7 @@ def test_shortlists_grow_until_they_reach_their_recall(spark):
     barred = dice.random((300, 500)) < 0.05
     barred[0, 20:] = True
     sides = [frame(spark, side).selectExpr("id", "vector[0] AS bias", "vector AS factors") for side in (queries, items)]
-    hits = search_by_shortlists(*sides, 5, pairs(spark, barred), depth=40)
+    hits = best_matches(*sides, 5, Goal(recall, 0.95), pairs(spark, barred), depth=40)
     result = compared(hits, queries[:, :1] + items[:, 0] + queries @ items.T, barred, 5)
     assert result.lists_are_full and result.recall >= 0.95
 
@@ -122,8 +165,7 @@ def test_champion_lists_grow_until_they_reach_their_share(spark):
     weights = dice.random((200, 60)) * (dice.random((200, 60)) < np.linspace(0.01, 0.5, 60))
     entries = [(f"{row:05d}", int(column), float(weights[row, column])) for row, column in zip(*np.nonzero(weights))]
     vectors = sparse_vectors(spark.createDataFrame(entries, "id string, feature int, weight double"))
-    ranking = Ranking(5, sparse_dot, above=0.0, skip_self=True)
-    hits = search_by_champions(vectors, vectors, ranking, target=0.95, probes=1, depth=4)
+    hits = best_overlaps(vectors, vectors, 5, Goal(score_share, 0.95), skip_self=True, probes=1, depth=4)
     assert compared(hits, weights @ weights.T, np.eye(200, dtype=bool), 5).score_share >= 0.95
 
 
