@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.identifiers import is_uuid
 from clipyard.functions.numbers import parse_integer
+from clipyard.functions.reuse import using
 from clipyard.functions.times import parse_time
 from clipyard.operators.ranking import first_per_key
 from clipyard.operators.upserts import add_up, union_all
@@ -41,21 +45,46 @@ def load_counts(checked: DataFrame, expected: DataFrame, max_errors: int) -> Dat
     )
 
 
+def delivered_dimensions(records: DataFrame) -> dict[str, int]:
+    """For each file that has vectors, their most common length: the dimension of the installation it comes from."""
+    columns = {layout.name: name for layout in layouts.PUBLISHED.values() for name in layout.vectors}
+    text = cell(F.map_from_arrays(F.lit(list(columns)), F.lit(list(columns.values())))[F.col("file_name")])
+    listed = records.where(F.col("file_name").isin(*columns) & text.rlike("[0-9]"))
+    lengths = listed.select("file_name", (F.regexp_count(text, F.lit(",")) + 1).alias("length"))
+    return dict(lengths.groupBy("file_name").agg(F.mode("length", deterministic=True)).collect())
+
+
+def nulled_cells(lines: DataFrame, tables: Sequence[Layout]) -> DataFrame:
+    """Per table and column, how many cells of the loaded lines held something unreadable and were stored as null."""
+    cannot_fail = (layouts.TEXT, layouts.UUID, layouts.INT, layouts.COUNTER, layouts.BOOLEAN)
+    suspects = [
+        (layout.name, name, kind)
+        for layout in tables
+        for name, kind in layout.columns.items()
+        if kind not in cannot_fail and not name.endswith("_date")
+    ]
+    lost = [
+        F.when((F.col("file_name") == table) & using(cell(name), partial(_is_unreadable, kind)), name)
+        for table, name, kind in suspects
+    ]
+    own = lines.where(F.col("file_name").isin([table for table, _, _ in suspects]))
+    cells = own.select("file_name", F.explode(F.array(F.lit(None).cast("string"), *lost))).dropna()
+    return cells.groupBy(*cells.columns).count().toDF("table_name", "column_name", "nulled")
+
+
 def type_problem() -> Column:
     """Why a line of any file fails. A column goes by its name, so one pass checks the whole delivery."""
-    integers = {
-        name
-        for layout in layouts.PUBLISHED.values()
-        for name, cell_type in layout.columns.items()
-        if cell_type in (layouts.INT, layouts.COUNTER)
-    }
+    typed = [column for layout in layouts.PUBLISHED.values() for column in layout.columns.items()]
+    narrow = [name for name, kind in typed if kind is layouts.INT]
+    wide = [name for name, kind in typed if kind is layouts.COUNTER]
 
     def problem(name: Column, text: Column) -> Column:
         fits = (
             F.when(cell_value(text).isNull(), True)
             .when(name.endswith("id"), is_uuid(text))
             .when(name.endswith("_date"), parse_time(text).isNotNull())
-            .when(name.isin(*sorted(integers)), parse_integer(text).isNotNull())
+            .when(name.isin(narrow), layouts.INT.parse(text).isNotNull())
+            .when(name.isin(wide), parse_integer(text).isNotNull())
         )
         return F.when(~fits, F.concat(F.lit("bad_"), name))
 
@@ -64,3 +93,7 @@ def type_problem() -> Column:
         .when(cell_value(F.get("cells", 0)).isNull(), F.concat(F.lit("missing_"), F.get("header", 0)))
         .otherwise(F.get(F.array_compact(F.zip_with("header", "cells", problem)), 0))
     )
+
+
+def _is_unreadable(kind: layouts.CellType, text: Column) -> Column:
+    return text.isNotNull() & kind.parse(text).isNull()

@@ -34,3 +34,12 @@ def apply_policy(rows: DataFrame, table: str, policy: Policy = STANDARD_POLICY)
     """Mask those columns of `rows` that the policy names for the table. Filter and join before this."""
     masks = policy.get(table, {})
     return rows.withColumns({name: mask(F.col(name)) for name, mask in masks.items() if name in rows.columns})
+
+
+def mask_copied_columns(rows: DataFrame, table: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Mask a table that may hold copies of other tables' columns.
+
+    Every column that the policy masks in any table is masked, by this table's own mask if it has one.
+    """
+    anywhere = {name: mask for masks in policy.values() for name, mask in masks.items()}
+    return apply_policy(rows, table, {table: {**anywhere, **policy.get(table, {})}})

@@ -15,6 +15,8 @@ from clipyard.session import cached
 
 # A term seen in few comments counts as if it had also been seen in this many neutral ones.
 _NEUTRAL_SIGHTINGS = 5
+# Terms are hashed to so many slots, which bounds the model without leaving any term out.
+_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -25,19 +27,19 @@ class SentimentModel:
     pipeline: PipelineModel | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_terms: int = 1024, significance: float = 2.5) -> SentimentModel:
+    def fit(cls, examples: DataFrame, significance: float = 2.5) -> SentimentModel:
         """Learn from rows of `comment` and `score`.
 
         Most words carry no opinion and would only add noise. A term is kept if the comments that have it
-        differ from the mean by `significance` standard errors. With few terms left, the regression is solved
-        exactly in one more pass over the comments.
+        differ from the mean by `significance` standard errors. All such terms enter the regression, which
+        is solved iteratively.
         """
         count, mean, deviation = examples.agg(F.count("*"), F.avg("score"), F.stddev_pop("score")).first()
         if not deviation:
             return cls(0.5 if mean is None else mean)
         with cached(_with_terms(examples).select("_terms", "score")) as split:
             evidence = _evidence_per_term(split, mean, deviation).where(F.col("evidence") >= significance)
-            vocabulary = [row.term for row in evidence.orderBy(F.desc("evidence"), "term").take(max_terms)]
+            vocabulary = evidence.select("term").toArrow().sort_by("term")["term"].to_pylist()
             return cls(mean, _fit_pipeline(split, vocabulary, penalty=deviation / count) if vocabulary else None)
 
     def predict(self, comments: DataFrame) -> DataFrame:
@@ -60,11 +62,12 @@ def _fit_pipeline(split: DataFrame, vocabulary: list[str], penalty: float) -> Pi
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol="_counts"),
         Normalizer(p=1.0, inputCol="_counts", outputCol="_mix"),
     ]
-    ridge = LinearRegression(regParam=penalty, solver="normal", standardization=False)
+    ridge = LinearRegression(regParam=penalty, solver="l-bfgs", tol=1e-4, standardization=False)
     ridge.setParams(featuresCol="_mix", labelCol="score", predictionCol="_raw")
     return PipelineModel([*stages, ridge.fit(PipelineModel(stages).transform(split))])
 
 
 def _with_terms(comments: DataFrame) -> DataFrame:
     """Capitals come first so that spellings with the same capitals, like 'ß' and 'ss', give the same term."""
-    return comments.withColumn("_terms", accented_terms(or_default(F.upper("comment"))))
+    terms = accented_terms(or_default(F.upper("comment")))
+    return comments.withColumn("_terms", F.transform(terms, lambda term: F.hex(F.pmod(F.hash(term), F.lit(_SLOTS)))))

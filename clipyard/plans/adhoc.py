@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipyard.operators import catalog, engagement, ratings, tags
 from clipyard.operators.comments import distinct_comments, with_comment_time
-from clipyard.operators.masking import STANDARD_POLICY, UNMASKED, Policy, apply_policy
+from clipyard.operators.masking import STANDARD_POLICY, UNMASKED, Policy, apply_policy, mask_copied_columns
 from clipyard.sources.site import read_table
 from clipyard.sources.tables import Table
 
@@ -71,8 +71,11 @@ def query_site(
 
     `stored` are the paths of Parquet tables that jobs have written. Each becomes a view under the name of its
     folder, in place of any derived view of that name, so a lookup reads just the files that can hold its key.
+    They are masked too, whatever their names.
     """
-    create_views(spark, data_dir, UNMASKED if unmasked else STANDARD_POLICY)
+    policy = UNMASKED if unmasked else STANDARD_POLICY
+    create_views(spark, data_dir, policy)
     for table in (Table(spark, path) for path in stored):
-        table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+        name = table.path.rpartition("/")[2]
+        mask_copied_columns(table.read(), name, policy).createOrReplaceTempView(name)
     return spark.sql(statement)

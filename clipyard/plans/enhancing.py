@@ -18,6 +18,7 @@ from clipyard.operators.rewriting import PROMPT_WORDS, ExtractiveModel, TextMode
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 from clipyard.sources.formats import JSON_LINES
+from clipyard.sources.merging import MergeRule
 from clipyard.sources.staged import ENHANCED, document_path, has_transcript, parse_documents, problem, read_files
 from clipyard.sources.tables import Outputs
 
@@ -133,8 +134,9 @@ def _enhance(videos: DataFrame, model: TextModel, outputs: Outputs, as_of: str)
     metadata = F.struct(F.lit(model.name).alias("model"), F.lit(as_of).alias("generated_at"))
     described = answers.where(F.col("error").isNull()).drop("error").withColumn("enhancement_metadata", metadata)
     documents = videos.drop("state", "instalment").join(described, "video_id")
+    failures = outputs.table("failures", merge=MergeRule(["video_id"], keep="error IS NOT NULL"))
     run_together(
         outputs.spark,
         lambda: outputs.table(ENHANCED, JSON_LINES).add(documents),
-        lambda: outputs.table("failures").add(answers.select("video_id", "error").dropna()),
+        lambda: failures.add(answers.select("video_id", "error")),
     )

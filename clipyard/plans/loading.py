@@ -14,7 +14,8 @@ from clipyard.functions.collections import braces_to_brackets, in_braces, weight
 from clipyard.functions.text import or_default
 from clipyard.functions.vectors import DELIVERED_DIMENSION
 from clipyard.operators.integrity import BadData, listed
-from clipyard.operators.loading import load_counts, stored_rows, type_problem
+from clipyard.operators.loading import delivered_dimensions, load_counts, nulled_cells, stored_rows, type_problem
+from clipyard.operators.ranking import number_rows
 from clipyard.operators.upserts import add_up, insert_if_absent, union_all, upsert_columns, without_keys, written
 from clipyard.session import run_together
 from clipyard.sources import delivery, layouts
@@ -35,7 +36,7 @@ def load_csv_tables(
     output_dir: str | None = None,
     table: str | None = None,
     max_errors: int = 100,
-    dimension: int = DELIVERED_DIMENSION,
+    dimension: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Load all twelve published tables, or the one named, parents before the tables that refer to them.
@@ -44,12 +45,15 @@ def load_csv_tables(
     loaded and failed lines per table, and whether more than `max_errors` failed. `load_status` flags a run
     in which any line failed. With `strict`, a table over the limit fails the job once all is written. Every
     table is rebuilt from the delivery, so a rerun leaves the same tables.
+
+    Vectors must have `dimension` values, by default as many as most vectors of their file have. Cells that are
+    unreadable without failing their line are stored as null, and counted per column in `nulled_cells`.
     """
     if table is not None and table not in layouts.PUBLISHED:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(layouts.PUBLISHED)}")
     outputs = Outputs(spark, output_dir)
     levels = {
-        level: [layout.with_dimension(dimension) for layout in tables if table in (None, layout.name)]
+        level: [layout for layout in tables if table in (None, layout.name)]
         for level, tables in layouts.LOAD_LEVELS.items()
     }
     expected = [dict(table_name=layout.name, load_level=level) for level in levels for layout in levels[level]]
@@ -57,17 +61,22 @@ def load_csv_tables(
     inspected = records.withColumn("reason", type_problem())
     line_if_refused = F.when(F.col("reason").isNotNull(), F.col("line"))
     checked = materialize(inspected.withColumn("line", line_if_refused), partition_by=["file_name"])
+    found = {} if dimension else delivered_dimensions(accepted(checked))
+
+    def sized(layout: Layout) -> Layout:
+        return layout.with_dimension(dimension or found.get(layout.name, DELIVERED_DIMENSION))
 
     def load(layout: Layout) -> None:
         lines = accepted(checked).where(F.col("file_name") == layout.name)
         outputs.publish(layout.name, stored_rows(lines.select("line_id", *delivery.typed_cells(layout)), layout))
 
     for tables in levels.values():
-        run_together(spark, *[partial(load, layout) for layout in tables])
+        run_together(spark, *[partial(load, sized(layout)) for layout in tables])
 
     report = outputs.report("load_report", load_counts(checked, listed(spark, expected), max_errors))
     status = report.agg((F.sum("failed") > 0).alias("has_failures"), F.bool_or("over_limit").alias("over_limit"))
-    outputs.publish("quarantine", quarantined(checked), reports={"load_status": status})
+    nulled = nulled_cells(accepted(checked), [sized(layout) for tables in levels.values() for layout in tables])
+    outputs.publish("quarantine", quarantined(checked), reports={"load_status": status, "nulled_cells": nulled})
     if strict and status.first().over_limit:
         raise BadData(f"more than {max_errors} lines of a table failed; see {outputs.path_of('quarantine')}")
     return report
@@ -96,24 +105,33 @@ def merge_users_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).publish("user_profiles", merged, quarantine=quarantined(checked))
 
 
-def load_counters_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_counters_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_id: str | None = None
+) -> DataFrame:
     """Add the delivered increments to the three counter tables, and return every counter's total.
 
-    Adding isn't harmless to repeat, so each applied line is first entered in `counter_increments` under its
-    number and a hash of its text, and the tables are sums over those entries. A rerun, a longer version of
-    the delivery or the next delivery into the same folder adds only lines that aren't entered yet.
+    Adding isn't harmless to repeat, so each applied line is first entered in `counter_increments` under its delivery,
+    its file and its place in that file, and the tables are sums over those entries. By default a file's content names
+    its delivery: the same file is never applied twice, and any other is applied in full. A delivery that is loaded
+    again after it has grown or been mended needs a `delivery_id`; then only lines that aren't entered yet are added.
     """
     outputs = Outputs(spark, output_dir)
-    records = read_records(spark, data_dir)
+    names = [layout.name for layout in COUNTER_TABLES]
+    own = read_table(spark, data_dir, "csv_lines").where(F.col("file_name").isin(names))
+    content = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64("header_line", "line").cast("decimal(28,0)")))
+    deliveries = own.groupBy("file_name").agg(F.coalesce(F.lit(delivery_id), content).alias("delivery"))
+    # There is one row of `deliveries` for each of the three files.
+    placed = number_rows(own, ["file_name"], ["line_id"]).join(F.broadcast(deliveries), "file_name")
+    records = delivery.split_lines(materialize(placed))
     checked = {layout.name: checked_rows(records, layout, strict=layout.counters) for layout in COUNTER_TABLES}
-    entry = ["file_name", "line_id", F.xxhash64("header_line", "line").alias("line_hash")]
+    entry = ["delivery", "file_name", "position"]
     increments = union_all(
         [accepted(checked[layout.name]).select(*entry, *layout.columns) for layout in COUNTER_TABLES]
     )
 
     ledger = outputs.table("counter_increments", partition_by=["file_name"])
     if ledger.exists():
-        increments = without_keys(increments, ledger.read().select("file_name", "line_id", "line_hash"))
+        increments = without_keys(increments, ledger.read().select(*entry))
     refused = union_all([quarantined(lines) for lines in checked.values()])
     run_together(spark, lambda: ledger.add(increments), lambda: outputs.publish("quarantine", refused))
     applied = ledger.read()

@@ -15,7 +15,8 @@ LOAD_CSV_TABLES = f"""
         WHERE value IS NOT NULL AND (
             ends_with(name, 'id') AND {uuid("value")} IS NULL
             OR ends_with(name, '_date') AND {time("value")} IS NULL
-            OR name IN ('location_type', 'rating', 'views', 'total_play_time', 'complete_views',
+            OR name IN ('location_type', 'rating') AND {integer("value", "INT")} IS NULL
+            OR name IN ('views', 'total_play_time', 'complete_views',
                         'unique_viewers', 'rating_counter', 'rating_total', 'count')
                AND {integer("value")} IS NULL)
     ),

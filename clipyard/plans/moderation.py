@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.functions.identifiers import name_uuid
-from clipyard.functions.times import DEFAULT_AS_OF, instant
+from clipyard.functions.times import DEFAULT_AS_OF, instant, utc_day
 from clipyard.operators import moderation
 from clipyard.operators.masking import STANDARD_POLICY, Policy, apply_policy
 from clipyard.operators.ranking import number_rows
@@ -66,3 +66,25 @@ def moderation_audit(
     details = ("review_date", "status", "content_type", "flagid", "reviewer", "flagged_reason")
     trail = number_rows(apply_policy(history, "content_moderation", policy), ["contentid"], [*map(F.desc, details)])
     return Outputs(spark, output_dir).publish("moderation_audit", trail.select("contentid", "position", *details))
+
+
+def unmask_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write `unmask_audit`: how often each person looked behind each mask on each day, and at how many rows.
+
+    `unflagged_looks` are those at the moderation record of an item that had no flag at the time, which no review can
+    explain. A flag without a date counts as older than any look. Repeated events count once.
+    """
+    flags = read_table(spark, data_dir, "content_moderation").groupBy(F.col("contentid").alias("row_key"))
+    since = flags.agg(F.min(F.coalesce("review_date", instant("1970-01-01"))).alias("flagged_at"))
+    looks = read_table(spark, data_dir, "unmask_events").distinct().withColumn("table_name", F.lower("table_name"))
+    unflagged = F.col("flagged_at").isNull() | (F.col("unmasked_at") < F.col("flagged_at"))
+    counted = (
+        looks.join(shuffled_anew(since), "row_key", "left")
+        .groupBy("actor", utc_day(F.col("unmasked_at")).alias("day"), "table_name", "column_name")
+        .agg(
+            F.count("*").alias("looks"),
+            F.count_distinct("row_key").alias("rows_seen"),
+            F.count_if((F.col("table_name") == "content_moderation") & unflagged).alias("unflagged_looks"),
+        )
+    )
+    return Outputs(spark, output_dir).publish("unmask_audit", counted)

@@ -49,13 +49,13 @@ def masked_payment_info(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def account_contributions(
-    spark: SparkSession, data_dir: str, status: str = "suspended", emails: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, status: str = "suspended", emails: Sequence[str] | None = None
 ) -> DataFrame:
     """Look up every upload, comment and current rating of the accounts with a status, or with the given emails.
 
     Moderators use it to see what suspended accounts left behind, and support to answer a request for one's data.
     """
-    wanted = F.col("email").isin(*emails) if emails else F.col("account_status") == status
+    wanted = F.col("account_status") == status if emails is None else F.col("email").isin(list(emails))
     accounts = read_table(spark, data_dir, "user_profiles").where(wanted).select("userid")
 
     def theirs(table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.functions.text import single_line
 from clipyard.functions.times import DEFAULT_AS_OF, instant
 from clipyard.functions.vectors import DIMENSION, is_valid
 from clipyard.operators import catalog, engagement, ratings, tags
@@ -14,11 +15,14 @@ from clipyard.operators.comments import distinct_comments
 from clipyard.operators.integrity import PUBLISHED_KEYS, BadData, ForeignKey, broken_values, mark_orphans, row_counts
 from clipyard.operators.ranking import top_rows
 from clipyard.operators.upserts import union_all, with_keys
+from clipyard.operators.vectors.packing import stored_packed
+from clipyard.operators.vectors.reduction import length_and_direction
+from clipyard.operators.vectors.sums import weighted_sums
 from clipyard.session import run_together
 from clipyard.sources import layouts
 from clipyard.sources.folders import materialize
 from clipyard.sources.formats import BULK_CSV, JSON_LINES
-from clipyard.sources.site import read_spread, read_table
+from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
 _DERIVED_KEYS = (
@@ -32,17 +36,26 @@ _BULKY = ("description", "content_features")
 
 
 def build_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: str = DEFAULT_AS_OF,
+    dimension: int = DIMENSION,
 ) -> DataFrame:
     """Derive the twelve published tables from the raw ones and write each as bulk-load CSV.
 
     Rows that name a missing user or video are listed in `set_aside` instead. Nothing is published unless
     every foreign key then holds. Returns each table's number of rows, counted in the written files.
+
+    A tag's vector is the direction of its videos' vectors, and a user's that of the videos they rated; without any
+    such video the cell is empty. All text is normalised, in keys and in what refers to them alike. Keys that then
+    coincide are still written, and are listed in `coinciding_keys`, since a loader will keep one row of each.
     """
     outputs = Outputs(spark, output_dir)
-    users = read_table(spark, data_dir, "user_profiles")
-    checked, playback = run_together(
+    users, all_videos = read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "videos")
+    vectors, checked, playback = run_together(
         spark,
+        lambda: stored_packed(catalog.video_vectors(all_videos, dimension)),
         lambda: _checked_tables(spark, data_dir, users),
         lambda: materialize(engagement.playback_totals(read_table(spark, data_dir, "user_activity"))),
     )
@@ -51,20 +64,33 @@ def build_dataset(
     broken = broken_values(tables, PUBLISHED_KEYS + _DERIVED_KEYS).orderBy(F.desc("rows")).take(5)
     if broken:
         raise BadData(f"nothing was published, because foreign keys are broken, such as {broken}")
-    tables["videos"] = with_keys(read_spread(spark, data_dir, "videos"), tables["videos"].select("videoid"))
+    summands = {
+        "tags": tags.video_tags(tables["videos"]).selectExpr("tag AS id", "videoid AS item_id", "1 AS weight"),
+        "user_preferences": tables["video_ratings_by_user"].selectExpr(
+            "userid AS id", "videoid AS item_id", "rating AS weight"
+        ),
+    }
+    tables["videos"] = _tidied(with_keys(all_videos, tables["videos"].select("videoid")), "tags")
 
     def export(name: str) -> DataFrame:
-        return outputs.table(name, BULK_CSV).replace(layouts.PUBLISHED[name].rendered(tables[name]))
+        layout, rows = layouts.PUBLISHED[name], tables[name]
+        if name in summands:
+            direction = length_and_direction(F.col("vector"))["unit_vector"]
+            directions = weighted_sums(summands[name], vectors).select("id", direction)
+            rows = rows.join(directions.toDF(*layout.key, *layout.vectors), list(layout.key), "left")
+        return outputs.table(name, BULK_CSV).replace(layout.rendered(rows))
 
     set_aside = union_all([_orphans(name, rows) for name, rows in checked.items()])
     exports = [partial(export, name) for name in tables]
-    *files, _ = run_together(spark, *exports, lambda: outputs.publish("set_aside", set_aside))
+    coinciding = union_all([_coinciding_keys(name, tables[name]) for name in ("user_credentials", "tag_counts")])
+    findings = partial(outputs.publish, "set_aside", set_aside, coinciding_keys=coinciding)
+    *files, _ = run_together(spark, *exports, findings)
     return outputs.report("row_counts", row_counts(dict(zip(tables, files))))
 
 
 def export_videos_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `videos` as bulk-load CSV, one line per video, and return the cells as a loader reads them."""
-    cells = layouts.VIDEOS.rendered(read_spread(spark, data_dir, "videos"))
+    cells = layouts.VIDEOS.rendered(read_table(spark, data_dir, "videos"))
     return Outputs(spark, output_dir).table("videos", BULK_CSV).replace(cells).fillna("")
 
 
@@ -76,7 +102,7 @@ def export_videos_json_lines(
     Nothing is lost, except that a vector which a vector column would refuse is written as null.
     """
     vector = F.when(is_valid(F.col("content_features"), dimension), F.col("content_features"))
-    videos = read_spread(spark, data_dir, "videos").select(
+    videos = read_table(spark, data_dir, "videos").select(
         "videoid", "added_date", "name", "description", "tags", vector.alias("content_features"), "userid"
     )
     return Outputs(spark, output_dir).table("videos", JSON_LINES).replace(videos)
@@ -98,18 +124,28 @@ def _checked_tables(spark: SparkSession, data_dir: str, users: DataFrame) -> dic
 
 def _derived_tables(tables: dict[str, DataFrame], playback: DataFrame, as_of: str) -> dict[str, DataFrame]:
     videos, current = tables["videos"], tables["video_ratings_by_user"]
-    preferences = ratings.with_weight_maps(ratings.preferences(tables["users"], current, videos))
+    preferences = ratings.with_weight_maps(ratings.preferences(tables["users"], current, _tidied(videos, "tags")))
     return {
         "latest_videos": top_rows(catalog.dated_videos(videos), catalog.newest_first(), catalog.FRONT_PAGE),
-        "tags": tags.describe_tags(videos),
+        "tags": _tidied(tags.describe_tags(videos), "related_tags"),
         "tag_counts": tags.tag_counts(videos).withColumnRenamed("video_count", "count"),
         "comments_by_user": tables["comments"],
         "video_playback_stats": with_keys(playback, videos.select("videoid")),
         "video_ratings": ratings.rating_counters(current),
-        "user_preferences": preferences.withColumn("last_updated", instant(as_of)),
+        "user_preferences": materialize(preferences.withColumn("last_updated", instant(as_of))),
     }
 
 
+def _tidied(rows: DataFrame, tag_list: str) -> DataFrame:
+    return rows.withColumn(tag_list, F.transform(tag_list, single_line))
+
+
+def _coinciding_keys(name: str, rows: DataFrame) -> DataFrame:
+    (key,) = layouts.PUBLISHED[name].key
+    counted = rows.groupBy(F.lit(key).alias("column_name"), single_line(F.col(key)).alias("written_as")).count()
+    return counted.where(F.col("count") > 1)
+
+
 def _sound(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from clipyard.operators import integrity
 from clipyard.operators.comments import distinct_comments
 from clipyard.operators.integrity import PUBLISHED_KEYS, BadData, ForeignKey
+from clipyard.operators.loading import type_problem
 from clipyard.operators.profiling import profile_columns
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.tags import tag_counts
 from clipyard.operators.upserts import union_all
+from clipyard.plans.loading import load_csv_tables
 from clipyard.session import run_together
-from clipyard.sources.delivery import cell, is_whole, read_records
+from clipyard.sources.delivery import cell, is_whole, read_records, typed_cells
 from clipyard.sources.folders import materialize
-from clipyard.sources.site import SCHEMAS, read_table
+from clipyard.sources.layouts import PUBLISHED
+from clipyard.sources.site import read_table
 from clipyard.sources.tables import Outputs
 
 SITE_KEYS = (
@@ -94,16 +97,41 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_report(
-    spark: SparkSession, data_dir: str, expected: Mapping[str, Sequence[int]] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    loaded_dir: str | None = None,
+    expected: Mapping[str, Sequence[int]] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Count the rows of every raw table and check each count against its expected least and most.
+    """Count the rows of the tables that `load_csv_tables` stored, and check each count against the delivery.
 
-    A table without an expectation passes if it isn't empty. Run this after a load or a restore.
+    A table must have a row for each distinct key among its good lines, unless `expected` gives another least and most.
+    One that was never written has no count and fails. Without `loaded_dir`, the delivery is first loaded into a new
+    folder, as a rehearsal. With `strict`, a wrong count fails the job.
     """
-    counts = integrity.row_counts({name: read_table(spark, data_dir, name) for name in {**SCHEMAS, **(expected or {})}})
-    rows = F.col("row_count")
-    checks = [F.when(F.col("table_name") == name, rows.between(*bounds)) for name, bounds in (expected or {}).items()]
-    return counts.withColumn("as_expected", F.coalesce(*checks, rows > 0))
+    outputs = Outputs(spark, loaded_dir)
+    if loaded_dir is None:
+        load_csv_tables(spark, data_dir, outputs.path)
+    keys = [
+        F.when(F.col("file_name") == name, F.to_json(F.struct(*typed_cells(layout, layout.key))))
+        for name, layout in PUBLISHED.items()
+    ]
+    good = read_records(spark, data_dir, *PUBLISHED).where(type_problem().isNull())
+    delivered = good.select(F.col("file_name").alias("table_name"), F.coalesce(*keys).alias("key")).distinct()
+    written = [name for name in PUBLISHED if outputs.table(name).exists()]
+    stored = [outputs.table(name).read().selectExpr(f"'{name}' AS table_name", "1 AS row") for name in written]
+    bounds = {name: (expected or {}).get(name, (None, None)) for name in PUBLISHED}
+    ranges = [
+        dict(table_name=name, written=name in written, least=least, most=most) for name, (least, most) in bounds.items()
+    ]
+    figures = [F.coalesce(F.max(bound), F.count("key")).alias(bound) for bound in ("least", "most")]
+    counted = union_all([integrity.listed(spark, ranges), delivered, *stored]).groupBy("table_name")
+    counts = counted.agg(F.when(F.max("written"), F.count("row")).alias("row_count"), *figures)
+    as_expected = F.coalesce(F.col("row_count").between(F.col("least"), F.col("most")), F.lit(False))
+    report = outputs.report("row_count_report", counts.withColumn("as_expected", as_expected))
+    if strict and (wrong := [row.table_name for row in report.where(~F.col("as_expected")).collect()]):
+        raise BadData(f"unexpected numbers of rows in {', '.join(sorted(wrong))}")
+    return report
 
 
 def _spread(rows: DataFrame, owner: str, total: str, per_owner: str) -> DataFrame:

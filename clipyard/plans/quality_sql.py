@@ -1,7 +1,6 @@
 """The results of the quality checks, stated in DuckDB SQL."""
 
 from clipyard.plans.shared_sql import RECORDS, VIDEO_TAGS, time, uuid
-from clipyard.sources.site import SCHEMAS
 
 FOREIGN_KEY_SUMMARY = """
     WITH rules(table_name, column_name) AS (
@@ -85,7 +84,3 @@ DATASET_STATS = f"""
            (SELECT coalesce(max(n), 0) FROM discussions) AS max_comments_per_video,
            (SELECT coalesce(avg(n), 0) FROM discussions) AS avg_comments_per_video
 """
-
-ROW_COUNT_REPORT = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) > 0 AS as_expected FROM {name}" for name in SCHEMAS
-)

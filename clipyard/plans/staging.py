@@ -16,7 +16,7 @@ from clipyard.operators.upserts import without_keys
 from clipyard.session import run_together
 from clipyard.sources.folders import materialize
 from clipyard.sources.formats import JSON_LINES
-from clipyard.sources.site import read_spread, read_table
+from clipyard.sources.site import read_table
 from clipyard.sources.staged import STAGING, document_path, has_transcript, parse_documents, problem, read_files
 from clipyard.sources.tables import Outputs
 
@@ -44,8 +44,8 @@ def stage_videos_resume(
     """
     outputs = Outputs(spark, output_dir)
     channel = read_table(spark, data_dir, "source_listings").where(listings.from_channel())
-    described = listings.with_metadata(listings.first_listings(channel))
-    wanted = described.where(mentions(term, F.col("title"), F.col("description")))
+    texts = F.substring("title", 1, listings.TITLE_LIMIT), F.substring("description", 1, listings.DESCRIPTION_LIMIT)
+    wanted = listings.with_metadata(listings.first_listings(channel).where(mentions(term, *texts)))
     new = without_keys(wanted, staging.ids_with_a_file(read_files(spark, data_dir, outputs), STAGING))
 
     table = outputs.table(STAGING, JSON_LINES)
@@ -76,7 +76,7 @@ def transcript_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("transcript.available", "transcript.is_generated", "transcript.error_type")
     generated = F.col("transcript.is_generated").eqNullSafe(True)
     lacking = F.col("readable") & ~has_transcript()
-    return parse_documents(read_spread(spark, data_dir, "staged_files"), STAGING, fields).agg(
+    return parse_documents(read_table(spark, data_dir, "staged_files"), STAGING, fields).agg(
         F.count_if(~F.col("readable")).alias("unreadable"),
         F.count_if("readable").alias("total"),
         F.count_if(has_transcript()).alias("with_transcript"),
@@ -89,7 +89,7 @@ def transcript_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the staged transcripts into timed segments, so that a passage can be found and played."""
-    videos = staging.staged_videos(read_spread(spark, data_dir, "staged_files"), "video_id", "transcript.segments")
+    videos = staging.staged_videos(read_table(spark, data_dir, "staged_files"), "video_id", "transcript.segments")
     return videos.select("video_id", F.posexplode("transcript.segments").alias("index", "segment")).select(
         "video_id",
         (F.col("index") + 1).alias("segment_no"),

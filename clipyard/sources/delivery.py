@@ -15,7 +15,7 @@ from clipyard.functions.collections import in_braces, inside
 from clipyard.functions.numbers import floor_div
 from clipyard.functions.reuse import computed_once, using
 from clipyard.sources.layouts import CREDENTIALS, PAYMENT_INFO, Layout
-from clipyard.sources.site import read_spread
+from clipyard.sources.site import read_table
 
 MALFORMED = "malformed_record"
 
@@ -28,7 +28,7 @@ _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
 def read_records(spark: SparkSession, data_dir: str, *file_names: str) -> DataFrame:
     """The split lines of the named files of a delivery, or of all its files."""
-    lines = read_spread(spark, data_dir, "csv_lines")
+    lines = read_table(spark, data_dir, "csv_lines")
     return split_lines(lines.where(F.col("file_name").isin(*file_names)) if file_names else lines)
 
 
@@ -79,9 +79,9 @@ def cell(name: str | Column) -> Column:
     return cell_value(raw_cell(name))
 
 
-def typed_cells(layout: Layout) -> list[Column]:
-    """The layout's columns, parsed. Missing and unreadable cells are null; unknown columns are ignored."""
-    return [using(cell(name), cell_type.parse).alias(name) for name, cell_type in layout.columns.items()]
+def typed_cells(layout: Layout, names: Sequence[str] = ()) -> list[Column]:
+    """The layout's columns, or the named ones, parsed. Missing and unreadable cells are null."""
+    return [using(cell(name), layout.columns[name].parse).alias(name) for name in names or layout.columns]
 
 
 def checked_rows(records: DataFrame, layout: Layout, strict: Sequence[str] = ()) -> DataFrame:

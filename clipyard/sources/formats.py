@@ -28,7 +28,7 @@ JSON_DOCUMENTS = FileFormat("json", {**_JSON_TIMES, "ignoreNullFields": "true"})
 # RFC 4180 with a header: a quote is doubled, and a quoted cell may span lines.
 STANDARD_CSV = FileFormat("csv", {"header": "true", "escape": '"', "multiLine": "true"})
 
-# What bulk loaders take: UTF-8, a header, every cell quoted, backslash as escape.
+# What bulk loaders take: UTF-8, a header, every cell quoted, backslash as escape. A record is one line, so files split.
 BULK_CSV = FileFormat(
     "csv",
     {
@@ -36,7 +36,6 @@ BULK_CSV = FileFormat(
         "header": "true",
         "quoteAll": "true",
         "escape": "\\",
-        "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -35,9 +35,8 @@ def vector_cell(dimension: int) -> CellType:
 
 
 TEXT = CellType(render=single_line)
-# Text that other rows refer to. Tidying it could merge two keys, so it is written as it is.
-KEY_TEXT = CellType()
-UUID = CellType(parse_uuid)
+# An odd id is written as it is, except that it must not break its line.
+UUID = CellType(parse_uuid, lambda value: F.translate(value, "\r\n", "  "))
 TIME = CellType(parse_time, format_time)
 DATE = CellType(parse_date)
 COMPACT_DATE = CellType(parse_compact_date)
@@ -63,20 +62,20 @@ class Layout:
         """The columns whose lines add up instead of replacing each other."""
         return [name for name, cell_type in self.columns.items() if cell_type is COUNTER]
 
+    @property
+    def vectors(self) -> list[str]:
+        """The columns that hold vectors of the installation's dimension."""
+        return [name for name, cell_type in self.columns.items() if cell_type is VECTOR]
+
     def with_dimension(self, dimension: int) -> Layout:
         """The same layout for an installation whose vectors have that many values."""
-        resized = {name: vector_cell(dimension) for name, cell_type in self.columns.items() if cell_type is VECTOR}
-        return replace(self, columns={**self.columns, **resized})
+        return replace(self, columns={**self.columns, **dict.fromkeys(self.vectors, vector_cell(dimension))})
 
     def rendered(self, rows: DataFrame) -> DataFrame:
-        """The layout's columns of `rows`, ready for the CSV writer. Columns that `rows` lack are empty."""
-        present = set(rows.columns)
-        return rows.select(
-            [
-                (cell_type.render(F.col(name)) if name in present else F.lit(None).cast("string")).alias(name)
-                for name, cell_type in self.columns.items()
-            ]
-        )
+        """The layout's columns of `rows`, ready for the CSV writer. None may be missing."""
+        if missing := [name for name in self.columns if name not in rows.columns]:
+            raise ValueError(f"rows for {self.name} lack {', '.join(missing)}")
+        return rows.select([cell_type.render(F.col(name)).alias(name) for name, cell_type in self.columns.items()])
 
 
 USERS = Layout(
@@ -85,7 +84,7 @@ USERS = Layout(
     dict(
         userid=UUID,
         created_date=TIME,
-        email=KEY_TEXT,
+        email=TEXT,
         firstname=TEXT,
         lastname=TEXT,
         account_status=TEXT,
@@ -93,7 +92,7 @@ USERS = Layout(
     ),
 )
 CREDENTIALS = Layout(
-    "user_credentials", ("email",), dict(email=KEY_TEXT, password=TEXT, userid=UUID, account_locked=BOOLEAN)
+    "user_credentials", ("email",), dict(email=TEXT, password=TEXT, userid=UUID, account_locked=BOOLEAN)
 )
 PAYMENT_INFO = Layout(
     "payment_info",
@@ -156,8 +155,8 @@ OLD_LATEST_VIDEOS = Layout(
         userid=UUID,
     ),
 )
-TAGS = Layout("tags", ("tag",), dict(tag=KEY_TEXT, tag_vector=VECTOR, related_tags=SET, category=TEXT))
-TAG_COUNTS = Layout("tag_counts", ("tag",), dict(tag=KEY_TEXT, count=COUNTER))
+TAGS = Layout("tags", ("tag",), dict(tag=TEXT, tag_vector=VECTOR, related_tags=SET, category=TEXT))
+TAG_COUNTS = Layout("tag_counts", ("tag",), dict(tag=TEXT, count=COUNTER))
 COMMENTS = Layout(
     "comments",
     ("videoid", "commentid"),

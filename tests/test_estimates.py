@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from clipyard.operators.sentiment import SentimentModel
 from clipyard.plans.comments import backfill_sentiment
 from clipyard.plans.engagement import unique_viewers_approx
 from tests.support import at, raw_rows, report, stored, tuples_of
@@ -59,6 +60,12 @@ def test_sentiment_beats_the_mean_and_keeps_given_scores(spark, data_dir, output
         assert accuracy["model_error"] == pytest.approx(error)
 
 
+def test_every_one_of_many_opinionated_words_is_used(spark):
+    examples = spark.range(60_000).selectExpr("concat('word', id % 1500) AS comment", "double(id % 2) AS score")
+    predicted = SentimentModel.fit(examples).predict(examples.distinct())
+    assert predicted.where("abs(predicted - score) < 0.1").count() >= 1495
+
+
 def test_sentiment_ignores_case_and_the_scores_of_test_comments(spark, site):
     training = [
         dict(commentid=f"a{n}", comment=["awful", "süß"][n % 2], sentiment_score=float(n % 2)) for n in range(60)

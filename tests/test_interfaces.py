@@ -9,6 +9,7 @@ from clipyard import cli
 from clipyard.functions import masks, scores, vectors
 from clipyard.plans.adhoc import create_views, query_site
 from clipyard.plans.tags import videos_by_tag_view
+from clipyard.sources.merging import MergeRule
 from clipyard.sources.tables import Table
 from tests.support import tuples_of
 
@@ -40,6 +41,18 @@ def test_a_stored_table_can_be_looked_up(spark, site, empty_dir, output_dir):
     assert tuples_of(query_site(spark, empty_dir, statement, stored=[f"{output_dir}/videos_by_tag"])) == [("v",)]
 
 
+def test_stored_tables_are_masked_and_merged(spark, empty_dir, output_dir):
+    # A made-up account.
+    account = spark.createDataFrame([("a@x.example", "secret")], "email string, password string")
+    paths = [f"{output_dir}/{name}" for name in ("user_credentials", "login_attempts")]
+    Table(spark, paths[0]).replace(account)
+    for _ in range(2):
+        Table(spark, paths[1], merge=MergeRule(["email"])).add(account)
+    statement = "TABLE user_credentials UNION ALL TABLE login_attempts"
+    rows = tuples_of(query_site(spark, empty_dir, statement, stored=paths))
+    assert [(email, len(password)) for email, password in rows] == [("a*********e", 64)] * 2
+
+
 def test_every_view_can_be_queried(spark, sample_dir):
     assert all(spark.table(name).first() for name in create_views(spark, sample_dir))
 

@@ -10,7 +10,7 @@ import csv
 import pytest
 
 from clipyard.operators.integrity import BadData
-from clipyard.plans import documents, loading, migration, privacy, quality
+from clipyard.plans import documents, embedding, loading, migration, privacy, quality
 from clipyard.sources.formats import JSON_DOCUMENTS
 from clipyard.sources.layouts import LOAD_LEVELS, PUBLISHED
 from clipyard.sources.tables import Outputs
@@ -64,15 +64,84 @@ def test_one_table_can_be_loaded_alone(spark, sample_dir, output_dir):
 
 @pytest.mark.parametrize("stop", ["counter_increments", "tag_counts"])
 def test_counters_take_each_line_once_across_stops_and_deliveries(spark, site, output_dir, stopping_at, stop):
-    def load(*lines):
-        data_dir = site(csv_lines=delivery(tag_counts=["tag,count", *lines]))
+    def load(*lines, **other_files):
+        data_dir = site(csv_lines=delivery(**other_files, tag_counts=["tag,count", *lines]))
         return tuples_of(loading.load_counters_csv(spark, data_dir, output_dir), "counter_key", "total")
 
     with stopping_at(stop):
-        load("a,1", "a,1")
-    assert load("a,1", "a,1") == [("a", 2)]
-    assert load("a,1", "a,1", "b,5") == [("a", 2), ("b", 5)]
-    assert load("b,-2") == [("a", 2), ("b", 3)] == tuples_of(stored(spark, output_dir, "tag_counts"))
+        load("a,1", "a,1", "b,2")
+    assert load("a,1", "a,1", "b,2", comments=["comment", "shifts the ids of the lines"]) == [("a", 2), ("b", 2)]
+    assert load("a,1", "b,7") == [("a", 3), ("b", 9)] == tuples_of(stored(spark, output_dir, "tag_counts"))
+
+
+def test_a_named_delivery_can_grow_and_be_mended(spark, site, output_dir):
+    def load(name, *lines):
+        data_dir = site(csv_lines=delivery(tag_counts=["tag,count", *lines]))
+        return tuples_of(loading.load_counters_csv(spark, data_dir, output_dir, name), "total")
+
+    assert load("monday", "a,x", "a,1") == [(1,)]
+    assert load("monday", "a,10", "a,1", "a,100") == [(111,)]
+    assert load("tuesday", "a,10", "a,1", "a,100") == [(222,)]
+
+
+def test_an_overlong_rating_fails_its_line_and_nulled_cells_are_counted(spark, site, output_dir):
+    lines = delivery(
+        video_ratings_by_user=["videoid,userid,rating", f"{A},{B},5", f"{A},{B},3000000000"],
+        tags=["tag,tag_vector,related_tags", 'a,"[1,2]",{', 'b,"[3,4]",', "c,[5],null"],
+    )
+    outcome = loading.load_csv_tables(spark, site(csv_lines=lines), output_dir).where("loaded > 0")
+    assert tuples_of(outcome, "table_name", "loaded", "failed") == [("tags", 3, 0), ("video_ratings_by_user", 1, 1)]
+    assert tuples_of(stored(spark, output_dir, "video_ratings_by_user"), "rating") == [(5,)]
+    assert tuples_of(stored(spark, output_dir, "tags"), "tag_vector") == [(None,), ([1, 2],), ([3, 4],)]
+    nulled = [tuple(row.values()) for row in report(spark, output_dir, "nulled_cells")]
+    assert nulled == [("tags", "related_tags", 1), ("tags", "tag_vector", 1)]
+
+
+def test_a_load_with_missing_rows_or_tables_fails_the_count(spark, site, output_dir):
+    users = ["userid", A, A.upper(), "7"]
+    loading.load_csv_tables(spark, site(csv_lines=delivery(users=users)), output_dir, "users")
+
+    def checked(lines, **options):
+        counts = quality.row_count_report(spark, site(csv_lines=delivery(users=lines)), output_dir, **options)
+        return tuples_of(counts.where("table_name IN ('users', 'videos')"))
+
+    assert checked(users + [B]) == [("users", 1, 2, 2, False), ("videos", None, 0, 0, False)]
+    assert checked(users + [B], expected={"users": (1, 5)})[0] == ("users", 1, 1, 5, True)
+    with pytest.raises(BadData, match="user_preferences, video_playback_stats"):
+        checked(users, strict=True)
+
+
+def test_a_rehearsed_load_of_the_sample_has_the_expected_counts(spark, sample_dir):
+    counts = tuples_of(quality.row_count_report(spark, sample_dir), "table_name", "as_expected")
+    assert counts == [(name, True) for name in sorted(PUBLISHED)]
+
+
+def test_each_mapped_table_gets_vectors_from_its_own_text(spark, site, output_dir):
+    weights = '"{""b"": 1, ""\\u0061"": 2, ""b"": 3}"'
+    lines = delivery(
+        videos=["videoid,description,content_features", f"{A},old,", f"{A.upper()},b a,[9]", f"{B}, ,[9]", "7,x,"],
+        user_preferences=["userid,tag_preferences", f"{A},{weights}", f"{B},{{", f'{uid(3)},"{{""z"": 1}}"'],
+        tags=["tag,category", "one,General", "two,", "null,", "cut"],
+    )
+    rows = tuples_of(embedding.embed_csv_delivery(spark, site(csv_lines=lines), output_dir))
+    assert [(*row[:4], len(row[4] or [])) for row in rows] == [
+        ("tags", "one", "tag_vector", "one", 8),
+        ("tags", "two", "tag_vector", "two", 8),
+        ("user_preferences", A, "preference_vector", "b a", 16),
+        ("user_preferences", B, "preference_vector", None, 0),
+        ("user_preferences", uid(3), "preference_vector", "z", 16),
+        ("videos", A, "content_features", "b a", 16),
+        ("videos", B, "content_features", " ", 0),
+    ]
+    videos = stored(spark, output_dir, "videos")
+    assert videos.columns == list(PUBLISHED["videos"].columns)
+    assert tuples_of(videos, "content_features") == [(None,), (rows[2][4],)] and any(rows[2][4])
+    counts = [tuple(row.values()) for row in report(spark, output_dir, "embedding_report")]
+    assert counts == [("tags", 2, 2, 2), ("user_preferences", 3, 0, 2), ("videos", 2, 1, 1)]
+
+    mapping = {"notes": dict(key="title", text="text", vector_column="vector", size=16)}
+    embedding.embed_csv_delivery(spark, site(csv_lines=delivery(notes=["title,text", "t,b a"])), output_dir, mapping)
+    assert rows_of(stored(spark, output_dir, "notes")) == [dict(title="t", text="b a", vector=rows[2][4])]
 
 
 @pytest.mark.parametrize(
@@ -153,6 +222,7 @@ def test_video_documents_nest_their_counters_and_omit_nulls(spark, site, output_
     assert report(spark, output_dir, "document_report") == [dict(collection_name="videos", loaded=1, failed=1)]
     assert tuples_of(stored(spark, output_dir, "quarantine"), "line_id", "reason") == [(1, "bad_added_date")]
     assert documents.load_video_documents(spark, data_dir, output_dir).count() == 1
+    assert spark.read.json(f"{output_dir}/videos").count() == 1
 
 
 def test_one_collection_can_be_loaded_alone(spark, site, output_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -64,10 +65,15 @@ def test_json_lines_spell_out_nulls(spark, site, output_dir):
 def test_the_published_files_are_complete_and_consistent(spark, data_dir, output_dir):
     counts = dict(tuples_of(publishing.build_dataset(spark, data_dir, output_dir)))
     tables = {name: written_csv(output_dir, name) for name in layouts.PUBLISHED}
+    coinciding = {(text,): count for _, text, count in tuples_of(stored(spark, output_dir, "coinciding_keys"))}
     for name, rows in tables.items():
         layout = layouts.PUBLISHED[name]
         assert list(rows[0]) == list(layout.columns)
-        assert counts[name] == len(rows) == len({tuple(row[column] for column in layout.key) for row in rows})
+        keys = Counter(tuple(row[column] for column in layout.key) for row in rows)
+        assert counts[name] == len(rows) and all(count == coinciding.get(key, 1) for key, count in keys.items())
+        assert all(part == part.strip() for key in keys for part in key)
+    used_tags = {tag for row in tables["videos"] for tag in json.loads(row["tags"] or "[]") if tag}
+    assert used_tags <= {row["tag"] for row in tables["tags"]}
     for table, column, parent in PUBLISHED_KEYS:
         assert {row[column] for row in tables[table]} <= {row[column] for row in tables[parent]}
     stars = sum(int(row["rating"]) for row in tables["video_ratings_by_user"])
@@ -81,12 +87,31 @@ def test_the_published_files_are_complete_and_consistent(spark, data_dir, output
     assert {userid: dict(entries) for userid, entries in reloaded} == weights
 
 
+def test_published_tags_and_users_point_where_their_videos_do(spark, site, output_dir):
+    shelf = [("a", [1, 0], ["both", " x"]), ("b", [0, 1], ["both", "x"]), ("c", None, ["none"])]
+    data_dir = site(
+        user_profiles=[dict(userid="u"), dict(userid="idle")],
+        videos=[dict(videoid=id, userid="u", content_features=vector, tags=listed) for id, vector, listed in shelf],
+        user_ratings=[dict(userid="u", videoid="a", rating=3), dict(userid="u", videoid="b", rating=4)],
+    )
+    publishing.build_dataset(spark, data_dir, output_dir, dimension=2)
+    assert sorted((row["tag"], row["tag_vector"]) for row in written_csv(output_dir, "tags")) == [
+        ("both", "[0.70710677, 0.70710677]"),
+        ("none", ""),
+        ("x", "[0.0, 1.0]"),
+        ("x", "[1.0, 0.0]"),
+    ]
+    preferences = {row["userid"]: row["preference_vector"] for row in written_csv(output_dir, "user_preferences")}
+    assert preferences == {"u": "[0.6, 0.8]", "idle": ""}
+    assert tuples_of(stored(spark, output_dir, "coinciding_keys")) == [("tag", "x", 2)]
+
+
 def test_another_installation_can_load_everything_that_was_published(spark, sample_dir, tmp_path):
     published, other_site, loaded = (str(tmp_path / name) for name in ("published", "other site", "loaded"))
     counts = tuples_of(publishing.build_dataset(spark, sample_dir, published))
     import_published_tables(spark, other_site, published)
     quality.validate_csv_foreign_keys(spark, other_site, strict=True)
-    assert tuples_of(load_csv_tables(spark, other_site, loaded, dimension=384), "table_name", "loaded") == counts
+    assert tuples_of(load_csv_tables(spark, other_site, loaded), "table_name", "loaded") == counts
 
     originals = {video["videoid"]: video["content_features"] for video in raw_rows(sample_dir, "videos")}
     arrived = rows_of(stored(spark, loaded, "videos").dropna(subset="content_features"))
@@ -164,6 +189,12 @@ def test_an_unmasked_reading_returns_the_raw_values(spark, site):
     assert tuples_of(privacy.account_contributions(spark, data_dir, emails=["ann@x.example"]), "kind") == [("upload",)]
 
 
-def test_row_counts_are_checked_against_their_ranges(spark, awkward_dir):
-    checked = quality.row_count_report(spark, awkward_dir, {"videos": (1, 10), "user_profiles": (12, 12)})
-    assert tuples_of(checked.where("NOT as_expected"), "table_name") == [("videos",)]
+def test_an_empty_list_of_addresses_finds_nobody(spark, site):
+    suspended = dict(userid="u", account_status="suspended")
+    data_dir = site(user_profiles=[suspended], videos=[dict(videoid="v", userid="u")])
+    assert privacy.account_contributions(spark, data_dir, emails=[]).count() == 0
+
+
+def test_rows_that_lack_a_published_column_are_refused(spark):
+    with pytest.raises(ValueError, match="lack count"):
+        layouts.TAG_COUNTS.rendered(spark.range(1).toDF("tag"))

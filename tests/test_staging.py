@@ -110,6 +110,7 @@ def test_a_generative_model_is_asked_again_only_for_what_is_missing(spark, site,
     assert tuples_of(last.where("model = 'third'"), "video_id", "enhanced_description") == [
         ("v3", "third: spoken\n\n[Transcript truncated for length]")
     ]
+    assert stored(spark, output_dir, "failures").count() == 0
 
 
 def test_imported_documents_include_names_that_spark_hides(spark, tmp_path):
@@ -153,3 +154,8 @@ def test_a_plain_csv_file_is_read_by_its_layout(spark, tmp_path):
     assert tuples_of(videos, "videoid", "name", "content_features", "tags", "added_date") == [
         (uid(1), 'two\n"lines"', [1, 2], None, None)
     ]
+
+
+def test_the_default_title_mentions_nothing(spark, site):
+    listing = dict(listing_id=1, video_id="v", source_kind="channel", sourceid="c")
+    assert staging.stage_videos_resume(spark, site(source_listings=[listing]), term="title").count() == 0
