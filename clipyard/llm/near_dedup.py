@@ -243,5 +243,5 @@ def _link_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
         for other in others[distances <= slack * (sizes[others] + sizes[asker]) + 1e-9]:
             if classes[other] != classes[asker] and method.are_similar(shingles[asker], shingles[other]):
                 links.append((classes[asker], classes[other]))
-                classes[classes == classes[other]] = classes[asker]
+                classes = np.where(classes == classes[other], classes[asker], classes)
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
