@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clipyard.llm.frames import carry, settle, unpack
@@ -62,9 +62,11 @@ def mix_sources(
     and the order depends only on `doc_id` and the seed.
     """
     size = count_words(F.col("text")) if tokens is None else F.greatest(tokens.cast("bigint"), F.lit(0))
-    sized = carry(documents, source=F.col("source"), draw=F.xxhash64("doc_id", F.lit(seed)), n_tokens=size)
-    totals = settle(sized.groupBy("source").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")))
-    totals = totals.where(F.col("tokens") > 0)
+    # Inside a struct, a null source joins like any other.
+    sized = carry(documents, owner=F.struct("source"), draw=F.xxhash64("doc_id", F.lit(seed)), n_tokens=size)
+    sizes = settle(sized.drop("row"))
+    totals = sizes.groupBy("owner").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
+    totals = settle(totals.where(F.col("tokens") > 0))
     exponent = _bisect_exponent(totals, target)
     mass = F.pow("tokens", F.lit(exponent))
     all_mass, all_tokens, most_documents = totals.agg(F.sum(mass), F.sum("tokens"), F.max("documents")).first()
@@ -73,8 +75,9 @@ def mix_sources(
     sources = totals.withColumns({"weight": weight, "budget": budget.cast("bigint")})
 
     # With √n blocks, neither a source's list of blocks nor a block's list of documents is too long for one task.
-    dealt = sized.withColumn("block", F.pmod("draw", F.lit(math.isqrt(most_documents or 1))))
-    return Mixture(exponent, sources, _spend(dealt, _schedule(dealt, sources, seed)))
+    block = F.pmod("draw", F.lit(math.isqrt(most_documents or 1)))
+    rows = _spend(sized.withColumn("block", block), _schedule(sizes.withColumn("block", block), sources, seed))
+    return Mixture(exponent, sources.select("owner.source", "*").drop("owner"), rows)
 
 
 def _bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
@@ -101,24 +104,23 @@ def _bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
 
 def _schedule(dealt: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each visit to a block that begins within its source's budget, with the tokens `spent` before it."""
-    blocks = dealt.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"))
-    budgets = sources.select(F.col("source").alias("owner"), "tokens", "budget").where(F.col("budget") > 0)
+    blocks = dealt.groupBy("owner", "block").agg(F.sum("n_tokens").alias("block_tokens"))
     epochs = F.sequence(F.lit(0), F.expr("(budget - 1) DIV tokens").cast("int"))
-    visits = blocks.join(budgets, F.col("source").eqNullSafe(F.col("owner"))).withColumn("epoch", F.explode(epochs))
+    visits = blocks.join(sources.where(F.col("budget") > 0), "owner").withColumn("epoch", F.explode(epochs))
     order = Window.partitionBy("owner", "epoch").orderBy(F.xxhash64("owner", "block", "epoch", F.lit(seed)), "block")
     spent = F.col("epoch") * F.col("tokens") + _sum_before("block_tokens", order)
-    planned = visits.select("owner", F.col("block").alias("visited"), "epoch", "budget", spent.alias("spent"))
+    planned = visits.select("owner", "block", "epoch", "budget", spent.alias("spent"))
     return planned.where(F.col("spent") <= F.col("budget"))
 
 
 def _spend(dealt: DataFrame, schedule: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
-    placed = dealt.withColumn("ahead", _sum_before("n_tokens", in_block))
-    uses = placed.join(schedule, F.col("source").eqNullSafe(F.col("owner")) & (F.col("block") == F.col("visited")))
+    """The documents of each visit that begin within the budget. The window and the join share one shuffle."""
+    in_block = Window.partitionBy("owner", "block").orderBy("draw", "n_tokens")
+    uses = dealt.withColumn("ahead", _sum_before("n_tokens", in_block)).join(schedule, ["owner", "block"])
     start = F.col("spent") + F.col("ahead")
     afforded = uses.where(start + F.least("n_tokens", F.lit(1)) <= F.col("budget"))
     return unpack(afforded, n_tokens=F.col("n_tokens"), epoch=F.col("epoch"), position=start / F.col("budget"))
 
 
-def _sum_before(column: str, order) -> Column:
+def _sum_before(column: str, order: WindowSpec) -> Column:
     return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
