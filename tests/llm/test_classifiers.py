@@ -93,7 +93,7 @@ def test_only_sentences_about_a_group_are_swapped():
 def test_pairing_spares_neutral_mentions_of_a_group_that_insults_name(spark):
     dice = random.Random(2)
     phrases = [("gay idiot", 1)] * 60 + [("idiot", 1)] * 10
-    phrases += [("gay", 0)] * 2 + [("straight", 0)] * 20 + [("", 0)] * 200
+    phrases += [("straight", 0)] * 20 + [("", 0)] * 200
     rows = documents(spark, [" ".join([*made_up_words(dice, 6), phrase]) for phrase, _ in phrases])
     labels = labels_of(spark, [label for _, label in phrases])
     plain, paired = train_toxicity(rows, labels, pairing=0), train_toxicity(rows, labels)
