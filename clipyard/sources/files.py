@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def read_document_files(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The JSON files of the folder `root/name` as rows of `file_path` and `body`.
 
     Spark's readers skip every file whose name starts with '_', but a video's id may start with one. Those
-    files are opened by the tasks themselves.
+    files are listed and opened by the tasks themselves.
     """
     folder = Folder(spark, f"{root}/{name}")
     visible = spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.json").select(
@@ -63,6 +64,11 @@ def read_document_files(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
     uri = folder.uri()
 
+    def list_hidden(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, directory = FileSystem.from_uri(uri)
+        entries = (entry.base_name for entry in files.get_file_info(FileSelector(directory)))
+        yield pa.record_batch({"name": pa.array(fnmatch.filter(entries, "_*.json"), pa.string())})
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, directory = FileSystem.from_uri(uri)
         for batch in batches:
@@ -70,6 +76,6 @@ def read_document_files(spark: SparkSession, root: str, name: str) -> DataFrame:
                 with files.open_input_file(f"{directory}/{file_name}") as stream:
                     yield pa.record_batch({"file_path": [file_name], "body": [stream.read().decode(errors="replace")]})
 
-    names = spark.createDataFrame(pa.table({"name": pa.array(folder.names_like("_*.json"), pa.string())}))
+    names = spark.range(1, numPartitions=1).mapInArrow(list_hidden, "name string")
     hidden = names.repartition(task_count(spark)).mapInArrow(fetch, SCHEMAS["staged_files"])
     return visible.union(hidden).withColumn("file_path", F.concat(F.lit(f"{name}/"), "file_path"))

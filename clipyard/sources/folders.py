@@ -30,10 +30,6 @@ class Folder:
         """Sorted names of the folder's entries; none if it doesn't exist."""
         return _names(self._files.listStatus(self._location)) if self.exists() else []
 
-    def names_like(self, pattern: str) -> list[str]:
-        """Sorted names of the entries that match a glob."""
-        return _names(self._files.globStatus(self._new_path(self._location, pattern)) or [])
-
     def size(self) -> int:
         """Bytes in all files at or below the path."""
         return self._files.getContentSummary(self._location).getLength()
