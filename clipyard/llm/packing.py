@@ -4,7 +4,7 @@ Every piece starts as a partial partition of its own. The two most uneven partit
 fullest windows of one with the emptiest of the other, until one partition of nearly equal windows is left. If one of
 its windows exceeds the capacity, the number of windows rises and differencing starts anew.
 
-Each task packs its own documents in pools of one Arrow batch, so neither texts nor ids are shuffled.
+Each task packs its own documents in pools of a bounded size, so neither texts nor ids are shuffled.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from clipyard.llm.frames import text_or_empty
+from clipyard.llm.tokens import TOKEN_ID, TextEncoder
+from clipyard.llm.words import run_starts
 
 _PIECES = """
     doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint
 """
-_ID = np.dtype("<u4")
-_TEXTS_PER_CALL = 256
+_POOL_BYTES = 8 << 20
 
 
 def pack_documents(
@@ -44,25 +44,19 @@ def pack_documents(
     There is a row for each piece: doc_id, start, length, token_ids (little-endian unsigned 32-bit), doc_tokens,
     sequence_id and offset. Sequence ids are unique but not consecutive. A document is cut where it is longer than a
     sequence. Besides, `filler_share` of the tokens are cut into small pieces that even the sequences out; they are
-    taken from documents that are cut anyway, as far as those last.
-
-    With `word_by_word`, each distinct word of a pool is encoded once. That is several times faster, and gives the same
-    ids for a tokenizer that drops white space and never merges across it.
+    taken from documents that are cut anyway, as far as those last. See `TextEncoder` for `word_by_word`.
 
     A null or empty text is the end id alone. Rows with a null or repeated `doc_id` are packed like all others, and
     other columns are ignored. Each partition is sorted first, so that a task that runs again packs alike.
     """
     if capacity < 1 or not 0 <= filler_share <= 1:
         raise ValueError("capacity must be positive, and filler_share between 0 and 1")
-    definition = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file, word_by_word))
 
-    def pack(pools: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() << 32
-        for pool in filter(len, pools):
-            ids, bounds = (_encode_words if word_by_word else _encode)(tokenizer, pool["text"])
+        for pool in _pools(batches):
+            ids, bounds = encoder.value.encode(pool["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             pieces = _pack_pool(pool["doc_id"], ids, bounds, capacity, filler_share, next_sequence)
             next_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
@@ -76,7 +70,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     """A row for each sequence: its `token_ids`, padded to the capacity, its `length` and its pieces' `offsets`."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "token_ids")))
     joined = F.aggregate(ordered["token_ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, capacity * _ID.itemsize, F.lit(np.array(pad_id, _ID).tobytes()))
+    padded = F.rpad(joined, capacity * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
     return pieces.groupBy("sequence_id").agg(
         padded.alias("token_ids"), F.sum("length").alias("length"), ordered["offset"].alias("offsets")
     )
@@ -101,7 +95,8 @@ def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]
     partitions = [(-length, piece, length, [(length, [piece])]) for piece, length in enumerate(lengths)]
     heapq.heapify(partitions)
     while len(partitions) > 1:
-        (_, name, fullest, larger), (_, _, other_fullest, smaller) = heapq.heappop(partitions), heapq.heappop(partitions)
+        _, name, fullest, larger = heapq.heappop(partitions)
+        _, _, other_fullest, smaller = heapq.heappop(partitions)
         if len(larger) < len(smaller):
             larger, smaller = smaller, larger
         # The fullest windows of each side meet empty ones. The rest meet each other, in opposite order.
@@ -149,7 +144,7 @@ def _pack_pool(
         sequences[members] = sequence
         offsets[members] = np.cumsum(lengths[members]) - lengths[members]
     cuts = np.cumulative_sum(lengths, include_initial=True)
-    buffers = [None, pa.py_buffer(cuts * _ID.itemsize), pa.py_buffer(ids)]
+    buffers = [None, pa.py_buffer(cuts * TOKEN_ID.itemsize), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
@@ -163,20 +158,9 @@ def _pack_pool(
     )
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and the bounds between the texts."""
-    parts, sizes = [np.empty(0, _ID)], [0]
-    for first in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts.slice(first, _TEXTS_PER_CALL).to_pylist()
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        parts.append(np.fromiter(itertools.chain.from_iterable(ids), _ID))
-        sizes.extend(map(len, ids))
-    return np.concatenate(parts), np.cumsum(sizes)
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = pc.ascii_split_whitespace(texts)
-    numbered = words.flatten().dictionary_encode()
-    ids, bounds = _encode(tokenizer, numbered.dictionary)
-    by_word = pa.LargeListArray.from_arrays(bounds, ids).take(numbered.indices)
-    return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets.to_numpy()]
+def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in even parts of a bounded size."""
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
+        starts = run_starts((ends - 1) * math.ceil(ends[-1] / _POOL_BYTES) // ends[-1])
+        yield from (batch[start:end] for start, end in itertools.pairwise([*starts.tolist(), len(batch)]))
