@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.llm.bloom import BloomFilter
 from clipyard.llm.components import connected_components
 from clipyard.llm.frames import settle
 
@@ -99,18 +100,22 @@ def link_embeddings(
     tables = math.ceil(math.log1p(-recall) / math.log1p(-same_cell))
     search = _Search(codes or RotationCodes(), threshold, planes, tables)
 
-    encoded = settle(rows.dropna().mapInArrow(search.encode, _ENCODED).dropDuplicates(["vec_id"]))
-    groups = settle(encoded.groupBy("fingerprint").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies")))
-    originals = settle(encoded.join(groups.select(F.col("original").alias("vec_id"), "copies"), "vec_id"))
-    tiles = _deal(originals, 2 * cell_size)
-    shortlist = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.shortlist(tile), tiles.schema)
-    in_full = shortlist.join(originals.select("vec_id", "direction", "cells", "copies"), "vec_id").groupBy(*_TILE)
+    encoded = settle(rows.dropna().mapInArrow(search.encode, _ENCODED))
+    coded = settle(encoded.drop("direction").dropDuplicates(["vec_id"]))
+    groups = settle(coded.groupBy("fingerprint").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies")))
+    originals = groups.withColumnRenamed("original", "vec_id")
+    tiles = _deal(coded.join(originals, "vec_id", "left_semi"), 2 * cell_size)
+    shortlist = settle(tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.shortlist(tile), tiles.schema))
+
+    wanted, _ = BloomFilter.of(shortlist, "vec_id").split(encoded.select("vec_id", "fingerprint", "direction", "cells"))
+    vectors = wanted.join(originals, ["vec_id", "fingerprint"]).drop("fingerprint").dropDuplicates(["vec_id"])
+    in_full = shortlist.join(vectors, "vec_id").groupBy(*_TILE)
     found = settle(in_full.applyInArrow(lambda tile: search.link(tile), "original bigint, links bigint, root bigint"))
 
     components = connected_components(found.select("original", "root")).toDF("original", "component")
     answers = groups.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
     answers = settle(answers.join(components, "original", "left"))
-    by_id = encoded.select("vec_id", "fingerprint").join(answers, "fingerprint")
+    by_id = coded.select("vec_id", "fingerprint").join(answers, "fingerprint")
     known = rows.select("vec_id").join(by_id, "vec_id", "left")
     component = F.coalesce("component", "original", "vec_id")
     return known.select(
