@@ -90,7 +90,7 @@ def link_embeddings(
     Copies are collapsed first, and count as links of each other and of all their neighbours. Vectors that are null,
     empty or zero, or hold null or non-finite values, link with nothing; nor do vectors of different lengths. A row
     with a null id has no links and no component, and is kept. Rows that share an id are one vector, and get the same
-    answer. Other columns are ignored.
+    answer. Other columns are ignored, and an empty table gives an empty one.
     """
     if not (0 < threshold < 1 and 0 < recall < 1 and cell_size > 0):
         raise ValueError("threshold and recall must lie between 0 and 1, and cell_size must be positive")

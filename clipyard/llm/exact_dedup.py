@@ -22,7 +22,7 @@ def mark_exact_copies(
 
     `content` is what is compared, by default the column `text`; null counts as empty. The largest `doc_id` of a
     group stays, and a null id is the smallest. Of repeated rows with that id exactly one is `kept`. Input columns
-    with the names of the added ones are replaced.
+    with the names of the added ones are replaced. Texts are compared whole, and an empty table gives an empty one.
 
     The counters are distributed and grow with the input. The bits that are broadcast are folded into at most
     `max_filter_mb`; a filter that is too small sends more rows through the shuffle, but changes no result.

@@ -59,7 +59,8 @@ def mix_sources(
 
     A source overshoots its budget by less than one document, and uses no document again before it has used all. Null
     is a source like any other. A source without tokens has no weight and no rows. Repeated rows count one by one,
-    and the order depends only on `doc_id` and the seed.
+    and the order depends only on `doc_id` and the seed; a null id is drawn like any other. A document is never cut,
+    however long it is. An empty table gives an empty mixture with the exponent 1.
     """
     size = count_words(F.col("text")) if tokens is None else F.greatest(tokens.cast("bigint"), F.lit(0))
     # Inside a struct, a null source joins like any other.

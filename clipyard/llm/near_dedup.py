@@ -80,7 +80,8 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
 
     A class is all that chains of similar texts connect, and its id is its smallest `doc_id`. Null, empty and blank
     texts form one class. A row with a null id has no class and is kept. Rows that share an id are one document, and
-    get the same answer. Other columns are ignored.
+    get the same answer. Other columns are ignored. Texts are compared whole, a pair exactly at the threshold is
+    similar, and an empty table gives an empty one.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     sketched = settle(_sketch_all(texts.dropna(), method))

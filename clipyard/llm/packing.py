@@ -47,7 +47,8 @@ def pack_documents(
     taken from documents that are cut anyway, as far as those last. See `TextEncoder` for `word_by_word`.
 
     A null or empty text is the end id alone. Rows with a null or repeated `doc_id` are packed like all others, and
-    other columns are ignored. Each partition is sorted first, so that a task that runs again packs alike.
+    other columns are ignored. An empty table gives no pieces. Each partition is sorted first and equal lengths go in
+    that order, so that a task that runs again packs alike.
     """
     if capacity < 1 or not 0 <= filler_share <= 1:
         raise ValueError("capacity must be positive, and filler_share between 0 and 1")

@@ -96,7 +96,8 @@ def train_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with `score`, the probability that its whole `text` is good. It replaces a column of that name.
 
-    A null text is scored as an empty one, and equal texts get equal scores.
+    A null text is scored as an empty one, and equal texts get equal scores. Each row is scored on its own, however
+    long it is and whatever its other columns hold. An empty table gives an empty one.
     """
 
     @F.arrow_udf("double")

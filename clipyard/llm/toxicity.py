@@ -85,7 +85,8 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with `score`, the probability that its whole `text` is toxic. It replaces a column of that name.
 
-    A null or empty text gets the lowest score that the model gives, and equal texts get equal scores.
+    A null or empty text gets the lowest score that the model gives, and equal texts get equal scores. Each row is
+    scored on its own, however long it is and whatever its other columns hold. An empty table gives an empty one.
     """
 
     @F.arrow_udf("double")

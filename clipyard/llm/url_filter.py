@@ -37,6 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame, default:
 
     A null URL or one without `://` has an empty host and path, no aliases, and the default verdict. Repeated rows
     are all returned. Rules and aliases with nulls are ignored. Input columns named like the added ones are replaced.
+    URLs may have any length, and an empty table gives an empty one.
     """
     rules = settle(_usable(rules))
     depth = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
@@ -63,7 +64,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame, default:
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """`url` and `target` of the canonical links and refresh redirects in each page's `html`.
 
-    Relative targets are resolved. Tags in comments and scripts, and targets that are no URLs, don't count.
+    Relative targets are resolved. Tags in comments and scripts, and targets that are no URLs, don't count. A page
+    whose URL or HTML is null declares nothing.
     """
     may_declare = F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh")
     return pages.where(may_declare).select("url", "html").mapInArrow(_targets_of, "url string, target string")

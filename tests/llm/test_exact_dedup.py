@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from clipyard.llm import queries, queries_sql
 from clipyard.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from clipyard.llm.text import ascii_lower
-from tests.llm.support import assert_matches_statement, assert_no_python, documents, with_clashes
-from tests.support import tuples_of
+from tests.llm.support import assert_no_python, documents, with_clashes
+from tests.support import assert_matches_sql, tuples_of
 
 
 def test_the_query_matches_its_statement_without_python(spark, sample_dir):
     result = queries.exact_copies(spark, sample_dir)
     assert_no_python(result)
-    assert_matches_statement(result, sample_dir, queries_sql.EXACT_COPIES)
+    assert_matches_sql(result, sample_dir, queries_sql.EXACT_COPIES)
 
 
 def test_only_ascii_case_is_ignored_and_null_is_empty(spark):

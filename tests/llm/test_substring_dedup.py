@@ -8,8 +8,8 @@ import pytest
 
 from clipyard.llm import queries, queries_sql
 from clipyard.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import assert_matches_statement, documents, made_up_words, with_clashes
-from tests.support import tuples_of
+from tests.llm.support import documents, made_up_words, with_clashes
+from tests.support import assert_matches_sql, tuples_of
 
 
 def kept_words(texts: dict[int, list[str]], width: int) -> dict[int, list[str]]:
@@ -31,7 +31,7 @@ def assert_like_brute_force(spark, texts: list[list[str]], width: int, partition
 
 
 def test_the_query_matches_its_statement(spark, sample_dir):
-    assert_matches_statement(queries.passage_removals(spark, sample_dir), sample_dir, queries_sql.PASSAGE_REMOVALS)
+    assert_matches_sql(queries.passage_removals(spark, sample_dir), sample_dir, queries_sql.PASSAGE_REMOVALS)
 
 
 def test_passages_of_49_to_51_words_at_every_alignment(spark):
