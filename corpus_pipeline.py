@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage before has kept and `sf_dir` is the folder
-of the corpus's tables. All but the last return rows of `docs` with their columns unchanged.
+of the corpus's tables. All but the last return rows of `docs` with their columns unchanged, whatever those are
+called. No rows give no rows. The operators say what becomes of nulls, empty and long texts, ties and repeated rows.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ MIX_TARGET = MixTarget(entropy=1.0, max_epochs=1.0, budget=0.9)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled ones among the documents, rejects. Null texts stay."""
-    model = train_toxicity(docs, read_labels(spark, sf_dir, "toxic"))
+    """Drop what a classifier, trained on the folder's labelled documents, rejects. Null texts stay."""
+    model = train_toxicity(read_corpus(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "toxic"))
     scored = score_toxicity(carry(docs, text=F.col("text")), model)
     return unpack(scored.where(F.col("score") < TOXICITY_THRESHOLD))
 
