@@ -18,6 +18,8 @@ from clipyard.sources.folders import materialize
 
 # Directions with less than this share of the strongest one's weight are numerical noise.
 _NOISE = 1e-10
+# Further directions that are carried along and dropped at the end, so that the strongest come out clearly.
+_OVERSAMPLING = 32
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,12 @@ class LatentEncoder:
         by_text = entries.selectExpr("id", "term AS item_id", "weight")
         by_term = entries.selectExpr("term AS id", "id AS item_id", "weight")
 
-        noise = F.transform(F.sequence(F.lit(1), F.lit(dimension)), lambda place: F.hash("id", place) / 2**31)
-        vectors = _stored(texts.select("id", noise.alias("vector")), np.eye(dimension))
+        width = dimension + _OVERSAMPLING
+        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.hash("id", place) / 2**31)
+        vectors = _stored(texts.select("id", noise.alias("vector")), np.eye(width))
         for weights in (by_term, by_text, by_term):
-            vectors = _stored(weighted_sums(weights, vectors), np.eye(dimension))
-        axes = _stored(vectors, _orthonormaliser(vectors, dimension))
+            vectors = _stored(weighted_sums(weights, vectors), np.eye(width))
+        axes = _stored(vectors, _orthonormaliser(vectors, width)[:, -dimension:])
         return cls(axes.join(rarity.withColumnRenamed("term", "id"), "id"), dimension)
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def _stored(vectors: DataFrame, mixing: np.ndarray) -> DataFrame:
 
 
 def _orthonormaliser(vectors: DataFrame, dimension: int) -> np.ndarray:
-    """The matrix that makes the columns of the vectors orthonormal, as far as they are independent."""
+    """The matrix that makes the vectors' columns orthonormal, as far as they are independent, weakest first."""
 
     def products(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrices = (to_matrix(block["vector"], dimension) for block in blocks)

@@ -112,10 +112,11 @@ def statement_of(job) -> str | None:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run DuckDB SQL over a site's tables."""
+    """Run DuckDB SQL over a folder's tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

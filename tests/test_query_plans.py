@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import text_index
 from clipyard.operators.integrity import ForeignKey, mark_orphans, violations
+from clipyard.operators.ratings import weigh_by_reputation
 from clipyard.operators.upserts import mark_range_deletes
 from clipyard.plans import catalog, comments, engagement, graph, quality, search, staging, vectors
 from clipyard.session import with_settings
@@ -95,8 +96,12 @@ def test_viewers_are_sketched_before_the_shuffle(spark, sample_dir):
         lambda rows, keys: mark_orphans(rows, key=keys),
         lambda rows, keys: mark_range_deletes(rows, keys, "key", "id", "key"),
         lambda rows, keys: violations(dict(rows=rows, keys=keys), [ForeignKey("rows", "key", "keys")], keep=["id"]),
+        lambda rows, keys: weigh_by_reputation(
+            rows.selectExpr("key AS userid", "id AS videoid", "5 AS rating"),
+            keys.selectExpr("key AS userid", "int(key % 10) AS reputation"),
+        ),
     ],
-    ids=["orphans", "range_deletes", "violations"],
+    ids=["orphans", "range_deletes", "violations", "reputation"],
 )
 def test_a_hot_key_is_split_although_the_other_side_is_an_aggregate(spark, joined):
     rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
