@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.llm.bloom import join_few
 from clipyard.llm.frames import carry, settle, unpack
 from clipyard.llm.words import SECOND_BASE, hash_windows, hash_words, run_starts, scramble, utf8_texts
 from clipyard.session import task_count
@@ -61,7 +62,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     (words,) = surroundings.select(F.inline("passages")).agg(F.sum(F.col("end") - F.col("start"))).first()
     buckets = max(tasks, math.ceil((words or 0) / _EXTENSIONS_PER_BUCKET))
     extend = partial(_extensions, width=min_words, buckets=buckets)
-    sent = texts.join(surroundings, "doc_id").mapInArrow(extend, _parcel_schema(_EXTENSION))
+    sent = join_few(texts, surroundings).mapInArrow(extend, _parcel_schema(_EXTENSION))
     repeats = sent.repartitionById(buckets, "bucket").mapInArrow(_later_holders, _PLACES)
     return settle(_stretches(repeats, 0, min_words))
 
@@ -79,7 +80,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
         fields = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
         return pa.array(list(map(_cut, utf8_texts(texts), passages.to_pylist())), fields)
 
-    found = carry(documents, doc_id=F.col("doc_id")).join(repeated_passages(documents, min_words), "doc_id", "left")
+    carried = carry(documents, doc_id=F.col("doc_id").cast("bigint"))
+    found = join_few(carried, repeated_passages(documents, min_words), "left")
     return unpack(
         found.withColumn("cut", cut("row.text", "passages")),
         text=F.when(F.col("row.text").isNotNull(), F.col("cut.text")),
