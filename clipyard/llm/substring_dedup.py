@@ -7,8 +7,9 @@
    share, so all extensions of the full length meet by their fingerprint instead. Those that also occur in an earlier
    document are joined into maximal repeats.
 
-Hashes travel in packed arrays, one for each batch and bucket. A batch first settles what its own documents share and
-sends a hash only once, so a bucket receives little more for a passage in a third of all documents than for any other.
+Hashes and findings travel in packed arrays, one for each batch and bucket. A batch first settles what its own
+documents share and sends a hash only once, so a bucket receives little more for a passage in a third of all documents
+than for any other.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ from clipyard.session import task_count
 
 _Entries = dict[str, np.ndarray]
 
-# What is sent of an anchor or probe, whose bucket holds further bits of its hash, and of an extension.
+# What is sent of an anchor or probe, whose bucket holds further bits of its hash, of an extension, and of a finding.
 _ANCHOR = {"key": np.uint32, "doc_id": np.int64, "place": np.int32}
 _EXTENSION = {"key": np.uint64, "check": np.uint32, "doc_id": np.int64, "place": np.int32}
-_PLACES = "doc_id bigint, places array<int>"
+_PLACE = {"doc_id": np.int64, "place": np.int32}
 
 _WORDS_PER_BATCH = 1 << 20
 _TEXT_BYTES_PER_BUCKET = 64 << 20
@@ -56,15 +57,17 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     buckets = max(tasks, math.ceil((text_bytes or 0) / _TEXT_BYTES_PER_BUCKET))
     sent = texts.mapInArrow(partial(_anchors_and_probes, block=block, buckets=buckets), _parcel_schema(_ANCHOR))
-    hits = sent.repartitionById(buckets, "bucket").sortWithinPartitions("role").mapInArrow(_probe, _PLACES)
-    surroundings = settle(_stretches(hits, block - min_words, min_words))
+    arrived = sent.repartitionById(buckets, "bucket").sortWithinPartitions("role")
+    hits = arrived.mapInArrow(partial(_probe, buckets=buckets), _parcel_schema(_PLACE))
+    surroundings = settle(_stretches(hits.repartitionById(buckets, "bucket"), block - min_words, min_words))
 
     (words,) = surroundings.select(F.inline("passages")).agg(F.sum(F.col("end") - F.col("start"))).first()
     buckets = max(tasks, math.ceil((words or 0) / _EXTENSIONS_PER_BUCKET))
     extend = partial(_extensions, width=min_words, buckets=buckets)
     sent = join_few(texts, surroundings).mapInArrow(extend, _parcel_schema(_EXTENSION))
-    repeats = sent.repartitionById(buckets, "bucket").mapInArrow(_later_holders, _PLACES)
-    return settle(_stretches(repeats, 0, min_words))
+    arrived = sent.repartitionById(buckets, "bucket")
+    repeats = arrived.mapInArrow(partial(_later_holders, buckets=buckets), _parcel_schema(_PLACE))
+    return settle(_stretches(repeats.repartitionById(buckets, "bucket"), 0, min_words))
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -72,7 +75,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
 
     Passages are judged on the input, and the earliest document keeps its copy, even if it holds several. The white
     space between the remaining words is kept. A null text stays null and has no words. Input columns named like the
-    added ones are replaced.
+    added ones are replaced. Texts are searched whole, and an empty table gives an empty one.
     """
 
     @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
@@ -107,7 +110,7 @@ def _anchors_and_probes(batches: Iterator[pa.RecordBatch], block: int, buckets:
         yield _parcels(_take(windows, earliest != latest), "settled", buckets, _ANCHOR)
 
 
-def _probe(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe(parcels: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The places of the probes that meet an anchor of an earlier document, and of the anchors that they meet.
 
     The anchors arrive first and are kept in memory. The probes, which are many times more, stream past them.
@@ -128,9 +131,9 @@ def _probe(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.searchsorted(keys, probes["key"])
         hit = (keys[slots] == probes["key"]) & (owners[slots] < probes["doc_id"])
         met[slots[hit]] = True
-        yield _places(_take(probes, hit))
-        yield _places(_open([batch], "settled", _ANCHOR))
-    yield _places(_take(anchors, met[np.searchsorted(keys, anchors["key"])]))
+        yield _findings(_take(probes, hit), buckets)
+        yield _findings(_open([batch], "settled", _PLACE), buckets)
+    yield _findings(_take(anchors, met[np.searchsorted(keys, anchors["key"])]), buckets)
 
 
 def _extensions(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -151,17 +154,17 @@ def _extensions(batches: Iterator[pa.RecordBatch], width: int, buckets: int) ->
         yield _parcels(_take(windows, ~is_earliest), "settled", buckets, _EXTENSION)
 
 
-def _later_holders(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _later_holders(parcels: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     bucket = list(parcels)
     windows = _open(bucket, "extension", _EXTENSION)
-    yield _places(_take(windows, windows["doc_id"] > _holders(windows)[0]))
-    yield _places(_open(bucket, "settled", _EXTENSION))
+    yield _findings(_take(windows, windows["doc_id"] > _holders(windows)[0]), buckets)
+    yield _findings(_open(bucket, "settled", _PLACE), buckets)
 
 
 def _windows(
     stretches: Iterator[tuple[int, int, np.ndarray]], width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, _Entries]]:
-    """Gather stretches (id, first place, word hashes) in batches: all hashes, where windows start, and whose they are."""
+    """Batches of stretches (id, first place, word hashes): all hashes, where windows start, and whose they are."""
     stretches = (stretch for stretch in stretches if len(stretch[2]) >= width)
     for first in stretches:
         batch, size = [first], len(first[2])
@@ -222,28 +225,26 @@ def _open(parcels: list[pa.RecordBatch], role: str, layout: dict[str, type]) ->
     }
 
 
-def _places(entries: _Entries) -> pa.RecordBatch:
-    order = np.argsort(entries["doc_id"])
-    starts = run_starts(entries["doc_id"][order])
-    places = pa.ListArray.from_arrays(np.append(starts, len(order)), entries["place"][order])
-    return pa.record_batch({"doc_id": entries["doc_id"][order[starts]], "places": places})
+def _findings(entries: _Entries, buckets: int) -> pa.RecordBatch:
+    return _parcels(entries, "settled", buckets, _PLACE)
 
 
-def _stretches(places: DataFrame, before: int, after: int) -> DataFrame:
+def _stretches(findings: DataFrame, before: int, after: int) -> DataFrame:
     """Per document, the maximal stretches of words from `before` to `after` around its places, as `passages`."""
 
-    def merge(found: pa.ListScalar) -> list[tuple[int, int]]:
-        ordered = np.sort(found.values.to_numpy())
-        breaks = np.flatnonzero(np.diff(ordered) > after - before)
-        starts, ends = ordered[np.append(0, breaks + 1)] + before, ordered[np.append(breaks, -1)] + after
-        return list(zip(np.maximum(starts, 0).tolist(), ends.tolist()))
-
-    @F.arrow_udf("array<struct<start: int, end: int>>")
-    def merged(lists: pa.Array) -> pa.Array:
-        return pa.array(list(map(merge, lists)), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
-
-    gathered = places.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return gathered.select("doc_id", merged("places").alias("passages"))
+    def merge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _open(list(parcels), "settled", _PLACE)
+        doc_ids, owners = np.unique(found["doc_id"], return_inverse=True)
+        # Each document gets a stretch of one line of its own, far from the next.
+        line = np.sort(owners << 32 | found["place"])
+        firsts = np.flatnonzero(np.diff(line, prepend=-(1 << 32)) > after - before)
+        starts = line[firsts].astype(np.int32) + before
+        ends = np.maximum.reduceat(line, firsts).astype(np.int32) + after
+        passages = pa.StructArray.from_arrays([np.maximum(starts, 0), ends], ["start", "end"])
+        bounds = np.append(run_starts(line[firsts] >> 32), len(firsts))
+        yield pa.record_batch({"doc_id": doc_ids, "passages": pa.ListArray.from_arrays(bounds, passages)})
+
+    return findings.mapInArrow(merge, "doc_id bigint, passages array<struct<start: int, end: int>>")
 
 
 def _cut(text: bytes, passages: list[dict[str, int]] | None) -> tuple[bytes, int, int]:
