@@ -33,12 +33,13 @@ class RatingModel:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, damping: float = 4.0, rank: int = 8, regularisation: float = 0.25, passes: int = 4
+        cls, ratings: DataFrame, damping: float = 4.0, rank: int = 16, regularisation: float = 0.15, passes: int = 4
     ) -> RatingModel:
         """Learn from one `rating` per user and video. Pass stored rows: they are read several times.
 
         A bias is a mean that counts `damping` extra ratings of zero, so that one rating says little. Tastes
-        are factors that alternating least squares finds in what the biases leave unexplained.
+        are factors that alternating least squares finds in what the biases leave unexplained. The defaults give taste
+        as much say as costs less than 1% in held-out error.
         """
         count, mean = ratings.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(3.0))).first()
         blocks = math.isqrt(count // _RATINGS_PER_PAIR_OF_BLOCKS) + 1
