@@ -212,7 +212,8 @@ def _links_across_classes(members: DataFrame, candidates: DataFrame, method: Ord
         )
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, method)
+        # Which links are chosen depends on the order, and a task that runs again must choose the same.
+        return _link_tile(tile.sort_by("doc_id"), method)
 
     loads = members.groupBy("bucket", "class_id").agg(F.sum(F.greatest("size", F.lit(_LEAST_LOAD))).alias("load"))
     grids = loads.groupBy("bucket").agg(

@@ -9,7 +9,7 @@
 
 Hashes and findings travel in packed arrays, one for each batch and bucket. A batch first settles what its own
 documents share and sends a hash only once, so a bucket receives little more for a passage in a third of all documents
-than for any other.
+than for any other. Partitions are sorted first, so a task that runs again forms the same batches and sends the same.
 """
 
 from __future__ import annotations
@@ -56,7 +56,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     buckets = max(tasks, math.ceil((text_bytes or 0) / _TEXT_BYTES_PER_BUCKET))
-    sent = texts.mapInArrow(partial(_anchors_and_probes, block=block, buckets=buckets), _parcel_schema(_ANCHOR))
+    index = partial(_anchors_and_probes, block=block, buckets=buckets)
+    sent = texts.sortWithinPartitions("doc_id").mapInArrow(index, _parcel_schema(_ANCHOR))
     arrived = sent.repartitionById(buckets, "bucket").sortWithinPartitions("role")
     hits = arrived.mapInArrow(partial(_probe, buckets=buckets), _parcel_schema(_PLACE))
     surroundings = settle(_stretches(hits.repartitionById(buckets, "bucket"), block - min_words, min_words))
@@ -64,7 +65,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     (words,) = surroundings.select(F.inline("passages")).agg(F.sum(F.col("end") - F.col("start"))).first()
     buckets = max(tasks, math.ceil((words or 0) / _EXTENSIONS_PER_BUCKET))
     extend = partial(_extensions, width=min_words, buckets=buckets)
-    sent = join_few(texts, surroundings).mapInArrow(extend, _parcel_schema(_EXTENSION))
+    sent = join_few(texts, surroundings).sortWithinPartitions("doc_id").mapInArrow(extend, _parcel_schema(_EXTENSION))
     arrived = sent.repartitionById(buckets, "bucket")
     repeats = arrived.mapInArrow(partial(_later_holders, buckets=buckets), _parcel_schema(_PLACE))
     return settle(_stretches(repeats.repartitionById(buckets, "bucket"), 0, min_words))
@@ -87,7 +88,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     found = join_few(carried, repeated_passages(documents, min_words), "left")
     return unpack(
         found.withColumn("cut", cut("row.text", "passages")),
-        text=F.when(F.col("row.text").isNotNull(), F.col("cut.text")),
+        text=F.coalesce("cut.text", "row.text"),
         n_words=F.col("cut.n_words"),
         n_removed=F.col("cut.n_removed"),
         passages=F.coalesce("passages", F.array()),
@@ -247,10 +248,10 @@ def _stretches(findings: DataFrame, before: int, after: int) -> DataFrame:
     return findings.mapInArrow(merge, "doc_id bigint, passages array<struct<start: int, end: int>>")
 
 
-def _cut(text: bytes, passages: list[dict[str, int]] | None) -> tuple[bytes, int, int]:
-    """The text without the passages and the white space that follows each, its words, and how many were removed."""
+def _cut(text: bytes, passages: list[dict[str, int]] | None) -> tuple[bytes | None, int, int]:
+    """What is left without the passages and the white space after each, if there are any; all words; those removed."""
     if not passages:
-        return text, len(text.split()), 0
+        return None, len(text.split()), 0
     codes = np.frombuffer(b" " + text, np.uint8)
     is_space = (codes == 32) | ((codes >= 9) & (codes <= 13))
     word_starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
