@@ -28,7 +28,7 @@ from clipyard.llm.words import run_starts
 _PIECES = """
     doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint
 """
-_POOL_BYTES = 8 << 20
+_POOL_BYTES = 4 << 20
 
 
 def pack_documents(
@@ -62,6 +62,8 @@ def pack_documents(
             pieces = _pack_pool(pool["doc_id"], ids, bounds, capacity, filler_share, next_sequence)
             next_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
             yield pieces
+            # Arrow would otherwise keep what it has freed for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 TOKEN_ID = np.dtype("<u4")
 
 _TEXTS_PER_CALL = 256
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 48 << 20
 
 
 class TextEncoder:
@@ -28,7 +28,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts. No text may be null."""
@@ -39,26 +39,27 @@ class TextEncoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        ids = self._look_up(numbered.dictionary.cast(pa.large_string())).take(numbered.indices)
+        ids = self._look_up(numbered.dictionary.cast(pa.string())).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _look_up(self, distinct: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. The known words probe the new ones, so that the hash table is of the fewer."""
-        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        slots = np.full(len(distinct), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unknown = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode_each(unknown)])
-        if self._words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
-        return ids.take(slots)
+        found = pc.index_in(self._words, distinct)
+        known = found.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(unknown)
+        new_ids = self._encode_each(new_words)
+        ids = pa.concat_arrays([*self._ids.filter(found.is_valid()).chunks, new_ids])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(np.argsort(np.append(known, unknown)))
 
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts, sizes = [np.empty(0, TOKEN_ID)], [0]
         for first in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             parts.append(np.fromiter(itertools.chain.from_iterable(ids), TOKEN_ID))
             sizes.extend(map(len, ids))
-        return pa.LargeListArray.from_arrays(np.cumsum(sizes), np.concatenate(parts))
+        return pa.ListArray.from_arrays(np.cumsum(sizes), np.concatenate(parts))
