@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import text_index
 from clipyard.operators.integrity import ForeignKey, mark_orphans, violations
-from clipyard.operators.ratings import weigh_by_reputation
+from clipyard.operators.ratings import preferences, weigh_by_reputation
+from clipyard.operators.taste import category_weights, preference_vectors
 from clipyard.operators.upserts import mark_range_deletes
 from clipyard.plans import catalog, comments, engagement, graph, quality, search, staging, vectors
 from clipyard.session import with_settings
@@ -109,3 +110,17 @@ def test_a_hot_key_is_split_although_the_other_side_is_an_aggregate(spark, joine
         result = joined(rows, spark.range(0, 9000, 2).select((F.col("id") % 8000).alias("key")))
         result.collect()
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "derived",
+    [lambda rated, videos: preferences(rated.select("userid"), rated, videos), preference_vectors, category_weights],
+    ids=["preferences", "preference_vectors", "category_weights"],
+)
+def test_a_video_with_a_third_of_the_ratings_is_split(spark, derived):
+    rated = spark.range(9000, numPartitions=8).selectExpr("id AS userid", "if(id % 3 > 0, id, 0) videoid", "5 rating")
+    videos = spark.range(9000).selectExpr("id", "id AS videoid", "array('a') tags", "'b' category", "array(1D) vector")
+    with with_settings(spark, AS_IF_LARGE):
+        result = derived(rated, videos)
+        assert len(result.collect()) == 9000
+    assert "skew=true" in plan_of(result)
