@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.session import with_settings
@@ -35,6 +37,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which texts reach Python 8 MB at a time, as an executor and its worker each hold several batches."""
+    return with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"})
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """`text` and `label` for at most `max_examples` of the labels (`doc_id`, `label`), chosen by a hash of the id.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from clipyard.llm.bloom import join_few
 from clipyard.llm.components import connected_components
-from clipyard.llm.frames import carry, settle, text_or_empty, unpack
+from clipyard.llm.frames import carry, settle, small_batches, text_or_empty, unpack
 from clipyard.llm.words import hash_windows, hash_words, run_starts, scramble
 
 # A side of a tile holds about so many shingles. A short text counts as longer, which bounds the texts as well.
@@ -84,17 +84,18 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
     similar, and an empty table gives an empty one.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    sketched = settle(_sketch_all(texts.dropna(), method))
-    originals = settle(sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
-    copies = sketched.join(originals, "fingerprint")
-    members = settle(_later_members(copies.where(F.col("doc_id") == F.col("original"))))
-    involved = settle(members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
-    candidates = settle(join_few(texts, involved).dropDuplicates(["doc_id"]))
-
-    joined = settle(connected_components(_links_to_firsts(members, candidates, method)))
-    undecided = _undecided(_with_class(members, joined), candidates, method)
-    further = _links_across_classes(undecided, candidates, method)
-    classes = connected_components(joined.union(further).union(copies.select("doc_id", "original")))
+    with small_batches(documents.sparkSession):
+        sketched = settle(_sketch_all(texts.dropna(), method))
+        originals = settle(sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
+        copies = sketched.join(originals, "fingerprint")
+        members = settle(_later_members(copies.where(F.col("doc_id") == F.col("original"))))
+        involved = settle(members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
+        candidates = settle(join_few(texts, involved).dropDuplicates(["doc_id"]))
+
+        joined = settle(connected_components(_links_to_firsts(members, candidates, method)))
+        undecided = _undecided(_with_class(members, joined), candidates, method)
+        further = _links_across_classes(undecided, candidates, method)
+        classes = connected_components(joined.union(further).union(copies.select("doc_id", "original")))
     labelled = _with_class(texts.select("doc_id"), classes)
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 

@@ -11,7 +11,7 @@ from clipyard.functions.reuse import computed_once
 from clipyard.llm.corpus import read_corpus
 from clipyard.llm.embedding_dedup import link_embeddings
 from clipyard.llm.exact_dedup import mark_exact_copies
-from clipyard.llm.frames import text_or_empty
+from clipyard.llm.frames import settle, small_batches, text_or_empty
 from clipyard.llm.mixing import MixTarget, mix_sources
 from clipyard.llm.near_dedup import near_duplicate_classes
 from clipyard.llm.packing import pack_documents
@@ -119,7 +119,8 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """The documents' packed pieces, with a checksum in place of the ids. The folder defaults to `TOKENIZER_DIR`."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(documents, tokenizer_file, END_ID, word_by_word=True)
-    return pieces.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed("token_ids", "ids_crc32")
+    with small_batches(documents.sparkSession):
+        return settle(pieces.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed("token_ids", "ids_crc32"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
