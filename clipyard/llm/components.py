@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.llm.frames import settle
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFrame:
     """`node` and `component`, the smallest node that it can reach, for each node that is linked to another.
 
     `edges` has two columns of one sortable type. Direction, repeats, loops and edges with a null end are ignored.
@@ -19,14 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remains. The first step leads to the smallest id, which finishes stars and cliques at once. Later ones draw a new
     random order, so that a graph of any shape needs a logarithmic number of steps. A hub's edges are aggregated before
     the shuffle, and every join is between written tables, where adaptive execution can split a hot key.
+
+    A step takes as many jobs for ten edges as for a billion. So once no more than `last_edges` are left between the
+    leaders, a task merges those. The number bounds that task's memory and changes no result.
     """
     remaining, steps = settle(_undirected(edges)), []
-    while not steps or not remaining.isEmpty():
+    while not steps or remaining.count() > last_edges:
         steps.append(settle(_leaders(remaining, len(steps))))
         remaining = settle(_undirected(_between_leaders(remaining, steps[-1])))
+    roots = reduce(_follow, reversed(steps), settle(_last_leaders(remaining)))
     if len(steps) == 1:
-        return steps[0].toDF("node", "component")
-    roots = settle(reduce(_follow, reversed(steps)))
+        # No random order was drawn, so every root is the smallest of its component.
+        return roots.toDF("node", "component")
+    roots = settle(roots)
     smallest = settle(roots.groupBy("leader").agg(F.min("node").alias("component")))
     return roots.join(smallest, "leader").select("node", "component")
 
@@ -45,6 +52,28 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(best.alias("leader"))
 
 
+def _last_leaders(edges: DataFrame) -> DataFrame:
+    """For each end of a bounded number of edges, the smallest node that they connect it to."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = {}
+
+        def root(node):
+            while (above := leaders.setdefault(node, node)) != node:
+                leaders[node], node = leaders[above], above
+            return node
+
+        for batch in batches:
+            kind = batch["a"].type
+            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                low, high = sorted(map(root, ends))
+                leaders[high] = low
+        if nodes := list(leaders):
+            yield pa.record_batch({"node": pa.array(nodes, kind), "leader": pa.array(map(root, nodes), kind)})
+
+    return edges.coalesce(1).mapInArrow(merge, edges.toDF("node", "leader").schema)
+
+
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
     return moved.select("leader_a", "leader_b")

@@ -83,26 +83,13 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
     get the same answer. Other columns are ignored. Texts are compared whole, a pair exactly at the threshold is
     similar, and an empty table gives an empty one.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    with small_batches(documents.sparkSession):
-        sketched = settle(_sketch_all(texts.dropna(), method))
-        originals = settle(sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
-        copies = sketched.join(originals, "fingerprint")
-        members = settle(_later_members(copies.where(F.col("doc_id") == F.col("original"))))
-        involved = settle(members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
-        candidates = settle(join_few(texts, involved).dropDuplicates(["doc_id"]))
-
-        joined = settle(connected_components(_links_to_firsts(members, candidates, method)))
-        undecided = _undecided(_with_class(members, joined), candidates, method)
-        further = _links_across_classes(undecided, candidates, method)
-        classes = connected_components(joined.union(further).union(copies.select("doc_id", "original")))
-    labelled = _with_class(texts.select("doc_id"), classes)
+    labelled = _with_class(documents.select(F.col("doc_id").cast("bigint")), _classes(documents, method))
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, unchanged."""
-    dropped = settle(near_duplicate_classes(documents, method).where(~F.col("kept")).select("doc_id"))
+    dropped = settle(_classes(documents, method).where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
     return unpack(join_few(carry(documents, doc_id=F.col("doc_id").cast("bigint")), dropped, "left_anti"))
 
 
@@ -128,6 +115,24 @@ def aligned_length(a: list[int], b: list[int], needed: int) -> int:
     return length
 
 
+def _classes(documents: DataFrame, method: OrderMinHash) -> DataFrame:
+    """`doc_id` and `class_id` of the documents that aren't alone in their class."""
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    with small_batches(documents.sparkSession):
+        sketched = settle(_sketch_all(texts.dropna(), method))
+        originals = settle(sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
+        copies = sketched.join(originals, "fingerprint")
+        members = settle(_later_members(copies.where(F.col("doc_id") == F.col("original"))))
+        involved = settle(members.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
+        candidates = settle(join_few(texts, involved).dropDuplicates(["doc_id"]))
+
+        joined = settle(connected_components(_links_to_firsts(members, candidates, method)))
+        undecided = _undecided(_with_class(members, joined), candidates, method)
+        further = _links_across_classes(undecided, candidates, method)
+        links = joined.union(further).union(copies.select("doc_id", "original"))
+        return connected_components(links).toDF("doc_id", "class_id")
+
+
 def _with_occurrences(shingles: np.ndarray) -> np.ndarray:
     """A hash of each shingle and the number of times it came before, so that repeats are told apart."""
     order = np.argsort(shingles, kind="stable")

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from clipyard.llm.components import connected_components
 from tests.llm.support import smallest_reachable
 from tests.support import tuples_of
 
 
-def test_a_long_path_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("last_edges", [0, 40, 100_000])
+def test_a_long_path_a_hub_and_random_edges(spark, last_edges):
     dice = random.Random(0)
     links = [(node, node + 1) for node in range(100)] + [(900, node) for node in range(200, 500)]
     links += [tuple(dice.sample(range(1000, 1200), 2)) for _ in range(120)]
     ignored = [(7, None), (None, None), (2000, 2000), links[0][::-1], links[1]]
-    found = connected_components(spark.createDataFrame(links + ignored, "node bigint, leader bigint"))
+    found = connected_components(spark.createDataFrame(links + ignored, "node bigint, leader bigint"), last_edges)
     assert tuples_of(found) == sorted(smallest_reachable({end for link in links for end in link}, links).items())
 
 
+def test_text_nodes_are_ordered_by_code_point_in_every_step(spark):
+    path = ["\U0001f600", "\uff21", "\U0001f601", "\U0001f602", "\U00010000", "\U0001f603"]
+    found = connected_components(spark.createDataFrame(list(zip(path, path[1:])), "a string, b string"))
+    assert dict(tuples_of(found)) == dict.fromkeys(path, "\uff21")
+
+
 def test_no_edges_give_no_rows(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
