@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._location = self._new_path(self.path)
         self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -28,7 +29,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if it doesn't exist."""
-        return _names(self._files.listStatus(self._location)) if self.exists() else []
+        if not self.exists():
+            return []
+        # The paths leave the JVM as one text, since asking for each name would take several calls per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """Bytes in all files at or below the path."""
@@ -110,7 +116,3 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = new_scratch_path(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def _names(entries: Iterable) -> list[str]:
-    return sorted(entry.getPath().getName() for entry in entries)
