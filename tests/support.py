@@ -11,6 +11,7 @@ from datetime import datetime, timedelta, timezone
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +24,9 @@ from clipyard.sources.formats import JSON_LINES, PARQUET
 from clipyard.sources.site import SCHEMAS, table_path
 from clipyard.sources.tables import Outputs
 
+# Jobs run steps in threads, which all print to the same place.
+_STDOUT_LOCK = Lock()
+
 
 def at(text: str) -> datetime:
     """A UTC instant."""
@@ -71,7 +75,7 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """A frame's physical plan, with the details of every step."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

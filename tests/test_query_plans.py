@@ -7,13 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from clipyard.operators import text_index
+from clipyard.operators import co_rating, rating_model, text_index
 from clipyard.operators.integrity import ForeignKey, mark_orphans, violations
 from clipyard.operators.ratings import preferences, weigh_by_reputation
 from clipyard.operators.taste import category_weights, preference_vectors
 from clipyard.operators.upserts import mark_range_deletes
 from clipyard.plans import catalog, comments, engagement, graph, quality, search, staging, vectors
 from clipyard.session import with_settings
+from clipyard.sources.folders import materialize
 from tests.support import plan_of
 
 # Makes a few thousand rows behave like tables that are too large to broadcast.
@@ -124,3 +125,27 @@ def test_a_video_with_a_third_of_the_ratings_is_split(spark, derived):
         result = derived(rated, videos)
         assert len(result.collect()) == 9000
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "module, run, hot_keys",
+    [
+        (rating_model, lambda rated: rating_model.RatingModel.fit(rated, rank=2, passes=1), {"videoid"}),
+        (co_rating, co_rating.co_rated, {"videoid", "source"}),
+    ],
+    ids=["rating_model", "co_rating"],
+)
+def test_recommenders_split_a_hot_video_in_their_stored_steps(spark, monkeypatch, module, run, hot_keys):
+    split_keys = set()
+
+    def observed(rows):
+        rows.collect()
+        split_keys.update(re.findall(r"skew=true\).*\nLeft keys \[1\]: \[(\w+)#", plan_of(rows)))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", observed)
+    columns = "id DIV 3 AS userid", "if(id % 3 > 0, id % 4500, 0) AS videoid", "5 AS rating"
+    # A partition is split between the tasks that wrote it, so the small steps before must not shrink to one task.
+    with with_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run(spark.range(9000, numPartitions=8).selectExpr(*columns))
+    assert hot_keys <= split_keys
