@@ -14,6 +14,9 @@ from clipyard.operators.vectors.blocks import row_chunks, to_matrix, to_unit_row
 # Takes the items' vectors and returns a function from queries' vectors to a matrix of queries by items.
 Measure = Callable[[pa.ChunkedArray], Callable[[pa.ChunkedArray], np.ndarray]]
 
+# Hits as three arrays: the row of the query, the row of the item, and the score.
+Places = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 HITS = "query_id string, hits array<struct<item_id: string, score: double>>"
 _HIT = pa.struct({"item_id": pa.string(), "score": pa.float64()})
 _NO_HITS = pa.schema({"query_id": pa.string(), "hits": pa.list_(_HIT)}).empty_table()
@@ -90,12 +93,16 @@ class Ranking:
         if not len(queries) or not len(items):
             return _NO_HITS
         items = items.sort_by("id")
+        found = tuple(map(np.concatenate, zip(*self.best_places(queries, items, excluded))))
+        return hit_lists(queries["id"], items["id"], found)
+
+    def best_places(self, queries: pa.Table, items: pa.Table, excluded: pa.Table | None = None) -> Iterator[Places]:
+        """The hits of `best_in_block` for a few queries at a time. There must be items, sorted by id."""
         score, width = self.measure(items["vector"]), len(items)
         barred_rows, barred_columns = self._barred(queries["id"], items["id"], excluded)
         # Less than a step of the rounded score, so it decides only ties, for the smaller id.
         tie_break = np.arange(width) / (width + 1)
         cut = max(width - self.limit, 0)
-        found = []
         for chunk in row_chunks(len(queries), width):
             scores = score(queries["vector"][chunk])
             here = (barred_rows >= chunk.start) & (barred_rows < chunk.stop)
@@ -103,11 +110,7 @@ class Ranking:
             allowed = scores > self.above
             rank = np.where(allowed, np.rint(scores * 1e6) - tie_break, -np.inf)
             rows, columns = np.nonzero(allowed & (rank >= np.partition(rank, cut, axis=1)[:, cut, None]))
-            found.append((rows + chunk.start, columns, scores[rows, columns]))
-        rows, columns, scores = map(np.concatenate, zip(*found))
-        hits = pa.StructArray.from_arrays([items["id"].take(columns).combine_chunks(), scores], ["item_id", "score"])
-        starts = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
-        return pa.table({"query_id": queries["id"], "hits": pa.ListArray.from_arrays(starts, hits)})
+            yield rows + chunk.start, columns, scores[rows, columns]
 
     def merged(self, so_far: pa.Table, block_hits: pa.Table) -> pa.Table:
         """Each query's best hits, one to a row, among those `so_far` and a result of `best_in_block`."""
@@ -128,6 +131,14 @@ class Ranking:
         return both[:, (both >= 0).all(axis=0)]
 
 
+def hit_lists(query_ids: pa.ChunkedArray, item_ids: pa.ChunkedArray, found: Places) -> pa.Table:
+    """One row per query with its hits, which must come in the order of the queries."""
+    rows, columns, scores = found
+    hits = pa.StructArray.from_arrays([item_ids.take(columns).combine_chunks(), scores], ["item_id", "score"])
+    starts = np.searchsorted(rows, np.arange(len(query_ids) + 1)).astype(np.int32)
+    return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(starts, hits)})
+
+
 def _places(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, value_set=among).fill_null(-1).to_numpy()
 

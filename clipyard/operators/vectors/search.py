@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from clipyard.operators.upserts import union_all, with_keys
 from clipyard.operators.vectors.blocks import in_large_blocks, to_lists, to_matrix
 from clipyard.operators.vectors.scoring import HITS, NO_SINGLE_HITS, Ranking
 from clipyard.session import task_count
+from clipyard.sources.folders import materialize
 
 # The most queries, and excluded pairs of theirs, that are sent to every executor.
 BROADCAST_QUERIES = 4096
@@ -30,6 +33,11 @@ TILE_ITEMS = 8192
 # The lists of so many partitions are merged in one task, before the merged lists meet.
 _LISTS_PER_MERGE = 1024
 
+# Running lists are kept if they are this short, or if all of them together hold no more than so many hits.
+_SHORT_LIST = 64
+_RUNNING_HITS = 1 << 16
+_SINGLE_HITS = "query_id string, item_id string, score double"
+
 METRICS = ("cosine", "dot_product", "euclidean")
 
 _QUERY, _ITEM, _EXCLUDED = range(3)
@@ -68,7 +76,7 @@ def exact_search(
 
     A batch of queries that proves small is broadcast, and the items are scanned once where they lie. Each
     partition keeps one running list per query, and the lists are merged in two levels. A larger batch is scored in
-    tiles, of which only the best items leave a task.
+    tiles, of which only the best items leave a task. Lists too long to keep in a task are left to Spark's sort.
     """
     batch = _collect_if_small(queries.select("id", "vector"), broadcast_queries)
     barred = None
@@ -76,19 +84,56 @@ def exact_search(
         barred = _collect_if_small(with_keys(excluded, queries.selectExpr("id AS query_id")), BROADCAST_PAIRS)
     if batch is None or (excluded is not None and barred is None):
         return _search_all_tiles(queries, items, ranking, excluded)
+    if ranking.limit > _SHORT_LIST and ranking.limit * len(batch) > _RUNNING_HITS:
+        return _search_above_floors(batch, items, ranking, barred)
+    return _search_with_running_lists(batch, items, ranking, barred)
+
 
-    shared = queries.sparkSession.sparkContext.broadcast((batch, barred))
+def _search_with_running_lists(
+    batch: pa.Table, items: DataFrame, ranking: Ranking, barred: pa.Table | None
+) -> DataFrame:
+    shared = items.sparkSession.sparkContext.broadcast((batch, barred))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking, pairs = shared.value
         best = (ranking.best_in_block(asking, block, pairs) for block in in_large_blocks(batches))
         yield from reduce(ranking.merged, best, NO_SINGLE_HITS).to_batches()
 
-    hits = items.select("id", "vector").mapInArrow(scan, "query_id string, item_id string, score double")
+    hits = items.select("id", "vector").mapInArrow(scan, _SINGLE_HITS)
     gathered = hits.withColumn("merge", F.floor(F.spark_partition_id() / _LISTS_PER_MERGE))
     return _ranked(top_per_group(gathered, ["query_id", "merge"], [best_first(), "item_id"], ranking.limit), ranking)
 
 
+def _search_above_floors(batch: pa.Table, items: DataFrame, ranking: Ranking, barred: pa.Table | None) -> DataFrame:
+    """Exact search for long lists, of which a task keeps nothing: it passes on the hits that reach a query's floor.
+
+    The floor is where a short list from a sample of the items ends, which about twice the wanted items reach. If it
+    proves too high for any query, a thinner sample gives lower floors, and at last none.
+    """
+    luck, share = F.hash("id") / 2**32 + 0.5, _SHORT_LIST / (2 * ranking.limit)
+    short = replace(ranking, limit=_SHORT_LIST)
+    while True:
+        trial = _search_with_running_lists(batch, items.where(luck < share), short, barred)
+        ends = trial.where(F.col("position") == _SHORT_LIST).toArrow()
+        floors = ends["score"].take(pc.index_in(batch["id"], ends["query_id"])).fill_null(-np.inf).to_numpy()
+        shared = items.sparkSession.sparkContext.broadcast((batch, barred, np.rint(floors * 1e6)))
+        hits = materialize(items.select("id", "vector").mapInArrow(partial(_reaching, ranking, shared), _SINGLE_HITS))
+        filled = hits.groupBy("query_id").count().where(F.col("count") >= ranking.limit).toArrow()
+        if set(ends["query_id"].to_pylist()) <= set(filled["query_id"].to_pylist()):
+            return _ranked(hits, ranking)
+        share /= 4
+
+
+def _reaching(ranking: Ranking, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    asking, pairs, floors = shared.value
+    for block in in_large_blocks(batches):
+        block = block.sort_by("id")
+        for rows, columns, scores in ranking.best_places(asking, block, pairs):
+            high = np.rint(scores * 1e6) >= floors[rows]
+            hits = [asking["id"].take(rows[high]), block["id"].take(columns[high]), scores[high]]
+            yield from pa.table(hits, schema=NO_SINGLE_HITS.schema).to_batches()
+
+
 def _search_all_tiles(queries: DataFrame, items: DataFrame, ranking: Ranking, excluded: DataFrame | None) -> DataFrame:
     """Exact search in tiles. The work grows with the queries times the items, so one side should be small."""
     tiling = Tiling.as_one_cell(queries.select("id", "vector"), items.select("id", "vector"), TILE_QUERIES, TILE_ITEMS)
