@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 _SCORES_AT_ONCE = 1 << 18
 _FEWEST_ROWS_AT_ONCE = 128
 _BLOCK_BYTES = 16 << 20
+_BLOCK_ROWS = 4096
+# Vectors that are turned into doubles at a time. A whole Arrow batch of them would take ten times as much memory.
+_VECTORS_AT_ONCE = 1024
 
 # The values of a packed vector: little-endian 32-bit floats.
 _PACKED = "<f4"
@@ -62,14 +65,18 @@ def row_chunks(rows: int, scores_per_row: int) -> Iterator[slice]:
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 
-def in_large_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The batches joined into non-empty tables of bounded size, so that short vectors come in fewer blocks."""
-    held, size = [], 0
-    for batch in filter(len, batches):
-        held.append(batch)
-        size += batch.nbytes
-        if size >= _BLOCK_BYTES:
+def vector_chunks(end: int, first: int = 0) -> Iterator[slice]:
+    """Slices of the rows before `end` that each hold a bounded number of vectors."""
+    return (slice(start, min(start + _VECTORS_AT_ONCE, end)) for start in range(first, end, _VECTORS_AT_ONCE))
+
+
+def in_even_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches cut and joined into non-empty tables that are bounded both in bytes and in rows."""
+    held = []
+    for part in (batch[chunk] for batch in batches for chunk in vector_chunks(len(batch))):
+        held.append(part)
+        if sum(one.nbytes for one in held) >= _BLOCK_BYTES or sum(map(len, held)) >= _BLOCK_ROWS:
             yield pa.Table.from_batches(held)
-            held, size = [], 0
+            held = []
     if held:
         yield pa.Table.from_batches(held)

@@ -18,7 +18,7 @@ from clipyard.functions.vectors import has_direction
 from clipyard.operators.ranking import top_per_group
 from clipyard.operators.tiling import TILE, Tiling
 from clipyard.operators.upserts import union_all, with_keys
-from clipyard.operators.vectors.blocks import in_large_blocks, to_lists, to_matrix
+from clipyard.operators.vectors.blocks import in_even_blocks, to_lists, to_matrix
 from clipyard.operators.vectors.scoring import HITS, NO_SINGLE_HITS, Ranking
 from clipyard.session import task_count
 from clipyard.sources.folders import materialize
@@ -96,7 +96,7 @@ def _search_with_running_lists(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking, pairs = shared.value
-        best = (ranking.best_in_block(asking, block, pairs) for block in in_large_blocks(batches))
+        best = (ranking.best_in_block(asking, block, pairs) for block in in_even_blocks(batches))
         yield from reduce(ranking.merged, best, NO_SINGLE_HITS).to_batches()
 
     hits = items.select("id", "vector").mapInArrow(scan, _SINGLE_HITS)
@@ -126,7 +126,7 @@ def _search_above_floors(batch: pa.Table, items: DataFrame, ranking: Ranking, ba
 
 def _reaching(ranking: Ranking, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     asking, pairs, floors = shared.value
-    for block in in_large_blocks(batches):
+    for block in in_even_blocks(batches):
         block = block.sort_by("id")
         for rows, columns, scores in ranking.best_places(asking, block, pairs):
             high = np.rint(scores * 1e6) >= floors[rows]

@@ -38,3 +38,13 @@ def test_long_lists_are_exact_without_being_kept_in_a_task(spark):
     items[[int(row.id) for row in vectors(spark, items).where("hash(id) < -0.46 * pow(2, 32)").collect()]] += 20
     hits = exact_search(vectors(spark, queries), vectors(spark, items), Watched(600, dense_dot))
     assert best_items(hits) == true_best(queries, items, 600)
+
+
+def test_short_vectors_are_scored_a_few_thousand_at_a_time(spark):
+    def watched(items):
+        assert len(items) < 6000
+        return dense_dot(items)
+
+    items = np.random.default_rng(1).normal(size=(15_000, 2))
+    hits = exact_search(vectors(spark, items[:3]), vectors(spark, items), Ranking(4, watched))
+    assert best_items(hits) == true_best(items[:3], items, 4)
