@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import first_per_key
-from clipyard.operators.vectors.blocks import row_chunks, to_lists, to_unit_rows
+from clipyard.operators.vectors.blocks import row_chunks, to_lists, to_unit_rows, vector_chunks
 from clipyard.operators.vectors.packing import unpacked
 from clipyard.operators.vectors.sums import add_vectors
 from clipyard.sources.folders import materialize
@@ -64,11 +64,14 @@ class Cells:
         def through(page: pa.Table, rows: DataFrame) -> DataFrame:
             shared = rows.sparkSession.sparkContext.broadcast(page)
 
-            @F.arrow_udf(f"struct<{fields}>")
-            def place(column: pa.Array, so_far: pa.Array) -> pa.Array:
+            def stepped(column: pa.Array, so_far: pa.Array) -> pa.Array:
                 parts = step(to_unit_rows(column), shared.value, None if so_far.null_count else so_far)
                 return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
+            @F.arrow_udf(f"struct<{fields}>")
+            def place(column: pa.Array, so_far: pa.Array) -> pa.Array:
+                return pa.concat_arrays([stepped(column[chunk], so_far[chunk]) for chunk in vector_chunks(len(column))])
+
             return rows.withColumn("place", place("vector", "place"))
 
         placed = vectors.withColumn("place", F.lit(None).cast(f"struct<{fields}>"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from clipyard.operators.vectors.blocks import to_lists, to_matrix, to_packed, unit_rows
+from clipyard.operators.vectors.blocks import to_lists, to_matrix, to_packed, unit_rows, vector_chunks
 from clipyard.sources.folders import materialize
 
 # Unit vectors point the same way if their values agree to this many binary places.
@@ -29,7 +29,7 @@ def pack(vectors: DataFrame) -> DataFrame:
     holds_floats = vectors.schema["vector"].dataType.elementType == FloatType()
 
     def packed(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in filter(len, blocks):
+        for block in (whole[chunk] for whole in blocks for chunk in vector_chunks(len(whole))):
             matrix = to_matrix(block["vector"])
             units = unit_rows(matrix)
             mixers = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, units.shape[1])

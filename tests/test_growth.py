@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from clipyard.operators.vectors import cells
+from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking, dense_dot
 from clipyard.operators.vectors.search import exact_search
 from clipyard.sources.folders import materialize
@@ -48,3 +50,15 @@ def test_short_vectors_are_scored_a_few_thousand_at_a_time(spark):
     items = np.random.default_rng(1).normal(size=(15_000, 2))
     hits = exact_search(vectors(spark, items[:3]), vectors(spark, items), Ranking(4, watched))
     assert best_items(hits) == true_best(items[:3], items, 4)
+
+
+def test_vectors_are_compared_with_the_centres_a_thousand_at_a_time(spark):
+    items = np.random.default_rng(2).normal(size=(3000, 2))
+    one_cell = cells.Cells(spark.range(1).selectExpr("0 AS cell"), 1)
+
+    def step(units, page, so_far):
+        return {"together": np.full(len(units), len(units)), "rises": units[:, 0] > 0}
+
+    placed = one_cell.fold(stored_packed(vectors(spark, items)), step, "together bigint, rises boolean")
+    _, together, rises = zip(*tuples_of(placed.select("id", "place.*")))
+    assert max(together) <= 1024 and list(rises) == (items[:, 0] > 0).tolist()
