@@ -21,7 +21,8 @@ from clipyard.operators.vectors.blocks import row_chunks, to_unit_rows
 from clipyard.operators.vectors.cells import Cells, train_cells
 from clipyard.operators.vectors.packing import pack, stored_packed
 from clipyard.operators.vectors.scoring import Ranking
-from clipyard.operators.vectors.search import TILE_ITEMS, exact_search, search_cells
+from clipyard.operators.vectors.search import exact_search, search_cells
+from clipyard.operators.vectors.shelves import search_shelves
 from clipyard.sources.folders import materialize
 from clipyard.sources.merging import MergeRule
 from clipyard.sources.tables import Outputs, Table
@@ -30,8 +31,6 @@ _log = logging.getLogger(__name__)
 
 # Probing makes up for rough cells, so training stops once this share of the vectors is settled.
 _SETTLED = 0.85
-# A cell has several times more queries than members, and is shipped once for each tile of them.
-_TILE = (4096, TILE_ITEMS)
 # Copies of one vector that are searched beyond those that a query can return.
 _SPARE_COPIES = 64
 # Widens the margin, so that a cell right on it isn't lost to floating-point noise.
@@ -104,12 +103,11 @@ class VectorIndex:
         margin = self._margin_needed(queries, ranking, excluded, recall)
         _log.info("probing those of %d cells that are within a cosine of %.3f", self.cells.count, margin)
         near = partial(_cells_within, margin)
-        routed = materialize(self.cells.fold(queries.select("id", "vector"), near, _PROBES))
+        probes = self.cells.fold(queries.select("id", "vector"), near, _PROBES).select("id", "vector", "place.cells")
         searched, demanding = self._without_surplus_copies(ranking, excluded)
-        probing = routed.withColumn("cell", F.explode("place.cells"))
-        found = search_cells(probing, searched, ranking, excluded, one_cell_per_item=True, tile=_TILE)
+        found = search_shelves(probes, searched, self.cells, ranking, excluded)
         trusted = materialize(found if demanding is None else without_keys(found, demanding))
-        return audit.finish_exactly(trusted, routed, self.members, ranking, excluded)
+        return audit.finish_exactly(trusted, queries, self.members, ranking, excluded)
 
     def search_groups(self, queries: DataFrame, groups: DataFrame, ranking: Ranking, goal: audit.Goal) -> DataFrame:
         """Each query's best items among those whose `id` is listed in `groups` under the query's `group`.

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from clipyard.operators.vectors.blocks import to_lists, to_matrix, to_packed, unit_rows, vector_chunks
 from clipyard.sources.folders import materialize
@@ -21,8 +21,8 @@ from clipyard.sources.folders import materialize
 _DIRECTION_PLACES = 14
 
 
-def pack(vectors: DataFrame) -> DataFrame:
-    """Each `id` with its packed `vector`, and a `direction` hash that the vector's multiples share.
+def pack(vectors: DataFrame, *kept: str) -> DataFrame:
+    """Each `id` with its packed `vector`, a `direction` hash that the vector's multiples share, and any `kept` columns.
 
     Floats are kept exactly. Doubles may be too large for 32 bits, so a vector of those is scaled to length 1.
     """
@@ -35,9 +35,12 @@ def pack(vectors: DataFrame) -> DataFrame:
             mixers = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, units.shape[1])
             direction = np.rint(units * 2**_DIRECTION_PLACES).astype(np.int64) @ mixers
             vector = to_packed(matrix if holds_floats else units)
-            yield pa.record_batch({"id": block["id"], "vector": vector, "direction": direction})
+            others = {name: block[name] for name in kept}
+            yield pa.record_batch({"id": block["id"], "vector": vector, "direction": direction, **others})
 
-    return vectors.select("id", "vector").mapInArrow(packed, "id string, vector binary, direction bigint")
+    schema = StructType().add("id", "string").add("vector", "binary").add("direction", "long")
+    with_kept = StructType([*schema, *vectors.select(*kept).schema])
+    return vectors.select("id", "vector", *kept).mapInArrow(packed, with_kept)
 
 
 def stored_packed(vectors: DataFrame) -> DataFrame:

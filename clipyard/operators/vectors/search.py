@@ -169,6 +169,11 @@ def search_cells(
     return _ranked(hits, ranking)
 
 
+def best_of_lists(block_hits: DataFrame, ranking: Ranking) -> DataFrame:
+    """Each query's best hits among its lists from blocks that share no item."""
+    return _ranked(_contenders(block_hits, ranking), ranking)
+
+
 def with_ranked_scores(hits: DataFrame) -> DataFrame:
     """The hits with scores at the six decimals they were ranked by, so that scores never rise down a list."""
     return hits.withColumn("score", in_millionths("score") / 1e6)

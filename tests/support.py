@@ -158,3 +158,19 @@ def _same(ours, theirs) -> bool:
         both_nan = math.isnan(ours) and math.isnan(theirs)
         return both_nan or math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
     return type(ours) is type(theirs) and ours == theirs
+
+
+def shuffled(rows: DataFrame, metric: str = "dataSize") -> int:
+    """Run a query and add up a metric of its shuffles; by default their bytes before compression."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())

@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from clipyard.operators.vectors import cells
+from clipyard.operators.vectors import cells, index
 from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking, dense_dot
 from clipyard.operators.vectors.search import exact_search
+from clipyard.session import with_settings
 from clipyard.sources.folders import materialize
-from tests.support import tuples_of
+from tests.support import shuffled, tuples_of
 
 
 def vectors(spark, matrix):
@@ -62,3 +63,35 @@ def test_vectors_are_compared_with_the_centres_a_thousand_at_a_time(spark):
     placed = one_cell.fold(stored_packed(vectors(spark, items)), step, "together bigint, rises boolean")
     _, together, rises = zip(*tuples_of(placed.select("id", "place.*")))
     assert max(together) <= 1024 and list(rises) == (items[:, 0] > 0).tolist()
+
+
+def stored_shuffles(monkeypatch, module, metric="dataSize") -> list[int]:
+    """A list that gets the shuffle metric of every step that the module stores from now on."""
+    figures = []
+    monkeypatch.setattr(module, "materialize", lambda rows: figures.append(shuffled(rows, metric)) or materialize(rows))
+    return figures
+
+
+def test_a_query_is_not_sent_to_every_cell_that_it_probes(spark, output_dir, monkeypatch):
+    dice = np.random.default_rng(3)
+    cell_count = 10 * spark.sparkContext.defaultParallelism
+    queries, items = dice.normal(size=(2, 5 * cell_count, 256)).astype(np.float32)
+    stored = index.VectorIndex.of(vectors(spark, items), output_dir, cell_count)
+    sizes = stored_shuffles(monkeypatch, index)
+    assert stored.search(vectors(spark, queries), Ranking(2)).count() == 2 * len(queries)
+    assert sum(sizes) < queries.nbytes * (2 + cell_count / 4)
+
+
+def test_excluded_pairs_stay_with_their_query_across_batches_and_tiles(spark, output_dir, monkeypatch):
+    items = np.random.default_rng(4).normal(size=(40, 4)).astype(np.float32)
+    offered = vectors(spark, items)
+    stored = index.VectorIndex.of(offered, output_dir, 3)
+    excluded = offered.select("id").crossJoin(offered.select("id")).toDF("query_id", "item_id")
+    excluded = excluded.where("(int(query_id) + int(item_id)) % 2 = 0")
+    monkeypatch.setattr("clipyard.operators.vectors.shelves.SHELF_ITEMS", 8)
+    monkeypatch.setattr("clipyard.operators.vectors.shelves.SHELF_QUERIES", 15)
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = best_items(stored.search(offered, Ranking(3), excluded, recall=1.0))
+    units = items / np.linalg.norm(items.astype(float), axis=1, keepdims=True)
+    ranked = np.reshape(true_best(units, units, 40), (40, 40))
+    assert found == [item for query, row in enumerate(ranked) for item in row[(row + query) % 2 == 1][:3]]
