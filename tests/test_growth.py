@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from clipyard.operators import co_rating
 from clipyard.operators.vectors import cells, index
 from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking, dense_dot
@@ -95,3 +96,11 @@ def test_excluded_pairs_stay_with_their_query_across_batches_and_tiles(spark, ou
     units = items / np.linalg.norm(items.astype(float), axis=1, keepdims=True)
     ranked = np.reshape(true_best(units, units, 40), (40, 40))
     assert found == [item for query, row in enumerate(ranked) for item in row[(row + query) % 2 == 1][:3]]
+
+
+def test_co_rating_shuffles_no_row_for_each_like_and_candidate(spark, monkeypatch):
+    ratings = spark.range(12_000).selectExpr("id DIV 4 AS userid", "pmod(hash(id), 60) AS videoid", "5 AS rating")
+    rows = stored_shuffles(monkeypatch, co_rating, "shuffleRecordsWritten")
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert co_rating.co_rated(ratings.distinct(), limit=1, depth=16, guarantee=0.0).count() == 3000
+    assert max(rows) < 12_000 * 16 / 2
