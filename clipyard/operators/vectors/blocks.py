@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 # Scores computed at a time. Two megabytes of them keep a task's memory small and its cache warm.
 _SCORES_AT_ONCE = 1 << 18
 _FEWEST_ROWS_AT_ONCE = 128
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 2 << 20
 _BLOCK_ROWS = 4096
 # Vectors that are turned into doubles at a time. A whole Arrow batch of them would take ten times as much memory.
 _VECTORS_AT_ONCE = 1024

@@ -104,3 +104,13 @@ def test_co_rating_shuffles_no_row_for_each_like_and_candidate(spark, monkeypatc
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert co_rating.co_rated(ratings.distinct(), limit=1, depth=16, guarantee=0.0).count() == 3000
     assert max(rows) < 12_000 * 16 / 2
+
+
+def test_long_vectors_are_scored_a_few_megabytes_at_a_time(spark):
+    def watched(items):
+        assert items.nbytes < 4_000_000
+        return dense_dot(items)
+
+    items = np.random.default_rng(8).integers(9, size=(3000, 200)).astype(float)
+    hits = exact_search(vectors(spark, items[:3]), vectors(spark, items), Ranking(4, watched))
+    assert best_items(hits) == true_best(items[:3], items, 4)
