@@ -8,45 +8,122 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from clipyard.operators.skew import split_hot_groups
-from clipyard.operators.vectors.blocks import to_lists, to_matrix
+from clipyard.operators.vectors.blocks import to_lists, to_matrix, vector_chunks
+from clipyard.session import run_together
+
+# About the most sums that a task keeps in memory.
+SUMS_PER_TASK = 32_768
+# An id with more terms than this is cheaper to send as one subtotal from each task.
+_FEW_TERMS = 64
+_PARCEL = ["ids", "weights", "vector", "subtotal"]
 
 
 def weighted_sums(weights: DataFrame, items: DataFrame) -> DataFrame:
     """Per `id` the sum of `weight` times the vector that `item_id` has among the items.
 
-    An ordinary id is summed by one task. A hot one is summed wherever its rows lie, and then its partial sums are.
+    Each task sums a bounded share of the ids. A vector travels to it not once per term, but as a parcel with all its
+    weights for that share. The most frequent ids are summed wherever their rows lie, and only their subtotals travel.
     """
-    vectors = items.selectExpr("id AS item_id", "vector")
+    spark, key = weights.sparkSession, F.xxhash64("id").alias("key")
+    busiest = weights.groupBy(key).count().where(F.col("count") > _FEW_TERMS).orderBy(F.desc("count"), "key")
+    frequent, (id_count,) = run_together(
+        spark,
+        lambda: busiest.limit(SUMS_PER_TASK).toArrow()["key"].to_numpy(),
+        weights.agg(F.approx_count_distinct("id")).first,
+    )
+    tasks = max(id_count // SUMS_PER_TASK + 1, min(spark.sparkContext.defaultParallelism, id_count))
+
+    def sent(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotals = _Sums()
+        for block in filter(len, blocks):
+            keys, vector_type = block["key"].to_numpy(), block["vector"].type
+            stays = np.isin(keys, frequent)
+            here, away = np.flatnonzero(stays), np.flatnonzero(~stays)
+            subtotals.add(block["id"].take(here), block["weight"].take(here), block["vector"], here)
+            yield _parcels(block, away, _vector_numbers(block["vector"])[away] * tasks + keys[away] % tasks)
+        for ids, sums in subtotals.in_chunks():
+            each = np.arange(len(ids) + 1, dtype=np.int32)
+            lists = [pa.ListArray.from_arrays(each, values) for values in (ids, np.ones(len(ids)))]
+            yield pa.record_batch([*lists, pa.nulls(len(ids), vector_type), sums], _PARCEL)
 
-    def terms(rows: DataFrame) -> DataFrame:
-        return rows.join(vectors, "item_id").select("id", "weight", "vector")
-
-    ordinary, hot = split_hot_groups(weights, ["id"])
-    sums = add_vectors(terms(ordinary))
-    return sums if hot is None else sums.union(add_vectors(_sum_within_partitions(terms(hot))))
+    vectors = items.selectExpr("id AS item_id", "vector")
+    terms = weights.join(vectors, "item_id").select("id", F.col("weight").cast("double"), "vector", key)
+    id_type, vector_type = (terms.schema[name].dataType.simpleString() for name in ("id", "vector"))
+    parcel = f"ids array<{id_type}>, weights array<double>, vector {vector_type}, subtotal array<double>"
+    task = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(tasks)).cast("int")
+    dealt = terms.mapInArrow(sent, parcel).repartitionById(tasks, task)
+    return dealt.mapInArrow(_sum_parcels, f"id {id_type}, vector array<double>")
 
 
 def add_vectors(rows: DataFrame) -> DataFrame:
-    """Per `id` the sum of its `vector`s, times `weight` if there is one. No id may have a large share of the rows."""
-    return _sum_within_partitions(rows.repartition("id"))
-
-
-def _sum_within_partitions(rows: DataFrame) -> DataFrame:
+    """Per `id` the sum of its `vector`s. No id may have a large share of the rows."""
     schema = StructType().add("id", rows.schema["id"].dataType).add("vector", ArrayType(DoubleType()))
-    return rows.sortWithinPartitions("id").mapInArrow(_sum_runs, schema)
+    return rows.repartition("id").sortWithinPartitions("id").mapInArrow(_sum_runs, schema)
+
+
+class _Sums:
+    """Running sums of vectors by id, inside a task."""
+
+    def __init__(self) -> None:
+        self._ids: pa.Array | None = None
+        self._values = np.zeros(0)
+
+    def add(self, ids: pa.Array, weights: pa.Array, vectors: pa.Array, rows: np.ndarray) -> None:
+        """Add to each id its weight times the vector in its row."""
+        if not len(ids):
+            return
+        numbered = (ids if self._ids is None else pa.concat_arrays([self._ids, ids])).dictionary_encode("encode")
+        self._ids, slots = numbered.dictionary, numbered.indices.to_numpy()[-len(ids) :].astype(np.int64)
+        for chunk in vector_chunks(len(ids)):
+            terms = to_matrix(vectors.take(rows[chunk]))
+            terms *= weights[chunk].to_numpy()[:, None]
+            width = terms.shape[1]
+            self._values.resize(len(self._ids) * width, refcheck=False)
+            np.add.at(self._values, (slots[chunk, None] * width + np.arange(width)).ravel(), terms.ravel())
+
+    def in_chunks(self) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """The ids and their sums, some at a time. Nothing may be added afterwards."""
+        if self._ids is not None:
+            sums = self._values.reshape(len(self._ids), -1)
+            yield from ((self._ids[chunk], to_lists(sums[chunk])) for chunk in vector_chunks(len(sums)))
+
+
+def _vector_numbers(vectors: pa.Array) -> np.ndarray:
+    """A number for each vector, which only equal ones share."""
+    if pa.types.is_nested(vectors.type):
+        vectors = pa.array([row.tobytes() for row in to_matrix(vectors)])
+    return vectors.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _parcels(terms: pa.RecordBatch, rows: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
+    """One parcel for all of the given rows that have the same address, and so the same vector."""
+    order = np.argsort(addresses, kind="stable")
+    rows, starts = rows[order], np.flatnonzero(np.diff(addresses[order], prepend=-1))
+    offsets = np.append(starts, len(rows)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, terms[name].take(rows)) for name in ("id", "weight")]
+    no_subtotals = pa.nulls(len(starts), pa.list_(pa.float64()))
+    return pa.record_batch([*lists, terms["vector"].take(rows[starts]), no_subtotals], _PARCEL)
+
+
+def _sum_parcels(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = _Sums()
+    for block in filter(len, blocks):
+        ids, weights, rows = block["ids"].flatten(), block["weights"].flatten(), block["ids"].value_parent_indices()
+        for vectors in (block["vector"], block["subtotal"]):
+            given = vectors.is_valid().take(rows)
+            totals.add(ids.filter(given), weights.filter(given), vectors, rows.filter(given).to_numpy())
+    for ids, sums in totals.in_chunks():
+        yield pa.record_batch({"id": ids, "vector": sums})
 
 
 def _sum_runs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum sorted rows block by block. The last id of a block may go on in the next, so it is held back."""
     held_id = held_sum = None
-    for block in filter(len, blocks):
-        values = to_matrix(block["vector"])
-        if "weight" in block.schema.names:
-            values *= block["weight"].to_numpy()[:, None]
-        ids, sums = _sum_equal_neighbours(block["id"], values)
+    for block in (whole[chunk] for whole in blocks for chunk in vector_chunks(len(whole))):
+        ids, sums = _sum_equal_neighbours(block["id"], to_matrix(block["vector"]))
         if held_id is not None:
             ids, sums = _sum_equal_neighbours(pa.concat_arrays([held_id, ids]), np.vstack([held_sum, sums]))
         held_id, held_sum = ids[-1:], sums[-1:]

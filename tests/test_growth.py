@@ -10,6 +10,7 @@ from clipyard.operators.vectors import cells, index
 from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking, dense_dot
 from clipyard.operators.vectors.search import exact_search
+from clipyard.operators.vectors.sums import weighted_sums
 from clipyard.session import with_settings
 from clipyard.sources.folders import materialize
 from tests.support import shuffled, tuples_of
@@ -114,3 +115,11 @@ def test_long_vectors_are_scored_a_few_megabytes_at_a_time(spark):
     items = np.random.default_rng(8).integers(9, size=(3000, 200)).astype(float)
     hits = exact_search(vectors(spark, items[:3]), vectors(spark, items), Ranking(4, watched))
     assert best_items(hits) == true_best(items[:3], items, 4)
+
+
+def test_a_vector_is_sent_once_to_each_task_that_sums_it(spark):
+    items = np.random.default_rng(5).integers(9, size=(10, 256)).astype(float)
+    weights = spark.range(5000, numPartitions=1).selectExpr("id DIV 10", "lpad(id % 10, 5, '0')", "id DIV 10")
+    sums = weighted_sums(weights.toDF("id", "item_id", "weight"), vectors(spark, items))
+    assert shuffled(sums) < 5000 * items[0].nbytes / 4
+    assert tuples_of(sums) == [(number, (number * items.sum(axis=0)).tolist()) for number in range(500)]
