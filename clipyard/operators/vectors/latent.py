@@ -41,7 +41,9 @@ class LatentEncoder:
         Every product with the matrix of weights is a join and a sum, and the vectors of the terms stay a table. Only a
         square matrix of the dimension is handled centrally.
         """
-        counts = materialize(term_counts(texts, "id", F.col("text")))
+        # Every term of a text carries its id through several shuffles, so a 64-bit hash stands in for that.
+        number = F.when(F.col("id").isNotNull(), F.xxhash64("id"))
+        counts = materialize(term_counts(texts.withColumn("id", number), "id", F.col("text")))
         rarity = counts.groupBy("term").agg(F.log1p(texts.count() / F.count("*")).alias("rarity"))
         weighted = counts.join(shuffled_anew(rarity), "term").withColumn("weight", _damped_count() * F.col("rarity"))
         length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("id")))
@@ -51,7 +53,7 @@ class LatentEncoder:
 
         width = dimension + _OVERSAMPLING
         noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.hash("id", place) / 2**31)
-        vectors = _stored(texts.select("id", noise.alias("vector")), np.eye(width))
+        vectors = _stored(texts.select("id", noise.alias("vector")).withColumn("id", number), np.eye(width))
         for weights in (by_term, by_text, by_term):
             vectors = _stored(weighted_sums(weights, vectors), np.eye(width))
         axes = _stored(vectors, _orthonormaliser(vectors, width)[:, -dimension:])
@@ -64,7 +66,7 @@ class LatentEncoder:
         def packed(vectors: pa.Array) -> pa.Array:
             return to_packed(unit_rows(to_matrix(vectors)))
 
-        keyed = rows.withColumn("_text_id", F.md5("text"))
+        keyed = rows.withColumn("_text_id", F.unhex(F.md5("text")))
         counts = term_counts(keyed.select("_text_id", "text").distinct(), "_text_id", F.col("text"))
         known = counts.join(self.terms.selectExpr("id AS term", "rarity"), "term")
         weights = known.select("id", "term", _damped_count() * F.col("rarity")).toDF("id", "item_id", "weight")

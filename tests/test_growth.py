@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from clipyard.operators import co_rating
-from clipyard.operators.vectors import cells, index
+from clipyard.operators.vectors import cells, index, latent
 from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking, dense_dot
 from clipyard.operators.vectors.search import exact_search
@@ -123,3 +123,11 @@ def test_a_vector_is_sent_once_to_each_task_that_sums_it(spark):
     sums = weighted_sums(weights.toDF("id", "item_id", "weight"), vectors(spark, items))
     assert shuffled(sums) < 5000 * items[0].nbytes / 4
     assert tuples_of(sums) == [(number, (number * items.sum(axis=0)).tolist()) for number in range(500)]
+
+
+def test_fitting_the_encoder_shuffles_no_more_for_long_ids(spark, monkeypatch):
+    words = "array_join(transform(sequence(1, 20), place -> 'word' || pmod(hash(id, place), 50)), ' ')"
+    texts = spark.range(100, numPartitions=1).selectExpr("lpad(id, 5000, '0') AS id", f"{words} AS text")
+    sizes = stored_shuffles(monkeypatch, latent)
+    assert latent.LatentEncoder.fit(texts, dimension=2).terms.count() == 50
+    assert sum(sizes) < 5_000_000
