@@ -110,7 +110,7 @@ def _seeds(vectors: DataFrame, count: int) -> DataFrame:
     """Different directions in the order of their hashes, so that a flood of copies gives one seed."""
     chosen = vectors.select("direction").distinct().orderBy("direction").limit(count)
     numbered = chosen.withColumn("cell", F.row_number().over(Window.orderBy("direction")) - 1)
-    firsts = first_per_key(vectors.join(numbered, "direction"), ["cell"], ["id"])
+    firsts = first_per_key(vectors.join(F.broadcast(numbered), "direction"), ["cell"], ["id"])
     seeds = firsts.withColumn("centre", unpacked("vector"))
     return materialize(seeds.selectExpr("cell", "1L AS cell_size", "centre", "centre AS router"))
 

@@ -51,9 +51,11 @@ class VectorIndex:
     def of(cls, items: DataFrame, folder: str, cells: int | None = None) -> VectorIndex:
         """The index of these items in `folder`, built first unless one of the very same items is there.
 
-        By default there are as many cells as a cell has items. Finding a stored index only reads the items.
+        By default there are as many cells as a cell has items. Finding a stored index only reads the items, which may
+        be a stored result of `pack`.
         """
-        digest = F.hex(F.bit_xor(F.xxhash64("id", F.col("vector").cast("array<float>"))))
+        stored_as = "binary" if dict(items.dtypes)["vector"] == "binary" else "array<float>"
+        digest = F.hex(F.bit_xor(F.xxhash64("id", F.col("vector").cast(stored_as))))
         count, digest = items.agg(F.count("*"), digest).first()
         cells = cells or math.ceil(math.sqrt(count))
         outputs = Outputs(items.sparkSession, f"{folder}/{count}-{digest}-{cells}")

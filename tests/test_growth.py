@@ -131,3 +131,11 @@ def test_fitting_the_encoder_shuffles_no_more_for_long_ids(spark, monkeypatch):
     sizes = stored_shuffles(monkeypatch, latent)
     assert latent.LatentEncoder.fit(texts, dimension=2).terms.count() == 50
     assert sum(sizes) < 5_000_000
+
+
+def test_an_index_is_built_from_packed_vectors_without_storing_them_again(spark, tmp_path, monkeypatch):
+    items = vectors(spark, np.random.default_rng(6).normal(size=(30, 3)))
+    packed, from_lists = stored_packed(items), index.VectorIndex.of(items, str(tmp_path / "lists"))
+    monkeypatch.delattr("clipyard.operators.vectors.packing.pack")
+    from_packed = index.VectorIndex.of(packed, str(tmp_path / "packed"))
+    assert tuples_of(from_packed.members, "id", "cell") == tuples_of(from_lists.members, "id", "cell")
