@@ -139,3 +139,11 @@ def test_an_index_is_built_from_packed_vectors_without_storing_them_again(spark,
     monkeypatch.delattr("clipyard.operators.vectors.packing.pack")
     from_packed = index.VectorIndex.of(packed, str(tmp_path / "packed"))
     assert tuples_of(from_packed.members, "id", "cell") == tuples_of(from_lists.members, "id", "cell")
+
+
+def test_frequent_ids_are_summed_before_the_shuffle(spark):
+    items = np.random.default_rng(7).integers(9, size=(2000, 64)).astype(float)
+    weights = spark.range(2000, numPartitions=1).selectExpr("id % 10", "lpad(id, 5, '0')", "1")
+    sums = weighted_sums(weights.toDF("id", "item_id", "weight"), vectors(spark, items).hint("broadcast"))
+    assert shuffled(sums) < items.nbytes / 10
+    assert tuples_of(sums) == [(number, items[number::10].sum(axis=0).tolist()) for number in range(10)]
