@@ -134,8 +134,8 @@ def _regroup(vectors: DataFrame, cells: Cells) -> Cells:
 
 def _totals_per_cell(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of each cell's members and of those that move in, followed by their sum."""
-    for block in filter(len, blocks):
-        block = block.sort_by("rival")
+    ordered = ((whole, np.argsort(whole["rival"].to_numpy(), kind="stable")) for whole in blocks)
+    for block in (whole.take(order[chunk]) for whole, order in ordered for chunk in vector_chunks(len(whole))):
         cells, starts = np.unique(block["rival"].to_numpy(), return_index=True)
         values = np.column_stack([np.ones(len(block)), np.asarray(block["moves"]), to_unit_rows(block["vector"])])
         yield pa.record_batch({"id": cells, "vector": to_lists(np.add.reduceat(values, starts))})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -147,3 +149,15 @@ def test_frequent_ids_are_summed_before_the_shuffle(spark):
     sums = weighted_sums(weights.toDF("id", "item_id", "weight"), vectors(spark, items).hint("broadcast"))
     assert shuffled(sums) < items.nbytes / 10
     assert tuples_of(sums) == [(number, items[number::10].sum(axis=0).tolist()) for number in range(10)]
+
+
+def test_a_batch_is_summed_by_cell_in_less_than_twice_its_size():
+    numbers = np.arange(10_000)
+    packed = [np.ones(400, "<f4").tobytes()] * len(numbers)
+    batch = pa.record_batch({"vector": packed, "rival": numbers % 2, "moves": numbers < 10})
+    tracemalloc.start()
+    totals = pa.Table.from_batches(cells._totals_per_cell(iter([batch])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * batch.nbytes
+    assert np.allclose(np.sum(totals["vector"].to_pylist(), axis=0), [10_000, 10, *[500] * 400])
