@@ -1,4 +1,4 @@
-"""UUIDs: checking them, reading the time inside version 1, and deriving version 3 from a name."""
+"""UUIDs: checking and packing them, reading the time inside version 1, and deriving version 3 from a name."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+_LOWER_CASE_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
+_UUID_BYTES = 16
+# The first byte and the number of bytes of each group of a UUID's digits.
+_UUID_GROUPS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6))
 
 # Microseconds from 1582-10-15, where the clock of a version-1 UUID starts, to 1970-01-01.
 _CLOCK_START_MICROS = 12_219_292_800_000_000
@@ -21,6 +26,27 @@ def parse_uuid(text: Column) -> Column:
     return F.when(is_uuid(text), F.lower(text))
 
 
+def packed_id(text: Column) -> Column:
+    """Bytes that only equal texts share: 16 for a UUID in lower case, and any other text's own. Null stays null.
+
+    Another text of 16 bytes or more gets one byte added, so that none can be taken for a UUID.
+    """
+    own = text.cast("binary")
+    return (
+        F.when(text.rlike(_LOWER_CASE_UUID), F.unhex(F.replace(text, F.lit("-"))))
+        .when(F.octet_length(text) < _UUID_BYTES, own)
+        .otherwise(F.concat(F.lit(b"\0"), own))
+    )
+
+
+def unpacked_id(packed: Column) -> Column:
+    """The text that `packed_id` was given."""
+    size = F.length(packed)
+    uuid = F.lower(F.concat_ws("-", *[F.hex(packed.substr(*group)) for group in _UUID_GROUPS]))
+    own = F.when(size < _UUID_BYTES, packed).otherwise(F.substr(packed, F.lit(2)))
+    return F.when(size == _UUID_BYTES, uuid).otherwise(own.cast("string"))
+
+
 def timeuuid_time(uuid: Column) -> Column:
     """The time inside a version-1 UUID, cut to microseconds; null for any other text.
 

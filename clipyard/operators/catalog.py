@@ -38,9 +38,9 @@ def dated_videos(videos: DataFrame) -> DataFrame:
     return videos.where(F.col("added_date").isNotNull()).withColumn("day", utc_day(F.col("added_date")))
 
 
-def video_vectors(videos: DataFrame, dimension: int) -> DataFrame:
-    """The `id` and content `vector` of the videos that a vector search can find."""
-    return searchable(videos, "videoid", "content_features", dimension)
+def video_vectors(videos: DataFrame, dimension: int, *kept: str) -> DataFrame:
+    """The `id`, content `vector` and any `kept` columns of the videos that a vector search can find."""
+    return searchable(videos, "videoid", "content_features", dimension, *kept)
 
 
 def video_filter(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipyard.functions.times import HOUR, period_start, utc_day, utc_hour
+from clipyard.operators.skew import in_largest_groups
 
 # What each position of a stored `engagement_metrics` vector means.
 METRICS = (
@@ -62,9 +63,19 @@ def playback_counters() -> list[Column]:
 
 
 def playback_totals(activity: DataFrame) -> DataFrame:
-    """Each viewed video's playback counters and its exact number of `unique_viewers`."""
-    views = video_events(activity, ["view"], "userid", "watch_seconds", "completed")
-    return views.groupBy("videoid").agg(*playback_counters(), F.count_distinct("userid").alias("unique_viewers"))
+    """Each viewed video's playback counters and its exact number of `unique_viewers`.
+
+    A video's views are shuffled once, to the task that drops their copies and counts their viewers. Only those of the
+    most viewed videos are spread over all tasks for each of the two steps.
+    """
+
+    def totals(events: DataFrame) -> DataFrame:
+        views = video_events(events, ["view"], "userid", "watch_seconds", "completed")
+        return views.groupBy("videoid").agg(*playback_counters(), F.count_distinct("userid").alias("unique_viewers"))
+
+    viewed = activity.where(on_video("view"))
+    is_hit = in_largest_groups(viewed, "videoid")
+    return totals(viewed.where(~is_hit).repartition("videoid")).union(totals(viewed.where(is_hit)))
 
 
 def engagement_counters() -> list[Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators.ranking import top_per_group
+from clipyard.operators.sieve import Sieve
 from clipyard.operators.skew import shuffled_anew
 from clipyard.operators.upserts import union_all, without_keys
 from clipyard.sources.folders import materialize
@@ -114,6 +115,18 @@ def mark_orphans(rows: DataFrame, **parents: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, F.coalesce(*reasons).alias("reason"))
 
 
+def split_possible_orphans(rows: DataFrame, **parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that have all their parents, and the rest: every orphan and a few others, for `mark_orphans` to tell apart.
+
+    Only the distinct values of the columns are shuffled, not the rows. Rows that agree in those columns stay together.
+    """
+    unknown = {
+        column: broken_values(dict(rows=rows, parent=parent), [ForeignKey("rows", column, "parent")]).select("value")
+        for column, parent in parents.items()
+    }
+    return Sieve(**unknown).split(rows)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of every table, empty ones too."""
     spark = next(iter(tables.values())).sparkSession

@@ -38,14 +38,15 @@ def pack(vectors: DataFrame, *kept: str) -> DataFrame:
             others = {name: block[name] for name in kept}
             yield pa.record_batch({"id": block["id"], "vector": vector, "direction": direction, **others})
 
-    schema = StructType().add("id", "string").add("vector", "binary").add("direction", "long")
+    schema = StructType().add("id", vectors.schema["id"].dataType).add("vector", "binary").add("direction", "long")
     with_kept = StructType([*schema, *vectors.select(*kept).schema])
     return vectors.select("id", "vector", *kept).mapInArrow(packed, with_kept)
 
 
-def stored_packed(vectors: DataFrame) -> DataFrame:
+def stored_packed(vectors: DataFrame, *kept: str) -> DataFrame:
     """The result of `pack`, stored to be read many times. Vectors that are packed already are returned as they are."""
-    return materialize(pack(vectors)) if isinstance(vectors.schema["vector"].dataType, ArrayType) else vectors
+    holds_lists = isinstance(vectors.schema["vector"].dataType, ArrayType)
+    return materialize(pack(vectors, *kept)) if holds_lists else vectors
 
 
 def unpacked(vector: Column | str) -> Column:

@@ -43,9 +43,9 @@ METRICS = ("cosine", "dot_product", "euclidean")
 _QUERY, _ITEM, _EXCLUDED = range(3)
 
 
-def searchable(rows: DataFrame, id_column: str, vector_column: str, dimension: int) -> DataFrame:
-    """The `id` and `vector` of the rows whose vector is valid and has a direction."""
-    vectors = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
+def searchable(rows: DataFrame, id_column: str, vector_column: str, dimension: int, *kept: str) -> DataFrame:
+    """The `id`, `vector` and any `kept` columns of the rows whose vector is valid and has a direction."""
+    vectors = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), *kept)
     return vectors.where(has_direction(F.col("vector"), dimension))
 
 

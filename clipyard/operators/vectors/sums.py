@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,51 +13,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from clipyard.operators.vectors.blocks import to_lists, to_matrix, vector_chunks
+from clipyard.operators.vectors.blocks import in_even_blocks, to_lists, to_matrix, vector_chunks, with_nulls_of
+from clipyard.operators.vectors.bundles import BUNDLES, bundled, unbundled
 from clipyard.session import run_together
 
 # About the most sums that a task keeps in memory.
 SUMS_PER_TASK = 32_768
-# An id with more terms than this is cheaper to send as one subtotal from each task.
+# An id with more terms than this may be cheaper to send as one subtotal from each task.
 _FEW_TERMS = 64
-_PARCEL = ["ids", "weights", "vector", "subtotal"]
+# A subtotal holds doubles and serves a single id, so it takes the room of about this many terms.
+_TERMS_PER_SUBTOTAL = 6
+# Every addition looks up all of a task's ids, so small bundles are added together, once they hold this many parcels.
+_PARCELS_AT_ONCE = 1024
 
 
-def weighted_sums(weights: DataFrame, items: DataFrame) -> DataFrame:
+def weighted_sums(
+    weights: DataFrame, items: DataFrame, at_hand: DataFrame | None = None, onto: DataFrame | None = None
+) -> DataFrame:
     """Per `id` the sum of `weight` times the vector that `item_id` has among the items.
 
     Each task sums a bounded share of the ids. A vector travels to it not once per term, but as a parcel with all its
-    weights for that share. The most frequent ids are summed wherever their rows lie, and only their subtotals travel.
+    weights for that share, and parcels travel in compressed bundles. The most frequent ids are summed wherever many
+    of their rows lie, and only their subtotals travel from there.
+
+    `at_hand` holds further terms as `id`, `weight` and `vector`, which need no join with the items. With `onto`, the
+    result is that frame's rows, each with the `vector` of its `id` or with null, as after a left join. The rows go to
+    the summing tasks, so the sums are not shuffled again.
     """
     spark, key = weights.sparkSession, F.xxhash64("id").alias("key")
-    busiest = weights.groupBy(key).count().where(F.col("count") > _FEW_TERMS).orderBy(F.desc("count"), "key")
-    frequent, (id_count,) = run_together(
+    ids = weights.select("id")
+    terms = weights.join(items.selectExpr("id AS item_id", "vector"), "item_id").select("id", "weight", "vector")
+    if at_hand is not None:
+        ids, terms = (rows.union(at_hand.select(rows.columns)) for rows in (ids, terms))
+    busiest = ids.groupBy(key).count().where(F.col("count") > _FEW_TERMS).orderBy(F.desc("count"), "key")
+    frequent, (id_count,), row_count = run_together(
         spark,
         lambda: busiest.limit(SUMS_PER_TASK).toArrow()["key"].to_numpy(),
-        weights.agg(F.approx_count_distinct("id")).first,
+        ids.agg(F.approx_count_distinct("id")).first,
+        lambda: 0 if onto is None else onto.count(),
     )
-    tasks = max(id_count // SUMS_PER_TASK + 1, min(spark.sparkContext.defaultParallelism, id_count))
-
-    def sent(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotals = _Sums()
-        for block in filter(len, blocks):
-            keys, vector_type = block["key"].to_numpy(), block["vector"].type
-            stays = np.isin(keys, frequent)
-            here, away = np.flatnonzero(stays), np.flatnonzero(~stays)
-            subtotals.add(block["id"].take(here), block["weight"].take(here), block["vector"], here)
-            yield _parcels(block, away, _vector_numbers(block["vector"])[away] * tasks + keys[away] % tasks)
-        for ids, sums in subtotals.in_chunks():
-            each = np.arange(len(ids) + 1, dtype=np.int32)
-            lists = [pa.ListArray.from_arrays(each, values) for values in (ids, np.ones(len(ids)))]
-            yield pa.record_batch([*lists, pa.nulls(len(ids), vector_type), sums], _PARCEL)
-
-    vectors = items.selectExpr("id AS item_id", "vector")
-    terms = weights.join(vectors, "item_id").select("id", F.col("weight").cast("double"), "vector", key)
-    id_type, vector_type = (terms.schema[name].dataType.simpleString() for name in ("id", "vector"))
-    parcel = f"ids array<{id_type}>, weights array<double>, vector {vector_type}, subtotal array<double>"
-    task = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(tasks)).cast("int")
-    dealt = terms.mapInArrow(sent, parcel).repartitionById(tasks, task)
-    return dealt.mapInArrow(_sum_parcels, f"id {id_type}, vector array<double>")
+    held = max(id_count, row_count)
+    tasks = max(held // SUMS_PER_TASK + 1, min(spark.sparkContext.defaultParallelism, held))
+
+    terms = terms.select("id", F.col("weight").cast("double"), "vector", key)
+    sent = terms.mapInArrow(partial(_send_terms, frequent, tasks), BUNDLES).withColumn("has_terms", F.lit(True))
+    if onto is not None:
+        keyed = onto.withColumn("_key", F.xxhash64(F.col("id").cast(terms.schema["id"].dataType)))
+        sent = sent.union(keyed.mapInArrow(partial(_send_rows, tasks), BUNDLES).withColumn("has_terms", F.lit(False)))
+    schema = StructType(list((terms.select("id") if onto is None else onto).schema))
+    summed = _sum_per_id if onto is None else _sum_onto_rows
+    return sent.repartitionById(tasks, "task").mapInArrow(summed, schema.add("vector", ArrayType(DoubleType())))
 
 
 def add_vectors(rows: DataFrame) -> DataFrame:
@@ -71,10 +78,13 @@ class _Sums:
         self._ids: pa.Array | None = None
         self._values = np.zeros(0)
 
-    def add(self, ids: pa.Array, weights: pa.Array, vectors: pa.Array, rows: np.ndarray) -> None:
-        """Add to each id its weight times the vector in its row."""
+    def __len__(self) -> int:
+        return 0 if self._ids is None else len(self._ids)
+
+    def add(self, ids: pa.Array, weights: pa.Array, vectors: pa.Array, rows: np.ndarray) -> np.ndarray:
+        """Add to each id its weight times the vector in its row, and return the places of these ids among all."""
         if not len(ids):
-            return
+            return np.zeros(0, np.int64)
         numbered = (ids if self._ids is None else pa.concat_arrays([self._ids, ids])).dictionary_encode("encode")
         self._ids, slots = numbered.dictionary, numbered.indices.to_numpy()[-len(ids) :].astype(np.int64)
         for chunk in vector_chunks(len(ids)):
@@ -83,6 +93,12 @@ class _Sums:
             width = terms.shape[1]
             self._values.resize(len(self._ids) * width, refcheck=False)
             np.add.at(self._values, (slots[chunk, None] * width + np.arange(width)).ravel(), terms.ravel())
+        return slots
+
+    def add_parcels(self, parcels: pa.Table) -> None:
+        """Add every parcel's `vector` to its `ids`, times their `weights`."""
+        ids, weights, vectors = (column.combine_chunks() for column in parcels.columns)
+        self.add(ids.flatten(), weights.flatten(), vectors, ids.value_parent_indices().to_numpy())
 
     def in_chunks(self) -> Iterator[tuple[pa.Array, pa.Array]]:
         """The ids and their sums, some at a time. Nothing may be added afterwards."""
@@ -90,6 +106,43 @@ class _Sums:
             sums = self._values.reshape(len(self._ids), -1)
             yield from ((self._ids[chunk], to_lists(sums[chunk])) for chunk in vector_chunks(len(sums)))
 
+    def of(self, ids: pa.Array) -> pa.Array:
+        """The sum of each id; null for one that is null or has no terms."""
+        if self._ids is None:
+            return pa.nulls(len(ids), pa.list_(pa.float64()))
+        slots = pc.index_in(ids, value_set=self._ids, skip_nulls=True)
+        return with_nulls_of(slots, self._at(slots.drop_null().to_numpy()))
+
+    def parcels(self, slots: np.ndarray) -> pa.RecordBatch:
+        """The sums in those places, each as a parcel for its id."""
+        return _parcels(np.arange(len(slots)), self._ids.take(slots), np.ones(len(slots)), self._at(slots))
+
+    def _at(self, slots: np.ndarray) -> pa.Array:
+        return to_lists(self._values.reshape(len(self), -1)[slots])
+
+
+def _send_terms(frequent: np.ndarray, tasks: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundles of parcels: first of the terms that travel on their own, then of the subtotals of the others."""
+    subtotals, homes, seen = _Sums(), np.zeros(0, np.int64), np.zeros(len(frequent) + 1, np.int64)
+    for block in filter(len, blocks):
+        receivers = block["key"].to_numpy() % tasks
+        ranks = pc.index_in(block["key"], value_set=pa.array(frequent)).fill_null(len(frequent)).to_numpy()
+        seen += np.bincount(ranks, minlength=len(seen))
+        stays = (ranks < len(frequent)) & (seen[ranks] > _TERMS_PER_SUBTOTAL)
+        here, away = np.flatnonzero(stays), np.flatnonzero(~stays)
+        slots = subtotals.add(block["id"].take(here), block["weight"].take(here), block["vector"], here)
+        homes.resize(len(subtotals), refcheck=False)
+        homes[slots] = receivers[here]
+        yield _bundled_terms(block, away, receivers[away])
+    by_home = np.argsort(homes, kind="stable")
+    for chunk in vector_chunks(len(homes)):
+        yield bundled(homes[by_home[chunk]], subtotals.parcels(by_home[chunk]).take)
+
+
+def _send_rows(tasks: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in filter(len, blocks):
+        yield bundled(block["_key"].to_numpy() % tasks, block.drop_columns("_key").take)
+
 
 def _vector_numbers(vectors: pa.Array) -> np.ndarray:
     """A number for each vector, which only equal ones share."""
@@ -98,27 +151,56 @@ def _vector_numbers(vectors: pa.Array) -> np.ndarray:
     return vectors.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _parcels(terms: pa.RecordBatch, rows: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
-    """One parcel for all of the given rows that have the same address, and so the same vector."""
-    order = np.argsort(addresses, kind="stable")
-    rows, starts = rows[order], np.flatnonzero(np.diff(addresses[order], prepend=-1))
-    offsets = np.append(starts, len(rows)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(offsets, terms[name].take(rows)) for name in ("id", "weight")]
-    no_subtotals = pa.nulls(len(starts), pa.list_(pa.float64()))
-    return pa.record_batch([*lists, terms["vector"].take(rows[starts]), no_subtotals], _PARCEL)
+def _bundled_terms(terms: pa.RecordBatch, rows: np.ndarray, receivers: np.ndarray) -> pa.RecordBatch:
+    """For each receiver of the given rows, a bundle with one parcel per distinct vector."""
+    numbers = _vector_numbers(terms["vector"])
 
+    def parcels(places: np.ndarray) -> pa.RecordBatch:
+        own = rows[places][np.argsort(numbers[rows[places]], kind="stable")]
+        starts = np.flatnonzero(np.diff(numbers[own], prepend=-1))
+        vectors = terms["vector"].take(own[starts])
+        if not pa.types.is_nested(vectors.type):
+            vectors = to_lists(to_matrix(vectors).astype(np.float32))
+        return _parcels(starts, terms["id"].take(own), terms["weight"].take(own), vectors)
 
-def _sum_parcels(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = _Sums()
-    for block in filter(len, blocks):
-        ids, weights, rows = block["ids"].flatten(), block["weights"].flatten(), block["ids"].value_parent_indices()
-        for vectors in (block["vector"], block["subtotal"]):
-            given = vectors.is_valid().take(rows)
-            totals.add(ids.filter(given), weights.filter(given), vectors, rows.filter(given).to_numpy())
+    return bundled(receivers, parcels)
+
+
+def _parcels(starts: np.ndarray, ids: pa.Array, weights: pa.Array | np.ndarray, vectors: pa.Array) -> pa.RecordBatch:
+    """Each vector with the ids and weights from its start up to the next one's."""
+    listed = partial(pa.ListArray.from_arrays, np.append(starts, len(ids)).astype(np.int32))
+    return pa.record_batch({"ids": listed(ids), "weights": listed(weights), "vector": vectors})
+
+
+def _received(blocks: Iterator[pa.RecordBatch]) -> tuple[_Sums, list[bytes]]:
+    """The sums of the parcels that reach a task, and the bundles of rows that wait for them, still compressed."""
+    totals, waiting, opened = _Sums(), [], defaultdict(list)
+    for block in blocks:
+        waiting += block["bundle"].filter(pc.invert(block["has_terms"])).to_pylist()
+        for bundle in block["bundle"].filter(block["has_terms"]):
+            parcels = unbundled(bundle.as_py())
+            alike = opened[parcels["vector"].type]
+            alike.append(parcels)
+            if sum(map(len, alike)) >= _PARCELS_AT_ONCE:
+                totals.add_parcels(pa.Table.from_batches(opened.pop(parcels["vector"].type)))
+    for alike in opened.values():
+        totals.add_parcels(pa.Table.from_batches(alike))
+    return totals, waiting
+
+
+def _sum_per_id(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals, _ = _received(blocks)
     for ids, sums in totals.in_chunks():
         yield pa.record_batch({"id": ids, "vector": sums})
 
 
+def _sum_onto_rows(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals, waiting = _received(blocks)
+    for block in in_even_blocks(map(unbundled, waiting)):
+        for rows in block.combine_chunks().to_batches():
+            yield rows.append_column("vector", totals.of(rows["id"]))
+
+
 def _sum_runs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum sorted rows block by block. The last id of a block may go on in the next, so it is held back."""
     held_id = held_sum = None

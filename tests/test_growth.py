@@ -8,13 +8,19 @@ import numpy as np
 import pyarrow as pa
 
 from clipyard.operators import co_rating
+from clipyard.operators.engagement import playback_totals
+from clipyard.operators.ratings import preferences
 from clipyard.operators.vectors import cells, index, latent
+from clipyard.operators.vectors.blocks import to_lists
+from clipyard.operators.vectors.bundles import bundled, unbundled
 from clipyard.operators.vectors.packing import stored_packed
 from clipyard.operators.vectors.scoring import Ranking, dense_dot
 from clipyard.operators.vectors.search import exact_search
 from clipyard.operators.vectors.sums import weighted_sums
+from clipyard.plans import publishing
 from clipyard.session import with_settings
 from clipyard.sources.folders import materialize
+from clipyard.sources.tables import Table
 from tests.support import shuffled, tuples_of
 
 
@@ -161,3 +167,54 @@ def test_a_batch_is_summed_by_cell_in_less_than_twice_its_size():
     tracemalloc.stop()
     assert peak < 2 * batch.nbytes
     assert np.allclose(np.sum(totals["vector"].to_pylist(), axis=0), [10_000, 10, *[500] * 400])
+
+
+def test_publishing_shuffles_a_comment_once_and_no_description(spark, site, output_dir, monkeypatch):
+    text, ids = "x" * 20_000, [f"v{number}" for number in range(50)]
+    data_dir = site(
+        user_profiles=[dict(userid="u")],
+        videos=[dict(videoid=id, userid="gone" if id == "v0" else "u", description=text) for id in ids],
+        video_comments=[dict(commentid=id, videoid=id, userid="u", comment=text) for id in ids],
+    )
+    sizes, replace = stored_shuffles(monkeypatch, publishing), Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: sizes.append(shuffled(rows)) or replace(table, rows))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = dict(tuples_of(publishing.build_dataset(spark, data_dir, output_dir)))
+    assert counts["videos"] == counts["comments"] == 49
+    assert sum(sizes) < 1.5 * len(ids) * len(text)
+
+
+def test_a_view_is_shuffled_once_unless_its_video_is_a_hit(spark):
+    columns = "if(id < 3000, 0, id % 10 + 1) videoid", "id DIV 2 userid", "2 watch_seconds", "true completed"
+    views = spark.range(23_000).selectExpr("id AS activity_id", "'view' AS activity_type", *columns)
+    totals = playback_totals(materialize(views.union(views.where("activity_id < 3010"))))
+    assert shuffled(totals, "shuffleRecordsWritten") < 32_000
+    assert tuples_of(totals) == [(0, 3000, 6000, 3000, 1500), *[(id, 2000, 4000, 2000, 2000) for id in range(1, 11)]]
+
+
+def test_preferences_shuffle_no_row_for_each_rating_and_tag(spark):
+    tags = "transform(sequence(10, 29), place -> id % 2 || ':' || place) AS tags"
+    videos = spark.range(6000).selectExpr("id AS videoid", tags, "'music' AS category")
+    rated = spark.range(8000).selectExpr("greatest(id - 5999, 0) userid", "id % 6000 videoid", "id % 2 + 1 rating")
+    weighted = preferences(spark.range(2002).toDF("userid"), rated, videos.hint("broadcast"))
+    assert shuffled(weighted, "shuffleRecordsWritten") < 2000 * 20 / 2
+    weights = {row.userid: [tag.weight for tag in row.tag_preferences] for row in weighted.collect()}
+    assert weights == {0: [0.5] * 20 + [1.0] * 20, **dict.fromkeys(range(1, 2001), [1.0] * 20), 2001: []}
+
+
+def test_vectors_travel_compressed_and_their_sums_not_at_all(spark):
+    items = np.random.default_rng(9).integers(1, 9, size=(1000, 256)).astype(np.float32)
+    weights = spark.range(1000, numPartitions=1).selectExpr("nullif(id, 0) id", "lpad(id, 5, '0') item_id", "2 weight")
+    owners = spark.range(1003).selectExpr("id AS number", "nullif(id % 1001, 0) AS id", "map('a', id) AS kept")
+    sums = weighted_sums(weights, stored_packed(vectors(spark, items)).hint("broadcast"), onto=owners.coalesce(1))
+    assert shuffled(sums) < items.nbytes / 3
+    expected = [None, *(2 * items[1:]).tolist(), None, None, (2 * items[1]).tolist()]
+    assert [(row.kept["a"], row.vector) for row in sorted(sums.collect())] == list(enumerate(expected))
+
+
+def test_a_bundle_keeps_values_that_never_repeat_exact_and_no_larger():
+    items = np.random.default_rng(10).normal(size=(200, 384)).astype(np.float32)
+    rows = pa.record_batch({"vector": to_lists(items)})
+    sent = bundled(np.arange(200) // 100, rows.take)
+    assert sent.nbytes < items.nbytes
+    assert [row["vector"] for one in sent["bundle"].to_pylist() for row in unbundled(one).to_pylist()] == items.tolist()

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from clipyard.functions.identifiers import packed_id, unpacked_id
 from clipyard.operators.integrity import PUBLISHED_KEYS
 from clipyard.plans import catalog, comments, engagement, graph, privacy, publishing, quality, search, staging, tags
 from clipyard.plans.importing import import_published_tables
@@ -106,6 +107,24 @@ def test_published_tags_and_users_point_where_their_videos_do(spark, site, outpu
     assert tuples_of(stored(spark, output_dir, "coinciding_keys")) == [("tag", "x", 2)]
 
 
+def test_a_repeated_video_lends_each_of_its_vectors_to_its_published_tags(spark, site, output_dir):
+    shelf = [("a", "u", [3, 0], ["kept"]), ("a", "gone", [0, 4], ["lost"]), ("b", "gone", [1, 1], ["kept"])]
+    shelf += [("c", "u", [4, 0], ["one"]), ("c", "u", [0, 3], ["two"]), (None, "u", [1, 0], ["nameless"])]
+    videos = [dict(zip(("videoid", "userid", "content_features", "tags"), video)) for video in shelf]
+    publishing.build_dataset(spark, site(user_profiles=[dict(userid="u")], videos=videos), output_dir, dimension=2)
+    directions = {row["tag"]: row["tag_vector"] for row in written_csv(output_dir, "tags")}
+    assert directions == dict(kept="[0.6, 0.8]", one="[0.8, 0.6]", two="[0.8, 0.6]", nameless="")
+
+
+def test_packed_ids_stay_apart_and_come_back_as_they_were(spark):
+    uuid = "61626364-6566-6768-696a-6b6c6d6e6f70"
+    texts = [uuid, uuid.upper(), f"{uuid}\n", "abcdefghijklmnop", "\0abcdefghijklmno", "é" * 8, "a" * 15, "", None]
+    ids = spark.createDataFrame(enumerate(texts), "number int, id string")
+    rows = ids.select("number", packed_id(ids.id), unpacked_id(packed_id(ids.id))).collect()
+    _, packed, restored = zip(*sorted(rows))
+    assert len(packed[0]) == 16 and len(set(packed)) == len(texts) and list(restored) == texts
+
+
 def test_another_installation_can_load_everything_that_was_published(spark, sample_dir, tmp_path):
     published, other_site, loaded = (str(tmp_path / name) for name in ("published", "other site", "loaded"))
     counts = tuples_of(publishing.build_dataset(spark, sample_dir, published))
